@@ -1,0 +1,29 @@
+"""Running a job's independent steps side by side, and reporting what they counted."""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Result = TypeVar("Result")
+Report = dict[str, float | None]
+
+_log = logging.getLogger("namebridge")
+
+
+def together(spark: SparkSession, **steps: Callable[[], Result]) -> dict[str, Result]:
+    """Submit the steps at once, so that the tail of one does not leave the cluster idle; results by step name."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = {name: pool.submit(inheritable_thread_target(spark)(step)) for name, step in steps.items()}
+    return {name: step.result() for name, step in running.items()}
+
+
+def report(job: str, figures: Report) -> Report:
+    """Log a job's figures and hand them back."""
+    _log.info("%s: %s", job, ", ".join(f"{name}={value}" for name, value in figures.items()))
+    return figures
