@@ -28,7 +28,10 @@ def explode_pieces(texts: DataFrame, key: str, pieces: Column) -> DataFrame:
 
 
 def tokenize(texts: DataFrame, key: str, text: str) -> DataFrame:
-    """``token_no``, ``span_start``, ``span_end`` and ``token``: words, and other visible characters one by one."""
+    """Each word, and each other visible character, as a numbered ``token`` with its offsets.
+
+    ``spaced`` is the token with the white space before it.
+    """
     pieces = matches(text, rf"\G{BLANK}*+(?:{WORD}|{NON_BLANK})")
     token = F.ltrim("piece", F.lit(" \t\r\n"))
     return explode_pieces(texts, key, pieces).select(
@@ -37,6 +40,7 @@ def tokenize(texts: DataFrame, key: str, text: str) -> DataFrame:
         (F.col("piece_end") - F.length(token)).alias("span_start"),
         F.col("piece_end").alias("span_end"),
         token.alias("token"),
+        F.col("piece").alias("spaced"),
     )
 
 

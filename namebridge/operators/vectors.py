@@ -66,12 +66,16 @@ class TextEncoder:
         if self._is_broadcast:
             return rows.withColumn(name, self._kernel(_pack_words, "binary")(words(text)))
         summed = rows.join(self._sums(rows, keys, text), keys, "left")
-        return summed.withColumn(name, F.arrow_udf(_pack_vectors, "binary")("total")).drop("total")
+        return summed.withColumn(name, packed_vector("total")).drop("total")
 
     def cosine(self, left: str, right: str) -> Column:
         """The cosine of two packed texts; 0 if either has no direction."""
         return self._kernel(_cosines, "double")(left, right)
 
+    def direction(self, packed: str) -> Column:
+        """The unit vector of a packed text, or zeros."""
+        return self._kernel(_directions, "array<double>")(packed)
+
     def _kernel(self, function: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
         vocabulary = self._vocabulary
 
@@ -90,6 +94,11 @@ class TextEncoder:
         )
 
 
+def packed_vector(vector: str) -> Column:
+    """A vector in the form that ``TextEncoder.cosine`` takes."""
+    return F.arrow_udf(_pack_vectors, "binary")(vector)
+
+
 def description_text() -> Column:
     """An entity's description as it is encoded."""
     return F.coalesce("description", F.lit(NO_DESCRIPTION))
@@ -167,5 +176,9 @@ def _pack_vectors(vectors: pa.Array) -> pa.Array:
     return pa.array([vector.values.to_numpy().tobytes() if vector.is_valid else b"" for vector in vectors], pa.binary())
 
 
+def _directions(vocabulary: _Vocabulary, packed: pa.Array) -> pa.Array:
+    return as_vectors(vocabulary.directions(packed))
+
+
 def _cosines(vocabulary: _Vocabulary, left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(np.einsum("ij,ij->i", vocabulary.directions(left), vocabulary.directions(right)))

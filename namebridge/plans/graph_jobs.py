@@ -12,7 +12,7 @@ from namebridge.operators.disambiguation import PageGraphs
 from namebridge.operators.relations import HARVEST_KEY, edge_list, harvest
 from namebridge.operators.skew import join_hot
 from namebridge.operators.snapshot import Snapshot
-from namebridge.plans.steps import Report, report
+from namebridge.steps import Report, report
 from namebridge.sources import folders
 from namebridge.sources.schemas import RELATION_FILE_HEADERS
 from namebridge.sources.sinks import append_csv_groups, write_csv, write_table

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from namebridge.operators.annotations import check_spans, flatten_entries
 from namebridge.operators.mention_reports import with_standard_names
 from namebridge.operators.relations import lookup_links
-from namebridge.plans.steps import Report, report, together
+from namebridge.steps import Report, report, together
 from namebridge.scratch import checkpointed
 from namebridge.sources.csv_files import parse_kb_files
 from namebridge.sources.json_files import ENTITY_URL_PREFIX, parse_annotation_json, parse_lookup_json, parse_mention_json

@@ -13,7 +13,7 @@ from namebridge.operators.aliases import AliasIndex, audit_aliases
 from namebridge.operators.knowledge_base import KnowledgeBase
 from namebridge.operators.snapshot import Snapshot
 from namebridge.operators.vectors import TextEncoder, encode_entities
-from namebridge.plans.steps import Report, report, together
+from namebridge.steps import Report, report, together
 from namebridge.sources import folders
 from namebridge.sources.schemas import KB_FILE_HEADERS
 from namebridge.sources.sinks import append, write_csv, write_table

@@ -33,7 +33,7 @@ def annotation_label_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def annotation_token_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens of the training annotations with the tags that a recognizer learns from."""
-    return token_tags(Inputs(spark, data_dir).annotations("train")).drop("span_end")
+    return token_tags(Inputs(spark, data_dir).annotations("train")).drop("span_end", "spaced")
 
 
 def linker_examples_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -120,13 +120,11 @@ def words_of(text: str) -> str:
 
 def vector_sums(texts: str) -> str:
     """A subquery giving each distinct ``text`` that has known words their number and the sum of their vectors."""
+    dimensions = range(1, 301)
     return f"""(
-    SELECT text, any_value(uses)::INT AS known_words, list(total ORDER BY dimension) AS total
-    FROM (SELECT text, dimension, count(*) AS uses, sum(value) AS total
-          FROM (SELECT text, unnest({words_of("text")}) AS word FROM (SELECT DISTINCT text FROM {texts}))
-          JOIN (SELECT word, unnest(vector)::DOUBLE AS value, generate_subscripts(vector, 1) AS dimension
-                FROM word_vectors) USING (word)
-          GROUP BY text, dimension)
+    SELECT text, count(*)::INT AS known_words, [{", ".join(f"sum(x{at})" for at in dimensions)}] AS total
+    FROM (SELECT text, unnest({words_of("text")}) AS word FROM (SELECT DISTINCT text FROM {texts}))
+    JOIN (SELECT word, {", ".join(f"vector[{at}] AS x{at}" for at in dimensions)} FROM word_vectors) USING (word)
     GROUP BY text)"""
 
 

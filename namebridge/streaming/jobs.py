@@ -22,7 +22,7 @@ from namebridge.operators.relations import adjacency, numbered_edges
 from namebridge.operators.skew import first_row, top_rows
 from namebridge.plans.ingest_jobs import MENTION_PARSERS
 from namebridge.plans.link_jobs import Tagger
-from namebridge.plans.steps import together
+from namebridge.steps import together
 from namebridge.scratch import checkpointed
 from namebridge.sources.sinks import write_table
 from namebridge.sources.stores import MENTION_LIST
