@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from namebridge.functions.text import NON_BLANK, SENTENCE_END, matches, page_key, scrub
+from namebridge.functions.text import BLANK, NON_BLANK, SENTENCE_END, matches, page_key, scrub
 from namebridge.operators.skew import first_row
 from namebridge.operators.spans import explode_pieces
 
@@ -66,7 +66,7 @@ def sentences(pages: DataFrame) -> DataFrame:
 def pattern_mentions(pages: DataFrame) -> DataFrame:
     """The e-mail and web addresses that stand between white space, without the punctuation around them."""
     # Cutting only before words that might be an address makes a few pieces per page instead of one per word.
-    before_suspect = rf"(?<!{NON_BLANK})(?=[(<\[]*+{_URL_START}|[^ \t\r\n@]*+@)"
+    before_suspect = rf"(?<={BLANK})(?=[(<\[]*+{_URL_START}|[^ \t\r\n@]*+@)"
     pieces = explode_pieces(pages, "page_key", F.split("text", before_suspect))
     opened = F.ltrim("piece", F.lit(_OPENING))
     suspects = pieces.select(

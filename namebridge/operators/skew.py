@@ -20,7 +20,9 @@ def join_hot(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: s
     where it finds the lookup to be under its size threshold.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    route = F.hash(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
+    # Equal numbers of different widths hash differently, so both sides hash the keys as the same types.
+    typed_keys = ", ".join(f"try_cast(`{key}` AS {rows.schema[key].dataType.simpleString()})" for key in keys)
+    route = F.expr(f"hash({typed_keys})")
     joined = rows.withColumn("_route", route).join(lookup.withColumn("_route", route), [*keys, "_route"], how)
     return joined.drop("_route")
 

@@ -3,3 +3,22 @@
 A query that runs a job writes into a fresh work folder under ``spark.checkpoint.dir`` and returns what the job
 wrote. The ``*_sql`` module beside each query module states the same results in plain DuckDB SQL, for the tests.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+TOPICS = ("knowledge_base", "lookups", "files", "pages", "mentions", "graph", "annotations", "models", "streams")
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query under its name."""
+    modules = [import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: query
+        for module in modules
+        for name, query in vars(module).items()
+        if inspect.isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
+    }
