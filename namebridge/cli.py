@@ -5,7 +5,6 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
 from types import NoneType, UnionType
 from typing import Literal, get_args, get_origin
 
@@ -13,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namebridge import queries
+from namebridge.functions.frames import stacked
 from namebridge.operators.linking import DictionaryLinker, listed_mentions
 from namebridge.operators.relations import DEFAULT_PROPERTIES
 from namebridge.operators.snapshot import Snapshot
@@ -51,7 +51,7 @@ def build_base_kb(
         "senate": _list(spark, [senate], by_url),
         "house": _list(spark, [house], by_url),
     }
-    rows = reduce(DataFrame.unionByName, [rows.withColumn("kind", F.lit(kind)) for kind, rows in lists.items()])
+    rows = stacked(*[rows.withColumn("kind", F.lit(kind)) for kind, rows in lists.items()])
     return kb_jobs.build_base_kb(rows, _snapshot(spark, snapshot), output)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from namebridge.functions.ids import NIL
 from namebridge.operators.skew import join_hot, number_rows
+from namebridge.scratch import lookup_table
 
 
 @dataclass(frozen=True)
@@ -27,44 +28,58 @@ class AliasIndex:
     entities: DataFrame
     names: DataFrame
     candidates: DataFrame
+    most_candidates: int
 
     @classmethod
     def of(cls, entities: DataFrame, aliases: DataFrame, order_by: str = "alias_id") -> AliasIndex:
         """Index a knowledge base. A name's candidates are ordered by their smallest value of ``order_by``."""
-        pairs = _checked_pairs(entities, aliases, order_by).withColumnRenamed("label", "entity_name")
-        names = (
-            pairs.groupBy("entity_name")
+        rows = aliases.where(F.col("label") != "").select("label", "qid", order_by).toDF("entity_name", "qid", "rank")
+        first_rank = F.min("rank").alias("rank")
+        names, totals = lookup_table(
+            _marked_known(rows.groupBy("entity_name", "qid").agg(first_rank), entities)
+            .groupBy("entity_name")
             .agg(
                 F.count("*").cast("int").alias("candidates"),
-                F.min_by("qid", "rank").alias("first_qid"),
+                F.min_by("qid", "rank").alias("qid"),
+                first_rank,
                 F.bool_and("known").alias("usable"),
             )
             .where("usable")
-            .drop("usable")
+            .drop("usable"),
+            most=F.max("candidates"),
         )
-        candidates = join_hot(pairs, names, "entity_name").select(
-            "entity_name", "qid", "rank", "candidates", (1 / F.col("candidates")).alias("prior")
+        # Most names have one candidate, which their own row holds; only the others go back to the aliases.
+        ambiguous = names.where(F.col("candidates") > 1).select("entity_name", "candidates")
+        rivals = join_hot(rows, ambiguous, "entity_name").groupBy("entity_name", "candidates", "qid").agg(first_rank)
+        candidates = names.where(F.col("candidates") == 1).unionByName(rivals)
+        return cls(
+            entities,
+            names.select("entity_name", "candidates", F.col("qid").alias("first_qid")),
+            candidates.withColumn("prior", 1 / F.col("candidates")),
+            totals["most"] or 0,
         )
-        return cls(entities, names, candidates)
 
     @classmethod
     def of_numbered(cls, entities: DataFrame, numbered: DataFrame) -> AliasIndex:
         """The index whose ``numbered`` candidates were stored earlier."""
         first = numbered.where(F.col("candidate_no") == 1)
         names = first.select("entity_name", "candidates", F.col("qid").alias("first_qid"))
-        return cls(entities, names, numbered.withColumnRenamed("candidate_no", "rank"))
+        most_candidates = first.agg(F.max("candidates")).first()[0] or 0
+        return cls(entities, names, numbered.withColumnRenamed("candidate_no", "rank"), most_candidates)
 
     def numbered(self) -> DataFrame:
         """The candidates with a ``candidate_no`` from 1 in place of their rank."""
-        candidate_no = F.col("place").cast("int").alias("candidate_no")
-        numbered = number_rows(self.candidates, ["entity_name"], ["rank"])
-        return numbered.select("entity_name", "qid", candidate_no, "candidates", "prior")
+        is_sole = F.col("candidates") == 1
+        rivals = number_rows(self.candidates.where(~is_sole), ["entity_name"], ["rank"], self.most_candidates)
+        numbered = rivals.drop("group_size").unionByName(self.candidates.where(is_sole).withColumn("place", F.lit(1)))
+        return numbered.select("entity_name", "qid", F.col("place").cast("int").alias("candidate_no"), "candidates", "prior")
 
 
 def audit_aliases(entities: DataFrame, aliases: DataFrame) -> DataFrame:
     """Each label's counts and status: ``unique`` or ``ambiguous`` if usable, else ``mixed`` or ``orphan``."""
+    pairs = aliases.where(F.col("label") != "").groupBy("label", "qid").agg(F.count("*").alias("rows"))
     labels = (
-        _checked_pairs(entities, aliases, "alias_id")
+        _marked_known(pairs, entities)
         .groupBy("label")
         .agg(
             F.sum("rows").alias("row_count"),
@@ -99,11 +114,6 @@ def observed_priors(mentions: DataFrame, index: AliasIndex) -> DataFrame:
     return join_hot(counted, totals, "entity_name").select(F.col("entity_name").alias("label"), "qid", "uses", prior)
 
 
-def _checked_pairs(entities: DataFrame, aliases: DataFrame, order_by: str) -> DataFrame:
-    pairs = (
-        aliases.where(F.col("label") != "")
-        .groupBy("label", "qid")
-        .agg(F.min(order_by).alias("rank"), F.count("*").alias("rows"))
-    )
+def _marked_known(pairs: DataFrame, entities: DataFrame) -> DataFrame:
     known = entities.select("qid", F.lit(True).alias("known"))
     return join_hot(pairs, known, "qid", "left").fillna({"known": False})

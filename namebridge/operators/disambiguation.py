@@ -1,7 +1,7 @@
 """Choosing among a name's candidates by how they relate, in the knowledge graph, to the rest of the page.
 
-A name with several candidates is a *target*. The sole candidate of a name is a *reference*. Only candidates that
-have relations take part.
+A name with several candidates is a *target*. Its candidates are *rivals*; the sole candidate of a name is a
+*reference*. Only candidates that have relations take part.
 
 The scores are defined over pairs of candidates on a page, but no such pairs are formed. Each is a sum over one
 candidate's relations of how many partners on the page share that relation, and those numbers come from an
@@ -10,72 +10,64 @@ aggregation. The work therefore grows with the relations on a page, not with the
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from namebridge.functions.frames import stacked
 from namebridge.functions.ids import NIL, node_number
 from namebridge.operators.aliases import AliasIndex
-from namebridge.operators.linking import SCORE_TOLERANCE, best_candidates
+from namebridge.operators.linking import SCORE_TOLERANCE, mark_best
+from namebridge.operators.relation_keys import HUB_DEGREE, KEY_COLUMNS, RelationKeys, is_own_key
 from namebridge.operators.relations import numbered_edges
 from namebridge.operators.skew import join_hot, top_rows
-from namebridge.scratch import checkpointed, measured
+from namebridge.scratch import checkpointed, lookup_table, measured
+from namebridge.steps import together
 
 TARGET = ["page_key", "entity_name"]
-_MEMBER = ["page_key", "node"]
-
-# An entity with more distinct relations than this is a hub, whose list is not copied to each page that names it.
-HUB_DEGREE = 1000
+_MEETING = ["page_key", "key"]
 
 
 class PageGraphs:
-    """The candidates on every page, ready to be scored against the graph of (head, type, tail) ``edges``.
-
-    A candidate's ``degree`` is its number of distinct tails; ``relations`` counts a tail once per type.
-    """
+    """The candidates on every page, ready to be scored against the graph of (head, type, tail) ``edges``."""
 
     def __init__(self, mentions: DataFrame, index: AliasIndex, edges: DataFrame, hub_degree: int = HUB_DEGREE):
-        self._hub_degree = hub_degree
-        self._tails = checkpointed(
-            numbered_edges(edges).distinct().groupBy(F.col("head").alias("node"), "tail").agg(F.count("*").alias("ways"))
+        page_names = mentions.groupBy(TARGET).agg(F.min("span_start").alias("first_start"))
+        prepared = together(
+            mentions.sparkSession, keys=partial(RelationKeys, edges, hub_degree), names=partial(checkpointed, page_names)
+        )
+        self._keys, names = prepared["keys"], prepared["names"]
+        self._most_candidates = index.most_candidates
+        candidates = index.candidates.drop("prior").withColumn("node", node_number("qid"))
+        related, _ = lookup_table(join_hot(candidates, self._keys.sizes, "node"))
+
+        is_ambiguous = F.col("candidates") > 1
+        self._targets = join_hot(names.select(TARGET), index.names.where(is_ambiguous), "entity_name", "left_semi")
+        self._rivals_by_name = related.where(is_ambiguous).drop("candidates")
+        self._rivals = join_hot(names.select(TARGET), self._rivals_by_name, "entity_name")
+        self._references = (
+            join_hot(names, related.where(~is_ambiguous), "entity_name")
+            .groupBy("page_key", "node", "degree", "relations")
+            .agg(F.min("first_start").alias("first_start"))
         )
-        sizes = self._tails.groupBy("node").agg(F.count("*").alias("degree"), F.sum("ways").alias("relations"))
-        known = join_hot(index.candidates.drop("prior").withColumn("node", node_number("qid")), sizes, "node", "left")
-        # Candidates without relations take no part, but a target must still be answered: one row stands for them.
-        known = known.withColumns({name: F.when(F.col("degree") > 0, F.col(name)) for name in ("qid", "node", "rank")})
-        names = mentions.groupBy(TARGET).agg(F.min("span_start").alias("first_start"))
-        on_pages, totals = measured(join_hot(names, known.distinct(), "entity_name"), degree=F.max("degree"))
-        self._has_hubs = (totals["degree"] or 0) > hub_degree
-        self._targets = on_pages.where(F.col("candidates") > 1).select(TARGET).distinct()
-        self._related = on_pages.where(F.col("node").isNotNull())
-        self._rivals = self._related.where(F.col("candidates") > 1)
 
     def target_scores(self) -> DataFrame:
         """Score each target's candidates against the candidates of the page's other targets, their partners.
 
         ``direct`` counts the partners that are among a candidate's relations. ``indirect`` sums the Dice overlap
-        of its relations with each partner's.
+        of its relations with each partner's. Both are taken over the whole page, less what the candidates of the
+        same name contribute, which is the same on every page and is computed once per name.
         """
-        rivals = self._rivals.select(*TARGET, "qid", "rank", "node", "degree", "relations")
-        tails = checkpointed(self._with_tails(rivals))
-        # A partner is filed under each of its tails by its degree, and under its own id with degree 0.
-        filed = tails.select(*TARGET, "tail", "degree").union(rivals.select(*TARGET, "node", F.lit(0)))
-        by_name = filed.groupBy(*TARGET, "tail", F.col("degree").alias("their_degree")).agg(F.count("*").alias("own"))
-        by_page = by_name.groupBy("page_key", "tail", "their_degree").agg(F.sum("own").alias("all"))
-        met = join_hot(tails, by_page, ["page_key", "tail"])
-        partners = F.col("all") - F.coalesce("own", F.lit(0))
-        is_direct = F.col("their_degree") == 0
-        dice = 2 * F.col("tails") * partners / (F.col("degree") + F.col("their_degree"))
-        return (
-            join_hot(met, by_name, [*TARGET, "tail", "their_degree"], "left")
-            .groupBy(*TARGET, "qid", "rank")
-            .agg(
-                F.sum(F.when(is_direct, partners).otherwise(0)).alias("direct"),
-                F.sum(F.when(is_direct, 0.0).otherwise(dice)).alias("indirect"),
-            )
-            .withColumn("score", F.col("direct") + F.col("indirect"))
+        on_page = self._overlaps(self._rivals)
+        name_alone = self._overlaps(self._rivals_by_name.withColumn("page_key", F.col("entity_name")))
+        own = name_alone.select("entity_name", "qid", F.struct("direct", "shared", "indirect").alias("own"))
+        direct = F.col("direct") - F.col("own.direct")
+        # The whole numbers say when nothing is left, so that rounding never turns a zero into something else.
+        indirect = F.when(F.col("shared") > F.col("own.shared"), F.col("indirect") - F.col("own.indirect")).otherwise(0.0)
+        return join_hot(on_page, own, ["entity_name", "qid"]).select(
+            *TARGET, "qid", "rank", direct.alias("direct"), indirect.alias("indirect"), (direct + indirect).alias("score")
         )
 
     def reference_scores(self) -> DataFrame:
@@ -85,89 +77,58 @@ class PageGraphs:
         reference, else 1 if either is among the other's relations. ``weighted_score`` doubles the share for every
         reference but the one mentioned first.
         """
-        members, tails = self._members()
-        pages = (
-            members.where("is_reference")
-            .groupBy("page_key")
-            .agg(F.count("*").alias("refs"), F.min(F.struct("first_start", "node"))["node"].alias("first"))
-        )
-        weight = F.when(F.col("node") == F.col("first"), 1).otherwise(2)
-        references = join_hot(tails.where("is_reference"), pages, "page_key").withColumn("weight", weight)
-        rivals = join_hot(self._rivals, pages, "page_key")
-        return (
-            join_hot(rivals, _support(tails.where("is_rival"), references), _MEMBER, "left")
-            .select(*TARGET, "qid", "rank", "refs", "score", "weighted_score")
-            .fillna(0.0, ["score", "weighted_score"])
-        )
+        return _against_references(self._keys_on_pages_with_references())
 
     def choose(self, scores: DataFrame) -> DataFrame:
         """Every target with its best candidate and that one's score, or NIL if none was scored."""
-        best = best_candidates(checkpointed(scores.select(*TARGET, "qid", "score", "rank")), TARGET).drop("rank")
-        return self._answers(best)
+        marked = mark_best(scores.select(*TARGET, "qid", "score", "rank"), TARGET, self._most_candidates)
+        return self._answers(marked.where("chosen").select(*TARGET, "qid", "score"))
 
     def choose_in_rounds(self) -> DataFrame:
         """Settle the targets that have a clear winner, add the winners to their page's references, and repeat.
 
-        Scores are sums over references, so a round adds only what the new references contribute, and only pages
-        that gained one stay in play. Unsettled targets get NIL.
+        A page stays in play only while it settles some of its targets but not all. Unsettled targets get NIL.
         """
-        members, tails = self._members()
-        references = fresh = members.where("is_reference").select(_MEMBER)
-        running = self._rivals.select(*TARGET, "qid", "node", F.lit(0.0).alias("so_far"))
-        settled = []
+        keys, settled = checkpointed(self._keys_on_pages_with_references()), []
         for number in count(1):
-            fresh_tails = join_hot(tails, fresh, _MEMBER, "left_semi").withColumn("weight", F.lit(1))
-            gained = _support(tails.where("is_rival"), fresh_tails)
-            score = F.col("so_far") + F.coalesce("score", F.lit(0.0))
-            scores = join_hot(running, gained, _MEMBER, "left").select(*TARGET, "qid", "node", score.alias("score"))
-            scores, _ = measured(scores, number)
-            won = join_hot(_clear_winners(scores), references.withColumn("known", F.lit(True)), _MEMBER, "left")
-            won, totals = measured(won, number, fresh=F.count_if(F.col("known").isNull()))
-            settled.append(won.select(*TARGET, "qid", F.lit(number).alias("settled_round"), "score"))
-            if not totals["fresh"]:
-                return self._answers(reduce(DataFrame.unionByName, settled))
-            fresh = won.where(F.col("known").isNull()).select(_MEMBER).distinct()
-            references = references.unionByName(fresh)
-            in_play = join_hot(scores, fresh.select("page_key").distinct(), "page_key", "left_semi")
-            running = join_hot(in_play, won, TARGET, "left_anti").withColumnRenamed("score", "so_far")
+            verdicts, totals = lookup_table(_verdicts(_against_references(keys)), number, won=F.count("winner"))
+            won = verdicts.where(F.col("winner").isNotNull())
+            settled.append(won.select(*TARGET, F.col("winner").alias("qid"), F.lit(number).alias("settled_round"), "score"))
+            if totals["won"] in (0, totals["rows"]):
+                break
+            keys, totals = measured(_after_verdicts(keys, verdicts), number)
+            if not totals["rows"]:
+                break
+        return self._answers(stacked(*settled))
 
     def _answers(self, chosen: DataFrame) -> DataFrame:
         return self._targets.join(chosen, TARGET, "left").fillna({"qid": NIL})
 
-    def _members(self) -> tuple[DataFrame, DataFrame]:
-        """Each page's distinct references and rivals, and their tails."""
-        is_sole = F.col("candidates") == 1
-        members = self._related.groupBy(*_MEMBER, "degree", "relations").agg(
-            F.bool_or(is_sole).alias("is_reference"),
-            F.bool_or(~is_sole).alias("is_rival"),
-            F.min(F.when(is_sole, F.col("first_start"))).alias("first_start"),
+    def _overlaps(self, rivals: DataFrame) -> DataFrame:
+        """Each rival's sums over all rivals of its page, itself included; ``shared`` counts the common tails."""
+        keys = self._keys.expand(rivals)
+        # Dice overlaps differ only by the partner's degree, so partners are counted by it; 0 marks a partner's own id.
+        their_degree = F.when(is_own_key(), 0).otherwise(F.col("degree")).alias("their_degree")
+        filed = keys.groupBy(*_MEETING, their_degree).agg(F.count("*").alias("partners"))
+        is_direct = F.col("their_degree") == 0
+        shared = F.when(is_direct, 0).otherwise(F.col("tails") * F.col("partners"))
+        return (
+            join_hot(keys.where(~is_own_key()), filed, _MEETING)
+            .groupBy(*TARGET, "qid", "rank")
+            .agg(
+                F.sum(F.when(is_direct, F.col("partners")).otherwise(0)).alias("direct"),
+                F.sum(shared).alias("shared"),
+                F.sum(2 * shared / (F.col("degree") + F.col("their_degree"))).alias("indirect"),
+            )
         )
-        return members, checkpointed(self._with_tails(members.drop("first_start")))
 
-    def _with_tails(self, members: DataFrame) -> DataFrame:
-        """Expand rows of page_key, node, degree and relations to one per ``tail``, reached in so many ``ways``.
-
-        A page's largest hub is not expanded but probed for what the others could share with it: their tails and
-        their ids. Its remaining tails matter only to itself, so one row, under the negative of its number, stands
-        for them all; ``tails`` says for how many a row stands.
-        """
-        single = self._tails.withColumn("tails", F.lit(1))
-        if not self._has_hubs:
-            return join_hot(members, single, "node")
-        largest = F.max(F.struct("degree", "node", "relations")).alias("hub")
-        hubs = members.where(F.col("degree") > self._hub_degree).groupBy("page_key").agg(largest)
-        hubs = checkpointed(hubs.select("page_key", "hub.*"))
-        expanded = checkpointed(join_hot(join_hot(members, hubs, _MEMBER, "left_anti"), single, "node"))
-        probes = expanded.select("page_key", "tail").union(members.select(_MEMBER)).distinct()
-        found = join_hot(join_hot(probes, hubs.select(_MEMBER), "page_key"), single, ["node", "tail"])
-        used = found.groupBy(_MEMBER).agg(F.sum("ways").alias("ways"), F.sum("tails").alias("tails"))
-        rest = hubs.join(used, _MEMBER, "left").fillna(0).select(
-            *_MEMBER,
-            (-F.col("node")).alias("tail"),
-            (F.col("relations") - F.col("ways")).alias("ways"),
-            (F.col("degree") - F.col("tails")).alias("tails"),
-        )
-        return expanded.unionByName(join_hot(members, found.unionByName(rest), _MEMBER))
+    def _keys_on_pages_with_references(self) -> DataFrame:
+        """The keys of rivals and of references; the latter are the rows that have a ``weight``."""
+        first = F.min(F.struct("first_start", "node"))["node"].alias("first")
+        pages = self._references.groupBy("page_key").agg(F.count("*").alias("refs"), first)
+        members = join_hot(stacked(self._rivals, self._references), pages, "page_key")
+        weight = F.when(F.col("entity_name").isNull(), F.when(F.col("node") == F.col("first"), 1).otherwise(2))
+        return self._keys.expand(checkpointed(members.withColumn("weight", weight).drop("first", "first_start")))
 
 
 def name_roles(mentions: DataFrame, index: AliasIndex, edges: DataFrame) -> DataFrame:
@@ -212,30 +173,59 @@ def route_agreement(mentions: DataFrame, graphs: PageGraphs) -> DataFrame:
     )
 
 
-def _support(rival_tails: DataFrame, reference_tails: DataFrame) -> DataFrame:
-    """The ``score`` and ``weighted_score`` that references, each with a ``weight``, give the nodes of their page."""
-    sharing = reference_tails.groupBy("page_key", "tail").agg(
-        F.count("*").alias("sharers"), F.sum("weight").alias("weights")
+def _against_references(keys: DataFrame) -> DataFrame:
+    """Each rival's scores from its keys and those of the page's references.
+
+    Under a rival's own key are the references that point at it, worth 1 each, and itself if it is one, worth 2.
+    Under its tails are the references that it points at. These are worth 1 unless they point back and so have been
+    counted already; and if it points at itself, the 1 that this earned under its own key is taken back.
+    """
+    is_reference = F.col("weight").isNotNull()
+    filed = (
+        keys.where(is_reference)
+        .groupBy(_MEETING)
+        .agg(
+            F.count_if(is_own_key()).alias("present"),
+            F.count_if(~is_own_key()).alias("sharers"),
+            F.sum(F.when(~is_own_key(), F.col("weight")).otherwise(0)).alias("weights"),
+        )
     )
-    share = F.col("ways") / F.col("relations")
-    overlaps = join_hot(rival_tails, sharing, ["page_key", "tail"]).select(
-        *_MEMBER, (share * F.col("sharers")).alias("score"), (share * F.col("weights")).alias("weighted_score")
+    present, share = F.col("present"), F.col("ways") / F.col("relations")
+    bonus = (
+        F.when(is_own_key(), F.col("sharers") + 2 * present)
+        .when(F.col("key") == F.col("node"), -present)
+        .when(F.col("mutual"), 0)
+        .otherwise(present)
+    )
+    return (
+        join_hot(keys.where(~is_reference), filed, _MEETING, "left")
+        .groupBy(*TARGET, "qid", "rank", "refs")
+        .agg(
+            F.sum(share * F.col("sharers") + bonus).alias("score"),
+            F.sum(share * F.col("weights") + bonus).alias("weighted_score"),
+        )
+        .fillna(0.0, ["score", "weighted_score"])
     )
-
-    references = reference_tails.select("page_key", F.col("node").alias("tail")).distinct()
-    to_references = join_hot(rival_tails, references, ["page_key", "tail"], "left_semi").select(*_MEMBER, "tail")
-    from_references = reference_tails.select("page_key", F.explode(F.array("tail", "node")), "node")
-    bonus = F.when(F.col("node") == F.col("tail"), 2.0).otherwise(1.0)
-    bonuses = to_references.union(from_references).distinct().select(*_MEMBER, bonus, bonus)
-    sums = [F.sum(name).alias(name) for name in ("score", "weighted_score")]
-    return overlaps.union(bonuses).groupBy(_MEMBER).agg(*sums)
 
 
-def _clear_winners(scores: DataFrame) -> DataFrame:
-    """The candidates whose score is above zero and clearly above that of every rival."""
-    leaders = top_rows(scores, TARGET, [F.desc("score")], 2).groupBy(TARGET).agg(
-        F.min_by(F.struct("qid", "node", "score"), "place").alias("best"),
-        F.max(F.when(F.col("place") == 2, F.col("score"))).alias("second"),
+def _verdicts(scores: DataFrame) -> DataFrame:
+    """Each target's highest ``score``, and its ``winner`` if that score is above zero and clearly above the rest."""
+    score, second = F.max("score"), F.max(F.when(F.col("place") == 2, F.col("score")))
+    is_clear = (score > 0) & (second.isNull() | (score - second > SCORE_TOLERANCE))
+    leaders = top_rows(scores, TARGET, [F.desc("score")], 2).groupBy(TARGET)
+    return leaders.agg(F.when(is_clear, F.min_by("qid", "place")).alias("winner"), score.alias("score"))
+
+
+def _after_verdicts(keys: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The keys of the pages still in play, with the losers gone and each winner once among the references."""
+    outcomes = verdicts.groupBy("page_key").agg(F.count("winner").alias("won"), F.count("*").alias("asked"))
+    in_play = join_hot(keys, outcomes.where("0 < won AND won < asked"), "page_key", "left_semi")
+    judged = join_hot(in_play, verdicts.drop("score"), TARGET, "left")
+    is_reference = F.col("weight").isNotNull()
+    references = (
+        judged.where(is_reference | (F.col("qid") == F.col("winner")))
+        .select("page_key", *KEY_COLUMNS, F.lit(1).alias("weight"))
+        .distinct()
     )
-    is_clear = F.col("second").isNull() | (F.col("best.score") - F.col("second") > SCORE_TOLERANCE)
-    return leaders.where((F.col("best.score") > 0) & is_clear).select(*TARGET, "best.*")
+    unsettled = judged.where(~is_reference & F.col("winner").isNull()).drop("winner")
+    return stacked(unsettled, references)

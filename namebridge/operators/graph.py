@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from namebridge.operators.skew import join_hot
-from namebridge.scratch import checkpointed, measured
+from namebridge.scratch import checkpointed, lookup_table, measured
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
@@ -133,18 +133,24 @@ def page_rank(pairs: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     an edge, shared equally. So only inflows are stored, and the base is measured while they are written.
     """
     edges = checkpointed(pairs)
-    ends = edges.select(F.posexplode(F.array("head", "tail")).alias("end", "node"))
-    nodes, totals = measured(ends.groupBy("node").agg(F.count_if(F.col("end") == 0).alias("ways_out")))
+    ends = edges.select(F.posexplode(F.array("head", "tail")).alias("end", "node")).groupBy("node")
+    nodes, totals = lookup_table(ends.agg(F.count_if(F.col("end") == 0).alias("ways_out"), F.max("end").alias("is_tail")))
     node_count = max(totals["rows"], 1)
-    routes = checkpointed(join_hot(edges.withColumnRenamed("head", "node"), nodes, "node"))
+    # Heads that nothing flows into all hold just the base, so their edges to a tail are merged into one.
+    routes = checkpointed(
+        join_hot(edges.withColumnRenamed("head", "node"), nodes, "node")
+        .groupBy(F.when(F.col("is_tail") == 1, F.col("node")).alias("node"), "tail")
+        .agg(F.sum(damping / F.col("ways_out")).alias("share"))
+    )
     inflows, base = nodes.limit(0).select("node", F.lit(0.0).alias("inflow")), 1 / node_count
     inflow = F.coalesce("inflow", F.lit(0.0))
     for _ in range(iterations):
-        passed_on = F.sum(damping * (inflow + base) / F.col("ways_out")).alias("inflow")
+        passed_on = F.sum((inflow + base) * F.col("share")).alias("inflow")
         arrived = join_hot(routes, inflows, "node", "left").groupBy(F.col("tail").alias("node")).agg(passed_on)
-        inflows, totals = measured(arrived, flow=F.sum("inflow"))
+        inflows, totals = lookup_table(arrived, flow=F.sum("inflow"))
         base = (1 - (totals["flow"] or 0.0)) / node_count
-    return nodes.join(inflows, "node", "left").select("node", (inflow + base).alias("score"))
+    flows = nodes.select("node").unionByName(inflows, allowMissingColumns=True)
+    return flows.groupBy("node").agg((F.sum(inflow) + base).alias("score"))
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from namebridge.functions.entity_types import OTHER_TYPE, TYPE_BY_UPPER_CLASS
+from namebridge.functions.frames import stacked
 from namebridge.functions.ids import NIL, is_source_id
 from namebridge.operators.graph import distances, follow_chains, transitive_closure
 from namebridge.operators.skew import join_hot
@@ -69,21 +70,30 @@ def types_by_class(entities: DataFrame, claims: DataFrame) -> DataFrame:
 
 
 def mention_rollup(mentions: DataFrame, relation_rows: DataFrame) -> DataFrame:
-    """For each place or body in a hierarchy: its members, its own pages and the pages of it or any member."""
+    """For each place or body in a hierarchy: its members, its own pages and the pages of it or any member.
+
+    A page is counted under its *lead*, the id on it that has most ancestors, and travels up as part of that count.
+    Only its other ids are expanded page by page, to the ancestors that the lead does not have.
+    """
     edges = relation_rows.where(F.col("reln_type").isin(*PART_OF) & is_source_id("qid") & is_source_id("reln_id"))
     closure = transitive_closure(edges.select("qid", "reln_id").toDF("node", "ancestor"))
     nodes = edges.select(F.explode(F.array("qid", "reln_id")).alias("node")).distinct()
-    within = closure.unionByName(nodes.withColumn("ancestor", F.col("node")))
-    members = within.groupBy("ancestor").agg((F.count("*") - 1).alias("members"))
-    pages = (
-        join_hot(mentions.select(F.col("qid").alias("node"), "page_key").distinct(), within, "node")
-        .groupBy("ancestor")
-        .agg(
-            F.count_if(F.col("node") == F.col("ancestor")).alias("own_pages"),
-            F.count_distinct("page_key").alias("total_pages"),
-        )
-    )
-    return members.join(pages, "ancestor", "left").withColumnRenamed("ancestor", "qid").fillna(0)
+    within = checkpointed(closure.unionByName(nodes.withColumn("ancestor", F.col("node"))))
+    on_pages = mentions.select(F.col("qid").alias("node"), "page_key").distinct()
+    named = checkpointed(join_hot(on_pages, within.groupBy("node").count(), "node"))
+    leads = named.groupBy("page_key").agg(F.max(F.struct("count", "node"))["node"].alias("lead"))
+
+    through_leads = join_hot(within, leads.groupBy(F.col("lead").alias("node")).count(), "node")
+    others = join_hot(join_hot(named, leads, "page_key").where("node != lead"), within, "node")
+    beside_leads = join_hot(others, within.toDF("lead", "ancestor"), ["lead", "ancestor"], "left_anti")
+    parts = [
+        closure.select("ancestor", F.lit(1).alias("members")),
+        named.select(F.col("node").alias("ancestor"), F.lit(1).alias("own_pages")),
+        through_leads.select("ancestor", F.col("count").alias("total_pages")),
+        beside_leads.groupBy("ancestor").agg(F.count_distinct("page_key").alias("total_pages")),
+    ]
+    sums = [F.sum(name).alias(name) for name in ("members", "own_pages", "total_pages")]
+    return stacked(nodes.toDF("ancestor"), *parts).groupBy(F.col("ancestor").alias("qid")).agg(*sums).fillna(0)
 
 
 def expansion_hops(entities: DataFrame, claims: DataFrame) -> DataFrame:

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from namebridge.functions.frames import stacked
 from namebridge.functions.ids import is_source_id
 from namebridge.operators.skew import first_row, join_hot
 from namebridge.operators.snapshot import MOST_HITS, texts_in
@@ -28,7 +28,7 @@ def table_stats(tables: Mapping[str, DataFrame]) -> DataFrame:
         )
         for name, rows in tables.items()
     ]
-    return reduce(DataFrame.unionByName, stats)
+    return stacked(*stats)
 
 
 def merge_preview(entities: DataFrame, entity_rows: DataFrame) -> DataFrame:

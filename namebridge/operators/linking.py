@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import groupby
 
 import pyarrow as pa
@@ -15,10 +16,11 @@ from namebridge.functions.entity_types import is_published, type_of_class
 from namebridge.functions.text import SENTENCE_END
 from namebridge.operators.aliases import AliasIndex
 from namebridge.operators.dictionary import Dictionary
-from namebridge.operators.skew import join_hot
+from namebridge.operators.skew import join_hot, with_group_total
 from namebridge.operators.vectors import TextEncoder, description_text
-from namebridge.scratch import checkpointed
+from namebridge.scratch import checkpointed, lookup_table
 from namebridge.session import ship_with_tasks
+from namebridge.steps import together
 
 ship_with_tasks(__name__)
 
@@ -32,10 +34,15 @@ class DictionaryLinker:
     """Finds the index's names in pages and links each to its best candidate. It needs no training."""
 
     def __init__(self, index: AliasIndex, encoder: TextEncoder):
-        self._encoder = encoder
         types = index.entities.select("qid", type_of_class().alias("entity_type"))
-        self._dictionary = Dictionary(join_hot(index.names.withColumnRenamed("first_qid", "qid"), types, "qid"))
-        self._rivals = checkpointed(rival_candidates(index, encoder))
+        prepared = together(
+            types.sparkSession,
+            dictionary=partial(Dictionary, join_hot(index.names.withColumnRenamed("first_qid", "qid"), types, "qid")),
+            rivals=partial(rival_candidates, index, encoder),
+        )
+        self._dictionary, self._rivals = prepared["dictionary"], prepared["rivals"]
+        self._encoder = encoder
+        self._most_candidates = index.most_candidates
 
     def scores(self, pages: DataFrame) -> DataFrame:
         """Every span with each candidate's ``prior`` and ``score``, and which one is ``chosen``.
@@ -54,8 +61,9 @@ class DictionaryLinker:
             .withColumn("likeness", self._encoder.cosine("context", "meaning"))
             .select(*SPAN, "qid", "entity_type", "rank", prior, (prior + likeness - prior * likeness).alias("score"))
         )
+        marked = mark_best(scored, ["page_key", "span_start"], self._most_candidates)
         columns = [*SPAN, "entity_type", "qid", "prior", "score", "chosen"]
-        return lone.select(columns).unionByName(mark_best(scored, ["page_key", "span_start"]).select(columns))
+        return lone.select(columns).unionByName(marked.select(columns))
 
     def __call__(self, pages: DataFrame) -> DataFrame:
         """The publishable mentions of the pages, each with its ``entity_type`` and ``qid``."""
@@ -67,31 +75,16 @@ def rival_candidates(index: AliasIndex, encoder: TextEncoder) -> DataFrame:
     rivals = index.candidates.where(F.col("candidates") > 1)
     entities = index.entities.select("qid", "description", type_of_class().alias("entity_type"))
     needed = entities.join(rivals.select("qid").distinct(), "qid", "left_semi")
-    return join_hot(rivals, encoder.pack(needed, ["qid"], description_text(), "meaning").drop("description"), "qid")
-
-
-def best_candidates(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For each key, the row of lowest ``rank`` among those whose ``score`` is as good as the highest.
-
-    Both steps are aggregations, so a name with very many candidates is reduced before it is shuffled. ``scores``
-    is read twice and should be checkpointed.
-    """
-    highest = scores.groupBy(*keys).agg(F.max("score").alias("highest"))
-    others = [name for name in scores.columns if name not in keys]
-    return (
-        join_hot(scores, highest, keys)
-        .where(F.col("score") >= F.col("highest") - SCORE_TOLERANCE)
-        .groupBy(*keys)
-        .agg(F.min_by(F.struct(*others), "rank").alias("best"))
-        .select(*keys, "best.*")
-    )
+    meanings = encoder.pack(needed, ["qid"], description_text(), "meaning").drop("description")
+    return lookup_table(join_hot(rivals, meanings, "qid"))[0]
 
 
-def mark_best(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All rows of ``scores``, with ``chosen`` true for each key's best candidate."""
-    scores = checkpointed(scores)
-    best = best_candidates(scores.select(*keys, "score", "rank"), keys).select(*keys, F.col("rank").alias("best"))
-    return join_hot(scores, best, keys).withColumn("chosen", F.col("rank") == F.col("best")).drop("best")
+def mark_best(scores: DataFrame, keys: Sequence[str], most_candidates: int) -> DataFrame:
+    """Add ``chosen``: true for each key's row of lowest ``rank`` among those as good as its highest ``score``."""
+    scores = with_group_total(scores, keys, "highest", F.max("score"), most_candidates)
+    is_as_good = F.col("score") >= F.col("highest") - SCORE_TOLERANCE
+    scores = with_group_total(scores, keys, "best", F.min(F.when(is_as_good, F.col("rank"))), most_candidates)
+    return scores.withColumn("chosen", F.col("rank") == F.col("best")).drop("highest", "best")
 
 
 def context_texts(spans: DataFrame, pages: DataFrame) -> DataFrame:

@@ -44,10 +44,10 @@ def harvest(ids: DataFrame, properties: Sequence[str], held: DataFrame, snapshot
     return rows.select(*RELATION_FILE_HEADERS).distinct()
 
 
-def edge_list(relation_rows: DataFrame) -> DataFrame:
-    """The distinct (``head``, ``type``, ``tail``). Nothing is filtered; an empty tail counts as null."""
+def as_edges(relation_rows: DataFrame) -> DataFrame:
+    """Each row's ``head``, ``type`` and ``tail``. Nothing is filtered; an empty tail counts as null."""
     tail = F.nullif("reln_id", F.lit("")).alias("tail")
-    return relation_rows.select(F.col("qid").alias("head"), F.col("reln_type").alias("type"), tail).distinct()
+    return relation_rows.select(F.col("qid").alias("head"), F.col("reln_type").alias("type"), tail)
 
 
 def numbered_edges(edges: DataFrame) -> DataFrame:
@@ -58,8 +58,7 @@ def numbered_edges(edges: DataFrame) -> DataFrame:
 
 def node_pairs(relation_rows: DataFrame) -> DataFrame:
     """The distinct numbered (``head``, ``tail``), whatever types connect them."""
-    pairs = relation_rows.select(node_number("qid").alias("head"), node_number("reln_id").alias("tail"))
-    return pairs.dropna().distinct()
+    return numbered_edges(as_edges(relation_rows)).drop("type").distinct()
 
 
 def adjacency(numbered: DataFrame) -> DataFrame:

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from namebridge.scratch import checkpointed
 
+# A group known to have no more rows than this may pass through one task.
+WINDOW_ROWS = 10_000
+
 
 def join_hot(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join in a shape that lets adaptive execution split a hot key of ``rows`` over many tasks.
@@ -23,7 +26,7 @@ def join_hot(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: s
     # Equal numbers of different widths hash differently, so both sides hash the keys as the same types.
     typed_keys = ", ".join(f"try_cast(`{key}` AS {rows.schema[key].dataType.simpleString()})" for key in keys)
     route = F.expr(f"hash({typed_keys})")
-    joined = rows.withColumn("_route", route).join(lookup.withColumn("_route", route), [*keys, "_route"], how)
+    joined = rows.withColumn("_route", route).join(lookup.withColumn("_route", route), ["_route", *keys], how)
     return joined.drop("_route")
 
 
@@ -41,12 +44,25 @@ def first_row(rows: DataFrame, key: str, *order: Column | str) -> DataFrame:
     return top_rows(rows, [key], order, 1).drop("place")
 
 
-def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+def with_group_total(rows: DataFrame, group: Sequence[str], name: str, total: Column, largest_group: int) -> DataFrame:
+    """Add an aggregate of each row's group: by a window if all groups are small, else by aggregating and joining."""
+    if largest_group <= WINDOW_ROWS:
+        return rows.withColumn(name, total.over(Window.partitionBy(*group)))
+    rows = checkpointed(rows)
+    return join_hot(rows, rows.groupBy(*group).agg(total.alias(name)), group)
+
+
+def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], largest_group: int | None = None) -> DataFrame:
     """Add every row's ``place`` in its group, from 1, and the ``group_size``. Group columns must not be null.
 
-    A window would sort a whole group in one task. Here a range partitioning cuts large groups into runs, each run
-    is numbered where it lies, and only the runs' sizes meet in a window.
+    A window sorts a whole group in one task, so it is used only if all groups are known to be small. Otherwise a
+    range partitioning cuts large groups into runs, each run is numbered where it lies, and only the runs' sizes
+    meet in a window.
     """
+    if largest_group is not None and largest_group <= WINDOW_ROWS:
+        small_group = Window.partitionBy(*group)
+        place = F.row_number().over(small_group.orderBy(*order)).cast("bigint")
+        return rows.withColumns({"place": place, "group_size": F.count("*").over(small_group)})
     ordered = checkpointed(
         rows.repartitionByRange(*group, *order)
         .sortWithinPartitions(*group, *order)

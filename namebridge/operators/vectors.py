@@ -29,6 +29,7 @@ NO_DESCRIPTION = "No description"
 ENTITY_FREQUENCY = 342
 
 _VECTOR_BYTES = 8 * VECTOR_WIDTH
+_ROWS_IN_CACHE = 48
 
 
 class TextEncoder:
@@ -147,14 +148,13 @@ class _Vocabulary:
         distinct, uses = np.unique(rows, return_counts=True)
         return np.einsum("i,ij->j", uses, self._matrix[distinct], dtype=np.float64)
 
-    def directions(self, packed: pa.Array) -> np.ndarray:
-        """The unit vectors of packed texts. A text that recurs in the batch is summed once."""
+    def directions(self, packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The unit vectors of a batch's distinct packed texts, and which of them each row has."""
         coded = packed.fill_null(b"").dictionary_encode()
-        totals = [
-            np.frombuffer(text) if len(text) == _VECTOR_BYTES else self.total(np.frombuffer(text, np.int32))
-            for text in coded.dictionary.to_pylist()
-        ]
-        return unit_rows(np.reshape(totals, (-1, VECTOR_WIDTH)))[coded.indices.to_numpy()]
+        totals = np.empty((len(coded.dictionary), VECTOR_WIDTH))
+        for total, text in zip(totals, coded.dictionary.to_numpy(zero_copy_only=False)):
+            total[:] = np.frombuffer(text) if len(text) == _VECTOR_BYTES else self.total(np.frombuffer(text, np.int32))
+        return unit_rows(totals), coded.indices.to_numpy()
 
 
 def _mean_vectors(vocabulary: _Vocabulary, texts: pa.Array) -> pa.Array:
@@ -177,8 +177,14 @@ def _pack_vectors(vectors: pa.Array) -> pa.Array:
 
 
 def _directions(vocabulary: _Vocabulary, packed: pa.Array) -> pa.Array:
-    return as_vectors(vocabulary.directions(packed))
+    units, of_row = vocabulary.directions(packed)
+    return as_vectors(units[of_row])
 
 
 def _cosines(vocabulary: _Vocabulary, left: pa.Array, right: pa.Array) -> pa.Array:
-    return pa.array(np.einsum("ij,ij->i", vocabulary.directions(left), vocabulary.directions(right)))
+    (left_units, left_of_row), (right_units, right_of_row) = vocabulary.directions(left), vocabulary.directions(right)
+    cosines = np.empty(len(left))
+    for start in range(0, len(left), _ROWS_IN_CACHE):
+        rows = slice(start, start + _ROWS_IN_CACHE)
+        cosines[rows] = np.einsum("ij,ij->i", left_units[left_of_row[rows]], right_units[right_of_row[rows]])
+    return pa.array(cosines)

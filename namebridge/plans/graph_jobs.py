@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from namebridge.operators.aliases import AliasIndex
 from namebridge.operators.disambiguation import PageGraphs
-from namebridge.operators.relations import HARVEST_KEY, edge_list, harvest
+from namebridge.operators.relations import HARVEST_KEY, as_edges, harvest
 from namebridge.operators.skew import join_hot
 from namebridge.operators.snapshot import Snapshot
 from namebridge.steps import Report, report
@@ -51,7 +51,7 @@ def harvest_relations(
 
 def build_edges(relation_rows: DataFrame, output: str) -> Report:
     """Write the distinct head, type and tail of all relation rows as CSV, replacing an earlier edge list."""
-    return report("build_edges", {"edges": write_csv(edge_list(relation_rows), output)})
+    return report("build_edges", {"edges": write_csv(as_edges(relation_rows).distinct(), output)})
 
 
 def disambiguate(mentions: DataFrame, index: AliasIndex, edges: DataFrame, output: str, route: str) -> Report:

@@ -30,7 +30,7 @@ def kg_edges_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kg_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     """One list of related id numbers per entity."""
-    return relations.adjacency(relations.numbered_edges(_edges(Inputs(spark, data_dir))))
+    return relations.adjacency(relations.numbered_edges(_edges(Inputs(spark, data_dir))).distinct())
 
 
 def kg_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +104,7 @@ def disambiguation_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _edges(inputs: Inputs) -> DataFrame:
-    return relations.edge_list(inputs["relation_rows"])
+    return relations.as_edges(inputs["relation_rows"])
 
 
 def _page_graphs(inputs: Inputs) -> disambiguation.PageGraphs:

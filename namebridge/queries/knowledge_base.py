@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from namebridge.functions.frames import stacked
 from namebridge.operators import kb_audit
 from namebridge.operators.aliases import audit_aliases, observed_priors
 from namebridge.operators.knowledge_base import KnowledgeBase
@@ -26,7 +26,7 @@ def kb_base_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The base knowledge base built from the four office-holder lists: its three tables, stacked."""
     inputs, output = Inputs(spark, data_dir), work_folder(spark, "base-kb")
     kb_jobs.build_base_kb(inputs["list_rows"], inputs.snapshot(), output)
-    return _stacked(load_kb(spark, output)._asdict())
+    return _one_table(load_kb(spark, output)._asdict())
 
 
 def kb_merge_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def kb_merge_files(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, output = Inputs(spark, data_dir), work_folder(spark, "merged-kb")
     stored = KnowledgeBase.of(inputs["kb_entities"], inputs["kb_aliases"])
     kb_jobs.merge_into_new_kb(stored, inputs.lists("entity"), inputs.lists("alias"), inputs.snapshot(), output)
-    return _stacked(load_kb(spark, output)._asdict())
+    return _one_table(load_kb(spark, output)._asdict())
 
 
 def kb_format_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def kb_format_list(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, output = Inputs(spark, data_dir), work_folder(spark, "formatted-list")
     entities, aliases = f"{output}/entities", f"{output}/aliases"
     kb_jobs.format_list(inputs.lists("review"), ("item", "label", "description"), inputs.snapshot(), entities, aliases)
-    return _stacked(
+    return _one_table(
         {
             "entities": read_csv(spark, entities, _ENTITY_FILE),
             "aliases": read_csv(spark, aliases, "qid string, label string, sitelinks int"),
@@ -63,7 +63,7 @@ def kb_format_list_with_aliases(spark: SparkSession, data_dir: str) -> DataFrame
         alias_rows=inputs.lists("review_alias"),
         alias_columns=("item", "label"),
     )
-    return _stacked(
+    return _one_table(
         {
             "entities": read_csv(spark, entities, _ENTITY_FILE),
             "aliases": read_csv(spark, aliases, "qid string, label string"),
@@ -140,8 +140,8 @@ def nearest_entities_by_vector(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_entities(entity_vectors(spark, data_dir))
 
 
-def _stacked(tables: Mapping[str, DataFrame]) -> DataFrame:
+def _one_table(tables: Mapping[str, DataFrame]) -> DataFrame:
     named = [rows.withColumn("table_name", F.lit(name)) for name, rows in tables.items()]
-    stack = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), named)
+    stack = stacked(*named)
     order = ("table_name", "qid", "label", "description", "instance_of", "sitelinks")
     return stack.select([name for name in order if name in stack.columns])

@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 # number grows until planning stalls, so loops pass through Parquet now and then, which has a measured size.
 _STEPS_PER_TABLE = 6
 
+# The largest lookup table that is sent to every executor.
+MOST_BROADCAST_BYTES = 64 << 20
+_BYTES_PER_FIELD = 16
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may fall back to a temporary one."""
@@ -50,3 +54,18 @@ def measured(rows: DataFrame, step: int = 1, **totals: Column) -> tuple[DataFram
     path = work_folder(rows.sparkSession, "step")
     observed.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get
+
+
+def lookup_table(rows: DataFrame, step: int = 1, **totals: Column) -> tuple[DataFrame, dict]:
+    """Like ``measured``, for a table without nested columns that larger ones are joined with.
+
+    Spark learns the size of a computed table only after it has shuffled both sides of the join. Here the bytes are
+    counted beforehand: a table within ``MOST_BROADCAST_BYTES`` is marked for broadcast, which spares the other side
+    its shuffle, and a larger one is left to a shuffle join.
+    """
+    lengths = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind in ("string", "binary")]
+    row_bytes = " + ".join([f"{_BYTES_PER_FIELD * len(rows.columns)}L", *lengths])
+    table, figures = measured(rows, step, bytes=F.expr(f"sum({row_bytes})"), **totals)
+    allowed = not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    fits = (figures["bytes"] or 0) <= MOST_BROADCAST_BYTES
+    return (F.broadcast(table) if allowed and fits else table), figures

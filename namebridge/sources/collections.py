@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from namebridge.functions.frames import stacked
 from namebridge.functions.text import page_key
 
 # The release file that is left out of the e-mail corpus.
@@ -41,7 +41,7 @@ def union_sources(
     unknown = [name for name in sources if name not in layouts]
     if unknown or not sources:
         raise ValueError(f"sources must be some of {sorted(layouts)}, not {unknown}")
-    return reduce(DataFrame.unionByName, [_as_pages(read(name), name, layouts[name]) for name in sources])
+    return stacked(*[_as_pages(read(name), name, layouts[name]) for name in sources])
 
 
 def email_corpus(pages: DataFrame, excluded_file: int = EXCLUDED_RELEASE_FILE) -> DataFrame:

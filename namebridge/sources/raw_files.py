@@ -7,12 +7,12 @@ Such files are small, many and often broken. Holding each as one value lets a pa
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from namebridge.functions.frames import stacked
 from namebridge.operators.skew import number_rows
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -39,7 +39,7 @@ def stream_files(spark: SparkSession, path: str, files_per_batch: int = 100_000)
 def read_files_in_order(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Files with a ``file_no`` from 1: in the order of ``paths``, and by name within a folder or pattern."""
     parts = [read_files(spark, path).withColumn("path_no", F.lit(number)) for number, path in enumerate(paths)]
-    files = reduce(DataFrame.unionByName, parts)
+    files = stacked(*parts)
     order = ["path_no", "file_path"]
     numbers = number_rows(files.select(order), [], order).select(*order, F.col("place").alias("file_no"))
     return files.join(numbers, order).drop("path_no")

@@ -7,18 +7,19 @@ sizes or restarts. The price is that streams which must not count a row twice re
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from functools import partial, reduce
+from functools import partial
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from namebridge.functions.frames import stacked
 from namebridge.functions.ids import is_unlinked, link_or_nil
 from namebridge.operators.linking import listed_mentions, mention_lists
 from namebridge.operators.mention_reports import NAME_AND_TYPE, unlinked
 from namebridge.operators.pages import ready_pages
-from namebridge.operators.relations import adjacency, numbered_edges
+from namebridge.operators.relations import adjacency, as_edges, numbered_edges
 from namebridge.operators.skew import first_row, top_rows
 from namebridge.plans.ingest_jobs import MENTION_PARSERS
 from namebridge.plans.link_jobs import Tagger
@@ -118,7 +119,7 @@ class MentionTotals(TableStream):
             return rows
 
         parsed = together(batch.sparkSession, **{folder: partial(read, folder) for folder in self._file_types})
-        mentions = reduce(DataFrame.unionByName, parsed.values())
+        mentions = stacked(*parsed.values())
         per_file = mentions.groupBy(link_or_nil("wikipedia").alias("qid"), "file_path").agg(
             F.count("*").alias("mentions"), F.lit(1).alias("files"), F.max("written_at").alias("last_written")
         )
@@ -237,7 +238,7 @@ class Adjacency(TableStream):
     schema = "head bigint, tails array<bigint>"
 
     def select(self, arrivals: DataFrame) -> DataFrame:
-        return numbered_edges(arrivals.select("qid", "reln_type", "reln_id").toDF("head", "type", "tail")).dropDuplicates()
+        return numbered_edges(as_edges(arrivals)).dropDuplicates()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.table.upsert(adjacency(_consumed(batch)), batch_id)

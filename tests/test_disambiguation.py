@@ -7,8 +7,9 @@ from itertools import count
 import pytest
 
 from namebridge.operators.aliases import AliasIndex
-from namebridge.operators.disambiguation import HUB_DEGREE, PageGraphs
-from namebridge.operators.relations import edge_list
+from namebridge.operators.disambiguation import PageGraphs
+from namebridge.operators.relation_keys import HUB_DEGREE
+from namebridge.operators.relations import as_edges
 from namebridge.queries import graph_sql
 from namebridge.queries.graph import disambiguate_in_rounds
 from namebridge.queries.inputs import Inputs
@@ -77,6 +78,6 @@ def test_settling_step_by_step_on_the_tables(spark, tables):
 
 def test_probing_hubs_gives_the_same_scores_as_expanding_them(spark, tables):
     inputs = Inputs(spark, str(tables))
-    graphs = PageGraphs(inputs["mentions"], inputs.index(), edge_list(inputs["relation_rows"]), hub_degree=1)
+    graphs = PageGraphs(inputs["mentions"], inputs.index(), as_edges(inputs["relation_rows"]), hub_degree=1)
     assert_matches_sql(graphs.target_scores().drop("rank"), tables, graph_sql.TARGET_OVERLAP_SCORES)
     assert_matches_sql(graphs.reference_scores().drop("rank"), tables, graph_sql.REFERENCE_OVERLAP_SCORES)
