@@ -222,7 +222,7 @@ def disambiguate(
     index: str,
     edges: str,
     output: str,
-    route: Literal["targets", "references", "rounds"] = "references",
+    route: Literal["targets", "references", "weighted-references", "rounds"] = "references",
     mentions: str | None = None,
     linked_pages: str | None = None,
 ) -> Report:

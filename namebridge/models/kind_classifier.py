@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from namebridge.functions.text import words
 from namebridge.models.term_classifier import TermClassifier
 
-_BUCKETS = 1 << 14
-
 
 def is_held_out() -> Column:
     """About a fifth of the classified entities, chosen by the last digit of their id, measure the accuracy."""
@@ -18,7 +16,7 @@ def is_held_out() -> Column:
 
 def fit_kinds(entities: DataFrame, iterations: int = 20) -> TermClassifier:
     """Learn ``instance_of`` from the entities that have one."""
-    return TermClassifier.fit(entities.where(F.col("instance_of").isNotNull()), _terms(), "instance_of", _BUCKETS, iterations)
+    return TermClassifier.fit(entities.where(F.col("instance_of").isNotNull()), _terms(), "instance_of", iterations)
 
 
 def predict_kinds(entities: DataFrame, classifier: TermClassifier) -> DataFrame:
@@ -29,9 +27,9 @@ def predict_kinds(entities: DataFrame, classifier: TermClassifier) -> DataFrame:
 def _terms() -> Column:
     """All words, and apart from them the two that usually name the class: a name's last and a description's first."""
     name, description = (words(F.coalesce(column, F.lit(""))) for column in ("label", "description"))
-    heads = F.array(F.hash(F.lit("last"), F.try_element_at(name, F.lit(-1))), F.hash(F.lit("first"), F.get(description, 0)))
+    last, first = F.try_element_at(name, F.lit(-1)), F.get(description, 0)
     return F.concat(
-        heads,
+        F.array(F.hash(F.lit("last"), last), F.hash(F.lit("first"), first)),
         F.transform(name, lambda word: F.hash(F.lit("name"), word)),
         F.transform(description, lambda word: F.hash(word)),
     )

@@ -72,6 +72,6 @@ def _pair_counts(sequences: DataFrame, window: int) -> DataFrame:
 
 def _dense_vectors(entries: pa.Array, lengths: pa.Array) -> pa.Array:
     matrix = np.zeros((len(entries), VECTOR_WIDTH))
-    flat = entries.flatten()
-    matrix[entries.value_parent_indices().to_numpy(), flat.field("dimension").to_numpy()] = flat.field("value").to_numpy()
+    dimensions, values = (field.to_numpy() for field in entries.flatten().flatten())
+    matrix[entries.value_parent_indices().to_numpy(), dimensions] = values
     return as_vectors((unit_rows(matrix) * lengths.to_numpy()[:, None]).astype(np.float32))

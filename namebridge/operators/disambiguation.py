@@ -36,7 +36,9 @@ class PageGraphs:
     def __init__(self, mentions: DataFrame, index: AliasIndex, edges: DataFrame, hub_degree: int = HUB_DEGREE):
         page_names = mentions.groupBy(TARGET).agg(F.min("span_start").alias("first_start"))
         prepared = together(
-            mentions.sparkSession, keys=partial(RelationKeys, edges, hub_degree), names=partial(checkpointed, page_names)
+            mentions.sparkSession,
+            keys=partial(RelationKeys, edges, hub_degree),
+            names=partial(checkpointed, page_names),
         )
         self._keys, names = prepared["keys"], prepared["names"]
         self._most_candidates = index.most_candidates
@@ -65,9 +67,15 @@ class PageGraphs:
         own = name_alone.select("entity_name", "qid", F.struct("direct", "shared", "indirect").alias("own"))
         direct = F.col("direct") - F.col("own.direct")
         # The whole numbers say when nothing is left, so that rounding never turns a zero into something else.
-        indirect = F.when(F.col("shared") > F.col("own.shared"), F.col("indirect") - F.col("own.indirect")).otherwise(0.0)
+        shares_more = F.col("shared") > F.col("own.shared")
+        indirect = F.when(shares_more, F.col("indirect") - F.col("own.indirect")).otherwise(0.0)
         return join_hot(on_page, own, ["entity_name", "qid"]).select(
-            *TARGET, "qid", "rank", direct.alias("direct"), indirect.alias("indirect"), (direct + indirect).alias("score")
+            *TARGET,
+            "qid",
+            "rank",
+            direct.alias("direct"),
+            indirect.alias("indirect"),
+            (direct + indirect).alias("score"),
         )
 
     def reference_scores(self) -> DataFrame:
@@ -79,9 +87,10 @@ class PageGraphs:
         """
         return _against_references(self._keys_on_pages_with_references())
 
-    def choose(self, scores: DataFrame) -> DataFrame:
+    def choose(self, scores: DataFrame, by: str = "score") -> DataFrame:
         """Every target with its best candidate and that one's score, or NIL if none was scored."""
-        marked = mark_best(scores.select(*TARGET, "qid", "score", "rank"), TARGET, self._most_candidates)
+        ranked = scores.select(*TARGET, "qid", "rank", F.col(by).alias("score"))
+        marked = mark_best(ranked, TARGET, self._most_candidates)
         return self._answers(marked.where("chosen").select(*TARGET, "qid", "score"))
 
     def choose_in_rounds(self) -> DataFrame:
@@ -92,8 +101,8 @@ class PageGraphs:
         keys, settled = checkpointed(self._keys_on_pages_with_references()), []
         for number in count(1):
             verdicts, totals = lookup_table(_verdicts(_against_references(keys)), number, won=F.count("winner"))
-            won = verdicts.where(F.col("winner").isNotNull())
-            settled.append(won.select(*TARGET, F.col("winner").alias("qid"), F.lit(number).alias("settled_round"), "score"))
+            won = verdicts.where(F.col("winner").isNotNull()).withColumnRenamed("winner", "qid")
+            settled.append(won.select(*TARGET, "qid", F.lit(number).alias("settled_round"), "score"))
             if totals["won"] in (0, totals["rows"]):
                 break
             keys, totals = measured(_after_verdicts(keys, verdicts), number)

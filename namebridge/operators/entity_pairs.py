@@ -142,9 +142,14 @@ def _rarer_tails(tails: DataFrame, share: Fraction) -> DataFrame:
     """
     counted = join_hot(tails, tails.groupBy("tail").agg(F.count("*").alias("heads")), "tail")
     from_commonest = Window.partitionBy("head").orderBy(F.desc("heads"))
-    levels = counted.groupBy("head", "size", "heads").count().withColumn("as_common", F.sum("count").over(from_commonest))
-    kept = levels.where(_reaches(F.col("as_common"), share, F.col("size")) & (F.col("heads") > 1))
-    return join_hot(counted, kept.select("head", "heads"), ["head", "heads"], "left_semi").select("head", "size", "tail")
+    kept = (
+        counted.groupBy("head", "size", "heads")
+        .count()
+        .withColumn("as_common", F.sum("count").over(from_commonest))
+        .where(_reaches(F.col("as_common"), share, F.col("size")) & (F.col("heads") > 1))
+        .select("head", "heads")
+    )
+    return join_hot(counted, kept, ["head", "heads"], "left_semi").select("head", "size", "tail")
 
 
 def _reaches(part: Column, share: Fraction, whole: Column) -> Column:

@@ -75,7 +75,7 @@ def distances(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     predecessor, so chains of such nodes are contracted first and the search visits only the junctions.
     """
     ways_in = checkpointed(edges.groupBy("tail").agg(F.count("*").alias("ways"), F.min("head").alias("head")))
-    chained = follow_chains(ways_in.where("ways = 1").select(F.col("tail").alias("node"), F.col("head").alias("target")))
+    chained = follow_chains(ways_in.where("ways = 1").select("tail", "head").toDF("node", "target"))
     into_junctions = join_hot(edges, ways_in.where("ways > 1").select("tail"), "tail", "left_semi")
     shortcuts = checkpointed(
         join_hot(into_junctions, chained.withColumnRenamed("node", "head"), "head", "left")
@@ -134,12 +134,13 @@ def page_rank(pairs: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     """
     edges = checkpointed(pairs)
     ends = edges.select(F.posexplode(F.array("head", "tail")).alias("end", "node")).groupBy("node")
-    nodes, totals = lookup_table(ends.agg(F.count_if(F.col("end") == 0).alias("ways_out"), F.max("end").alias("is_tail")))
+    degrees = ends.agg(F.count_if(F.col("end") == 0).alias("ways_out"), F.sum("end").alias("ways_in"))
+    nodes, totals = lookup_table(degrees)
     node_count = max(totals["rows"], 1)
     # Heads that nothing flows into all hold just the base, so their edges to a tail are merged into one.
     routes = checkpointed(
         join_hot(edges.withColumnRenamed("head", "node"), nodes, "node")
-        .groupBy(F.when(F.col("is_tail") == 1, F.col("node")).alias("node"), "tail")
+        .groupBy(F.when(F.col("ways_in") > 0, F.col("node")).alias("node"), "tail")
         .agg(F.sum(damping / F.col("ways_out")).alias("share"))
     )
     inflows, base = nodes.limit(0).select("node", F.lit(0.0).alias("inflow")), 1 / node_count

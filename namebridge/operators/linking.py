@@ -96,7 +96,8 @@ def context_texts(spans: DataFrame, pages: DataFrame) -> DataFrame:
     """
     fields = ["span_start", *[name for name in spans.columns if name not in ("page_key", "span_start")]]
     per_page = spans.groupBy("page_key").agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("spans"))
-    schema = f"page_key string, context_no int, context string, spans {per_page.schema['spans'].dataType.simpleString()}"
+    span_list = per_page.schema["spans"].dataType.simpleString()
+    schema = f"page_key string, context_no int, context string, spans {span_list}"
     return pages.select("page_key", "text").join(per_page, "page_key").mapInArrow(_cut_contexts, schema)
 
 

@@ -11,6 +11,7 @@ from namebridge.functions.text import matches
 from namebridge.operators.linking import SPAN, mention_lists
 from namebridge.operators.skew import join_hot, top_rows
 from namebridge.operators.snapshot import Snapshot
+from namebridge.scratch import checkpointed
 
 OFFICE_HELD = "P39"
 NAME_AND_TYPE = ("entity_name", "entity_type")
@@ -111,7 +112,7 @@ def most_named(mentions: DataFrame, entities: DataFrame, places: int = 10) -> Da
 
 def timeline(mentions: DataFrame, pages: DataFrame, entities: DataFrame) -> DataFrame:
     """Per entity and document year: its pages, its documents and its share of that year's tagged pages."""
-    dated = pages.where(F.col("doc_date").isNotNull()).select("page_key", "doc_id", F.year("doc_date").alias("doc_year"))
+    dated = pages.select("page_key", "doc_id", F.year("doc_date").alias("doc_year")).dropna(subset="doc_year")
     named = join_hot(mentions.select("page_key", "qid").distinct(), dated, "page_key")
     tagged = dated.join(mentions.select("page_key").distinct(), "page_key").groupBy("doc_year").count()
     counted = named.groupBy("qid", "doc_year").agg(
@@ -123,23 +124,39 @@ def timeline(mentions: DataFrame, pages: DataFrame, entities: DataFrame) -> Data
 
 
 def offices_at_date(mentions: DataFrame, pages: DataFrame, relation_rows: DataFrame) -> DataFrame:
-    """The offices that each mentioned entity held on its page's date. A term with no known end is still running."""
+    """The offices that each mentioned entity held on its page's date. A term with no known end is still running.
+
+    This range join runs on each entity's distinct days, not its pages, and year by year: terms are cut to the years
+    in which the entity is mentioned, and those that then coincide are merged.
+    """
     terms = (
         relation_rows.where((F.col("reln_type") == OFFICE_HELD) & F.col("reln_id").isNotNull())
         .select("qid", "reln_id", _calendar_day("start_date"), _calendar_day("end_date"))
-        .toDF("qid", "office_id", "start", "end")
-        .distinct()
+        .toDF("qid", "office_id", "term_start", "term_end")
+        .where(F.col("term_start").isNotNull())
+    )
+    dates = pages.where(F.col("doc_date").isNotNull()).select("page_key", "doc_date")
+    named = mentions.select("page_key", "qid").distinct()
+    holders = join_hot(named, terms.select("qid").distinct(), "qid", "left_semi")
+    dated = checkpointed(join_hot(holders, dates, "page_key"))
+    days = dated.select("qid", "doc_date", F.trunc("doc_date", "year").alias("year")).distinct()
+    latest_start = F.max("term_start").alias("term_start")
+    in_year = (
+        join_hot(terms, days.select("qid", "year").distinct(), "qid")
+        .withColumn("since", F.greatest("term_start", "year"))
+        .withColumn("until", F.least("term_end", F.last_day(F.add_months("year", 11))))
+        .where(F.col("since") <= F.col("until"))
+        .groupBy("qid", "year", "office_id", "since", "until")
+        .agg(latest_start)
     )
-    dated = join_hot(mentions.select("page_key", "qid").distinct(), pages.select("page_key", "doc_date"), "page_key")
-    day = F.col("doc_date")
-    # Terms are compared once per entity and day, however many pages of that day name the entity.
     in_office = (
-        join_hot(dated.select("qid", "doc_date").distinct(), terms, "qid")
-        .where((F.col("start") <= day) & (F.col("end").isNull() | (day <= F.col("end"))))
+        join_hot(in_year, days, ["qid", "year"])
+        .where(F.col("doc_date").between(F.col("since"), F.col("until")))
         .groupBy("qid", "doc_date", "office_id")
-        .agg(F.max("start").alias("term_start"))
+        .agg(latest_start)
     )
-    return join_hot(dated, in_office, ["qid", "doc_date"]).select("page_key", "qid", "office_id", day, "term_start")
+    held = join_hot(dated, in_office, ["qid", "doc_date"])
+    return held.select("page_key", "qid", "office_id", "doc_date", "term_start")
 
 
 def audit_spans(mentions: DataFrame, pages: DataFrame) -> DataFrame:
@@ -154,7 +171,8 @@ def audit_spans(mentions: DataFrame, pages: DataFrame) -> DataFrame:
     parts = plausible.withColumn(
         "block_no", F.explode(F.sequence(F.floor(start / _AUDIT_BLOCK), F.floor((end - 1) / _AUDIT_BLOCK)))
     )
-    blocks = pages.select("page_key", F.posexplode(matches("text", f"(?s).{{1,{_AUDIT_BLOCK}}}")).alias("block_no", "block"))
+    cut = matches("text", f"(?s).{{1,{_AUDIT_BLOCK}}}")
+    blocks = pages.select("page_key", F.posexplode(cut).alias("block_no", "block"))
     origin = F.col("block_no") * _AUDIT_BLOCK
     first, last = F.greatest(start, origin), F.least(end, origin + _AUDIT_BLOCK)
     in_text = F.substring("block", (first - origin + 1).cast("int"), (last - first).cast("int"))

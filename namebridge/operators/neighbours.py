@@ -95,7 +95,9 @@ def _search(points: DataFrame, centroids: np.ndarray, count: int, recall: float,
 
 def _probes_for_recall(members: DataFrame, centroids: np.ndarray, count: int, recall: float) -> int:
     trials = members.orderBy(F.xxhash64("qid")).limit(_TRIAL_SEARCHES).toArrow()
-    found = members.mapInArrow(lambda batches: (pa.record_batch(_nearest(trials, rows, count)) for rows in batches), _FOUND)
+    found = members.mapInArrow(
+        lambda batches: (pa.record_batch(_nearest(trials, rows, count)) for rows in batches), _FOUND
+    )
     true_nearest = top_rows(found, ["qid"], [F.desc("cosine")], count)
     needed = true_nearest.join(members.select(F.col("qid").alias("neighbour"), "cell"), "neighbour").collect()
     cell_ranks = np.argsort(-_directions(trials) @ centroids.T).argsort()
@@ -107,7 +109,8 @@ def _place_members(batches: Iterator[pa.RecordBatch], centroids: Broadcast) -> I
     for rows in _slices(batches):
         directions = unit_rows(as_matrix(rows["vector"]))
         packed = pa.array([direction.tobytes() for direction in directions], pa.binary())
-        yield pa.record_batch({"qid": rows["qid"], "direction": packed, "cell": (directions @ centroids.value.T).argmax(1)})
+        cells = np.argmax(directions @ centroids.value.T, axis=1)
+        yield pa.record_batch({"qid": rows["qid"], "direction": packed, "cell": cells})
 
 
 def _route_searchers(

@@ -45,6 +45,22 @@ def page_statuses(doc_pages: DataFrame) -> DataFrame:
     )
 
 
+def backlog(doc_pages: DataFrame, done: DataFrame) -> DataFrame:
+    """Per collection: its ready pages, how many of them are ``done`` (by page_key), and the text still to link."""
+    finished = done.select("page_key", F.lit(True).alias("is_done")).distinct()
+    sized = keyed_texts(doc_pages).where(F.col("fault").isNull()).withColumn("characters", F.length("text"))
+    return (
+        first_row(sized, "page_key", "page_id")
+        .join(finished, "page_key", "left")
+        .groupBy("collection")
+        .agg(
+            F.count("*").alias("ready"),
+            F.count("is_done").alias("done"),
+            F.sum(F.when(F.col("is_done"), 0).otherwise(F.col("characters"))).alias("characters_left"),
+        )
+    )
+
+
 def sample_pages(doc_pages: DataFrame, size: int, seed: int = 0) -> DataFrame:
     """Exactly ``size`` rows, or all if there are fewer. The draw depends only on the seed and the page ids."""
     drawn = doc_pages.select("page_id").orderBy(F.xxhash64(F.lit(seed), "page_id"), "page_id").limit(size)

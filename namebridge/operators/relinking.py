@@ -29,7 +29,9 @@ def link_sole_candidates(mentions: DataFrame, index: AliasIndex) -> DataFrame:
     return joined.withColumns({"relinked": relinked, "qid": qid}).select(*mentions.drop("relinked").columns, "relinked")
 
 
-def index_after_merge(entities: DataFrame, aliases: DataFrame, entity_rows: DataFrame, alias_rows: DataFrame) -> AliasIndex:
+def index_after_merge(
+    entities: DataFrame, aliases: DataFrame, entity_rows: DataFrame, alias_rows: DataFrame
+) -> AliasIndex:
     """The names and ids that a knowledge base has once curated rows are merged in; candidates are ordered by id."""
     new_entities, new_aliases = (
         rows.where(F.col("item").isNotNull()).select("item", "label") for rows in (entity_rows, alias_rows)

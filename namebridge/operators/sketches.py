@@ -41,7 +41,8 @@ def frequent_names(mentions: DataFrame, least_share: float = 0.001) -> DataFrame
     most_names = math.ceil(2 / least_share)
     counters = 1 << math.ceil(math.log2(3.5 * most_names))
     top = F.call_function("approx_top_k", F.col("entity_name"), F.lit(most_names), F.lit(counters))
-    shards = mentions.groupBy(F.pmod(F.hash("entity_name"), _NAME_SHARDS)).agg(top.alias("top"), F.count("*").alias("rows"))
+    shard = F.pmod(F.hash("entity_name"), _NAME_SHARDS)
+    shards = mentions.groupBy(shard).agg(top.alias("top"), F.count("*").alias("rows"))
     gathered = shards.agg(F.flatten(F.collect_list("top")).alias("top"), F.sum("rows").alias("rows"))
     frequent = gathered.select(F.inline("top"), "rows").where(F.col("count") >= F.col("rows") * (0.99 * least_share))
     return frequent.select(F.col("item").alias("entity_name"), F.col("count").alias("mentions"))

@@ -52,7 +52,9 @@ def with_group_total(rows: DataFrame, group: Sequence[str], name: str, total: Co
     return join_hot(rows, rows.groupBy(*group).agg(total.alias(name)), group)
 
 
-def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], largest_group: int | None = None) -> DataFrame:
+def number_rows(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], largest_group: int | None = None
+) -> DataFrame:
     """Add every row's ``place`` in its group, from 1, and the ``group_size``. Group columns must not be null.
 
     A window sorts a whole group in one task, so it is used only if all groups are known to be small. Otherwise a
@@ -88,3 +90,8 @@ def spread(rows: DataFrame) -> DataFrame:
     """Use every core for costly per-row work on an input of only a few files. Larger inputs are not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if 0 < len(rows._jdf.inputFiles()) < cores else rows
+
+
+def spread_by(rows: DataFrame, key: str) -> DataFrame:
+    """Partition by a key ahead of work that multiplies the rows; Spark would merge such partitions for being small."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)

@@ -21,6 +21,7 @@ from namebridge.sources.tables import read_relation_files
 ROUTES: dict[str, Callable[[PageGraphs], DataFrame]] = {
     "targets": lambda graphs: graphs.choose(graphs.target_scores()),
     "references": lambda graphs: graphs.choose(graphs.reference_scores()),
+    "weighted-references": lambda graphs: graphs.choose(graphs.reference_scores(), "weighted_score"),
     "rounds": PageGraphs.choose_in_rounds,
 }
 

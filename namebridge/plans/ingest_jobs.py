@@ -14,14 +14,21 @@ from namebridge.operators.relations import lookup_links
 from namebridge.steps import Report, report, together
 from namebridge.scratch import checkpointed
 from namebridge.sources.csv_files import parse_kb_files
-from namebridge.sources.json_files import ENTITY_URL_PREFIX, parse_annotation_json, parse_lookup_json, parse_mention_json
+from namebridge.sources.json_files import (
+    ENTITY_URL_PREFIX,
+    parse_annotation_json,
+    parse_lookup_json,
+    parse_mention_json,
+)
 from namebridge.sources.sinks import write_csv, write_table
 from namebridge.sources.tsv_files import parse_adjacency_tsv, parse_mention_tsv
 
 # The older mention files are tab-separated but go by the type "csv".
 MENTION_PARSERS = {"json": parse_mention_json, "csv": parse_mention_tsv}
 
-GATHERED_SCHEMA = "entity string, estart int, eend int, enttype string, wikipedia string, file string, item_label string"
+GATHERED_SCHEMA = (
+    "entity string, estart int, eend int, enttype string, wikipedia string, file string, item_label string"
+)
 
 
 def ingest_kb_files(files: DataFrame, output: str) -> Report:

@@ -34,7 +34,8 @@ WITH {_ENTRIES},
 units AS (
     SELECT *, (sum(length(token)) OVER (PARTITION BY example_id ORDER BY n))::INT AS span_end
     FROM (SELECT example_id, unnest(cut) AS token, generate_subscripts(cut, 1) AS n
-          FROM (SELECT *, regexp_extract_all(content, '(?s)[\pL\pN]+|.') AS cut FROM annotations WHERE purpose = 'train'))
+          FROM (SELECT *, regexp_extract_all(content, '(?s)[\pL\pN]+|.') AS cut FROM annotations
+          WHERE purpose = 'train'))
 ),
 tokens AS (
     SELECT example_id, (row_number() OVER (PARTITION BY example_id ORDER BY n))::INT AS token_no,
@@ -56,7 +57,8 @@ FROM tokens t
 LEFT JOIN kept k ON k.example_id = t.example_id AND k.span_start <= t.span_start AND t.span_end <= k.span_end"""
 
 LINKER_EXAMPLES_SPLIT = """
-SELECT example_id, wiki AS qid, content[e.span_start::BIGINT + 1:e.span_end] AS mention, e.span_start, e.span_end, e.label,
+SELECT example_id, wiki AS qid, content[e.span_start::BIGINT + 1:e.span_end] AS mention, e.span_start, e.span_end,
+       e.label,
        count(*) OVER (PARTITION BY wiki) AS examples,
        if(row_number() OVER (PARTITION BY wiki ORDER BY example_id) <= examples * 9 // 10, 'train', 'test') AS split
 FROM (SELECT *, entities[1] AS e FROM annotations)

@@ -48,16 +48,20 @@ tsv_mentions AS (
            try_cast(fields[3] AS INT) AS eend, nullif(fields[4], '') AS enttype, nullif(fields[5], '') AS wikipedia,
            file_name AS file
     FROM {_lines("ner_tsv")}
-    WHERE len(fields) = 5 AND regexp_full_match(fields[2], '[0-9]{{1,9}}') AND regexp_full_match(fields[3], '[0-9]{{1,9}}')
+    WHERE len(fields) = 5 AND regexp_full_match(fields[2], '[0-9]{{1,9}}')
+      AND regexp_full_match(fields[3], '[0-9]{{1,9}}')
 )"""
 
 _NAMED = "SELECT m.* EXCLUDE (file_path, written_at), e.label AS item_label"
-AGGREGATE_JSON_MENTIONS = f"WITH {FILE_MENTIONS} {_NAMED} FROM json_mentions m LEFT JOIN kb_entities e ON qid = wikipedia"
+AGGREGATE_JSON_MENTIONS = f"""
+WITH {FILE_MENTIONS} {_NAMED} FROM json_mentions m LEFT JOIN kb_entities e ON qid = wikipedia"""
 AGGREGATE_TSV_MENTIONS = f"WITH {FILE_MENTIONS} {_NAMED} FROM tsv_mentions m LEFT JOIN kb_entities e ON qid = wikipedia"
 
 ANNOTATION_FILES_INGEST = f"""
 WITH examples AS (SELECT *, json_extract(item, '$.entities[*]') AS entries FROM {_elements("annotation_json", "$")}),
-numbered AS (SELECT *, unnest(if(len(entries) > 0, generate_series(1, len(entries)), [0]))::INT AS entry_no FROM examples)
+numbered AS (
+    SELECT *, unnest(if(len(entries) > 0, generate_series(1, len(entries)), [0]))::INT AS entry_no FROM examples
+)
 SELECT file_name, n AS example_no, entry_no, item ->> 'content' AS content, item ->> 'wiki' AS wiki,
        entry ->> 0 AS text, try_cast(entry -> 1 AS INT) AS span_start, try_cast(entry -> 2 AS INT) AS span_end,
        entry ->> 3 AS label

@@ -92,6 +92,11 @@ def disambiguate_by_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return _chosen_links(Inputs(spark, data_dir), "references")
 
 
+def disambiguate_by_weighted_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like ``disambiguate_by_references``, with shared relations counting double after a page's first reference."""
+    return _chosen_links(Inputs(spark, data_dir), "weighted-references")
+
+
 def disambiguate_in_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ambiguous name resolved by the page's unambiguous entities and the names settled before it."""
     return _chosen_links(Inputs(spark, data_dir), "rounds")

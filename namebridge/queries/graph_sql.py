@@ -7,7 +7,9 @@ _PROPERTIES = "('P27', 'P39', 'P102', 'P108', 'P463')"
 _SCORES = f"""{CANDIDATES}, {EDGES},
 lists AS (SELECT qid, head, list(tail) AS tails, list(DISTINCT tail) AS tail_set FROM edges GROUP BY ALL),
 page_names AS (SELECT page_key, entity_name, min(span_start) AS start FROM mentions GROUP BY ALL),
-targets AS (SELECT DISTINCT page_key, entity_name FROM page_names JOIN options USING (entity_name) WHERE candidates > 1),
+targets AS (
+    SELECT DISTINCT page_key, entity_name FROM page_names JOIN options USING (entity_name) WHERE candidates > 1
+),
 taking_part AS (FROM page_names JOIN options USING (entity_name) JOIN lists USING (qid)),
 rivals AS (FROM taking_part WHERE candidates > 1),
 anchors AS (
@@ -114,7 +116,8 @@ ranks AS (
     SELECT step + 1, node, n, 0.15 / n + 0.85 * (coalesce(inflow, 0)
            + (SELECT coalesce(sum(score), 0) FROM ranks WHERE node NOT IN (SELECT head FROM arcs)) / n)
     FROM ranks
-    LEFT JOIN (SELECT tail, sum(score / ways) AS inflow FROM ranks JOIN arcs ON head = node GROUP BY tail) ON tail = node
+    LEFT JOIN (SELECT tail, sum(score / ways) AS inflow FROM ranks JOIN arcs ON head = node GROUP BY tail)
+    ON tail = node
     WHERE step < 20
 )
 SELECT node, score FROM ranks WHERE step = 20"""
@@ -145,6 +148,8 @@ TARGET_OVERLAP_SCORES = f"WITH {_SCORES} SELECT * EXCLUDE (candidate_no) FROM by
 REFERENCE_OVERLAP_SCORES = f"WITH {_SCORES} SELECT * EXCLUDE (candidate_no) FROM by_references"
 DISAMBIGUATE_BY_TARGETS = f"WITH {_SCORES} {_chosen('by_targets')}"
 DISAMBIGUATE_BY_REFERENCES = f"WITH {_SCORES} {_chosen('by_references')}"
+DISAMBIGUATE_BY_WEIGHTED_REFERENCES = f"""
+WITH {_SCORES} {_chosen("(SELECT * REPLACE (weighted_score AS score) FROM by_references)")}"""
 
 DISAMBIGUATION_AGREEMENT = f"""
 WITH {_SCORES},

@@ -40,7 +40,8 @@ english AS (
 
 EDGES = """
 edges AS (
-    SELECT DISTINCT qid, reln_type, reln_id, try_cast(qid[2:] AS BIGINT) AS head, try_cast(reln_id[2:] AS BIGINT) AS tail
+    SELECT DISTINCT qid, reln_type, reln_id, try_cast(qid[2:] AS BIGINT) AS head,
+           try_cast(reln_id[2:] AS BIGINT) AS tail
     FROM relation_rows
     WHERE regexp_full_match(qid, 'Q[1-9][0-9]{0,17}') AND regexp_full_match(reln_id, 'Q[1-9][0-9]{0,17}')
 )"""
@@ -159,4 +160,6 @@ scored AS (
     FROM (SELECT *, prior + s - prior * s AS score,
                  score >= max(score) OVER (PARTITION BY page_key, span_start) - 1e-9 AS near FROM likeness)
 ),
-links AS (SELECT page_key, span_start, span_end, entity_name, entity_type, qid FROM scored WHERE chosen AND {PUBLISHED})"""
+links AS (
+    SELECT page_key, span_start, span_end, entity_name, entity_type, qid FROM scored WHERE chosen AND {PUBLISHED}
+)"""

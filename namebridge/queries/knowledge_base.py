@@ -95,7 +95,8 @@ def kb_table_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sizes and gaps of the stored entities, aliases and relations."""
     inputs = Inputs(spark, data_dir)
     tables = {name: inputs[name] for name in ("kb_entities", "kb_aliases")}
-    return kb_audit.table_stats(tables | {"relation_rows": inputs["relation_rows"].withColumnRenamed("item_label", "label")})
+    tables["relation_rows"] = inputs["relation_rows"].withColumnRenamed("item_label", "label")
+    return kb_audit.table_stats(tables)
 
 
 def kb_merge_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,9 @@ listed AS (
     SELECT DISTINCT if(kind IN ('senate', 'house'), nullif(regexp_extract(item, 'Q[0-9]+$'), ''), item) AS qid
     FROM list_rows WHERE kind IN ('leaders', 'ministers', 'senate', 'house')
 ),
-base_entities AS (SELECT qid, label, description, instance_of FROM listed JOIN cards USING (qid) JOIN classes USING (qid)),
+base_entities AS (
+    SELECT qid, label, description, instance_of FROM listed JOIN cards USING (qid) JOIN classes USING (qid)
+),
 base_aliases AS (
     SELECT qid, label, sitelinks FROM english JOIN listed USING (qid)
     UNION ALL
@@ -82,7 +84,8 @@ UNION ALL
 SELECT DISTINCT 'aliases', item, label, NULL, NULL FROM list_rows
 WHERE kind IN ('review', 'review_alias') AND item IS NOT NULL AND label IS NOT NULL"""
 
-KB_INDEX_BUILD = f"WITH {CANDIDATES} SELECT entity_name AS label, qid, candidate_no, 1 / candidates AS prior FROM options"
+KB_INDEX_BUILD = f"""
+WITH {CANDIDATES} SELECT entity_name AS label, qid, candidate_no, 1 / candidates AS prior FROM options"""
 
 KB_APPEND_NEW = """
 WITH added AS (
@@ -120,7 +123,9 @@ FROM listed n LEFT JOIN kb_entities o ON o.qid = n.qid"""
 
 KB_SNAPSHOT_DRIFT = f"""
 WITH {SNAPSHOT},
-fresh AS (SELECT qid, list(label ORDER BY label) AS labels FROM english ANTI JOIN kb_aliases USING (qid, label) GROUP BY qid)
+fresh AS (
+    SELECT qid, list(label ORDER BY label) AS labels FROM english ANTI JOIN kb_aliases USING (qid, label) GROUP BY qid
+)
 SELECT e.qid, i.qid IS NULL AS gone,
        i.label IS NOT NULL AND i.label IS DISTINCT FROM e.label AS label_changed,
        i.description IS NOT NULL AND i.description IS DISTINCT FROM e.description AS description_changed,

@@ -31,6 +31,12 @@ def entity_describe_sitelinks(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_with_aliases(inputs["kb_entities"], inputs["source_items"])
 
 
+def alias_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source's English aliases of every knowledge-base id, as the rows of an alias file."""
+    inputs = Inputs(spark, data_dir)
+    return inputs.snapshot().english_aliases(inputs["kb_entities"])
+
+
 def lookup_by_id(spark: SparkSession, data_dir: str, language: str = "fr") -> DataFrame:
     """What each linked name points to, labelled in the curator's language where the source can."""
     inputs = Inputs(spark, data_dir)
@@ -58,7 +64,9 @@ def lookup_person_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 def unlinked_search(spark: SparkSession, data_dir: str, least: int = 20, most: int = 50) -> DataFrame:
     """The person and location worklists for names that stayed unlinked ``least`` to ``most`` times."""
     inputs, output = Inputs(spark, data_dir), work_folder(spark, "worklists")
-    link_jobs.write_worklists(inputs["mentions"], inputs.snapshot(), least, most, f"{output}/person", f"{output}/location")
+    link_jobs.write_worklists(
+        inputs["mentions"], inputs.snapshot(), least, most, f"{output}/person", f"{output}/location"
+    )
     return read_csv(spark, output, _WORKLIST)
 
 

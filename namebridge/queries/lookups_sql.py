@@ -45,6 +45,8 @@ WITH {SNAPSHOT}
 SELECT c.*, coalesce((SELECT list(label ORDER BY label) FROM english a WHERE a.qid = c.qid), []) AS aliases
 FROM cards c SEMI JOIN kb_entities USING (qid)"""
 
+ALIAS_LOOKUP = f"WITH {SNAPSHOT} FROM english SEMI JOIN kb_entities USING (qid)"
+
 LOOKUP_BY_ID = f"""
 WITH {SNAPSHOT},
 french AS (

@@ -81,7 +81,8 @@ def relink_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
         inputs["kb_entities"], inputs["kb_aliases"], inputs.lists("entity"), inputs.lists("alias")
     )
     link_jobs.relink_mentions(inputs["mentions"], index, output)
-    return spark.read.parquet(output).where("relinked").select("page_key", "entity_name", "span_start", "span_end", "qid")
+    relinked = spark.read.parquet(output).where("relinked")
+    return relinked.select("page_key", "entity_name", "span_start", "span_end", "qid")
 
 
 def link_folded_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ def _folded(text: str) -> str:
 
 
 def _day(text: str) -> str:
-    return f"try_cast(regexp_extract(if({text} LIKE '0000%', NULL, {text}), '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AS DATE)"
+    in_a_real_year = f"if({text} LIKE '0000%', NULL, {text})"
+    return f"try_cast(regexp_extract({in_a_real_year}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AS DATE)"
 
 
 MENTION_JSON_EXPORT = f"""
@@ -25,7 +26,8 @@ FROM latest GROUP BY ALL"""
 MENTION_CANDIDATES = f"""
 WITH {CANDIDATES}
 SELECT m.*, coalesce(qid, 'NIL') AS qid, coalesce(candidate_no, 0) AS candidate_no, 1 / candidates AS prior
-FROM (SELECT DISTINCT page_key, span_start, span_end, entity_name FROM mentions) m LEFT JOIN options USING (entity_name)"""
+FROM (SELECT DISTINCT page_key, span_start, span_end, entity_name FROM mentions) m
+LEFT JOIN options USING (entity_name)"""
 
 MENTION_SPAN_AUDIT = f"""
 WITH {READY}
@@ -38,7 +40,8 @@ GROUP BY page_key"""
 
 UNLINKED_REPORT = f"""
 SELECT entity_name, entity_type, count(*) AS mentions, count(DISTINCT page_key) AS pages,
-       list_sort(list(DISTINCT collection)) AS collections, EXISTS (FROM kb_aliases WHERE label = entity_name) AS is_alias
+       list_sort(list(DISTINCT collection)) AS collections,
+       EXISTS (FROM kb_aliases WHERE label = entity_name) AS is_alias
 FROM mentions WHERE {UNLINKED} AND {PUBLISHED} GROUP BY entity_name, entity_type"""
 
 ENTITY_MENTION_PROFILE = """
@@ -60,7 +63,8 @@ FROM mentions WHERE {PUBLISHED} GROUP BY ROLLUP (collection, entity_type) HAVING
 
 TOP_ENTITIES = """
 SELECT collection, entity_type,
-       (row_number() OVER (PARTITION BY collection, entity_type ORDER BY count(DISTINCT page_key) DESC, qid))::INT AS place,
+       (row_number() OVER (PARTITION BY collection, entity_type ORDER BY count(DISTINCT page_key) DESC, qid))::INT
+           AS place,
        qid, label, count(DISTINCT page_key) AS pages
 FROM mentions JOIN kb_entities USING (qid) GROUP BY collection, entity_type, qid, label QUALIFY place <= 10"""
 

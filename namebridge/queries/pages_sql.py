@@ -19,7 +19,8 @@ FROM (SELECT 'doc_pages' AS origin, collection, doc_id, pg::BIGINT AS pg, body F
       UNION ALL SELECT 'documents', source, doc_id::VARCHAR, NULL, text FROM documents
       UNION ALL SELECT 'conversations', 'conversations', conv_id::VARCHAR, turn, text FROM conversations)"""
 
-EMAIL_CORPUS_EXTRACT = "SELECT page_id AS id, file_id, body FROM doc_pages WHERE collection = 'emails' AND file_id <> 1000"
+EMAIL_CORPUS_EXTRACT = """
+SELECT page_id AS id, file_id, body FROM doc_pages WHERE collection = 'emails' AND file_id <> 1000"""
 
 DOC_PREPARE = rf"""
 WITH {READY}
@@ -48,6 +49,14 @@ MENTIONS_DICTIONARY = f"WITH RECURSIVE {READY}, {CANDIDATES}, {dictionary_matche
 
 CONTEXT_SCORES = f"{LINKED} SELECT page_key, span_start, entity_name, qid, prior, score, chosen FROM scored"
 
+LINK_BACKLOG = f"""
+WITH {READY}
+SELECT collection, count(*) AS ready, count(*) FILTER (is_done) AS done,
+       sum(if(is_done, 0, length(text)))::BIGINT AS characters_left
+FROM (SELECT *, page_key || '.json' IN (SELECT file_name FROM raw_files WHERE folder = 'ner_json') AS is_done
+      FROM ready)
+GROUP BY collection"""
+
 LINK_COLLECTION = f"""{LINKED}
 FROM (SELECT page_key FROM ready) LEFT JOIN links USING (page_key)
 WHERE page_key || '.json' NOT IN (SELECT file_name FROM raw_files WHERE folder = 'ner_json')"""

@@ -23,7 +23,8 @@ UNION ALL
 SELECT *, NULL FROM kb_entities ANTI JOIN latest USING (qid)"""
 
 STREAM_UNLINKED_WATCH = f"""
-SELECT entity_name, entity_type, count(*) AS sightings, min(seen) AS first_seen, list(seen ORDER BY seen)[20] AS reached_at
+SELECT entity_name, entity_type, count(*) AS sightings, min(seen) AS first_seen,
+       list(seen ORDER BY seen)[20] AS reached_at
 FROM (SELECT entity_name, entity_type, min(tagged_at) AS seen FROM mentions WHERE {UNLINKED} AND {PUBLISHED}
       GROUP BY entity_name, entity_type, page_key, span_start, span_end)
 GROUP BY ALL HAVING count(*) >= 20"""

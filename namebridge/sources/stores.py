@@ -25,7 +25,9 @@ _INDEX_ALIASES = "label string, qid string, candidate_no int, candidates int, pr
 
 def load_kb(spark: SparkSession, folder: str) -> KnowledgeBase:
     """The tables ``entities``, ``std_name`` and ``aliases`` of a knowledge-base folder."""
-    return KnowledgeBase(**{name: spark.read.schema(ddl).parquet(f"{folder}/{name}") for name, ddl in KB_SCHEMAS.items()})
+    return KnowledgeBase(
+        **{name: spark.read.schema(ddl).parquet(f"{folder}/{name}") for name, ddl in KB_SCHEMAS.items()}
+    )
 
 
 def load_index_aliases(spark: SparkSession, folder: str) -> DataFrame:

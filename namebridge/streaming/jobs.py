@@ -149,7 +149,11 @@ class CuratedEntities(TableStream):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._quarantine(batch.where(F.col("item").isNull()), "without_id", batch_id)
         edits = batch.where(F.col("item").isNotNull()).select(
-            F.col("item").alias("qid"), "label", "description", F.lit(None).cast("string").alias("instance_of"), "row_id"
+            F.col("item").alias("qid"),
+            "label",
+            "description",
+            F.lit(None).cast("string").alias("instance_of"),
+            "row_id",
         )
         self.table.upsert(edits, batch_id)
 

@@ -3,7 +3,6 @@
 All of it, including the addresses and the deliberately corrupted files, is made up for the tests.
 """
 
-import json
 import random
 from datetime import date, timedelta
 from pathlib import Path
@@ -25,11 +24,30 @@ FILLER = [
     " ", " ", " ", ". ", "!\n", "?  ", ".", ", ", "\\n", "\\N", "\t", "\r\n", "_", "7", "😀", " ", "the", "diplomat",
     "known", "Envoy", "(www.a.example).", "HTTP://", "<a.b@c.example>,", "a@b", "www.", "hTTps://x", "a@b..c",
 ]
-DESCRIPTIONS = [None, "", "diplomat", "envoy known", "known envoy zzz", "the diplomat " * 400, "Ana Bo", "zzz", " a\r\n"]
+DESCRIPTIONS = [
+    None,
+    "",
+    "diplomat",
+    "envoy known",
+    "known envoy zzz",
+    "the diplomat " * 400,
+    "Ana Bo",
+    "zzz",
+    " a\r\n",
+]
 CLASSES = [None, "human", "town", "holiday", "agency", "Human"]
 TYPES = ["PERSON", "PERSON", "ORG", "GPE", "DATE", "person"]
 PROPERTIES = ["P31", "P31", "P279", "P39", "P39", "P102", "P131", "P749", "P19"]
-DATES = [None, "", "1970-01-01", "1980-02-29T00:00:00Z", "1981-02-29T00:00:00Z", "1990-1-1", "0000-01-01", "2000-01-01x"]
+DATES = [
+    None,
+    "",
+    "1970-01-01",
+    "1980-02-29T00:00:00Z",
+    "1981-02-29T00:00:00Z",
+    "1990-1-1",
+    "0000-01-01",
+    "2000-01-01x",
+]
 PAGES = [(f"odd-{document}", pg) for document in range(12) for pg in (None, 1)]
 
 FILES = {
@@ -40,7 +58,10 @@ FILES = {
         '[{"entity_name": " A\\r\\n\\"", "span_start": -1, "wikipedia": "", "file": 7}, {"wikipedia": "Q9000000001"}]',
     ],
     "ner_tsv": [
-        "", "\n\n", 'A"\t1\t2\tORG\t\r\n\t0\t0\t\tQ9000000001', "A\t1\t2\tORG\nA\t1\t2\tORG\tQ1\tx\nA\t-1\t2\tORG\tQ1\n",
+        "",
+        "\n\n",
+        'A"\t1\t2\tORG\t\r\n\t0\t0\t\tQ9000000001',
+        "A\t1\t2\tORG\nA\t1\t2\tORG\tQ1\tx\nA\t-1\t2\tORG\tQ1\n",
         " A \t000000001\t2\tORG\tNIL\r\r\nA\t1234567890\t2\tORG\tNIL\nA\rB\t1\t2\tORG\tX1\n",
     ],
     "annotation_json": [
@@ -56,7 +77,8 @@ FILES = {
     ],
     "adjacency_tsv": [
         "9000000001\t[1,]\tx\n9000000001\t[1.5]\tx\n9000000001\t[null]\tx\n9000000001\t[1] 2\tx\n9000000001\t[1]\n",
-        "09000000001\t [ 3, -1,3 ] \t\r\n9000000001\t[2]\tx\n9000000002\t[]\t\n9000000003\t[01]\tx\n 9000000004\t[1]\tx",
+        "09000000001\t [ 3, -1,3 ] \t\r\n9000000001\t[2]\tx\n9000000002\t[]\t\n"
+        "9000000003\t[01]\tx\n 9000000004\t[1]\tx",
     ],
 }
 

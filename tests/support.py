@@ -52,7 +52,8 @@ def assert_matches_sql(result: DataFrame, folder: Path, sql: str) -> int:
     with database(folder) as connection:
         actual = connection.from_arrow(result.toArrow())
         expected = connection.sql(sql)
-        assert list(zip(actual.columns, map(str, actual.types))) == list(zip(expected.columns, map(str, expected.types)))
+        assert actual.columns == expected.columns
+        assert list(map(str, actual.types)) == list(map(str, expected.types))
         return assert_same_rows(actual.fetchall(), expected.fetchall())
 
 

@@ -32,7 +32,9 @@ def settle_pair_by_pair(names, aliases, edges):
         return sum(tail in relations[r] for tail in relations[x]) / len(relations[x]) + bonus
 
     for page, page_names in on_page.items():
-        references = {qid for name in page_names if len(candidates[name]) == 1 for qid in candidates[name] if relations[qid]}
+        references = {
+            qid for name in page_names if len(candidates[name]) == 1 for qid in candidates[name] if relations[qid]
+        }
         unsettled = {name for name in page_names if len(candidates[name]) > 1}
         for number in count(1):
             winners = {}
@@ -73,7 +75,9 @@ def test_settling_step_by_step_on_the_tables(spark, tables):
         names = connection.sql("SELECT page_key, entity_name FROM mentions").fetchall()
         aliases = connection.sql(f"WITH {CANDIDATES} SELECT qid, entity_name FROM options").fetchall()
         edges = connection.sql(f"WITH {EDGES} SELECT qid, reln_type, reln_id FROM edges").fetchall()
-    assert_same_rows(disambiguate_in_rounds(spark, str(tables)).collect(), list(settle_pair_by_pair(names, aliases, edges)))
+    assert_same_rows(
+        disambiguate_in_rounds(spark, str(tables)).collect(), list(settle_pair_by_pair(names, aliases, edges))
+    )
 
 
 def test_probing_hubs_gives_the_same_scores_as_expanding_them(spark, tables):

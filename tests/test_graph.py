@@ -25,7 +25,9 @@ def test_closure_of_a_deep_hierarchy_that_ends_in_a_cycle(spark):
 
 def test_distances_equal_a_breadth_first_search(spark):
     draw = random.Random(4)
-    edges = {(node, node + 1) for node in range(900)} | {(draw.randrange(900), draw.randrange(1, 900)) for _ in range(25)}
+    edges = {(node, node + 1) for node in range(900)} | {
+        (draw.randrange(900), draw.randrange(1, 900)) for _ in range(25)
+    }
     edges |= {(-1, -2), (-2, -1), (-2, 40), (-3, -4)}
     expected, frontier = {}, {0: 0}
     while frontier:

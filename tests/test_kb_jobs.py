@@ -2,7 +2,7 @@
 
 import pytest
 
-from namebridge.operators.knowledge_base import KnowledgeBase
+from namebridge.operators.knowledge_base import KnowledgeBase, from_database_tables
 from namebridge.operators.snapshot import Snapshot
 from namebridge.plans import graph_jobs, kb_jobs
 from namebridge.sources import folders
@@ -24,7 +24,9 @@ def snapshot(spark):
 @pytest.fixture
 def kb_folder(spark, tmp_path):
     entities = table(spark, "kb_entities", "qid label description instance_of", [("Q1", "Ana", "old", "town")])
-    kb_jobs.save_kb(KnowledgeBase.of(entities, table(spark, "kb_aliases", "qid label", [("Q1", "Ana")])), f"{tmp_path}/kb")
+    kb_jobs.save_kb(
+        KnowledgeBase.of(entities, table(spark, "kb_aliases", "qid label", [("Q1", "Ana")])), f"{tmp_path}/kb"
+    )
     return f"{tmp_path}/kb"
 
 
@@ -54,13 +56,31 @@ def stop_when_publishing(monkeypatch, part_of_path):
 
 
 def test_base_build_reports_exports_and_quarantines(spark, snapshot, tmp_path):
-    lists = table(spark, "list_rows", "kind item", [("senate", "http://a.example/Q1"), ("house", "none"), ("alias", None)])
+    lists = table(
+        spark, "list_rows", "kind item", [("senate", "http://a.example/Q1"), ("house", "none"), ("alias", None)]
+    )
     figures = kb_jobs.build_base_kb(lists, snapshot, str(tmp_path))
     assert (figures["entities"], figures["aliases"], figures["quarantined"]) == (1, 2, 1)
     assert header_of(tmp_path / "export" / "entities") == "WikidataID,itemLabel,en_description,instanceof"
     assert header_of(tmp_path / "export" / "aliases") == "WikidataID,itemLabel,sitelinks"
 
 
+def test_database_tables_are_taken_over(spark):
+    kb = from_database_tables(
+        spark.createDataFrame([(0, "Q1", "envoy"), (1, "Q1", None)], "index WikidataID en_description".split()),
+        spark.createDataFrame(
+            [("Q1", "Ana", "town", "human"), ("Q2", "Bo", "town", None)],
+            "WikidataID itemLabel instanceof instancesof".split(),
+        ),
+        spark.createDataFrame([("Q2", "Bo", None), ("Q1", "Ana", 59.0)], "WikidataID itemLabel sitelinks".split()),
+    )
+    assert [rows_of(rows) for rows in kb] == [
+        [("Q1", "envoy")],
+        [("Q1", "Ana", "human"), ("Q2", "Bo", "town")],
+        [(1, "Q1", "Ana", 59), (2, "Q2", "Bo", None)],
+    ]
+
+
 def test_merging_again_changes_nothing_and_the_old_tables_stay(spark, snapshot, kb_folder, additions, tmp_path):
     def merge(old, new):
         return kb_jobs.merge_into_new_kb(load_kb(spark, old), additions, additions.limit(0), snapshot, new)
@@ -76,7 +96,13 @@ def test_merging_again_changes_nothing_and_the_old_tables_stay(spark, snapshot,
     assert contents(spark, f"{tmp_path}/once") == contents(spark, f"{tmp_path}/twice") == [
         [("Q1", "new"), ("Q2", None), ("Q3", "last")],
         [("Q1", "Bo", "human"), ("Q2", "Ana", None), ("Q3", "Cy", None)],
-        [(1, "Q1", "Ana", None), (2, "Q3", "Ana", None), (3, "Q2", "Ana", None), (4, "Q3", "Cy", None), (5, "Q1", "Bo", None)],
+        [
+            (1, "Q1", "Ana", None),
+            (2, "Q3", "Ana", None),
+            (3, "Q2", "Ana", None),
+            (4, "Q3", "Cy", None),
+            (5, "Q1", "Bo", None),
+        ],
     ]
 
 

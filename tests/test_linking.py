@@ -20,7 +20,9 @@ from namebridge.queries.pages_sql import LISTS_TO_LINKED_REPORT
 from namebridge.sources.stores import load_linked_pages
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, table
 
-VECTORS = {word: np.random.default_rng(seed).normal(size=300).astype("f4") for seed, word in enumerate(["sea", "law", "no"])}
+VECTORS = {
+    word: np.random.default_rng(seed).normal(size=300).astype("f4") for seed, word in enumerate(["sea", "law", "no"])
+}
 
 
 @pytest.fixture(scope="module")
@@ -32,7 +34,10 @@ def word_vectors(spark):
 def kb(spark):
     entities = [("Q1", "sea", "river"), ("Q2", "law", "human"), ("Q3", None, "holiday")]
     aliases = [("Q1", "Ana"), ("Q2", "Ana"), ("Q3", "May Day")]
-    return table(spark, "kb_entities", "qid description instance_of", entities), table(spark, "kb_aliases", "qid label", aliases)
+    return (
+        table(spark, "kb_entities", "qid description instance_of", entities),
+        table(spark, "kb_aliases", "qid label", aliases),
+    )
 
 
 def as_pages(spark, texts):
@@ -109,7 +114,12 @@ def test_a_sample_is_exact_repeatable_and_even(spark, data_root):
 def test_a_restart_links_only_the_unfinished_pages(spark, kb, word_vectors, tmp_path):
     index, output = f"{tmp_path}/index", f"{tmp_path}/linked"
     kb_jobs.build_index(*kb, word_vectors, index)
-    rows = [("emails", "a", "Ana at sea"), ("emails", "b", "May Day"), ("emails", "c", None), ("cables", "d", "law. Ana")]
+    rows = [
+        ("emails", "a", "Ana at sea"),
+        ("emails", "b", "May Day"),
+        ("emails", "c", None),
+        ("cables", "d", "law. Ana"),
+    ]
     pages = table(spark, "doc_pages", "collection doc_id body", rows)
 
     assert link_jobs.link_collection(pages, index, output, ["emails"]) == {"pages": 2, "no_body": 1, "too_long": 0}

@@ -41,7 +41,9 @@ def test_invalid_spans_are_quarantined_and_extra_labels_saved(spark, tmp_path):
     figures = model_jobs.train_recognizer(annotations, str(tmp_path), ["MED"], iterations=10)
     assert figures == {"examples": 12, "quarantined": 6, "labels": 2}
     assert Recognizer.load(spark, str(tmp_path)).labels == ["MED", "PERSON"]
-    assert rows_of(model_jobs.tag_examples(annotations, str(tmp_path))) == [(at, 9, 15, "Ana\tBo", "PERSON") for at in (1, 5, 9)]
+    assert rows_of(model_jobs.tag_examples(annotations, str(tmp_path))) == [
+        (at, 9, 15, "Ana\tBo", "PERSON") for at in (1, 5, 9)
+    ]
     with pytest.raises(FileExistsError):
         model_jobs.train_recognizer(annotations, str(tmp_path))
 
@@ -54,7 +56,9 @@ def test_a_recognizer_without_examples_finds_nothing(spark):
 def test_the_linker_picks_the_right_candidate(spark, inputs):
     offered = set(rows_of(inputs.index().candidates, "entity_name", "qid"))
     rows = models.linker_train(spark, inputs.folder).collect()
-    assert all((row.mention, row.predicted_qid) in offered if row.candidates else row.predicted_qid == "NIL" for row in rows)
+    assert all(
+        (row.mention, row.predicted_qid) in offered if row.candidates else row.predicted_qid == "NIL" for row in rows
+    )
     hard = [row for row in rows if row.candidates > 1 and (row.mention, row.gold_qid) in offered]
     assert len(hard) >= 30
     assert np.mean([row.predicted_qid == row.gold_qid for row in hard]) >= 0.85
@@ -63,9 +67,13 @@ def test_the_linker_picks_the_right_candidate(spark, inputs):
 def test_the_linker_tells_undescribed_entities_apart_by_their_examples(spark, tmp_path):
     vectors = table(spark, "word_vectors", "word vector", list(zip(["sea", "law"], np.eye(2, 300).tolist())))
     entities = table(spark, "kb_entities", "qid", [("Q1",), ("Q2",)])
-    kb_jobs.build_index(entities, table(spark, "kb_aliases", "qid label", [("Q1", "Ana"), ("Q2", "Ana")]), vectors, f"{tmp_path}/index")
+    kb_jobs.build_index(
+        entities, table(spark, "kb_aliases", "qid label", [("Q1", "Ana"), ("Q2", "Ana")]), vectors, f"{tmp_path}/index"
+    )
     meanings = [("Ana at sea", "Q1"), ("Ana in law", "Q2"), ("Bob in law", "no id"), ("Ana", None)]
-    examples = table(spark, "annotations", "content wiki entities", [(*row, [("x", 0, 3, None)]) for row in meanings * 10])
+    examples = table(
+        spark, "annotations", "content wiki entities", [(*row, [("x", 0, 3, None)]) for row in meanings * 10]
+    )
     figures = model_jobs.train_linker(examples, f"{tmp_path}/index", f"{tmp_path}/linker")
     assert (figures["train_size"], figures["test_size"]) == (27, 3)
     assert figures["loss"] < 0.1

@@ -69,7 +69,10 @@ def test_closest_by_relations_finds_every_best_partner(spark, largest_listed):
         for tail in [*draw.choice(models), *draw.sample(range(6), draw.randrange(3))]
         if head % 3 == 0 or draw.random() < 0.8
     }
-    assert_best_partners(closest_by_relations(spark.createDataFrame(list(pairs), "head long, tail long"), largest_listed=largest_listed), pairs)
+    assert_best_partners(
+        closest_by_relations(spark.createDataFrame(list(pairs), "head long, tail long"), largest_listed=largest_listed),
+        pairs,
+    )
 
 
 def test_similar_entities_of_the_tables(spark, tables):
@@ -92,7 +95,9 @@ def test_every_alias_one_edit_away_is_found(spark):
     aliases = table(spark, "kb_aliases", "qid label", [("Q1", label) for label in labels] + [("Q2", "unusable")])
     unlinked = table(spark, "mentions", "entity_name qid", [(name, "") for name in [*names, *names, "unusablx"]])
     found = one_edit_aliases(unlinked, AliasIndex.of(table(spark, "kb_entities", "qid", [("Q1",)]), aliases))
-    expected = [(name, label, 1) for name in names - labels for label in labels if len(name) > 5 and one_edit_apart(name, label)]
+    expected = [
+        (name, label, 1) for name in names - labels for label in labels if len(name) > 5 and one_edit_apart(name, label)
+    ]
     assert assert_same_rows(found.collect(), expected) > 100
 
 
@@ -134,7 +139,11 @@ def test_frequent_names_stand_out_of_a_tail_that_overflows_the_sketches(spark):
     for name, uses in heads.items():
         bound += uses
         cases += f" WHEN id * 7 % {rows} < {bound} THEN '{name}'"
-    found = dict(sketches.frequent_names(spark.range(rows).selectExpr(f"CASE {cases} ELSE string(id) END AS entity_name")).collect())
+    found = dict(
+        sketches.frequent_names(
+            spark.range(rows).selectExpr(f"CASE {cases} ELSE string(id) END AS entity_name")
+        ).collect()
+    )
     assert found == pytest.approx({"hot": 500_000, "just enough": 1500}, abs=0.0005 * rows)
 
 

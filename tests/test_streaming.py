@@ -57,7 +57,9 @@ def test_shuffled_arrivals_and_a_replayed_batch_give_the_batch_result(spark, tab
 
 
 def test_changes_are_folded_into_a_full_copy(spark, tmp_path):
-    totals = StreamTable(str(tmp_path), "id bigint, n bigint", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), 2)
+    totals = StreamTable(
+        str(tmp_path), "id bigint, n bigint", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), 2
+    )
     assert totals.read(spark).isEmpty()
     for batch_id in (0, 1, 1, 2, 3, 3, 4):
         totals.upsert(spark.range(batch_id, 5).withColumn("n", F.lit(1)), batch_id)
