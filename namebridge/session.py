@@ -13,6 +13,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows multiply after most shuffles (a page into spans, an entity into relations), so small partitions pay.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Jobs run many short plans: keep their generated code, and spend no time describing them to nobody.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The streams accept rows however late they are, so their state has to be able to outgrow the heap.

@@ -13,7 +13,7 @@ from namebridge.sources import folders
 _OPTIONS = {
     "parquet": {},
     "csv": {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
-    "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"},
+    "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"},
 }
 
 
@@ -64,9 +64,12 @@ def _headed(rows: DataFrame, headers: Mapping[str, str]) -> DataFrame:
 
 def _replace(rows: DataFrame, path: str, file_format: str) -> int:
     # A mistyped output path must not cost anyone their files, so only an earlier Spark output is replaced.
-    for name in folders.names_in(rows.sparkSession, path):
-        if not name.lstrip(".").startswith(("part-", "_SUCCESS", "_temporary")):
-            raise FileExistsError(f"{path} holds {name!r}, so it is not an earlier output and is not replaced")
+    present = folders.names_in(rows.sparkSession, path)
+    foreign = [name for name in present if not name.lstrip(".").startswith(("part-", "_SUCCESS", "_temporary"))]
+    if foreign:
+        raise FileExistsError(f"{path} holds {foreign[0]!r}, so it is not an earlier output and is not replaced")
+    if present and folders.holds_input_of(path, rows):
+        raise FileExistsError(f"{path} holds the input of what was to be written there, so it is not replaced")
     return _save(rows, path, file_format, mode="overwrite")
 
 

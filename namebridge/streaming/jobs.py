@@ -45,8 +45,14 @@ class TableStream(ABC):
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the stream, by default to run until it has taken in what is there now."""
-        writer = self.select(self._arrivals).writeStream.option("checkpointLocation", f"{self._folder}/checkpoint")
-        return writer.foreachBatch(self.apply).trigger(**(trigger or {"availableNow": True})).start()
+        return (
+            self.select(self._arrivals)
+            .writeStream.outputMode("update")
+            .option("checkpointLocation", f"{self._folder}/checkpoint")
+            .foreachBatch(self.apply)
+            .trigger(**(trigger or {"availableNow": True}))
+            .start()
+        )
 
     def catch_up(self) -> DataFrame:
         """Take in everything that has arrived and return the result."""
@@ -184,7 +190,7 @@ class UnlinkedWatch(TableStream):
     def select(self, arrivals: DataFrame) -> DataFrame:
         deliveries = unlinked(arrivals).select(*NAME_AND_TYPE, *self._PLACE, "tagged_at")
         # Every delivery offers a time; a sighting that was never seen before also gives a row without one.
-        return deliveries.unionByName(deliveries.drop("tagged_at").dropDuplicates(), allowMissingColumns=True)
+        return stacked(deliveries, _never_seen(deliveries.drop("tagged_at")))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         is_new = F.col("tagged_at").isNull()
@@ -217,7 +223,7 @@ class DailyLinkRate(TableStream):
     schema = "collection string, run_date date, mentions bigint, linked bigint"
 
     def select(self, arrivals: DataFrame) -> DataFrame:
-        return arrivals.dropDuplicates()
+        return _never_seen(arrivals)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("tagged_at") / _SECONDS_PER_DAY).cast("int"))
@@ -242,7 +248,7 @@ class Adjacency(TableStream):
     schema = "head bigint, tails array<bigint>"
 
     def select(self, arrivals: DataFrame) -> DataFrame:
-        return numbered_edges(as_edges(arrivals)).dropDuplicates()
+        return _never_seen(numbered_edges(as_edges(arrivals)))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.table.upsert(adjacency(_consumed(batch)), batch_id)
@@ -251,6 +257,17 @@ class Adjacency(TableStream):
         return rows.groupBy("head").agg(F.sort_array(F.flatten(F.collect_list("tails"))).alias("tails"))
 
 
+def _never_seen(arrivals: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once: in the batch that is both the first and the latest to have held it.
+
+    ``dropDuplicates`` would send every copy of a row to one task; an aggregation merges copies before the shuffle.
+    A batch's time is recorded in the checkpoint, so a replayed batch gives the same rows.
+    """
+    stamped = arrivals.withColumn("batch_time", F.current_timestamp())
+    seen = stamped.groupBy(arrivals.columns).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+    return seen.where("is_new").drop("is_new")
+
+
 def _consumed(batch: DataFrame) -> DataFrame:
     """Run a stateful batch exactly once. Its state is committed only by running it, even if it is a replay."""
     return checkpointed(batch)

@@ -93,6 +93,8 @@ def test_csv_output_reads_back_unchanged(spark, tmp_path):
 def test_only_an_earlier_output_is_replaced(spark, tmp_path):
     write_table(spark.range(3), str(tmp_path))
     assert write_table(spark.range(2), str(tmp_path)) == spark.read.parquet(str(tmp_path)).count() == 2
+    with pytest.raises(FileExistsError, match="input"):
+        write_table(spark.read.parquet(str(tmp_path)), str(tmp_path))
     (tmp_path / "notes.txt").write_text("keep")
     with pytest.raises(FileExistsError):
         write_table(spark.range(1), str(tmp_path))

@@ -46,9 +46,11 @@ def executed_plan(rows, capsys) -> str:
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_hot_key_is_split_even_between_two_aggregations(spark, skewed, capsys, how):
     lookup = skewed.where("key < 400").groupBy("key").count()
+    # Spark removes a left join whose columns nothing uses.
+    every_column = F.max(F.struct("*"))
     with settings(spark, TINY_PARTITIONS):
-        result = join_hot(skewed, lookup, "key", how).groupBy("key").agg(F.max("value"), F.count("*"))
-        plain = skewed.join(lookup, "key", how).groupBy("key").agg(F.max("value"), F.count("*"))
+        result = join_hot(skewed, lookup, "key", how).groupBy("key").agg(every_column)
+        plain = skewed.join(lookup, "key", how).groupBy("key").agg(every_column)
         assert "skew=true" in executed_plan(result, capsys)
         assert "skew=true" not in executed_plan(plain, capsys)
         assert sorted(result.collect()) == sorted(plain.collect())
