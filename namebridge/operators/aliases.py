@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from namebridge.functions.ids import NIL
-from namebridge.operators.skew import join_hot, number_rows
+from namebridge.operators.skew import WINDOW_ROWS, join_hot, number_rows
 from namebridge.scratch import lookup_table
 
 
@@ -22,13 +22,14 @@ class AliasIndex:
 
     ``names`` has one row per ``entity_name`` with its number of ``candidates`` and its ``first_qid``.
     ``candidates`` has one row per ``entity_name`` and ``qid`` with that number, the ``prior`` and a ``rank`` that
-    sorts in candidate order. ``entities`` has at least qid, description and instance_of.
+    sorts in candidate order. ``entities`` has at least qid, description and instance_of. ``few_candidates`` says
+    that no name has too many for a window.
     """
 
     entities: DataFrame
     names: DataFrame
     candidates: DataFrame
-    most_candidates: int
+    few_candidates: bool
 
     @classmethod
     def of(cls, entities: DataFrame, aliases: DataFrame, order_by: str = "alias_id") -> AliasIndex:
@@ -56,7 +57,7 @@ class AliasIndex:
             entities,
             names.select("entity_name", "candidates", F.col("qid").alias("first_qid")),
             candidates.withColumn("prior", 1 / F.col("candidates")),
-            totals["most"] or 0,
+            (totals["most"] or 0) <= WINDOW_ROWS,
         )
 
     @classmethod
@@ -64,13 +65,13 @@ class AliasIndex:
         """The index whose ``numbered`` candidates were stored earlier."""
         first = numbered.where(F.col("candidate_no") == 1)
         names = first.select("entity_name", "candidates", F.col("qid").alias("first_qid"))
-        most_candidates = first.agg(F.max("candidates")).first()[0] or 0
-        return cls(entities, names, numbered.withColumnRenamed("candidate_no", "rank"), most_candidates)
+        few_candidates = first.where(F.col("candidates") > WINDOW_ROWS).count() == 0
+        return cls(entities, names, numbered.withColumnRenamed("candidate_no", "rank"), few_candidates)
 
     def numbered(self) -> DataFrame:
         """The candidates with a ``candidate_no`` from 1 in place of their rank."""
         is_sole = F.col("candidates") == 1
-        rivals = number_rows(self.candidates.where(~is_sole), ["entity_name"], ["rank"], self.most_candidates)
+        rivals = number_rows(self.candidates.where(~is_sole), ["entity_name"], ["rank"], self.few_candidates)
         numbered = rivals.drop("group_size").unionByName(self.candidates.where(is_sole).withColumn("place", F.lit(1)))
         candidate_no = F.col("place").cast("int").alias("candidate_no")
         return numbered.select("entity_name", "qid", candidate_no, "candidates", "prior")

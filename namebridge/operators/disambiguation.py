@@ -20,9 +20,9 @@ from namebridge.functions.frames import stacked
 from namebridge.functions.ids import NIL, node_number
 from namebridge.operators.aliases import AliasIndex
 from namebridge.operators.linking import SCORE_TOLERANCE, mark_best
-from namebridge.operators.relation_keys import HUB_DEGREE, KEY_COLUMNS, RelationKeys, is_own_key
+from namebridge.operators.relation_keys import HUB_DEGREE, KEY_COLUMNS, PageKeys, RelationKeys, is_own_key
 from namebridge.operators.relations import numbered_edges
-from namebridge.operators.skew import join_hot, top_rows
+from namebridge.operators.skew import join_hot, top_rows, with_group_totals
 from namebridge.scratch import checkpointed, lookup_table, measured
 from namebridge.steps import together
 
@@ -41,7 +41,7 @@ class PageGraphs:
             names=partial(checkpointed, page_names),
         )
         self._keys, names = prepared["keys"], prepared["names"]
-        self._most_candidates = index.most_candidates
+        self._few_candidates = index.few_candidates
         candidates = index.candidates.drop("prior").withColumn("node", node_number("qid"))
         related, _ = lookup_table(join_hot(candidates, self._keys.sizes, "node"))
 
@@ -62,8 +62,13 @@ class PageGraphs:
         of its relations with each partner's. Both are taken over the whole page, less what the candidates of the
         same name contribute, which is the same on every page and is computed once per name.
         """
-        on_page = self._overlaps(self._rivals)
-        name_alone = self._overlaps(self._rivals_by_name.withColumn("page_key", F.col("entity_name")))
+        names_as_pages = self._rivals_by_name.withColumn("page_key", F.col("entity_name"))
+        expanded = together(
+            self._rivals.sparkSession,
+            pages=partial(self._keys.expand, self._rivals),
+            names=partial(self._keys.expand, names_as_pages),
+        )
+        on_page, name_alone = (stacked(*map(_against_rivals, parts)) for parts in expanded.values())
         own = name_alone.select("entity_name", "qid", F.struct("direct", "shared", "indirect").alias("own"))
         direct = F.col("direct") - F.col("own.direct")
         # The whole numbers say when nothing is left, so that rounding never turns a zero into something else.
@@ -85,12 +90,12 @@ class PageGraphs:
         reference, else 1 if either is among the other's relations. ``weighted_score`` doubles the share for every
         reference but the one mentioned first.
         """
-        return _against_references(self._keys_on_pages_with_references())
+        return stacked(*map(_against_references, self._keys_on_pages_with_references()))
 
     def choose(self, scores: DataFrame, by: str = "score") -> DataFrame:
         """Every target with its best candidate and that one's score, or NIL if none was scored."""
         ranked = scores.select(*TARGET, "qid", "rank", F.col(by).alias("score"))
-        marked = mark_best(ranked, TARGET, self._most_candidates)
+        marked = mark_best(ranked, TARGET, self._few_candidates)
         return self._answers(marked.where("chosen").select(*TARGET, "qid", "score"))
 
     def choose_in_rounds(self) -> DataFrame:
@@ -98,40 +103,12 @@ class PageGraphs:
 
         A page stays in play only while it settles some of its targets but not all. Unsettled targets get NIL.
         """
-        keys, settled = checkpointed(self._keys_on_pages_with_references()), []
-        for number in count(1):
-            verdicts, totals = lookup_table(_verdicts(_against_references(keys)), number, won=F.count("winner"))
-            won = verdicts.where(F.col("winner").isNotNull()).withColumnRenamed("winner", "qid")
-            settled.append(won.select(*TARGET, "qid", F.lit(number).alias("settled_round"), "score"))
-            if totals["won"] in (0, totals["rows"]):
-                break
-            keys, totals = measured(_after_verdicts(keys, verdicts), number)
-            if not totals["rows"]:
-                break
-        return self._answers(stacked(*settled))
+        return self._answers(stacked(*map(_settle, self._keys_on_pages_with_references())))
 
     def _answers(self, chosen: DataFrame) -> DataFrame:
         return self._targets.join(chosen, TARGET, "left").fillna({"qid": NIL})
 
-    def _overlaps(self, rivals: DataFrame) -> DataFrame:
-        """Each rival's sums over all rivals of its page, itself included; ``shared`` counts the common tails."""
-        keys = self._keys.expand(rivals)
-        # Dice overlaps differ only by the partner's degree, so partners are counted by it; 0 marks a partner's own id.
-        their_degree = F.when(is_own_key(), 0).otherwise(F.col("degree")).alias("their_degree")
-        filed = keys.groupBy(*_MEETING, their_degree).agg(F.count("*").alias("partners"))
-        is_direct = F.col("their_degree") == 0
-        shared = F.when(is_direct, 0).otherwise(F.col("tails") * F.col("partners"))
-        return (
-            join_hot(keys.where(~is_own_key()), filed, _MEETING)
-            .groupBy(*TARGET, "qid", "rank")
-            .agg(
-                F.sum(F.when(is_direct, F.col("partners")).otherwise(0)).alias("direct"),
-                F.sum(shared).alias("shared"),
-                F.sum(2 * shared / (F.col("degree") + F.col("their_degree"))).alias("indirect"),
-            )
-        )
-
-    def _keys_on_pages_with_references(self) -> DataFrame:
+    def _keys_on_pages_with_references(self) -> list[PageKeys]:
         """The keys of rivals and of references; the latter are the rows that have a ``weight``."""
         first = F.min(F.struct("first_start", "node"))["node"].alias("first")
         pages = self._references.groupBy("page_key").agg(F.count("*").alias("refs"), first)
@@ -182,7 +159,28 @@ def route_agreement(mentions: DataFrame, graphs: PageGraphs) -> DataFrame:
     )
 
 
-def _against_references(keys: DataFrame) -> DataFrame:
+def _against_rivals(keys: PageKeys) -> DataFrame:
+    """Each rival's sums over all other rivals of its page; ``shared`` counts the tails in common."""
+    # Dice overlaps differ only by the partner's degree, so a key's holders are counted by it. 0 marks an own key.
+    filed = keys.rows.withColumn("filed_under", F.when(is_own_key(), 0).otherwise(F.col("degree")))
+    counted = with_group_totals(filed, [*_MEETING, "filed_under"], keys.light, holders=F.count("*"))
+    entry = F.struct(F.col("filed_under").alias("their_degree"), F.col("holders").alias("with_it"))
+    met = with_group_totals(counted, _MEETING, keys.light, by_degree=F.collect_set(entry))
+    partners = F.col("tails") * (F.col("with_it") - (F.col("their_degree") == F.col("degree")).cast("int"))
+    is_direct = F.col("their_degree") == 0
+    shared = F.when(is_direct, 0).otherwise(partners)
+    return (
+        met.select("*", F.inline("by_degree"))
+        .groupBy(*TARGET, "qid", "rank")
+        .agg(
+            F.sum(F.when(is_direct, partners).otherwise(0)).alias("direct"),
+            F.sum(shared).alias("shared"),
+            F.sum(2 * shared / (F.col("degree") + F.col("their_degree"))).alias("indirect"),
+        )
+    )
+
+
+def _against_references(keys: PageKeys) -> DataFrame:
     """Each rival's scores from its keys and those of the page's references.
 
     Under a rival's own key are the references that point at it, worth 1 each, and itself if it is one, worth 2.
@@ -190,14 +188,13 @@ def _against_references(keys: DataFrame) -> DataFrame:
     counted already; and if it points at itself, the 1 that this earned under its own key is taken back.
     """
     is_reference = F.col("weight").isNotNull()
-    filed = (
-        keys.where(is_reference)
-        .groupBy(_MEETING)
-        .agg(
-            F.count_if(is_own_key()).alias("present"),
-            F.count_if(~is_own_key()).alias("sharers"),
-            F.sum(F.when(~is_own_key(), F.col("weight")).otherwise(0)).alias("weights"),
-        )
+    met = with_group_totals(
+        keys.rows,
+        _MEETING,
+        keys.light,
+        present=F.count_if(is_reference & is_own_key()),
+        sharers=F.count_if(is_reference & ~is_own_key()),
+        weights=F.sum(F.when(is_reference & ~is_own_key(), F.col("weight")).otherwise(0)),
     )
     present, share = F.col("present"), F.col("ways") / F.col("relations")
     bonus = (
@@ -207,16 +204,31 @@ def _against_references(keys: DataFrame) -> DataFrame:
         .otherwise(present)
     )
     return (
-        join_hot(keys.where(~is_reference), filed, _MEETING, "left")
+        met.where(~is_reference)
         .groupBy(*TARGET, "qid", "rank", "refs")
         .agg(
             F.sum(share * F.col("sharers") + bonus).alias("score"),
             F.sum(share * F.col("weights") + bonus).alias("weighted_score"),
         )
-        .fillna(0.0, ["score", "weighted_score"])
     )
 
 
+def _settle(keys: PageKeys) -> DataFrame:
+    """The targets that settle on some pages, each with its winner, its round and the winner's score then."""
+    rows, settled = checkpointed(keys.rows), []
+    for number in count(1):
+        scores = _against_references(PageKeys(rows.repartition("page_key") if keys.light else rows, keys.light))
+        verdicts, totals = lookup_table(_verdicts(scores), number, won=F.count("winner"))
+        won = verdicts.where(F.col("winner").isNotNull()).withColumnRenamed("winner", "qid")
+        settled.append(won.select(*TARGET, "qid", F.lit(number).alias("settled_round"), "score"))
+        if totals["won"] in (0, totals["rows"]):
+            break
+        rows, totals = measured(_after_verdicts(rows, verdicts), number)
+        if not totals["rows"]:
+            break
+    return stacked(*settled)
+
+
 def _verdicts(scores: DataFrame) -> DataFrame:
     """Each target's highest ``score``, and its ``winner`` if that score is above zero and clearly above the rest."""
     score, second = F.max("score"), F.max(F.when(F.col("place") == 2, F.col("score")))
@@ -233,7 +245,7 @@ def _after_verdicts(keys: DataFrame, verdicts: DataFrame) -> DataFrame:
     is_reference = F.col("weight").isNotNull()
     references = (
         judged.where(is_reference | (F.col("qid") == F.col("winner")))
-        .select("page_key", *KEY_COLUMNS, F.lit(1).alias("weight"))
+        .select("page_key", "node", *KEY_COLUMNS, F.lit(1).alias("weight"))
         .distinct()
     )
     unsettled = judged.where(~is_reference & F.col("winner").isNull()).drop("winner")

@@ -16,7 +16,7 @@ from namebridge.functions.entity_types import is_published, type_of_class
 from namebridge.functions.text import SENTENCE_END
 from namebridge.operators.aliases import AliasIndex
 from namebridge.operators.dictionary import Dictionary
-from namebridge.operators.skew import join_hot, with_group_total
+from namebridge.operators.skew import join_hot, with_group_totals
 from namebridge.operators.vectors import TextEncoder, description_text
 from namebridge.scratch import checkpointed, lookup_table
 from namebridge.session import ship_with_tasks
@@ -42,7 +42,7 @@ class DictionaryLinker:
         )
         self._dictionary, self._rivals = prepared["dictionary"], prepared["rivals"]
         self._encoder = encoder
-        self._most_candidates = index.most_candidates
+        self._few_candidates = index.few_candidates
 
     def scores(self, pages: DataFrame) -> DataFrame:
         """Every span with each candidate's ``prior`` and ``score``, and which one is ``chosen``.
@@ -61,7 +61,7 @@ class DictionaryLinker:
             .withColumn("likeness", self._encoder.cosine("context", "meaning"))
             .select(*SPAN, "qid", "entity_type", "rank", prior, (prior + likeness - prior * likeness).alias("score"))
         )
-        marked = mark_best(scored, ["page_key", "span_start"], self._most_candidates)
+        marked = mark_best(scored, ["page_key", "span_start"], self._few_candidates)
         columns = [*SPAN, "entity_type", "qid", "prior", "score", "chosen"]
         return lone.select(columns).unionByName(marked.select(columns))
 
@@ -79,11 +79,11 @@ def rival_candidates(index: AliasIndex, encoder: TextEncoder) -> DataFrame:
     return lookup_table(join_hot(rivals, meanings, "qid"))[0]
 
 
-def mark_best(scores: DataFrame, keys: Sequence[str], most_candidates: int) -> DataFrame:
+def mark_best(scores: DataFrame, keys: Sequence[str], few_candidates: bool) -> DataFrame:
     """Add ``chosen``: true for each key's row of lowest ``rank`` among those as good as its highest ``score``."""
-    scores = with_group_total(scores, keys, "highest", F.max("score"), most_candidates)
+    scores = with_group_totals(scores, keys, few_candidates, highest=F.max("score"))
     is_as_good = F.col("score") >= F.col("highest") - SCORE_TOLERANCE
-    scores = with_group_total(scores, keys, "best", F.min(F.when(is_as_good, F.col("rank"))), most_candidates)
+    scores = with_group_totals(scores, keys, few_candidates, best=F.min(F.when(is_as_good, F.col("rank"))))
     return scores.withColumn("chosen", F.col("rank") == F.col("best")).drop("highest", "best")
 
 

@@ -40,9 +40,9 @@ def nearest_entities(vectors: DataFrame, count: int = 5, recall: float = 0.98, b
     Many entities may share one description. Only ``count + 1`` of them enter the search, which is enough to be
     each other's and anyone else's neighbours; the rest take those as theirs.
     """
-    directed = vectors.where((F.array_min("vector") != 0) | (F.array_max("vector") != 0))
+    has_direction = ((F.array_min("vector") != 0) | (F.array_max("vector") != 0)).alias("has_direction")
     digest = F.struct(*[F.xxhash64(F.lit(seed), "vector") for seed in range(2)]).alias("digest")
-    points = checkpointed(directed.select("qid", "vector", digest))
+    points = checkpointed(vectors.select("qid", "vector", digest, has_direction)).where("has_direction")
     delegates, totals = measured(top_rows(points.select("qid", "digest"), ["digest"], ["qid"], count + 1))
     twins = delegates.where(F.col("place") <= count).withColumnRenamed("qid", "neighbour")
     copies = join_hot(points.select("qid", "digest").join(delegates, "qid", "left_anti"), twins, "digest")

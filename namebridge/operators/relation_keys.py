@@ -2,26 +2,40 @@
 
 An entity's keys are its tails and its own number. Two entities of a page share a key exactly when they share a
 tail, when one is a tail of the other, or when they are the same.
+
+Nearly all pages are *light*: their keys fit in one row, where those that occur only once, usually most of them,
+are dropped before they become rows, and all further work on the page needs no shuffle. The keys of a *heavy* page
+stay spread over the cluster.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from namebridge.functions.frames import stacked
 from namebridge.operators.relations import numbered_edges
-from namebridge.operators.skew import join_hot
+from namebridge.operators.skew import WINDOW_ROWS, join_hot
 from namebridge.scratch import checkpointed, lookup_table
 
-# An entity with more distinct tails than this is a hub, whose keys are not copied to each page that names it.
+# An entity with more distinct tails than this is a hub. Its tails are never put in one list, and its pages are heavy.
 HUB_DEGREE = 1000
 
 # A key row stands for so many distinct ``tails``, reached in so many ``ways``; ``mutual`` says the tail points back.
-KEY_COLUMNS = ("node", "key", "tails", "ways", "mutual")
+KEY_COLUMNS = ("key", "tails", "ways", "mutual")
 
 _MEMBER = ["page_key", "node"]
 
 
+class PageKeys(NamedTuple):
+    """Key rows of some pages, and whether these pages are light."""
+
+    rows: DataFrame
+    light: bool
+
+
 def is_own_key() -> Column:
     """Whether a key row is the entity's own number rather than a tail."""
     return F.col("tails") == 0
@@ -36,7 +50,8 @@ class RelationKeys:
 
     def __init__(self, edges: DataFrame, hub_degree: int = HUB_DEGREE):
         both_ways = F.expr("stack(2, head, tail, 1, tail, head, 0)").alias("node", "key", "forward")
-        tails = checkpointed(
+        self._hub_degree = hub_degree
+        self._tails = checkpointed(
             numbered_edges(edges)
             .distinct()
             .select(both_ways)
@@ -44,34 +59,68 @@ class RelationKeys:
             .agg(F.lit(1).alias("tails"), F.sum("forward").alias("ways"), (F.min("forward") == 0).alias("mutual"))
             .where(F.col("ways") > 0)
         )
-        sizes = tails.groupBy("node").agg(F.count("*").alias("degree"), F.sum("ways").alias("relations"))
-        own = sizes.withColumns({"key": F.col("node"), "tails": F.lit(0), "ways": F.lit(0)})
-        table, totals = lookup_table(tails.unionByName(own, allowMissingColumns=True), degree=F.max("degree"))
-        self.sizes = table.where(is_own_key()).select("node", "degree", "relations")
-        self._keys = table.select(*KEY_COLUMNS)
-        self._hub_degree = hub_degree
-        self._has_hubs = (totals["degree"] or 0) > hub_degree
+        self.sizes = self._tails.groupBy("node").agg(F.count("*").alias("degree"), F.sum("ways").alias("relations"))
+        listable = join_hot(self._tails, self.sizes.where(F.col("degree") > hub_degree), "node", "left_anti")
+        self._lists, _ = lookup_table(
+            listable.groupBy("node").agg(F.collect_list(F.struct(*KEY_COLUMNS)).alias("list"))
+        )
 
-    def expand(self, members: DataFrame) -> DataFrame:
-        """Repeat rows that have page_key, node, degree and relations once for each key of their node.
+    def expand(self, members: DataFrame) -> list[PageKeys]:
+        """Repeat rows that have page_key, node, degree and relations for their own key and each that they share."""
+        weights = members.groupBy("page_key").agg(
+            F.sum(F.col("degree") + 1).alias("keys"), F.max("degree").alias("degree")
+        )
+        is_heavy = (F.col("keys") > WINDOW_ROWS) | (F.col("degree") > self._hub_degree)
+        heavy, totals = lookup_table(weights.where(is_heavy).select("page_key"))
+        if not totals["rows"]:
+            return [self._expand_light(members)]
+        return [
+            self._expand_light(join_hot(members, heavy, "page_key", "left_anti")),
+            self._expand_heavy(checkpointed(join_hot(members, heavy, "page_key", "left_semi"))),
+        ]
+
+    def _expand_light(self, members: DataFrame) -> PageKeys:
+        listed = join_hot(members.repartition("page_key"), self._lists, "node")
+        member = F.struct(*listed.drop("page_key").columns, F.col("list.key").alias("keys"))
+        in_order = F.sort_array(F.concat(F.flatten("members.keys"), "members.node"))
+        repeated = F.filter("in_order", lambda key, at: key == F.get("in_order", at + 1))
+        shared = F.transform(
+            F.array_intersect("keys", "repeated"),
+            lambda key: F.get("list", F.array_position("keys", key).cast("int") - 1),
+        )
+        rows = (
+            listed.groupBy("page_key")
+            .agg(F.collect_list(member).alias("members"))
+            .withColumn("in_order", in_order)
+            .withColumn("repeated", repeated)
+            .select("page_key", "repeated", F.inline("members"))
+            .select(*members.columns, F.inline(F.array_append(shared, _own_key())))
+        )
+        return PageKeys(rows, light=True)
 
-        A page's largest hub is not expanded but probed for the keys of the page's other entities. Its remaining
-        tails matter only to itself, so one row, under the negative of its number, stands for them all.
+    def _expand_heavy(self, members: DataFrame) -> PageKeys:
+        """A page's largest entity is not expanded but probed for the keys of the others.
+
+        So a hub that a third of all pages name is not copied to each. Its remaining tails can be shared only with
+        itself, and one row, under the negative of its number, stands for them all.
         """
-        if not self._has_hubs:
-            return join_hot(members, self._keys, "node")
-        largest = F.max(F.struct("degree", "node", "relations")).alias("hub")
-        hubs = members.where(F.col("degree") > self._hub_degree).groupBy("page_key").agg(largest)
-        hubs = checkpointed(hubs.select("page_key", "hub.*"))
-        expanded = checkpointed(join_hot(join_hot(members, hubs, _MEMBER, "left_anti"), self._keys, "node"))
-        probes = expanded.select("page_key", "key").union(hubs.select(_MEMBER)).distinct()
-        found = join_hot(join_hot(probes, hubs.select(_MEMBER), "page_key"), self._keys, ["node", "key"])
+        keys = stacked(self._tails, self.sizes.select("node", _own_key().alias("own")).select("node", "own.*"))
+        largest = members.groupBy("page_key").agg(F.max(F.struct("degree", "node", "relations")).alias("largest"))
+        largest = checkpointed(largest.select("page_key", "largest.*"))
+        expanded = checkpointed(join_hot(join_hot(members, largest, _MEMBER, "left_anti"), keys, "node"))
+        probes = expanded.select("page_key", "key").union(largest.select(_MEMBER)).distinct()
+        found = join_hot(join_hot(probes, largest.select(_MEMBER), "page_key"), keys, ["node", "key"])
         used = found.groupBy(_MEMBER).agg(F.sum("tails").alias("tails"), F.sum("ways").alias("ways"))
-        rest = hubs.join(used, _MEMBER).where(F.col("tails") < F.col("degree")).select(
+        rest = largest.join(used, _MEMBER).select(
             *_MEMBER,
             (-F.col("node")).alias("key"),
             (F.col("degree") - F.col("tails")).alias("tails"),
             (F.col("relations") - F.col("ways")).alias("ways"),
         )
-        hub_keys = checkpointed(found.unionByName(rest, allowMissingColumns=True))
-        return expanded.unionByName(join_hot(members, hub_keys, _MEMBER))
+        probed = checkpointed(stacked(found, rest.where(F.col("tails") > 0)))
+        return PageKeys(stacked(expanded, join_hot(members, probed, _MEMBER)), light=False)
+
+
+def _own_key() -> Column:
+    values = (F.col("node"), F.lit(0), F.lit(0).cast("bigint"), F.lit(False))
+    return F.struct(*[value.alias(name) for name, value in zip(KEY_COLUMNS, values)])

@@ -44,24 +44,25 @@ def first_row(rows: DataFrame, key: str, *order: Column | str) -> DataFrame:
     return top_rows(rows, [key], order, 1).drop("place")
 
 
-def with_group_total(rows: DataFrame, group: Sequence[str], name: str, total: Column, largest_group: int) -> DataFrame:
-    """Add an aggregate of each row's group: by a window if all groups are small, else by aggregating and joining."""
-    if largest_group <= WINDOW_ROWS:
-        return rows.withColumn(name, total.over(Window.partitionBy(*group)))
+def with_group_totals(rows: DataFrame, group: Sequence[str], small: bool, **totals: Column) -> DataFrame:
+    """Add aggregates of each row's group. Group columns must not be null.
+
+    Groups known to be ``small``, within ``WINDOW_ROWS``, take a window; others are aggregated and joined back.
+    """
+    if small:
+        return rows.withColumns({name: total.over(Window.partitionBy(*group)) for name, total in totals.items()})
     rows = checkpointed(rows)
-    return join_hot(rows, rows.groupBy(*group).agg(total.alias(name)), group)
+    return join_hot(rows, rows.groupBy(*group).agg(*[total.alias(name) for name, total in totals.items()]), group)
 
 
-def number_rows(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], largest_group: int | None = None
-) -> DataFrame:
+def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], small: bool = False) -> DataFrame:
     """Add every row's ``place`` in its group, from 1, and the ``group_size``. Group columns must not be null.
 
-    A window sorts a whole group in one task, so it is used only if all groups are known to be small. Otherwise a
-    range partitioning cuts large groups into runs, each run is numbered where it lies, and only the runs' sizes
+    A window sorts a whole group in one task, so it is used only if all groups are known to be ``small``. Otherwise
+    a range partitioning cuts large groups into runs, each run is numbered where it lies, and only the runs' sizes
     meet in a window.
     """
-    if largest_group is not None and largest_group <= WINDOW_ROWS:
+    if small:
         small_group = Window.partitionBy(*group)
         place = F.row_number().over(small_group.orderBy(*order)).cast("bigint")
         return rows.withColumns({"place": place, "group_size": F.count("*").over(small_group)})

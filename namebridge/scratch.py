@@ -7,6 +7,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 # A checkpoint inherits the size estimate of its plan, and every join multiplies estimates. Left alone, the
 # number grows until planning stalls, so loops pass through Parquet now and then, which has a measured size.
@@ -57,15 +58,25 @@ def measured(rows: DataFrame, step: int = 1, **totals: Column) -> tuple[DataFram
 
 
 def lookup_table(rows: DataFrame, step: int = 1, **totals: Column) -> tuple[DataFrame, dict]:
-    """Like ``measured``, for a table without nested columns that larger ones are joined with.
+    """Like ``measured``, for a table that larger ones are joined with.
 
     Spark learns the size of a computed table only after it has shuffled both sides of the join. Here the bytes are
     counted beforehand: a table within ``MOST_BROADCAST_BYTES`` is marked for broadcast, which spares the other side
     its shuffle, and a larger one is left to a shuffle join.
     """
-    lengths = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind in ("string", "binary")]
-    row_bytes = " + ".join([f"{_BYTES_PER_FIELD * len(rows.columns)}L", *lengths])
+    row_bytes = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in rows.schema)
     table, figures = measured(rows, step, bytes=F.expr(f"sum({row_bytes})"), **totals)
     allowed = not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
     fits = (figures["bytes"] or 0) <= MOST_BROADCAST_BYTES
     return (F.broadcast(table) if allowed and fits else table), figures
+
+
+def _bytes_of(value: str, kind: DataType) -> str:
+    """SQL for the bytes that a value takes in a broadcast table, erring on the high side."""
+    if isinstance(kind, StructType):
+        return " + ".join(_bytes_of(f"{value}.`{field.name}`", field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        content = f"aggregate({value}, 0L, (total, item) -> total + {_bytes_of('item', kind.elementType)})"
+    else:
+        content = f"octet_length({value})" if isinstance(kind, (StringType, BinaryType)) else "0"
+    return f"{_BYTES_PER_FIELD}L + coalesce({content}, 0)"

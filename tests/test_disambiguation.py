@@ -50,7 +50,7 @@ def settle_pair_by_pair(names, aliases, edges):
         yield from ((page, name, "NIL", None, None) for name in unsettled)
 
 
-@pytest.mark.parametrize("hub_degree", [HUB_DEGREE, 1], ids=["all expanded", "hubs probed"])
+@pytest.mark.parametrize("hub_degree", [HUB_DEGREE, 1], ids=["light pages", "heavy pages"])
 def test_settling_step_by_step_on_a_dense_graph(spark, hub_degree):
     draw = random.Random(3)
     qids = [f"Q{number}" for number in range(1, 60)]
@@ -80,7 +80,7 @@ def test_settling_step_by_step_on_the_tables(spark, tables):
     )
 
 
-def test_probing_hubs_gives_the_same_scores_as_expanding_them(spark, tables):
+def test_heavy_pages_get_the_same_scores_as_light_ones(spark, tables):
     inputs = Inputs(spark, str(tables))
     graphs = PageGraphs(inputs["mentions"], inputs.index(), as_edges(inputs["relation_rows"]), hub_degree=1)
     assert_matches_sql(graphs.target_scores().drop("rank"), tables, graph_sql.TARGET_OVERLAP_SCORES)
