@@ -15,12 +15,12 @@ def is_source_id(qid: Column | str) -> Column:
 
 def id_number(qid: Column | str) -> Column:
     """The number of an id of up to 18 digits; null for any other text."""
-    return F.regexp_extract(qid, r"\AQ([0-9]{1,18})\z", 1).try_cast("bigint")
+    return _number_if(qid, r"\AQ[0-9]{1,18}\z")
 
 
 def node_number(qid: Column | str) -> Column:
     """Like ``id_number`` but null for leading zeros, so that different ids never share a graph node."""
-    return F.regexp_extract(qid, r"\AQ([1-9][0-9]{0,17})\z", 1).try_cast("bigint")
+    return _number_if(qid, r"\AQ[1-9][0-9]{0,17}\z")
 
 
 def id_from_url(url: Column | str) -> Column:
@@ -36,3 +36,8 @@ def link_or_nil(qid: Column | str) -> Column:
 def is_unlinked(qid: str) -> Column:
     """Whether the named column holds no link; never null."""
     return F.col(qid).isNull() | F.col(qid).isin("", NIL)
+
+
+def _number_if(qid: Column | str, pattern: str) -> Column:
+    # Only matching text reaches the cast, because every failed try_cast costs a thrown exception.
+    return F.when(F.regexp_like(qid, F.lit(pattern)), F.substring(qid, 2, 18)).try_cast("bigint")

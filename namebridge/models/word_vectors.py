@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from namebridge.functions.text import words
 from namebridge.operators.skew import join_hot
 from namebridge.operators.vectors import as_vectors, unit_rows
-from namebridge.scratch import checkpointed, measured
+from namebridge.scratch import checkpointed, lookup_table
 from namebridge.session import ship_with_tasks
 from namebridge.sources.schemas import VECTOR_WIDTH
 
@@ -34,7 +34,7 @@ def learn_word_vectors(texts: DataFrame, window: int = 5, least_uses: int = 5) -
     """
     sequences = checkpointed(texts.select(words("text").alias("words")))
     uses = sequences.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("uses"))
-    vocabulary, totals = measured(
+    vocabulary, totals = lookup_table(
         uses.where(F.col("uses") >= least_uses).withColumn("code", F.xxhash64("word")),
         uses=F.sum("uses"),
         smoothed=F.sum(F.pow("uses", _SMOOTHING)),

@@ -195,4 +195,4 @@ def audit_spans(mentions: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def _calendar_day(text: str) -> Column:
-    return F.regexp_extract(text, r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}", 0).try_cast("date")
+    return F.regexp_substr(text, F.lit(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}")).try_cast("date")

@@ -61,9 +61,9 @@ class RelationKeys:
         )
         self.sizes = self._tails.groupBy("node").agg(F.count("*").alias("degree"), F.sum("ways").alias("relations"))
         listable = join_hot(self._tails, self.sizes.where(F.col("degree") > hub_degree), "node", "left_anti")
-        self._lists, _ = lookup_table(
-            listable.groupBy("node").agg(F.collect_list(F.struct(*KEY_COLUMNS)).alias("list"))
-        )
+        lists = listable.groupBy("node").agg(F.collect_list(F.struct("key", "ways", "mutual")).alias("list"))
+        # Three flat arrays are a third the size of one array of structs.
+        self._lists, _ = lookup_table(lists.select("node", "list.key", "list.ways", "list.mutual"))
 
     def expand(self, members: DataFrame) -> list[PageKeys]:
         """Repeat rows that have page_key, node, degree and relations for their own key and each that they share."""
@@ -81,20 +81,23 @@ class RelationKeys:
 
     def _expand_light(self, members: DataFrame) -> PageKeys:
         listed = join_hot(members.repartition("page_key"), self._lists, "node")
-        member = F.struct(*listed.drop("page_key").columns, F.col("list.key").alias("keys"))
-        in_order = F.sort_array(F.concat(F.flatten("members.keys"), "members.node"))
-        repeated = F.filter("in_order", lambda key, at: key == F.get("in_order", at + 1))
-        shared = F.transform(
-            F.array_intersect("keys", "repeated"),
-            lambda key: F.get("list", F.array_position("keys", key).cast("int") - 1),
-        )
+        # The null that ends each member's shared keys becomes the row of its own key.
+        shared = F.array_append(F.array_intersect("repeated", "key"), F.lit(None).cast("bigint"))
+        place = F.array_position("key", F.col("shared")).cast("int") - 1
         rows = (
             listed.groupBy("page_key")
-            .agg(F.collect_list(member).alias("members"))
-            .withColumn("in_order", in_order)
-            .withColumn("repeated", repeated)
+            .agg(F.collect_list(F.struct(*listed.drop("page_key").columns)).alias("members"))
+            .withColumn("in_order", F.sort_array(F.concat(F.flatten("members.key"), "members.node")))
+            .withColumn("repeated", F.filter("in_order", lambda key, at: key == F.get("in_order", at + 1)))
             .select("page_key", "repeated", F.inline("members"))
-            .select(*members.columns, F.inline(F.array_append(shared, _own_key())))
+            .withColumn("shared", F.explode(shared))
+            .select(
+                *members.columns,
+                F.coalesce("shared", "node").alias("key"),
+                F.col("shared").isNotNull().cast("int").alias("tails"),
+                F.coalesce(F.get("ways", place), F.lit(0)).alias("ways"),
+                F.get("mutual", place).alias("mutual"),
+            )
         )
         return PageKeys(rows, light=True)
 
@@ -104,7 +107,7 @@ class RelationKeys:
         So a hub that a third of all pages name is not copied to each. Its remaining tails can be shared only with
         itself, and one row, under the negative of its number, stands for them all.
         """
-        keys = stacked(self._tails, self.sizes.select("node", _own_key().alias("own")).select("node", "own.*"))
+        keys = stacked(self._tails, self.sizes.selectExpr("node", "node AS key", "0 AS tails", "0 AS ways"))
         largest = members.groupBy("page_key").agg(F.max(F.struct("degree", "node", "relations")).alias("largest"))
         largest = checkpointed(largest.select("page_key", "largest.*"))
         expanded = checkpointed(join_hot(join_hot(members, largest, _MEMBER, "left_anti"), keys, "node"))
@@ -119,8 +122,3 @@ class RelationKeys:
         )
         probed = checkpointed(stacked(found, rest.where(F.col("tails") > 0)))
         return PageKeys(stacked(expanded, join_hot(members, probed, _MEMBER)), light=False)
-
-
-def _own_key() -> Column:
-    values = (F.col("node"), F.lit(0), F.lit(0).cast("bigint"), F.lit(False))
-    return F.struct(*[value.alias(name) for name, value in zip(KEY_COLUMNS, values)])

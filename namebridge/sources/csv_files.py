@@ -65,7 +65,7 @@ def parse_kb_files(files: DataFrame) -> Parsed:
     """Entity and alias files as one typed table. A count may be written ``59`` or ``59.0``."""
     columns = ("qid", "label", "description", "sitelinks")
     rows, rejected = parse_csv(files, {column: KB_FILE_HEADERS[column] for column in columns})
-    count = F.regexp_extract("sitelinks", r"\A([0-9]{1,9})(?:\.0)?\z", 1).try_cast("int")
+    count = F.regexp_substr("sitelinks", F.lit(r"\A[0-9]{1,9}(?=(?:\.0)?\z)")).try_cast("int")
     return Parsed(rows.withColumn("sitelinks", count).select("file_name", "encoding", *columns), rejected)
 
 
