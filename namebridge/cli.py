@@ -33,6 +33,28 @@ from namebridge.streaming import jobs as streams
 _log = logging.getLogger("namebridge")
 _COMMANDS: dict[str, Callable[..., Mapping]] = {}
 
+# An option means the same in every command that has it.
+_OPTION_HELP = {
+    "snapshot": "folder with source_items.parquet and source_claims.parquet",
+    "tables": "folder with the standard tables as <name>.parquet",
+    "kb": "knowledge-base folder, as build-base-kb or merge-kb writes it",
+    "index": "index folder, as build-index writes it",
+    "pages": "Parquet table of doc_pages",
+    "mentions": "Parquet table of mentions; or give --linked-pages",
+    "linked_pages": "output folder of link",
+    "word_vectors": "Parquet table of word_vectors",
+    "titles": "Parquet table of page_titles",
+    "edges": "edge list, as build-edges writes it",
+    "model": "new folder for the trained model",
+    "recognizer": "model folder of train-recognizer",
+    "linker": "model folder of train-linker",
+    "collections": "the collections to take; all by default",
+    "sample": "take only this many pages, drawn at random",
+    "done_files": "folder of <page key>.json files, whose pages count as finished",
+    "labels": "labels to add to the model's label set",
+    "arrivals": "folder in which files arrive; mention files arrive in its ner_json and ner_tsv",
+}
+
 
 def _command(function: Callable[..., Mapping]) -> Callable[..., Mapping]:
     _COMMANDS[function.__name__.replace("_", "-")] = function
@@ -319,7 +341,8 @@ def _parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(function).parameters.values())[1:]:
             required = parameter.default is parameter.empty
             option = f"--{parameter.name.replace('_', '-')}"
-            command.add_argument(option, required=required, default=parameter.default, **_values(parameter.annotation))
+            settings = _values(parameter.annotation) | {"help": _OPTION_HELP.get(parameter.name)}
+            command.add_argument(option, required=required, default=parameter.default, **settings)
     return parser
 
 

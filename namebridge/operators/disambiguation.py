@@ -4,8 +4,8 @@ A name with several candidates is a *target*. Its candidates are *rivals*; the s
 *reference*. Only candidates that have relations take part.
 
 The scores are defined over pairs of candidates on a page, but no such pairs are formed. Each is a sum over one
-candidate's relations of how many partners on the page share that relation, and those numbers come from an
-aggregation. The work therefore grows with the relations on a page, not with the square of its names.
+candidate's relations of how many partners on the page share that relation, and those numbers are counted once per
+page and relation. The work therefore grows with the relations on a page, not with the square of its names.
 """
 
 from __future__ import annotations

@@ -6,6 +6,8 @@ Spark's CSV source takes one encoding and one layout for all files, so these are
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,11 +29,12 @@ LIST_HEADERS = {
 }
 
 
-def parse_csv(files: DataFrame, headers: Mapping[str, str]) -> Parsed:
+def parse_csv(files: DataFrame, headers: Mapping[str, str], required: Sequence[str] = ()) -> Parsed:
     """One row per record with ``encoding``, ``record_no`` and a text column for each of ``headers``.
 
     ``headers`` maps result columns to header names. A file is UTF-8 if all of it is valid, else Latin-1. Empty
-    fields, missing fields and absent columns are null. Records with more fields than the header are rejected.
+    fields, missing fields and absent columns are null. Records with more fields than the header are rejected,
+    as are all records of a file that lacks a ``required`` header.
     """
     about = [*file_columns(files), "encoding"]
     as_utf8 = F.col("content").cast("string")
@@ -43,6 +46,8 @@ def parse_csv(files: DataFrame, headers: Mapping[str, str]) -> Parsed:
         .withColumn("records", F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), ""))
         .withColumn("header", _fields(F.get("records", 0)))
     )
+    lacking = [~F.array_contains("header", header) for header in required]
+    is_faulty = reduce(or_, lacking, F.size("fields") > F.size("header"))
     records = checkpointed(
         per_file.select(*about, "header", F.posexplode_outer("records").alias("record_no", "record"))
         .where(F.col("record_no") > 0)
@@ -50,14 +55,14 @@ def parse_csv(files: DataFrame, headers: Mapping[str, str]) -> Parsed:
         .select(
             *about,
             "record_no",
-            F.when(F.size("fields") > F.size("header"), F.col("record")).alias("overlong_record"),
+            F.when(is_faulty, F.col("record")).alias("faulty_record"),
             *[_field_under(header).alias(column) for column, header in headers.items()],
         )
     )
-    fits = F.col("overlong_record").isNull()
+    fits = F.col("faulty_record").isNull()
     return Parsed(
-        records.where(fits).drop("overlong_record"),
-        records.where(~fits).select("file_name", "record_no", F.col("overlong_record").alias("record")),
+        records.where(fits).drop("faulty_record"),
+        records.where(~fits).select("file_name", "record_no", F.col("faulty_record").alias("record")),
     )
 
 
@@ -70,8 +75,11 @@ def parse_kb_files(files: DataFrame) -> Parsed:
 
 
 def read_list_files(spark: SparkSession, paths: Sequence[str], headers: Mapping[str, str] = LIST_HEADERS) -> Parsed:
-    """CSV lists with a ``row_id`` in reading order, so that "first row" and "last row" have a meaning."""
-    rows, rejected = parse_csv(read_files_in_order(spark, paths), headers)
+    """CSV lists with a ``row_id`` in reading order, so that "first row" and "last row" have a meaning.
+
+    The first of ``headers`` is the id column, without which a file is no such list.
+    """
+    rows, rejected = parse_csv(read_files_in_order(spark, paths), headers, required=list(headers.values())[:1])
     row_id = reading_order("file_no", "record_no").alias("row_id")
     return Parsed(rows.select(row_id, "file_name", *headers), rejected)
 

@@ -5,14 +5,23 @@ import json
 import pytest
 
 from namebridge.cli import main
+from namebridge.operators.knowledge_base import KnowledgeBase
+from namebridge.plans.kb_jobs import save_kb
 from tests.support import rows_of, table
 
 
-def test_from_csv_lists_to_disambiguated_links(spark, tmp_path, capsys):
-    def run(line):
+@pytest.fixture
+def run(spark, tmp_path, capsys):
+    """Runs a command line, in which @ stands for the test's folder, and returns its report."""
+
+    def run_line(line):
         main(line.replace("@", f"{tmp_path}/").split())
         return json.loads(capsys.readouterr().out)
 
+    return run_line
+
+
+def test_from_csv_lists_to_disambiguated_links(spark, tmp_path, run):
     items = [("Q1", "Ana Bo", 1, [("en", "Bo")]), ("Q2", "Cy Bo", 1, [("en", "Bo")]), ("Q3", "Dale Party", 1, None)]
     claims = [("Q1", "P31", "Q5"), ("Q2", "P31", "Q5"), ("Q3", "P31", "Q6"), ("Q2", "P102", "Q3"), ("Q3", "P463", "Q9")]
     stored = {
@@ -40,8 +49,25 @@ def test_from_csv_lists_to_disambiguated_links(spark, tmp_path, capsys):
     assert rows_of(spark.read.parquet(f"{tmp_path}/chosen")) == [("d_None", "Bo", "Q2", 1.0)]
 
 
-def test_a_ready_made_query_runs_by_name(spark, tables, tmp_path, capsys):
-    main(["query", "--name", "kb_table_stats", "--tables", str(tables), "--output", str(tmp_path)])
-    assert json.loads(capsys.readouterr().out) == {"rows": 3}
+def test_mention_files_in_real_folders_are_gathered_and_streamed(spark, tmp_path, run):
+    entities = table(spark, "kb_entities", "qid label", [("Q1", "Ana")])
+    save_kb(KnowledgeBase.of(entities, table(spark, "kb_aliases", "qid", [])), f"{tmp_path}/kb")
+    contents = {
+        "ner_json/a b_1.json": '[{"wikipedia": "Q1"}]',
+        "ner_json/c_1.json": "[{",
+        "ner_tsv/d.tsv": "A\t0\t1\tORG\t",
+    }
+    for name, content in contents.items():
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_text(content)
+
+    assert run("gather-files --folder @in/ner_json --file-type json --kb @kb --output @all")["quarantined"] == 1
+    gathered = spark.read.csv(f"{tmp_path}/all/rows", header=True)
+    assert rows_of(gathered, "file", "item_label") == [("a b_1.json", "Ana")]
+    assert run("stream --kind mention-files --arrivals @in --kb @kb --folder @totals") == {"rows": 2}
+
+
+def test_a_ready_made_query_runs_by_name(tables, run):
+    assert run(f"query --name kb_table_stats --tables {tables} --output @stats") == {"rows": 3}
     with pytest.raises(ValueError, match="no query"):
-        main(["query", "--name", "nothing", "--tables", str(tables), "--output", str(tmp_path)])
+        run(f"query --name nothing --tables {tables} --output @stats")

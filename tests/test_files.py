@@ -57,7 +57,9 @@ def test_odd_csv_parses_as_the_csv_module_parses_it(spark):
 def test_lists_are_numbered_in_the_order_of_their_paths(spark, tmp_path):
     (tmp_path / "b.csv").write_text("WikidataID\nQ1\nQ2\n")
     (tmp_path / "a.csv").write_text("itemLabel,WikidataID\nx,Q3\n")
-    rows = read_list_files(spark, [str(tmp_path / "b.csv"), str(tmp_path / "a.csv")]).rows
+    (tmp_path / "c.csv").write_text("wiki\nQ4\n")
+    rows, rejected = read_list_files(spark, [f"{tmp_path}/{name}.csv" for name in "bac"])
+    assert rows_of(rejected) == [("c.csv", 1, "Q4")]
     assert [item for _, item in rows_of(rows, "row_id", "item")] == ["Q1", "Q2", "Q3"]
 
 

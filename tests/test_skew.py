@@ -6,8 +6,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from namebridge.operators.skew import join_hot, number_rows, top_rows
-from tests.support import rows_of
+from namebridge import scratch
+from namebridge.operators.aliases import AliasIndex
+from namebridge.operators.disambiguation import PageGraphs
+from namebridge.operators.skew import WINDOW_ROWS, join_hot, number_rows, top_rows
+from namebridge.queries import pages
+from tests.support import rows_of, table
 
 TINY_PARTITIONS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -71,3 +75,39 @@ def test_numbering_in_runs_equals_a_window(spark, skewed):
 
 def test_top_rows_are_limited_before_the_shuffle(skewed, capsys):
     assert "row_number(), 2, Partial" in executed_plan(top_rows(skewed, ["key"], ["value"], 2), capsys)
+
+
+@pytest.mark.parametrize(("most_bytes", "join"), [(100_000, "BroadcastHashJoin"), (50_000, "SortMergeJoin")])
+def test_a_lookup_is_broadcast_only_within_its_measured_bound(spark, skewed, capsys, monkeypatch, most_bytes, join):
+    monkeypatch.setattr(scratch, "MOST_BROADCAST_BYTES", most_bytes)
+    nested = spark.range(100).selectExpr("id AS key", "array_repeat(struct(repeat('x', 100) AS text), 5) AS texts")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        lookup, _ = scratch.lookup_table(nested)
+        assert join in executed_plan(join_hot(skewed, lookup, "key"), capsys)
+
+
+def test_a_name_with_too_many_candidates_for_a_window_is_numbered_and_resolved(spark):
+    count = WINDOW_ROWS + 1
+    kb = spark.range(1, count + 1).selectExpr("-id AS alias_id", "concat('Q', id) AS qid", "'Ana' AS label")
+    others = spark.createDataFrame([(1, "Q7", "Bo"), (2, "Q8", "Bo")])
+    index = AliasIndex.of(kb, kb.union(others))
+    assert not index.few_candidates
+    ends = index.numbered().where(f"entity_name = 'Ana' AND candidate_no IN (1, {count})")
+    assert rows_of(ends, "candidate_no", "qid") == [(1, f"Q{count}"), (count, "Q1")]
+
+    edges = kb.selectExpr("qid AS head", "'P27' AS type", "'Q99999' AS tail")
+    graphs = PageGraphs(table(spark, "mentions", "page_key entity_name", [("p", "Ana"), ("p", "Bo")]), index, edges)
+    assert rows_of(graphs.choose(graphs.target_scores())) == [("p", "Ana", f"Q{count}", 2), ("p", "Bo", "Q7", count)]
+
+
+@pytest.mark.parametrize("query", [pages.page_sentences, pages.mentions_pattern])
+def test_cutting_pages_up_needs_no_shuffle_of_its_own(spark, tables, capsys, query):
+    query(spark, str(tables)).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
+def test_the_corpus_filter_reaches_the_scan(spark, tables, capsys):
+    pages.email_corpus_extract(spark, str(tables)).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "EqualTo(collection,emails), Not(EqualTo(file_id,1000))" in plan
+    assert "doc_date" not in plan
