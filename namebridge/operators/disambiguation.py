@@ -28,6 +28,7 @@ from namebridge.steps import together
 
 TARGET = ["page_key", "entity_name"]
 _MEETING = ["page_key", "key"]
+_RIVAL_SUMS = ("direct", "shared", "indirect")
 
 
 class PageGraphs:
@@ -35,12 +36,10 @@ class PageGraphs:
 
     def __init__(self, mentions: DataFrame, index: AliasIndex, edges: DataFrame, hub_degree: int = HUB_DEGREE):
         page_names = mentions.groupBy(TARGET).agg(F.min("span_start").alias("first_start"))
-        prepared = together(
-            mentions.sparkSession,
-            keys=partial(RelationKeys, edges, hub_degree),
-            names=partial(checkpointed, page_names),
-        )
-        self._keys, names = prepared["keys"], prepared["names"]
+        self._spark = mentions.sparkSession
+        self._keys, names = together(
+            self._spark, keys=partial(RelationKeys, edges, hub_degree), names=partial(checkpointed, page_names)
+        ).values()
         self._few_candidates = index.few_candidates
         candidates = index.candidates.drop("prior").withColumn("node", node_number("qid"))
         related, _ = lookup_table(join_hot(candidates, self._keys.sizes, "node"))
@@ -62,14 +61,15 @@ class PageGraphs:
         of its relations with each partner's. Both are taken over the whole page, less what the candidates of the
         same name contribute, which is the same on every page and is computed once per name.
         """
-        names_as_pages = self._rivals_by_name.withColumn("page_key", F.col("entity_name"))
-        expanded = together(
-            self._rivals.sparkSession,
-            pages=partial(self._keys.expand, self._rivals),
-            names=partial(self._keys.expand, names_as_pages),
-        )
-        on_page, name_alone = (stacked(*map(_against_rivals, parts)) for parts in expanded.values())
-        own = name_alone.select("entity_name", "qid", F.struct("direct", "shared", "indirect").alias("own"))
+
+        def sums(rivals: DataFrame) -> DataFrame:
+            return stacked(*map(_against_rivals, self._keys.expand(rivals)))
+
+        def sums_within_names() -> DataFrame:
+            alone = sums(self._rivals_by_name.withColumn("page_key", F.col("entity_name")))
+            return lookup_table(alone.select("entity_name", "qid", F.struct(*_RIVAL_SUMS).alias("own")))[0]
+
+        on_page, own = together(self._spark, on_page=partial(sums, self._rivals), own=sums_within_names).values()
         direct = F.col("direct") - F.col("own.direct")
         # The whole numbers say when nothing is left, so that rounding never turns a zero into something else.
         shares_more = F.col("shared") > F.col("own.shared")
