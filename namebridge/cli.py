@@ -268,6 +268,12 @@ def ingest(
     return (ingest_jobs.ingest_kb_files if kind == "kb" else ingest_jobs.ingest_annotation_files)(files, output)
 
 
+@_command
+def fetch_links(spark: SparkSession, folder: str, kb: str, output: str) -> Report:
+    """Look up every entity's link list in a folder of tab-separated adjacency files."""
+    return ingest_jobs.fetch_link_lists(read_files(spark, folder), stores.load_kb(spark, kb).entities, output)
+
+
 @_command
 def run_all(spark: SparkSession, tables: str, work: str) -> dict[str, Report]:
     """Run or continue the whole chain from raw lists to totals, over a folder of the standard tables."""

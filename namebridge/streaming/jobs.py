@@ -89,9 +89,7 @@ class LinkedPages(TableStream):
         self._tagger = tagger
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        held = self.table.read(batch.sparkSession).select("page_key", F.col("page_id").alias("held_id"))
-        arrived = ready_pages(batch).select("page_key", "page_id", "text").join(held, "page_key", "left")
-        pages = arrived.where("held_id IS NULL OR page_id < held_id").persist(StorageLevel.DISK_ONLY)
+        pages = ready_pages(batch).select("page_key", "page_id", "text").persist(StorageLevel.DISK_ONLY)
         try:
             self.table.upsert(mention_lists(pages.select("page_key", "page_id"), self._tagger(pages)), batch_id)
         finally:
