@@ -13,6 +13,7 @@ WORD = r"[\p{L}\p{N}]+"
 BLANK = r"[ \t\r\n]"
 NON_BLANK = r"[^ \t\r\n]"
 SENTENCE_END = rf"[.!?]{BLANK}+"
+BLOCK_LENGTH = 2048
 
 _CASED = r"\p{IsLowercase}\p{IsUppercase}\p{Lt}"
 
@@ -37,14 +38,28 @@ def words(text: Column | str) -> Column:
     return F.transform(matches(text, WORD), lambda word: F.lower(word))
 
 
-def is_span_of(text: Column | str, start: Column, end: Column) -> Column:
-    """Whether the offsets enclose a non-empty part of the text."""
-    return (start >= 0) & (start < end) & (end <= F.length(text))
+def text_at(text: Column | str, start: Column, end: Column) -> Column:
+    """The text between two offsets, or null if they enclose no non-empty part of it."""
+    return F.when((start >= 0) & (start < end) & (end <= F.length(text)), F.substring(text, start + 1, end - start))
 
 
-def text_at(text: Column | str, start: Column, end: Column) -> Column:
-    """The text between two offsets, or null if they are no span of it."""
-    return F.when(is_span_of(text, start, end), F.substring(text, start + 1, end - start))
+def blocks(text: Column | str) -> Column:
+    """The text in parts of ``BLOCK_LENGTH``, for looking up many spans.
+
+    ``substring`` and ``length`` walk through a text from its beginning on every call.
+    """
+    return matches(text, f"(?s).{{1,{BLOCK_LENGTH}}}")
+
+
+def block_of(offset: Column) -> Column:
+    """The number, from 0, of the block in which an offset lies."""
+    return F.floor(offset / BLOCK_LENGTH).cast("int")
+
+
+def text_in_blocks(text_blocks: str, start: Column, end: Column) -> Column:
+    """The text between two valid offsets, reading only the blocks that they touch."""
+    touched = F.slice(text_blocks, block_of(start) + 1, block_of(end - 1) - block_of(start) + 1)
+    return F.substring(F.array_join(touched, ""), start % BLOCK_LENGTH + 1, end - start)
 
 
 def title_case(text: Column | str) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from namebridge.functions.entity_types import PERSON, is_published
 from namebridge.functions.ids import is_unlinked, link_or_nil
-from namebridge.functions.text import matches
+from namebridge.functions.text import BLOCK_LENGTH, block_of, blocks
 from namebridge.operators.linking import SPAN, mention_lists
 from namebridge.operators.skew import join_hot, top_rows
 from namebridge.operators.snapshot import Snapshot
@@ -16,8 +16,6 @@ from namebridge.scratch import checkpointed
 OFFICE_HELD = "P39"
 NAME_AND_TYPE = ("entity_name", "entity_type")
 
-_AUDIT_BLOCK = 2048
-
 
 def with_standard_names(file_mentions: DataFrame, std_name: DataFrame) -> DataFrame:
     """Mentions read from files, in the layout of the gathered table, with the standard name of what they link to."""
@@ -168,17 +166,14 @@ def audit_spans(mentions: DataFrame, pages: DataFrame) -> DataFrame:
     start, end = F.col("span_start").cast("bigint"), F.col("span_end").cast("bigint")
     spans = mentions.select(*SPAN).distinct()
     plausible = spans.where((start >= 0) & (start < end) & (F.length("entity_name") == end - start))
-    parts = plausible.withColumn(
-        "block_no", F.explode(F.sequence(F.floor(start / _AUDIT_BLOCK), F.floor((end - 1) / _AUDIT_BLOCK)))
-    )
-    cut = matches("text", f"(?s).{{1,{_AUDIT_BLOCK}}}")
-    blocks = pages.select("page_key", F.posexplode(cut).alias("block_no", "block"))
-    origin = F.col("block_no") * _AUDIT_BLOCK
-    first, last = F.greatest(start, origin), F.least(end, origin + _AUDIT_BLOCK)
+    parts = plausible.withColumn("block_no", F.explode(F.sequence(block_of(start), block_of(end - 1))))
+    page_blocks = pages.select("page_key", F.posexplode(blocks("text")).alias("block_no", "block"))
+    origin = F.col("block_no").cast("bigint") * BLOCK_LENGTH
+    first, last = F.greatest(start, origin), F.least(end, origin + BLOCK_LENGTH)
     in_text = F.substring("block", (first - origin + 1).cast("int"), (last - first).cast("int"))
     in_name = F.substring("entity_name", (first - start + 1).cast("int"), (last - first).cast("int"))
     intact = (
-        join_hot(parts, blocks, ["page_key", "block_no"], "left")
+        join_hot(parts, page_blocks, ["page_key", "block_no"], "left")
         .groupBy(*SPAN)
         .agg(F.bool_and(in_text.eqNullSafe(in_name)).alias("same"))
         .groupBy("page_key")

@@ -82,14 +82,15 @@ def link_name_forms(mentions: DataFrame, entities: DataFrame, index: AliasIndex)
     inverted = join_hot(names.withColumn("natural", natural), sole, "natural").select(*key, "qid")
 
     title = "|".join(map(re.escape, PERSONAL_TITLES))
-    surnames = names.withColumn("ending", F.regexp_extract("entity_name", rf"(?s)\A(?:{title}) (.+)", 1))
+    surname = F.regexp_extract("entity_name", rf"(?s)\A(?:{title}) (.+)", 1)
+    surnames = names.withColumn("ending", surname).where(F.col("ending") != "")
+    endings = _entities_by_ending(entities, surnames.select("ending").distinct())
     bearers = (
-        join_hot(people.select("page_key", "qid").distinct(), entities.select("qid", "label"), "qid")
-        .select("page_key", "qid", F.explode(_endings("label")).alias("ending"))
+        join_hot(people.select("page_key", "qid").distinct(), endings, "qid")
         .groupBy("page_key", "ending")
         .agg(F.count("*").alias("bearers"), F.min("qid").alias("qid"))
     )
-    titled = surnames.where(F.col("ending") != "").join(bearers.where("bearers = 1"), ["page_key", "ending"])
+    titled = surnames.join(bearers.where("bearers = 1"), ["page_key", "ending"])
     return inverted.withColumn("rule", F.lit("inverted")).union(
         titled.join(inverted, key, "left_anti").select(*key, "qid", F.lit("titled"))
     )
@@ -103,18 +104,29 @@ def one_edit_aliases(mentions: DataFrame, index: AliasIndex) -> DataFrame:
     """
     long_enough = F.length("entity_name") >= SHORTEST_FUZZY_NAME
     names = mentions.where(is_unlinked("qid") & long_enough).select("entity_name").distinct()
-    names = names.join(index.names, "entity_name", "left_anti")
+    names = checkpointed(names.join(index.names, "entity_name", "left_anti"))
     labels = index.names.select(F.col("entity_name").alias("label"), "candidates")
+    name_forms = _shortened_forms(names, "entity_name", labels.select(F.length("label")))
+    label_forms = _shortened_forms(labels, "label", names.select(F.length("entity_name")))
+    # Spark's size estimates ignore the expansion, so left to itself it might broadcast one of the two.
+    met = join_hot(name_forms.hint("merge"), label_forms, "form").drop("form").distinct()
+    for texts, text in ((names, "entity_name"), (labels, "label")):
+        met = join_hot(met, texts.withColumn(f"{text}_hash", F.xxhash64(text)), f"{text}_hash")
+    return met.where(F.levenshtein("entity_name", "label", 1) == 1).select("entity_name", "label", "candidates")
 
-    def forms(texts: DataFrame, text: str, others: DataFrame, other: str) -> DataFrame:
-        # A text has as many forms as characters, so one that nothing comes close to in length is not expanded.
-        near = others.select(F.explode(F.sequence(F.length(other) - 1, F.length(other) + 1)).alias("length"))
-        reachable = join_hot(texts.withColumn("length", F.length(text)), near.distinct(), "length", "left_semi")
-        places = reachable.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("length") + 1)))
-        return places.select(*texts.columns, F.xxhash64(F.overlay(text, F.lit(""), "place", 1)).alias("form"))
 
-    met = join_hot(forms(names, "entity_name", labels, "label"), forms(labels, "label", names, "entity_name"), "form")
-    return met.where(F.levenshtein("entity_name", "label", 1) == 1).drop("form").distinct()
+def _shortened_forms(texts: DataFrame, text: str, other_lengths: DataFrame) -> DataFrame:
+    """The hash of each text beside the hash (``form``) of the text with any one character, or none, deleted.
+
+    A text that nothing on the other side comes close to in length is left out.
+    """
+    near = other_lengths.toDF("other").select(F.explode(F.expr("sequence(other - 1, other + 1)")).alias("length"))
+    reachable = join_hot(texts.withColumn("length", F.length(text)), near.distinct(), "length", "left_semi")
+    return (
+        reachable.withColumn(f"{text}_hash", F.xxhash64(text))
+        .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("length") + 1)))
+        .select(f"{text}_hash", F.xxhash64(F.overlay(text, F.lit(""), "place", 1)).alias("form"))
+    )
 
 
 def _sole_candidates(index: AliasIndex) -> DataFrame:
@@ -125,6 +137,13 @@ def _is_nil_person() -> Column:
     return (F.col("entity_type") == PERSON) & F.col("qid").eqNullSafe(NIL)
 
 
-def _endings(label: str) -> Column:
-    """What follows each space of a name."""
-    return F.regexp_extract_all(label, F.lit(r"(?s) (?=(.+))"), 1)
+def _entities_by_ending(entities: DataFrame, endings: DataFrame) -> DataFrame:
+    """Each ``qid`` with those of the endings that follow a space at the end of its label.
+
+    Only hashes are joined: all the endings of a long label together are far longer than the label.
+    """
+    splits = entities.select("qid", "label", F.posexplode(F.split("label", " ")).alias("spaces", "word"))
+    own = splits.where("spaces > 0").select("qid", F.expr("xxhash64(substring_index(label, ' ', -spaces)) AS hash"))
+    matched = join_hot(own, endings.withColumn("hash", F.xxhash64("ending")), "hash")
+    confirmed = matched.join(entities, "qid").where(F.endswith("label", F.concat(F.lit(" "), "ending")))
+    return confirmed.select("qid", "ending")
