@@ -10,17 +10,18 @@ page and relation. The work therefore grows with the relations on a page, not wi
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namebridge.functions.frames import stacked
 from namebridge.functions.ids import NIL, node_number
 from namebridge.operators.aliases import AliasIndex
 from namebridge.operators.linking import SCORE_TOLERANCE, mark_best
-from namebridge.operators.relation_keys import HUB_DEGREE, KEY_COLUMNS, PageKeys, RelationKeys, is_own_key
+from namebridge.operators.relation_keys import HUB_DEGREE, RelationKeys, is_own_key
 from namebridge.operators.relations import numbered_edges
 from namebridge.operators.skew import join_hot, top_rows, with_group_totals
 from namebridge.scratch import checkpointed, lookup_table, measured
@@ -28,7 +29,11 @@ from namebridge.steps import together
 
 TARGET = ["page_key", "entity_name"]
 _MEETING = ["page_key", "key"]
-_RIVAL_SUMS = ("direct", "shared", "indirect")
+_RIVAL = [*TARGET, "qid", "rank"]
+_SIZED_NODE = ["page_key", "node", "degree", "relations"]
+
+# Takes key rows and whether their pages are light; returns the rows to aggregate and the aggregates per rival.
+_Scoring = Callable[[DataFrame, bool], tuple[DataFrame, list[Column]]]
 
 
 class PageGraphs:
@@ -50,7 +55,7 @@ class PageGraphs:
         self._rivals = join_hot(names.select(TARGET), self._rivals_by_name, "entity_name")
         self._references = (
             join_hot(names, related.where(~is_ambiguous), "entity_name")
-            .groupBy("page_key", "node", "degree", "relations")
+            .groupBy(_SIZED_NODE)
             .agg(F.min("first_start").alias("first_start"))
         )
 
@@ -62,25 +67,19 @@ class PageGraphs:
         same name contribute, which is the same on every page and is computed once per name.
         """
 
-        def sums(rivals: DataFrame) -> DataFrame:
-            return stacked(*map(_against_rivals, self._keys.expand(rivals)))
-
-        def sums_within_names() -> DataFrame:
-            alone = sums(self._rivals_by_name.withColumn("page_key", F.col("entity_name")))
-            return lookup_table(alone.select("entity_name", "qid", F.struct(*_RIVAL_SUMS).alias("own")))[0]
+        def within_names() -> DataFrame:
+            alone = self._score(self._rivals_by_name.withColumn("page_key", F.col("entity_name")), _against_rivals)
+            own_sums = F.struct("direct", "shared", "indirect").alias("own")
+            return lookup_table(alone.select("entity_name", "qid", own_sums))[0]
 
-        on_page, own = together(self._spark, on_page=partial(sums, self._rivals), own=sums_within_names).values()
+        within_pages = partial(self._score, self._rivals, _against_rivals)
+        on_page, own = together(self._spark, on_page=within_pages, own=within_names).values()
         direct = F.col("direct") - F.col("own.direct")
         # The whole numbers say when nothing is left, so that rounding never turns a zero into something else.
         shares_more = F.col("shared") > F.col("own.shared")
         indirect = F.when(shares_more, F.col("indirect") - F.col("own.indirect")).otherwise(0.0)
         return join_hot(on_page, own, ["entity_name", "qid"]).select(
-            *TARGET,
-            "qid",
-            "rank",
-            direct.alias("direct"),
-            indirect.alias("indirect"),
-            (direct + indirect).alias("score"),
+            *_RIVAL, direct.alias("direct"), indirect.alias("indirect"), (direct + indirect).alias("score")
         )
 
     def reference_scores(self) -> DataFrame:
@@ -90,11 +89,11 @@ class PageGraphs:
         reference, else 1 if either is among the other's relations. ``weighted_score`` doubles the share for every
         reference but the one mentioned first.
         """
-        return stacked(*map(_against_references, self._keys_on_pages_with_references()))
+        return self._score(self._with_references(), _against_references)
 
     def choose(self, scores: DataFrame, by: str = "score") -> DataFrame:
         """Every target with its best candidate and that one's score, or NIL if none was scored."""
-        ranked = scores.select(*TARGET, "qid", "rank", F.col(by).alias("score"))
+        ranked = scores.select(*_RIVAL, F.col(by).alias("score"))
         marked = mark_best(ranked, TARGET, self._few_candidates)
         return self._answers(marked.where("chosen").select(*TARGET, "qid", "score"))
 
@@ -103,18 +102,41 @@ class PageGraphs:
 
         A page stays in play only while it settles some of its targets but not all. Unsettled targets get NIL.
         """
-        return self._answers(stacked(*map(_settle, self._keys_on_pages_with_references())))
+        members, settled = self._with_references(), []
+        for number in count(1):
+            scores = self._score(members, _against_references)
+            verdicts, totals = lookup_table(_verdicts(scores), number, won=F.count("winner"))
+            won = verdicts.where(F.col("winner").isNotNull()).withColumnRenamed("winner", "qid")
+            settled.append(won.select(*TARGET, "qid", F.lit(number).alias("settled_round"), "score"))
+            if totals["won"] in (0, totals["rows"]):
+                break
+            members, totals = measured(_after_verdicts(members, verdicts), number)
+            if not totals["rows"]:
+                break
+        return self._answers(stacked(*settled))
 
     def _answers(self, chosen: DataFrame) -> DataFrame:
         return self._targets.join(chosen, TARGET, "left").fillna({"qid": NIL})
 
-    def _keys_on_pages_with_references(self) -> list[PageKeys]:
-        """The keys of rivals and of references; the latter are the rows that have a ``weight``."""
+    def _with_references(self) -> DataFrame:
+        """The rivals and the references of pages that have any; references are the rows with a ``weight``."""
         first = F.min(F.struct("first_start", "node"))["node"].alias("first")
         pages = self._references.groupBy("page_key").agg(F.count("*").alias("refs"), first)
         members = join_hot(stacked(self._rivals, self._references), pages, "page_key")
         weight = F.when(F.col("entity_name").isNull(), F.when(F.col("node") == F.col("first"), 1).otherwise(2))
-        return self._keys.expand(checkpointed(members.withColumn("weight", weight).drop("first", "first_start")))
+        return checkpointed(members.withColumn("weight", weight).drop("first", "first_start"))
+
+    def _score(self, members: DataFrame, scoring: _Scoring) -> DataFrame:
+        light, heavy = self._keys.split(members)
+        met, sums = scoring(self._keys.expand_light(light).withColumn("copies", F.lit(1)), True)
+        scores = met.groupBy(_RIVAL).agg(*sums)
+        if heavy is None:
+            return scores
+        # A heavy page may name one entity in thousands of ways, so there an entity is scored once for all its copies.
+        entities = heavy.groupBy(heavy.drop("entity_name", "rank").columns).agg(F.count("*").alias("copies"))
+        met, sums = scoring(self._keys.expand_heavy(checkpointed(entities)), False)
+        by_entity = met.groupBy("page_key", "qid").agg(*sums)
+        return scores.unionByName(join_hot(heavy.select(_RIVAL), by_entity, ["page_key", "qid"]))
 
 
 def name_roles(mentions: DataFrame, index: AliasIndex, edges: DataFrame) -> DataFrame:
@@ -159,28 +181,24 @@ def route_agreement(mentions: DataFrame, graphs: PageGraphs) -> DataFrame:
     )
 
 
-def _against_rivals(keys: PageKeys) -> DataFrame:
+def _against_rivals(keys: DataFrame, light: bool) -> tuple[DataFrame, list[Column]]:
     """Each rival's sums over all other rivals of its page; ``shared`` counts the tails in common."""
     # Dice overlaps differ only by the partner's degree, so a key's holders are counted by it. 0 marks an own key.
-    filed = keys.rows.withColumn("filed_under", F.when(is_own_key(), 0).otherwise(F.col("degree")))
-    counted = with_group_totals(filed, [*_MEETING, "filed_under"], keys.light, holders=F.count("*"))
+    filed = keys.withColumn("filed_under", F.when(is_own_key(), 0).otherwise(F.col("degree")))
+    counted = with_group_totals(filed, [*_MEETING, "filed_under"], light, holders=F.sum("copies"))
     entry = F.struct(F.col("filed_under").alias("their_degree"), F.col("holders").alias("with_it"))
-    met = with_group_totals(counted, _MEETING, keys.light, by_degree=F.collect_set(entry))
+    met = with_group_totals(counted, _MEETING, light, by_degree=F.collect_set(entry))
     partners = F.col("tails") * (F.col("with_it") - (F.col("their_degree") == F.col("degree")).cast("int"))
     is_direct = F.col("their_degree") == 0
     shared = F.when(is_direct, 0).otherwise(partners)
-    return (
-        met.select("*", F.inline("by_degree"))
-        .groupBy(*TARGET, "qid", "rank")
-        .agg(
-            F.sum(F.when(is_direct, partners).otherwise(0)).alias("direct"),
-            F.sum(shared).alias("shared"),
-            F.sum(2 * shared / (F.col("degree") + F.col("their_degree"))).alias("indirect"),
-        )
-    )
+    return met.select("*", F.inline("by_degree")), [
+        F.sum(F.when(is_direct, partners).otherwise(0)).alias("direct"),
+        F.sum(shared).alias("shared"),
+        F.sum(2 * shared / (F.col("degree") + F.col("their_degree"))).alias("indirect"),
+    ]
 
 
-def _against_references(keys: PageKeys) -> DataFrame:
+def _against_references(keys: DataFrame, light: bool) -> tuple[DataFrame, list[Column]]:
     """Each rival's scores from its keys and those of the page's references.
 
     Under a rival's own key are the references that point at it, worth 1 each, and itself if it is one, worth 2.
@@ -189,9 +207,9 @@ def _against_references(keys: PageKeys) -> DataFrame:
     """
     is_reference = F.col("weight").isNotNull()
     met = with_group_totals(
-        keys.rows,
+        keys,
         _MEETING,
-        keys.light,
+        light,
         present=F.count_if(is_reference & is_own_key()),
         sharers=F.count_if(is_reference & ~is_own_key()),
         weights=F.sum(F.when(is_reference & ~is_own_key(), F.col("weight")).otherwise(0)),
@@ -203,30 +221,11 @@ def _against_references(keys: PageKeys) -> DataFrame:
         .when(F.col("mutual"), 0)
         .otherwise(present)
     )
-    return (
-        met.where(~is_reference)
-        .groupBy(*TARGET, "qid", "rank", "refs")
-        .agg(
-            F.sum(share * F.col("sharers") + bonus).alias("score"),
-            F.sum(share * F.col("weights") + bonus).alias("weighted_score"),
-        )
-    )
-
-
-def _settle(keys: PageKeys) -> DataFrame:
-    """The targets that settle on some pages, each with its winner, its round and the winner's score then."""
-    rows, settled = checkpointed(keys.rows), []
-    for number in count(1):
-        scores = _against_references(PageKeys(rows.repartition("page_key") if keys.light else rows, keys.light))
-        verdicts, totals = lookup_table(_verdicts(scores), number, won=F.count("winner"))
-        won = verdicts.where(F.col("winner").isNotNull()).withColumnRenamed("winner", "qid")
-        settled.append(won.select(*TARGET, "qid", F.lit(number).alias("settled_round"), "score"))
-        if totals["won"] in (0, totals["rows"]):
-            break
-        rows, totals = measured(_after_verdicts(rows, verdicts), number)
-        if not totals["rows"]:
-            break
-    return stacked(*settled)
+    return met.where(~is_reference), [
+        F.max("refs").alias("refs"),
+        F.sum(share * F.col("sharers") + bonus).alias("score"),
+        F.sum(share * F.col("weights") + bonus).alias("weighted_score"),
+    ]
 
 
 def _verdicts(scores: DataFrame) -> DataFrame:
@@ -237,15 +236,15 @@ def _verdicts(scores: DataFrame) -> DataFrame:
     return leaders.agg(F.when(is_clear, F.min_by("qid", "place")).alias("winner"), score.alias("score"))
 
 
-def _after_verdicts(keys: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The keys of the pages still in play, with the losers gone and each winner once among the references."""
+def _after_verdicts(members: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The members of the pages still in play, with the losers gone and each winner once among the references."""
     outcomes = verdicts.groupBy("page_key").agg(F.count("winner").alias("won"), F.count("*").alias("asked"))
-    in_play = join_hot(keys, outcomes.where("0 < won AND won < asked"), "page_key", "left_semi")
+    in_play = join_hot(members, outcomes.where("0 < won AND won < asked"), "page_key", "left_semi")
     judged = join_hot(in_play, verdicts.drop("score"), TARGET, "left")
     is_reference = F.col("weight").isNotNull()
     references = (
         judged.where(is_reference | (F.col("qid") == F.col("winner")))
-        .select("page_key", "node", *KEY_COLUMNS, F.lit(1).alias("weight"))
+        .select(*_SIZED_NODE, F.lit(1).alias("weight"))
         .distinct()
     )
     unsettled = judged.where(~is_reference & F.col("winner").isNull()).drop("winner")

@@ -10,8 +10,6 @@ stay spread over the cluster.
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,19 +21,9 @@ from namebridge.scratch import checkpointed, lookup_table
 # An entity with more distinct tails than this is a hub. Its tails are never put in one list, and its pages are heavy.
 HUB_DEGREE = 1000
 
-# A key row stands for so many distinct ``tails``, reached in so many ``ways``; ``mutual`` says the tail points back.
-KEY_COLUMNS = ("key", "tails", "ways", "mutual")
-
 _MEMBER = ["page_key", "node"]
 
 
-class PageKeys(NamedTuple):
-    """Key rows of some pages, and whether these pages are light."""
-
-    rows: DataFrame
-    light: bool
-
-
 def is_own_key() -> Column:
     """Whether a key row is the entity's own number rather than a tail."""
     return F.col("tails") == 0
@@ -45,7 +33,8 @@ class RelationKeys:
     """The keys of a graph of (head, type, tail) ``edges``.
 
     ``sizes`` has each head's ``node`` number, its ``degree`` (distinct tails) and its ``relations``, in which a
-    tail counts once per type.
+    tail counts once per type. *Members* are rows with these columns and a ``page_key``. Expanding adds a ``key``
+    that stands for so many distinct ``tails``, reached in so many ``ways``; ``mutual`` says the tail points back.
     """
 
     def __init__(self, edges: DataFrame, hub_degree: int = HUB_DEGREE):
@@ -65,26 +54,24 @@ class RelationKeys:
         # Three flat arrays are a third the size of one array of structs.
         self._lists, _ = lookup_table(lists.select("node", "list.key", "list.ways", "list.mutual"))
 
-    def expand(self, members: DataFrame) -> list[PageKeys]:
-        """Repeat rows that have page_key, node, degree and relations for their own key and each that they share."""
+    def split(self, members: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The members of light pages, and those of heavy pages if there are any."""
         weights = members.groupBy("page_key").agg(
             F.sum(F.col("degree") + 1).alias("keys"), F.max("degree").alias("degree")
         )
         is_heavy = (F.col("keys") > WINDOW_ROWS) | (F.col("degree") > self._hub_degree)
         heavy, totals = lookup_table(weights.where(is_heavy).select("page_key"))
         if not totals["rows"]:
-            return [self._expand_light(members)]
-        return [
-            self._expand_light(join_hot(members, heavy, "page_key", "left_anti")),
-            self._expand_heavy(checkpointed(join_hot(members, heavy, "page_key", "left_semi"))),
-        ]
+            return members, None
+        return join_hot(members, heavy, "page_key", "left_anti"), join_hot(members, heavy, "page_key", "left_semi")
 
-    def _expand_light(self, members: DataFrame) -> PageKeys:
+    def expand_light(self, members: DataFrame) -> DataFrame:
+        """A row for each member's own key and for each key that it shares on its page, partitioned by page."""
         listed = join_hot(members.repartition("page_key"), self._lists, "node")
         # The null that ends each member's shared keys becomes the row of its own key.
         shared = F.array_append(F.array_intersect("repeated", "key"), F.lit(None).cast("bigint"))
         place = F.array_position("key", F.col("shared")).cast("int") - 1
-        rows = (
+        return (
             listed.groupBy("page_key")
             .agg(F.collect_list(F.struct(*listed.drop("page_key").columns)).alias("members"))
             .withColumn("in_order", F.sort_array(F.concat(F.flatten("members.key"), "members.node")))
@@ -99,10 +86,9 @@ class RelationKeys:
                 F.get("mutual", place).alias("mutual"),
             )
         )
-        return PageKeys(rows, light=True)
 
-    def _expand_heavy(self, members: DataFrame) -> PageKeys:
-        """A page's largest entity is not expanded but probed for the keys of the others.
+    def expand_heavy(self, members: DataFrame) -> DataFrame:
+        """A row for each key of each member, except that a page's largest is only probed for the others' keys.
 
         So a hub that a third of all pages name is not copied to each. Its remaining tails can be shared only with
         itself, and one row, under the negative of its number, stands for them all.
@@ -121,4 +107,4 @@ class RelationKeys:
             (F.col("relations") - F.col("ways")).alias("ways"),
         )
         probed = checkpointed(stacked(found, rest.where(F.col("tails") > 0)))
-        return PageKeys(stacked(expanded, join_hot(members, probed, _MEMBER)), light=False)
+        return stacked(expanded, join_hot(members, probed, _MEMBER))

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 # A checkpoint inherits the size estimate of its plan, and every join multiplies estimates. Left alone, the
-# number grows until planning stalls, so loops pass through Parquet now and then, which has a measured size.
-_STEPS_PER_TABLE = 6
+# number grows until planning stalls, so every other step of a loop goes to Parquet, which has a measured size.
+_STEPS_PER_TABLE = 2
 
 # The largest lookup table that is sent to every executor.
 MOST_BROADCAST_BYTES = 64 << 20

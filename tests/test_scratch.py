@@ -21,7 +21,7 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(cluster)
 
 
-@pytest.mark.parametrize("step", [1, 6], ids=["checkpoint", "table"])
+@pytest.mark.parametrize("step", [1, 2], ids=["checkpoint", "table"])
 def test_measured_rows_are_computed_once(spark, step):
     calls = spark.sparkContext.accumulator(0)
 
