@@ -34,6 +34,7 @@ _SIZED_NODE = ["page_key", "node", "degree", "relations"]
 
 # Takes key rows and whether their pages are light; returns the rows to aggregate and the aggregates per rival.
 _Scoring = Callable[[DataFrame, bool], tuple[DataFrame, list[Column]]]
+_Scorer = Callable[[DataFrame, _Scoring], DataFrame]
 
 
 class PageGraphs:
@@ -102,18 +103,8 @@ class PageGraphs:
 
         A page stays in play only while it settles some of its targets but not all. Unsettled targets get NIL.
         """
-        members, settled = self._with_references(), []
-        for number in count(1):
-            scores = self._score(members, _against_references)
-            verdicts, totals = lookup_table(_verdicts(scores), number, won=F.count("winner"))
-            won = verdicts.where(F.col("winner").isNotNull()).withColumnRenamed("winner", "qid")
-            settled.append(won.select(*TARGET, "qid", F.lit(number).alias("settled_round"), "score"))
-            if totals["won"] in (0, totals["rows"]):
-                break
-            members, totals = measured(_after_verdicts(members, verdicts), number)
-            if not totals["rows"]:
-                break
-        return self._answers(stacked(*settled))
+        parts = self._by_weight(self._with_references())
+        return self._answers(stacked(*[_settle(members, score) for members, score in parts]))
 
     def _answers(self, chosen: DataFrame) -> DataFrame:
         return self._targets.join(chosen, TARGET, "left").fillna({"qid": NIL})
@@ -127,16 +118,22 @@ class PageGraphs:
         return checkpointed(members.withColumn("weight", weight).drop("first", "first_start"))
 
     def _score(self, members: DataFrame, scoring: _Scoring) -> DataFrame:
+        return stacked(*[score(part, scoring) for part, score in self._by_weight(members)])
+
+    def _by_weight(self, members: DataFrame) -> list[tuple[DataFrame, _Scorer]]:
+        """The members of light pages and of heavy ones, each with the way to score them."""
         light, heavy = self._keys.split(members)
-        met, sums = scoring(self._keys.expand_light(light).withColumn("copies", F.lit(1)), True)
-        scores = met.groupBy(_RIVAL).agg(*sums)
-        if heavy is None:
-            return scores
-        # A heavy page may name one entity in thousands of ways, so there an entity is scored once for all its copies.
-        entities = heavy.groupBy(heavy.drop("entity_name", "rank").columns).agg(F.count("*").alias("copies"))
+        return [(light, self._score_light)] + ([] if heavy is None else [(heavy, self._score_heavy)])
+
+    def _score_light(self, members: DataFrame, scoring: _Scoring) -> DataFrame:
+        met, sums = scoring(self._keys.expand_light(members).withColumn("copies", F.lit(1)), True)
+        return met.groupBy(_RIVAL).agg(*sums)
+
+    def _score_heavy(self, members: DataFrame, scoring: _Scoring) -> DataFrame:
+        """A heavy page may name one entity in thousands of ways, so an entity is scored once for all its copies."""
+        entities = members.groupBy(members.drop("entity_name", "rank").columns).agg(F.count("*").alias("copies"))
         met, sums = scoring(self._keys.expand_heavy(checkpointed(entities)), False)
-        by_entity = met.groupBy("page_key", "qid").agg(*sums)
-        return scores.unionByName(join_hot(heavy.select(_RIVAL), by_entity, ["page_key", "qid"]))
+        return join_hot(members.select(_RIVAL), met.groupBy("page_key", "qid").agg(*sums), ["page_key", "qid"])
 
 
 def name_roles(mentions: DataFrame, index: AliasIndex, edges: DataFrame) -> DataFrame:
@@ -228,6 +225,21 @@ def _against_references(keys: DataFrame, light: bool) -> tuple[DataFrame, list[C
     ]
 
 
+def _settle(members: DataFrame, score: _Scorer) -> DataFrame:
+    """The targets that settle among the members, each with its winner, its round and the winner's score then."""
+    settled = []
+    for number in count(1):
+        verdicts, totals = lookup_table(_verdicts(score(members, _against_references)), won=F.count("winner"))
+        won = verdicts.where(F.col("winner").isNotNull()).withColumnRenamed("winner", "qid")
+        settled.append(won.select(*TARGET, "qid", F.lit(number).alias("settled_round"), "score"))
+        if totals["won"] in (0, totals["rows"]):
+            break
+        members, totals = measured(_after_verdicts(members, verdicts), number)
+        if not totals["rows"]:
+            break
+    return stacked(*settled)
+
+
 def _verdicts(scores: DataFrame) -> DataFrame:
     """Each target's highest ``score``, and its ``winner`` if that score is above zero and clearly above the rest."""
     score, second = F.max("score"), F.max(F.when(F.col("place") == 2, F.col("score")))

@@ -34,6 +34,13 @@ def test_the_recognizer_finds_the_gold_spans(spark, inputs):
     assert_spans_fit(rows_of(found.drop("label")), dict(rows_of(gold, "example_id", "content")))
 
 
+def test_the_evaluation_accounts_for_every_gold_span(spark, tables):
+    scores = models.ner_learned_eval(spark, str(tables)).collect()
+    gold = valid_spans(Inputs(spark, str(tables)).annotations("gold")).drop("entry_no").distinct()
+    assert {row.label: row.gold for row in scores if row.gold} == dict(gold.groupBy("label").count().collect())
+    assert all(row.correct <= min(row.gold, row.predicted) for row in scores)
+
+
 def test_invalid_spans_are_quarantined_and_extra_labels_saved(spark, tmp_path):
     entries = [("Ana\tBo", 9, 15, "PERSON"), ("Ana", 9, 12, "PERSON"), ("Ana", 0, 3, "ORG"), None]
     rows = [("we 😀 met Ana\tBo today", entries), ("we met today", None), ("", []), (" \n", None)]

@@ -15,10 +15,17 @@ from namebridge.operators.relinking import one_edit_aliases
 from namebridge.plans.link_jobs import summarize_reach
 from namebridge.queries import graph, knowledge_base, mentions, mentions_sql
 from namebridge.queries.inputs import Inputs
-from namebridge.queries.inputs_sql import EDGES, PUBLISHED, UNLINKED
+from namebridge.queries.inputs_sql import CANDIDATES, EDGES, PUBLISHED, UNLINKED
 from tests.support import assert_matches_sql, assert_same_rows, database, rows_of, table
 
 
+def one_edit_apart(a, b):
+    if len(a) == len(b):
+        return sum(x != y for x, y in zip(a, b)) == 1
+    short, long = sorted((a, b), key=len)
+    return any(long[:at] + long[at + 1 :] == short for at in range(len(long)))
+
+
 def assert_best_partners(result, pairs):
     tails = defaultdict(set)
     for head, tail in pairs:
@@ -82,12 +89,6 @@ def test_similar_entities_of_the_tables(spark, tables):
 
 
 def test_every_alias_one_edit_away_is_found(spark):
-    def one_edit_apart(a, b):
-        if len(a) == len(b):
-            return sum(x != y for x, y in zip(a, b)) == 1
-        short, long = sorted((a, b), key=len)
-        return any(long[:at] + long[at + 1 :] == short for at in range(len(long)))
-
     draw = random.Random(7)
     labels, names = ({"".join(draw.choices("a😀 ", k=draw.randint(4, 8))) for _ in range(400)} for _ in range(2))
     labels.add("ab" * 2000)
@@ -101,6 +102,15 @@ def test_every_alias_one_edit_away_is_found(spark):
     assert assert_same_rows(found.collect(), expected) > 100
 
 
+def test_misread_names_of_the_tables(spark, tables):
+    with database(tables) as connection:
+        names = connection.sql(f"SELECT DISTINCT entity_name FROM mentions WHERE {UNLINKED}").fetchall()
+        labels = dict(connection.sql(f"WITH {CANDIDATES} SELECT entity_name, candidates FROM options").fetchall())
+    searched = [name for (name,) in names if len(name) > 5 and name not in labels]
+    expected = [(name, *label) for name in searched for label in labels.items() if one_edit_apart(name, label[0])]
+    assert assert_same_rows(mentions.fuzzy_alias_candidates(spark, str(tables)).collect(), expected)
+
+
 def test_nearest_entities_of_the_tables(spark, data_root):
     folder = str(data_root / "sf0.01")
     vectors = knowledge_base.entity_vectors(spark, folder).select("qid", "vector").collect()
