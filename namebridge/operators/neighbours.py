@@ -75,6 +75,11 @@ def _search(points: DataFrame, centroids: np.ndarray, count: int, recall: float,
     route = partial(_route_searchers, centroids=shared, sizes=sizes, probes=probes, least_members=count + 1)
     routed = checkpointed(members.mapInArrow(route, "qid string, direction binary, cells array<bigint>"))
     searchers = routed.select("qid", "direction", F.explode("cells").alias("cell"))
+    return _compare_within_cells(searchers, members, count, block)
+
+
+def _compare_within_cells(searchers: DataFrame, members: DataFrame, count: int, block: int) -> DataFrame:
+    """Cut each cell into a grid of tiles, searchers by row and members by column, and search tile by tile."""
 
     def blocks(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("cell").agg(F.ceil(F.count("*") / block).alias(name))
@@ -94,6 +99,7 @@ def _search(points: DataFrame, centroids: np.ndarray, count: int, recall: float,
 
 
 def _probes_for_recall(members: DataFrame, centroids: np.ndarray, count: int, recall: float) -> int:
+    """How many of its nearest cells an entity must search, judged by where the true neighbours of a few lie."""
     trials = members.orderBy(F.xxhash64("qid")).limit(_TRIAL_SEARCHES).toArrow()
     found = members.mapInArrow(
         lambda batches: (pa.record_batch(_nearest(trials, rows, count)) for rows in batches), _FOUND
