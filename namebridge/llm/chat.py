@@ -96,10 +96,12 @@ def fold_events(events: DataFrame, turns_per_part: int = 1024) -> DataFrame:
         log.repartition("conv_id", "part")
         .withColumn("again", delivered_before)
         .where(~F.col("again"))
-        .withColumns({"step": F.count("*").over(so_far), "message": F.count_if(F.col("kind") == "message").over(so_far)})
+        .withColumn("step", F.count("*").over(so_far))
+        .withColumn("message", F.count_if(F.col("kind") == "message").over(so_far))
     )
     message = "conv_id", "part", "turn", "message"
-    last_rewrite = F.max(F.when(F.col("kind") != "delta", F.col("step")).otherwise(0)).over(Window.partitionBy(*message))
+    rewrite = F.when(F.col("kind") != "delta", F.col("step")).otherwise(0)
+    last_rewrite = F.max(rewrite).over(Window.partitionBy(*message))
     pieces = F.sort_array(F.collect_list(F.when(F.col("current"), F.struct("step", "text"))))
     return (
         steps.withColumn("current", F.col("step") >= last_rewrite)

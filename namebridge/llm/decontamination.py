@@ -59,9 +59,11 @@ def _verdicts(documents: DataFrame, benchmark: DataFrame, least_words: int, leas
     excerpt = _excerpt(least_words, _seed_filter(items))
     reduced = documents.select(document_key().alias("key"), excerpt.alias("excerpt")).select("key", "excerpt.*")
     reduced = stored(reduced.withColumn("excerpt", _address("words")), "excerpts")
-    excerpts = reduced.where(F.col("excerpt").isNotNull()).drop("key").dropDuplicates(["excerpt"])
+    suspects = reduced.where(F.col("excerpt").isNotNull())
+    excerpts = suspects.drop("key").dropDuplicates(["excerpt"])
 
-    seeds = excerpts.select("excerpt", F.size("words").alias("held"), F.explode(F.array_distinct("seeds")).alias("seed"))
+    seed = F.explode(F.array_distinct("seeds")).alias("seed")
+    seeds = excerpts.select("excerpt", F.size("words").alias("held"), seed)
     pairs = (
         join_hot(seeds, _telling_seeds(items, least_words, least_coverage), "seed")
         .where(F.col("held") / F.col("item_words") >= least_coverage)
@@ -79,8 +81,8 @@ def _verdicts(documents: DataFrame, benchmark: DataFrame, least_words: int, leas
         .agg(F.sum("copies").alias("n_items"), F.min_by(match, F.struct(-F.col("coverage"), match)).alias("best"))
     )
     # Most documents have no excerpt, and bypass the join in which they would all share one key.
-    suspects = join_hot(reduced.where(F.col("excerpt").isNotNull()).select("key", "excerpt"), matches, "excerpt", "left")
-    return suspects.unionByName(reduced.where(F.col("excerpt").isNull()).select("key"), True).select(
+    judged = join_hot(suspects.select("key", "excerpt"), matches, "excerpt", "left")
+    return judged.unionByName(reduced.where(F.col("excerpt").isNull()).select("key"), True).select(
         "key",
         F.col("n_items").isNotNull().alias("contaminated"),
         F.coalesce("n_items", F.lit(0)).alias("n_items"),

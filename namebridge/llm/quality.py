@@ -9,7 +9,7 @@ votes on all documents, as a count for each of the at most ``3 ** len(rules)`` v
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -188,11 +188,12 @@ def _repeated_words(words: Column) -> Column:
         place = number.bitwiseAND((1 << _PLACE_BITS) - 1).cast("int")
         return F.struct(F.concat_ws(" ", *window(place)).alias("words"), place.alias("place"))
 
-    def with_an_equal(values: Column, key) -> Column:
+    def with_an_equal(values: Column, key: Callable[[Column], Column]) -> Column:
         def beside_equal(ordered: Column) -> Column:
-            return F.filter(
-                ordered, lambda own, i: (key(own) == key(F.get(ordered, i - 1))) | (key(own) == key(F.get(ordered, i + 1)))
-            )
+            def equal_at(own: Column, place: Column) -> Column:
+                return key(own) == key(F.get(ordered, place))
+
+            return F.filter(ordered, lambda own, place: equal_at(own, place - 1) | equal_at(own, place + 1))
 
         return bound(F.sort_array(values), beside_equal)
 

@@ -61,7 +61,8 @@ def pack_documents(documents: DataFrame) -> DataFrame:
     """Pack documents by their number of tokens, the end id included. Equal texts form a cluster."""
     text = text_or_empty()
     n_tokens = SharedTokenizer(documents.sparkSession, tokenizer_path()).count(text) + 1
-    return packing.pack(documents.select("doc_id", n_tokens.alias("n_tokens"), "source", F.xxhash64(text).alias("cluster")))
+    cluster = F.xxhash64(text).alias("cluster")
+    return packing.pack(documents.select("doc_id", n_tokens.alias("n_tokens"), "source", cluster))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from itertools import batched, islice, pairwise, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from namebridge.llm.frames import document_key, split_documents, stored
@@ -95,7 +95,9 @@ def spanning_links(fingerprints: DataFrame, radius: int, segments: int, tile_siz
     # Of two tiles, the lower one visits the higher. A step that overflows a digit only adds a needless visit.
     steps = sorted({step for step in _steps(segments, radius, radix) if step >= 0})
     reached = tiles.select(
-        F.struct("cell", "slot").alias("guest"), "members", F.expr(f"explode(array({', '.join(map(str, steps))})) AS step")
+        F.struct("cell", "slot").alias("guest"),
+        "members",
+        F.expr(f"explode(array({', '.join(map(str, steps))})) AS step"),
     ).withColumn("cell", F.col("guest.cell") + F.col("step"))
     visits = (
         join_hot(reached, cells, "cell")
@@ -123,14 +125,15 @@ def _grouped(documents: DataFrame, shingle_words: int, radius: int, tile_size: i
     def fingerprints(texts: pa.Array) -> pa.Array:
         return pa.array([fingerprint(text.as_py() or b"", shingle_words) for text in texts], pa.int64())
 
-    printed = documents.select(document_key().alias("key"), fingerprints(F.col("text").cast("binary")).alias("fingerprint"))
+    content = F.col("text").cast("binary")
+    printed = documents.select(document_key().alias("key"), fingerprints(content).alias("fingerprint"))
     printed = stored(printed, "fingerprints")
     rank = F.struct(F.col("key.doc_id").isNull(), "key")
     distinct, totals = measured(printed.groupBy("fingerprint").agg(F.min(rank).alias("rank")))
     links = spanning_links(distinct, radius, _segments_for(totals["rows"]), tile_size)
     linked = connected_components(links).select(F.col("node").alias("fingerprint"), "component")
-    members = distinct.join(linked, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
-    members = stored(members, "components")
+    members = distinct.join(linked, "fingerprint", "left")
+    members = stored(members.withColumn("component", F.coalesce("component", "fingerprint")), "components")
     firsts = members.groupBy("component").agg(F.min("rank")["key"].alias("first"))
     named = join_hot(members, firsts, "component").select("fingerprint", "first")
     return join_hot(printed, named, "fingerprint")

@@ -72,7 +72,7 @@ def train_chain(
     positive example is never predicted.
     """
     names = [f"label{place}" for place in range(len(categories))]
-    marks = [F.col(f"`{category}`").cast("boolean").cast("int").alias(name) for category, name in zip(categories, names)]
+    marks = [labels[category].cast("boolean").cast("int").alias(name) for category, name in zip(categories, names)]
     sampled = bounded_sample(labels.select("doc_id", *marks).dropna(how="all", subset=names), most_examples)
     texts = documents.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(sampled), "doc_id")
     merged = texts.groupBy("text").agg(*[F.max(name).alias(name) for name in names])

@@ -51,7 +51,9 @@ def train_url_model(
     return logistic.fit(features, 1 << hash_bits, table["blocked"].to_numpy().astype(float), penalty)
 
 
-def judge_urls(pages: DataFrame, weights: np.ndarray, rules: Sequence[UrlRule] = (), threshold: float = 0.5) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, weights: np.ndarray, rules: Sequence[UrlRule] = (), threshold: float = 0.5
+) -> DataFrame:
     """One row per row of ``pages``: ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``p_block``.
 
     Of the rules that fit, the longest decides; on ties that with the longer host, then block. Where none fits,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Names that the operators use for columns of their own.
-_CLASHING_NAMES = "key words blob spans document fingerprint p part count _route digest host rule shard votes end".split()
+_CLASHING_NAMES = "key words blob spans document fingerprint p part count _route digest host rule shard votes".split()
 
 
 def prose(seed: int, count: int, vocabulary: int = 5000) -> str:

@@ -24,7 +24,9 @@ def replayed(events: list[tuple]) -> list[tuple]:
         message["role"] = message["role"] or role
         message["text"] = (message["text"] if kind == "delta" else "") + (text or "")
         message["gone"] = message["gone"] if kind == "delta" else kind == "delete"
-    return [(*key, one["role"] or "", one["text"]) for key, messages in turns.items() for one in messages if not one["gone"]]
+    return [
+        (*key, one["role"] or "", one["text"]) for key, messages in turns.items() for one in messages if not one["gone"]
+    ]
 
 
 def test_folding_equals_replaying_a_shuffled_log_with_redeliveries(spark):
@@ -69,7 +71,9 @@ def test_any_roles_and_texts_parse_back(spark, template):
     log = table(spark, [(1, turn, turn, "message", *said) for turn, said in enumerate(turns)], EVENTS)
     formatted = F.col("formatted")
     parts = render(fold_events(log, turns_per_part=100), template).orderBy("part")
-    read = parts.select(template.parse(formatted), template.masked_text(formatted, F.col("loss_spans")), formatted).collect()
+    read = parts.select(
+        template.parse(formatted), template.masked_text(formatted, F.col("loss_spans")), formatted
+    ).collect()
     assert [len(part[0]) for part in read] == [100, 100, 100, len(turns) - 300]
     assert [tuple(turn) for part in read for turn in part[0]] == turns
     assert "".join(part[1] for part in read) == "".join(text for role, text in turns if role == "assistant")

@@ -44,7 +44,9 @@ def test_the_search_equals_tiling_all_pairs(spark):
     expected = []
     for doc_id, text in enumerate(texts):
         tilings = [(tiles_by_definition(item.split(), text.split(), 3), len(item.split())) for item in items]
-        covered = [(number, sum(t[2] for t in tiles) / size, len(tiles)) for number, (tiles, size) in enumerate(tilings)]
+        covered = [
+            (number, sum(t[2] for t in tiles) / size, len(tiles)) for number, (tiles, size) in enumerate(tilings)
+        ]
         matches = [match for match in covered if match[1] >= 0.6]
         best = max(matches, key=lambda match: match[1], default=(None, 0.0, 0))
         expected.append((doc_id, bool(matches), len(matches), *best))
@@ -72,7 +74,9 @@ def test_a_phrase_that_opens_all_items_is_not_searched(spark):
 
 def test_empty_tables(spark):
     assert find_contamination(numbered(spark, []), table(spark, [(1, prose(1, 9))], ITEMS)).count() == 0
-    assert rows_of(find_contamination(numbered(spark, ["a b c d"]), table(spark, [], ITEMS))) == [(0, False, 0, None, 0, 0)]
+    assert rows_of(find_contamination(numbered(spark, ["a b c d"]), table(spark, [], ITEMS))) == [
+        (0, False, 0, None, 0, 0)
+    ]
 
 
 def test_the_corpus_documents_that_quote_an_item_are_found(spark, corpus):

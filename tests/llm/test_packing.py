@@ -21,7 +21,9 @@ def assert_valid(placements: list[tuple], documents: dict[int, tuple], capacity:
         sequences[sequence_id].append((offset, length, *documents[doc_id][1:]))
         pieces[doc_id].append((start, length))
     for doc_id, (length, *_) in documents.items():
-        assert sorted(pieces[doc_id]) == [(start, min(capacity, length - start)) for start in range(0, length, capacity)]
+        assert sorted(pieces[doc_id]) == [
+            (start, min(capacity, length - start)) for start in range(0, length, capacity)
+        ]
     for members in sequences.values():
         offsets, lengths, sources, clusters = zip(*sorted(members))
         assert sum(lengths) <= capacity and list(offsets) == [sum(lengths[:place]) for place in range(len(lengths))]
@@ -64,7 +66,14 @@ def test_a_hot_source_and_a_hot_cluster_over_many_shards(spark):
 
 
 def test_odd_rows_and_an_empty_table(spark):
-    rows = [(1, None, "a", 1), (2, 0, "a", 2), (3, -4, "a", 3), (4, 5, "a", 4), (4, 5, "a", 4), *[(None, 1, None, None)] * 3]
+    rows = [
+        (1, None, "a", 1),
+        (2, 0, "a", 2),
+        (3, -4, "a", 3),
+        (4, 5, "a", 4),
+        (4, 5, "a", 4),
+        *[(None, 1, None, None)] * 3,
+    ]
     assert rows_of(pack(table(spark, rows, LENGTHS), 10), "sequence_id", "offset", "doc_id") == [
         (0, 0, 4),
         (0, 5, None),

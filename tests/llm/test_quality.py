@@ -50,7 +50,9 @@ def test_accuracies_are_recovered_without_labels():
 def test_an_unreliable_rule_is_outvoted(spark, corpus):
     documents = read_table(spark, str(corpus), "documents")
     coin = Rule("coin", "word_chars % 2 = 0", "word_chars % 2 = 1")
-    without, with_coin = (set(rows_of(judge_quality(documents, rules).where("kept"), "doc_id")) for rules in (RULES, (*RULES, coin)))
+    without, with_coin = (
+        set(rows_of(judge_quality(documents, rules).where("kept"), "doc_id")) for rules in (RULES, (*RULES, coin))
+    )
     assert len(without ^ with_coin) < 0.01 * len(without)
 
 

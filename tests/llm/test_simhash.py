@@ -16,7 +16,9 @@ from tests.support import rows_of
 
 
 def fingerprint_by_definition(text: str | None) -> int:
-    words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase)))
+    words = re.findall(
+        r"[^\x20\x09-\x0D]+", (text or "").translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase))
+    )
     shingles = [" ".join(words[start : start + 3]) for start in range(max(len(words) - 2, bool(words)))]
     hashes = np.array([xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in shingles], np.uint64)
     return sum(1 << bit for bit in range(64) if 2 * np.sum(hashes >> bit & 1) > len(hashes))
@@ -32,14 +34,20 @@ def groups_of(members, links) -> dict:
 
 
 def test_the_corpus_groups_as_by_comparing_all_pairs(spark, corpus):
-    prints = {doc_id: fingerprint_by_definition(text) for doc_id, text in column_by_id(corpus, "documents", "text").items()}
-    groups = groups_of(prints, (pair for pair in combinations(prints, 2) if (prints[pair[0]] ^ prints[pair[1]]).bit_count() <= 3))
+    prints = {
+        doc_id: fingerprint_by_definition(text) for doc_id, text in column_by_id(corpus, "documents", "text").items()
+    }
+    groups = groups_of(
+        prints, (pair for pair in combinations(prints, 2) if (prints[pair[0]] ^ prints[pair[1]]).bit_count() <= 3)
+    )
     assert len(set(groups.values())) < len(set(prints.values()))
     expected = sorted((doc_id, f"{value:016x}", groups[doc_id]) for doc_id, value in prints.items())
     assert rows_of(near_copy_groups(spark, str(corpus))) == expected
 
 
-@pytest.mark.parametrize(("segments", "tile_size", "radius"), [(1, 16, 3), (3, 4, 3), (5, 4096, 2), (12, 2, 3), (2, 8, 0)])
+@pytest.mark.parametrize(
+    ("segments", "tile_size", "radius"), [(1, 16, 3), (3, 4, 3), (5, 4096, 2), (12, 2, 3), (2, 8, 0)]
+)
 def test_skipping_tiles_loses_no_link(spark, segments, tile_size, radius):
     draw = random.Random(segments)
     values = [0, (1 << 64) - 1, (1 << 32) - 1, *(draw.getrandbits(64) for _ in range(40))]

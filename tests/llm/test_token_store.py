@@ -90,7 +90,9 @@ def test_the_corpus_reads_back_in_id_order(spark, corpus, ids_of):
     encoded = {doc_id: [*ids_of(text), 1] for doc_id, text in sorted(column_by_id(corpus, "documents", "text").items())}
     starts = accumulate(map(len, encoded.values()), initial=0)
     assert rows_of(token_store_round_trip(spark, str(corpus))) == [
-        (doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4"))) for (doc_id, ids), start in zip(encoded.items(), starts)
+        (doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4"))) for (doc_id, ids), start in zip(
+            encoded.items(), starts
+        )
     ]
 
 

@@ -32,7 +32,11 @@ def test_unseen_urls_are_judged_by_host_and_path(spark, weights):
 
 
 def test_the_longest_rule_decides_before_the_model(spark, weights):
-    rules = [UrlRule("allow", "org", "/"), UrlRule("block", "example.org", "/es/"), UrlRule("allow", "org", "/es/0123456789")]
+    rules = [
+        UrlRule("allow", "org", "/"),
+        UrlRule("block", "example.org", "/es/"),
+        UrlRule("allow", "org", "/es/0123456789"),
+    ]
     expected = {
         "HTTP://A.Example.ORG/es/X?q=/a#b": ("a.example.org", "/es/X", "example.org/es/", "block"),
         "http://example.org/es/0123456789": ("example.org", "/es/0123456789", "org/es/0123456789", "allow"),

@@ -70,10 +70,20 @@ def test_files_are_plain_warc_and_revisits_name_their_response(archive):
 
 
 def test_url_searches_find_all_captures_once(spark, archive):
-    asked = ["https://www.example.com", "http://example.com/", ROWS[1][1], ROWS[599][1], "http://a.a/", "http://z.zz/", None]
+    asked = [
+        "https://www.example.com",
+        "http://example.com/",
+        ROWS[1][1],
+        ROWS[599][1],
+        "http://a.a/",
+        "http://z.zz/",
+        None,
+    ]
     found = read_records(find_urls(table(spark, [(url,) for url in asked], "url string"), str(archive)), str(archive))
     wanted = [row for row in ROWS if row[1] in asked]
-    assert rows_of(found, "page_id", "url", "payload") == [(n, url, html.encode() if n < 200 else None) for n, url, html in wanted]
+    assert rows_of(found, "page_id", "url", "payload") == [
+        (n, url, html.encode() if n < 200 else None) for n, url, html in wanted
+    ]
 
 
 def test_domain_searches_include_subdomains_only(spark, archive):
@@ -90,7 +100,9 @@ def test_a_search_reads_one_block(archive):
 
     reads, found, key = [], [], "org,example,blog)/p/301"
     for directory in archive.glob("index/*.idx"):
-        found += IndexRange(directory.read_bytes(), Blocks(directory.with_suffix(".cdxj.gz").read_bytes())).between(key, key)
+        found += IndexRange(
+            directory.read_bytes(), Blocks(directory.with_suffix(".cdxj.gz").read_bytes())
+        ).between(key, key)
     assert len(found) == len(reads) == 1
 
 
@@ -99,7 +111,14 @@ def test_repeated_rows_null_ids_and_small_payloads_are_responses(spark, tmp_path
     pages = table(spark, rows, PAGES)
     write_archives(pages, str(tmp_path), DATE, least_revisit_bytes=1)
     records = read_records(find_urls(pages, str(tmp_path)), str(tmp_path))
-    assert rows_of(records, "page_id", "refers_to") == [(None, None), (0, None), (0, None), (5, 0), (6, None), (7, None)]
+    assert rows_of(records, "page_id", "refers_to") == [
+        (None, None),
+        (0, None),
+        (0, None),
+        (5, 0),
+        (6, None),
+        (7, None),
+    ]
 
 
 def test_a_damaged_payload_is_noticed(spark, archive, tmp_path):
