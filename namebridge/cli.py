@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from namebridge import queries
 from namebridge.functions.frames import stacked
-from namebridge.operators.linking import DictionaryLinker, listed_mentions
+from namebridge.models.term_classifier import HASH_WIDTH
+from namebridge.operators.linking import listed_mentions
 from namebridge.operators.relations import DEFAULT_PROPERTIES
 from namebridge.operators.snapshot import Snapshot
 from namebridge.plans import end_to_end, graph_jobs, ingest_jobs, kb_jobs, link_jobs, model_jobs
@@ -21,9 +22,10 @@ from namebridge.queries.inputs import Inputs
 from namebridge.scratch import work_folder
 from namebridge.session import build_session
 from namebridge.sources import stores
+from namebridge.sources.collections import SourceLayout
 from namebridge.sources.csv_files import LIST_HEADERS, read_list_files
 from namebridge.sources.json_files import ENTITY_URL_PREFIX, read_annotation_files
-from namebridge.sources.raw_files import Parsed, read_files, stream_files
+from namebridge.sources.raw_files import Parsed, empty_files, list_files, read_files, read_lines, stream_files
 from namebridge.sources.schemas import KB_FILE_HEADERS
 from namebridge.sources.sinks import write_table
 from namebridge.sources.tables import read_edges, read_relation_files, read_table, stream_table
@@ -51,6 +53,12 @@ _OPTION_HELP = {
     "collections": "the collections to take; all by default",
     "sample": "take only this many pages, drawn at random",
     "done_files": "folder of <page key>.json files, whose pages count as finished",
+    "slice_characters": "save progress after about this much text; by default a few minutes of work",
+    "gathered": "CSV table of mentions, such as the rows folder of gather or gather-files",
+    "base_model": "saved recognizer to continue from; it is left as it is",
+    "hash_width": "weights per class with which a new recognizer finds where names begin and end",
+    "least_uses": "leave out words that are used less often",
+    "work": "folder for the stages; name it again to continue after a stop",
     "labels": "labels to add to the model's label set",
     "arrivals": "folder in which files arrive; mention files arrive in its ner_json and ner_tsv",
 }
@@ -126,11 +134,17 @@ def build_index(spark: SparkSession, kb: str, word_vectors: str, output: str) ->
 
 @_command
 def train_recognizer(
-    spark: SparkSession, annotation_files: Sequence[str], model: str, labels: Sequence[str] = (), iterations: int = 50
+    spark: SparkSession,
+    annotation_files: Sequence[str],
+    model: str,
+    labels: Sequence[str] = (),
+    iterations: int = 50,
+    base_model: str | None = None,
+    hash_width: int = HASH_WIDTH,
 ) -> Report:
-    """Train an entity recognizer on annotation JSON files."""
+    """Train an entity recognizer on annotation JSON files, anew or continuing from a saved one."""
     annotations = _accepted(read_annotation_files(spark, annotation_files, "train"))
-    return model_jobs.train_recognizer(annotations, model, labels, iterations)
+    return model_jobs.train_recognizer(annotations, model, labels, iterations, base_model, hash_width)
 
 
 @_command
@@ -140,10 +154,10 @@ def train_linker(spark: SparkSession, example_files: Sequence[str], index: str,
 
 
 @_command
-def train_word_vectors(spark: SparkSession, pages: str, kb: str, output: str) -> Report:
+def train_word_vectors(spark: SparkSession, pages: str, kb: str, output: str, least_uses: int = 1) -> Report:
     """Learn word vectors from pages and entity descriptions."""
     entities = stores.load_kb(spark, kb).named_entities()
-    return model_jobs.train_word_vectors(read_table(spark, pages, "doc_pages"), entities, output)
+    return model_jobs.train_word_vectors(read_table(spark, pages, "doc_pages"), entities, output, least_uses)
 
 
 @_command
@@ -163,12 +177,33 @@ def link(
     recognizer: str | None = None,
     linker: str | None = None,
     done_files: str | None = None,
+    slice_characters: int | None = None,
 ) -> Report:
     """Link every unfinished page, by dictionary or, given both models, with a trained recognizer and linker."""
-    done = stores.keys_of_mention_files(read_files(spark, done_files)) if done_files else None
+    done = stores.keys_of_mention_files(list_files(spark, done_files)) if done_files else None
     tagger = _tagger(spark, index, recognizer, linker)
     doc_pages = read_table(spark, pages, "doc_pages")
-    return link_jobs.link_pages(doc_pages, tagger, output, collections or None, sample, done)
+    return link_jobs.link_pages(doc_pages, tagger, output, collections or None, sample, done, slice_characters)
+
+
+@_command
+def link_source(
+    spark: SparkSession,
+    table: str,
+    name: str,
+    id_column: str,
+    body_column: str,
+    index: str,
+    output: str,
+    page_column: str | None = None,
+    recognizer: str | None = None,
+    linker: str | None = None,
+    slice_characters: int | None = None,
+) -> Report:
+    """Link the unfinished pages of a Parquet table that has its own columns, into the folder <output>/<name>."""
+    layouts = {name: SourceLayout(id_column, body_column, page_column)}
+    tagger = _tagger(spark, index, recognizer, linker)
+    return link_jobs.link_sources(lambda _: spark.read.parquet(table), layouts, tagger, output, slice_characters)[name]
 
 
 @_command
@@ -193,11 +228,12 @@ def search_unlinked(
     location_output: str,
     mentions: str | None = None,
     linked_pages: str | None = None,
+    gathered: str | None = None,
     least: int = 20,
     most: int = 50,
 ) -> Report:
     """Search the source for names that often stayed unlinked, and write two worklists to check by hand."""
-    rows = _mentions(spark, mentions, linked_pages)
+    rows = ingest_jobs.read_gathered_mentions(spark, gathered) if gathered else _mentions(spark, mentions, linked_pages)
     return link_jobs.write_worklists(rows, _snapshot(spark, snapshot), least, most, person_output, location_output)
 
 
@@ -244,7 +280,7 @@ def disambiguate(
     index: str,
     edges: str,
     output: str,
-    route: Literal["targets", "references", "weighted-references", "rounds"] = "references",
+    route: Literal["targets", "references", "weighted-references", "fallback", "rounds"] = "references",
     mentions: str | None = None,
     linked_pages: str | None = None,
 ) -> Report:
@@ -271,7 +307,7 @@ def ingest(
 @_command
 def fetch_links(spark: SparkSession, folder: str, kb: str, output: str) -> Report:
     """Look up every entity's link list in a folder of tab-separated adjacency files."""
-    return ingest_jobs.fetch_link_lists(read_files(spark, folder), stores.load_kb(spark, kb).entities, output)
+    return ingest_jobs.fetch_link_lists(read_lines(spark, folder), stores.load_kb(spark, kb).entities, output)
 
 
 @_command
@@ -282,6 +318,32 @@ def run_all(spark: SparkSession, tables: str, work: str) -> dict[str, Report]:
     return end_to_end.link_from_lists(*sources, work)
 
 
+@_command
+def link_through_graph(
+    spark: SparkSession,
+    pages: str,
+    kb: str,
+    snapshot: str,
+    work: str,
+    relations: str | None = None,
+    properties: Sequence[str] = DEFAULT_PROPERTIES,
+) -> dict[str, Report]:
+    """Harvest the relations that a folder of held ones lacks, and link the names on all pages through that graph."""
+    held, doc_pages = read_relation_files(spark, relations or []), read_table(spark, pages, "doc_pages")
+    stored, source = stores.load_kb(spark, kb), _snapshot(spark, snapshot)
+    return end_to_end.link_through_graph(doc_pages, stored, source, held, properties, work)
+
+
+@_command
+def review(
+    spark: SparkSession, entity_list: str, snapshot: str, kb: str, word_vectors: str, pages: str, work: str
+) -> dict[str, Report]:
+    """Merge a hand-checked list with the standard headers, link again, and list the links gained, lost or moved."""
+    vectors, doc_pages = read_table(spark, word_vectors, "word_vectors"), read_table(spark, pages, "doc_pages")
+    rows, stored = _list(spark, [entity_list]), stores.load_kb(spark, kb)
+    return end_to_end.relink_after_review(rows, _snapshot(spark, snapshot), stored, vectors, doc_pages, work)
+
+
 @_command
 def stream(
     spark: SparkSession,
@@ -307,6 +369,8 @@ def stream(
             tagger = _tagger(spark, _needed(index, "--index"), recognizer, linker)
             job = streams.LinkedPages(table("doc_pages"), folder, tagger)
         case "mention-files":
+            empty = empty_files(spark, f"{arrivals}/*").where(F.col("folder") == "ner_json")
+            write_table(empty.select("file_name"), f"{folder}/quarantine/empty")
             job = streams.MentionTotals(stream_files(spark, f"{arrivals}/*"), folder, stored().std_name)
         case "entities":
             job = streams.CuratedEntities(table("list_rows"), folder, stored().named_entities())
@@ -387,7 +451,7 @@ def _mentions(spark: SparkSession, table: str | None, linked_pages: str | None)
 def _tagger(spark: SparkSession, index: str, recognizer: str | None, linker: str | None) -> link_jobs.Tagger:
     if recognizer or linker:
         return model_jobs.load_tagger(spark, index, _needed(recognizer, "--recognizer"), _needed(linker, "--linker"))
-    return DictionaryLinker(stores.load_index(spark, index), stores.load_encoder(spark, index))
+    return link_jobs.dictionary_tagger(spark, index)
 
 
 def _needed(value: str | None, option: str) -> str:

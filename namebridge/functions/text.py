@@ -10,9 +10,11 @@ from namebridge.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 WORD = r"[\p{L}\p{N}]+"
-BLANK = r"[ \t\r\n]"
-NON_BLANK = r"[^ \t\r\n]"
-SENTENCE_END = rf"[.!?]{BLANK}+"
+BLANKS = " \t\r\n"
+BLANK = f"[{BLANKS}]"
+NON_BLANK = f"[^{BLANKS}]"
+SENTENCE_MARKS = ".!?"
+SENTENCE_END = f"[{SENTENCE_MARKS}]{BLANK}+"
 BLOCK_LENGTH = 2048
 
 _CASED = r"\p{IsLowercase}\p{IsUppercase}\p{Lt}"

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namebridge.functions.text import words
-from namebridge.models.term_classifier import TermClassifier
+from namebridge.models.term_counts import TermCounts
 
 
 def is_held_out() -> Column:
@@ -14,12 +14,13 @@ def is_held_out() -> Column:
     return F.col("instance_of").isNotNull() & F.col("qid").rlike(r"[05]\z")
 
 
-def fit_kinds(entities: DataFrame, iterations: int = 20) -> TermClassifier:
-    """Learn ``instance_of`` from the entities that have one."""
-    return TermClassifier.fit(entities.where(F.col("instance_of").isNotNull()), _terms(), "instance_of", iterations)
+def fit_kinds(entities: DataFrame) -> TermCounts:
+    """Learn ``instance_of`` from the entities that have one, however many classes they have."""
+    classified = entities.where(F.col("instance_of").isNotNull())
+    return TermCounts.untrained(entities.sparkSession).trained(classified, _terms(), "instance_of")
 
 
-def predict_kinds(entities: DataFrame, classifier: TermClassifier) -> DataFrame:
+def predict_kinds(entities: DataFrame, classifier: TermCounts) -> DataFrame:
     """The entities with their ``predicted`` class."""
     return classifier.predict(entities, _terms(), "predicted")
 
@@ -29,7 +30,7 @@ def _terms() -> Column:
     name, description = (words(F.coalesce(column, F.lit(""))) for column in ("label", "description"))
     last, first = F.try_element_at(name, F.lit(-1)), F.get(description, 0)
     return F.concat(
-        F.array(F.hash(F.lit("last"), last), F.hash(F.lit("first"), first)),
-        F.transform(name, lambda word: F.hash(F.lit("name"), word)),
-        F.transform(description, lambda word: F.hash(word)),
+        F.array(F.xxhash64(F.lit("last"), last), F.xxhash64(F.lit("first"), first)),
+        F.transform(name, lambda word: F.xxhash64(F.lit("name"), word)),
+        F.transform(description, lambda word: F.xxhash64(word)),
     )

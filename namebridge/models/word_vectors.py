@@ -27,10 +27,10 @@ _HALF_WEIGHT_SHARE = 1e-3
 _DIMENSIONS_PER_NEIGHBOUR = 2
 
 
-def learn_word_vectors(texts: DataFrame, window: int = 5, least_uses: int = 5) -> DataFrame:
+def learn_word_vectors(texts: DataFrame, window: int = 5, least_uses: int = 1) -> DataFrame:
     """A ``word_vectors`` table for the words that the column ``text`` uses at least ``least_uses`` times.
 
-    A word gets no vector if it keeps no company more often than chance would have it.
+    A word that keeps no company more often than chance would have it is taken to be its own neighbour.
     """
     sequences = checkpointed(texts.select(words("text").alias("words")))
     uses = sequences.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("uses"))
@@ -54,8 +54,9 @@ def learn_word_vectors(texts: DataFrame, window: int = 5, least_uses: int = 5) -
         .agg(F.collect_list(F.struct("dimension", "value")).alias("entries"))
     )
     length = _HALF_WEIGHT_SHARE / (_HALF_WEIGHT_SHARE + F.col("uses") / F.lit(totals["uses"]))
-    vector = F.arrow_udf(_dense_vectors, "array<float>")("entries", length)
-    return projected.join(vocabulary, "code").select("word", vector.alias("vector"))
+    itself = F.array(F.struct(F.pmod("code", VECTOR_WIDTH).alias("dimension"), F.lit(1.0).alias("value")))
+    vector = F.arrow_udf(_dense_vectors, "array<float>")(F.coalesce("entries", itself), length)
+    return vocabulary.join(projected, "code", "left").select("word", vector.alias("vector"))
 
 
 def _pair_counts(sequences: DataFrame, window: int) -> DataFrame:

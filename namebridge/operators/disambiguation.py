@@ -60,7 +60,7 @@ class PageGraphs:
             .agg(F.min("first_start").alias("first_start"))
         )
 
-    def target_scores(self) -> DataFrame:
+    def target_scores(self, skipped_pages: DataFrame | None = None) -> DataFrame:
         """Score each target's candidates against the candidates of the page's other targets, their partners.
 
         ``direct`` counts the partners that are among a candidate's relations. ``indirect`` sums the Dice overlap
@@ -73,7 +73,10 @@ class PageGraphs:
             own_sums = F.struct("direct", "shared", "indirect").alias("own")
             return lookup_table(alone.select("entity_name", "qid", own_sums))[0]
 
-        within_pages = partial(self._score, self._rivals, _against_rivals)
+        rivals = self._rivals
+        if skipped_pages is not None:
+            rivals = join_hot(rivals, skipped_pages, "page_key", "left_anti")
+        within_pages = partial(self._score, rivals, _against_rivals)
         on_page, own = together(self._spark, on_page=within_pages, own=within_names).values()
         direct = F.col("direct") - F.col("own.direct")
         # The whole numbers say when nothing is left, so that rounding never turns a zero into something else.
@@ -98,6 +101,13 @@ class PageGraphs:
         marked = mark_best(ranked, TARGET, self._few_candidates)
         return self._answers(marked.where("chosen").select(*TARGET, "qid", "score"))
 
+    def choose_with_fallback(self) -> DataFrame:
+        """Choose by the references on pages that have any, and by the other targets elsewhere; ``route`` says which."""
+        anchored = checkpointed(self._references.select("page_key", F.lit("references").alias("route")).distinct())
+        scores = together(self._spark, references=self.reference_scores, targets=partial(self.target_scores, anchored))
+        chosen = join_hot(self.choose(stacked(*scores.values())), anchored, "page_key", "left")
+        return chosen.select(*TARGET, "qid", "route", "score").fillna({"route": "targets"})
+
     def choose_in_rounds(self) -> DataFrame:
         """Settle the targets that have a clear winner, add the winners to their page's references, and repeat.
 

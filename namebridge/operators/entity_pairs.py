@@ -1,20 +1,27 @@
-"""Pairs of entities that share pages or relations, found exactly and without pairing up the largest groups."""
+"""Pairs of entities that share pages or relations, found without pairing up the largest groups."""
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from namebridge.operators.skew import join_hot, top_rows
-from namebridge.scratch import checkpointed, measured
+from namebridge.operators.skew import WINDOW_ROWS, join_hot, spread_by, top_rows
+from namebridge.scratch import checkpointed, lookup_table, measured
 
 # A page's entities are paired in blocks of about this many, so that a crowded page spreads over tasks.
 PAIRING_BLOCK = 256
 # The subsets of a set of up to this many relations, fewer than a thousand, are cheap to list.
 LARGEST_LISTED_SET = 10
+# Larger sets are paired up under a tail that at most this many of them share.
+MOST_PAIRED_HOLDERS = 128
 
+# The MinHash bands are so many that a pair right at the least overlap is missed at most this often.
+_MISS_CHANCE = 0.01
+_HASHES_PER_BAND = 5
+_SET_PAIR = ["head", "size", "other", "other_size"]
 _PAIR = ["qid_a", "qid_b"]
 
 
@@ -60,18 +67,23 @@ def cooccurrence(
 
 
 def closest_by_relations(
-    pairs: DataFrame, least_overlap: Fraction = Fraction(3, 5), largest_listed: int = LARGEST_LISTED_SET
+    pairs: DataFrame,
+    least_overlap: Fraction = Fraction(3, 5),
+    largest_listed: int = LARGEST_LISTED_SET,
+    most_holders: int = MOST_PAIRED_HOLDERS,
 ) -> DataFrame:
     """For each ``head`` of the distinct (head, tail) pairs, the ``other`` head with the most similar set of tails.
 
-    Similarity is the Dice ``overlap``; a head whose best is below ``least_overlap`` gets no row.
+    Similarity is the Dice ``overlap``; a head whose best is below ``least_overlap`` gets no row. Every overlap
+    is exact. A partner can be missed, at most one time in a hundred, only if one of the two sets is large and they
+    share nothing but common tails.
     """
     pairs = checkpointed(pairs)
     sized = checkpointed(join_hot(pairs, pairs.groupBy("head").agg(F.count("*").alias("size")), "head"))
     # The least share of its own tails that a set has in common with any set that is similar enough.
     share = least_overlap / (2 - least_overlap)
     found = _partners_by_subsets(sized.where(F.col("size") <= largest_listed), share).unionByName(
-        _partners_by_rare_tails(sized, share, largest_listed)
+        _partners_of_large_sets(sized, share, largest_listed, most_holders)
     )
     sizes = F.col("size") + F.col("other_size")
     best = F.max(F.struct((2 * F.col("shared") / sizes).alias("overlap"), "other")).alias("best")
@@ -82,11 +94,12 @@ def closest_by_relations(
 def _pair_counts(named: DataFrame, block: int) -> DataFrame:
     blocks = named.groupBy("page_key").agg(F.ceil(F.count("*") / block).alias("blocks"))
     rows = join_hot(named, blocks, "page_key")
-    own_block = rows.select("page_key", F.pmod(F.xxhash64("qid"), "blocks"), "qid")
-    every_block = rows.select("page_key", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)), "qid")
-    key = ["page_key", "block"]
-    met = join_hot(own_block.toDF(*key, "qid_a"), every_block.toDF(*key, "qid_b"), key)
-    return met.where(F.col("qid_a") < F.col("qid_b")).groupBy(_PAIR).count()
+    placed = rows.select("page_key", F.pmod(F.xxhash64("qid"), "blocks").alias("block"), F.col("qid").alias("host"))
+    # Each entity visits its own block and those below, so two different blocks meet once.
+    lower_blocks = F.explode(F.sequence(F.lit(0), "block")).alias("block")
+    visitors = placed.select("page_key", lower_blocks, F.col("block").alias("home"), F.col("host").alias("guest"))
+    met = join_hot(placed, visitors, ["page_key", "block"]).where("block < home OR host < guest")
+    return met.groupBy(F.least("host", "guest").alias("qid_a"), F.greatest("host", "guest").alias("qid_b")).count()
 
 
 def _partners_by_subsets(sized: DataFrame, share: Fraction) -> DataFrame:
@@ -105,51 +118,69 @@ def _partners_by_subsets(sized: DataFrame, share: Fraction) -> DataFrame:
     return partners.select("head", "size", "other", "other_size", F.size("subset").alias("shared"))
 
 
-def _partners_by_rare_tails(sized: DataFrame, share: Fraction, largest_listed: int) -> DataFrame:
-    """All similar pairs that involve a large set, with the number of ``shared`` tails.
+def _partners_of_large_sets(sized: DataFrame, share: Fraction, largest_listed: int, most_holders: int) -> DataFrame:
+    """Pairs that involve a large set and may be similar, with their exact number of ``shared`` tails.
 
-    Equal sets are each other's partners, and only one of them goes on. Two different sets that are similar enough
-    have a tail in common among the rarer tails of each, so the most common tails never bring a pair together.
+    A set's *core* is its tails that another set has too. Of all sets with the same core, the smallest is the best
+    partner for anyone, so only the two smallest are offered as partners, however many copies there are.
+
+    Two similar sets have a tail in common among the rarer tails of each. If few sets hold that tail, they are paired
+    up under it. Sets whose rarer tails are still common meet by MinHash bands, which take several tails to agree.
     """
     within_reach = sized.where(_reaches(F.col("size"), share, F.lit(largest_listed + 1)))
+    holders = within_reach.groupBy("tail").agg(F.count("*").alias("heads")).where("heads > 1")
+    cores = checkpointed(join_hot(within_reach, holders, "tail"))
     digest = F.array(*[F.bit_xor(F.xxhash64(F.lit(seed), "tail")) for seed in range(2)]).alias("digest")
-    sets = within_reach.groupBy("head", "size").agg(digest)
-    groups = sets.groupBy("digest", "size").agg(F.min("head").alias("first"), F.max("head").alias("last"))
-    grouped = checkpointed(join_hot(sets, groups, ["digest", "size"]))
-    twin = F.when(F.col("head") == F.col("first"), F.col("last")).otherwise(F.col("first"))
-    twins = grouped.where(F.col("first") != F.col("last")).select("head", "size", twin, "size", "size")
-
-    tails = checkpointed(join_hot(within_reach, grouped.where("head = first").select("head"), "head", "left_semi"))
-    rare = checkpointed(_rarer_tails(tails, share))
-    pair = ["head", "size", "other", "other_size"]
-    proposed = (
-        join_hot(rare, rare.where(F.col("size") > largest_listed).toDF("other", "other_size", "tail"), "tail")
-        .where(F.array("size", "head") < F.array("other_size", "other"))
-        .where(_reaches(F.col("size"), share, F.col("other_size")))
-        .select(pair)
-        .distinct()
-    )
-    probes = join_hot(proposed, tails.select("head", "tail"), "head")
-    common = join_hot(probes, tails.select(F.col("head").alias("other"), "tail"), ["other", "tail"], "left_semi")
-    counted = common.groupBy(pair).agg(F.count("*").alias("shared"))
-    return counted.union(counted.select("other", "other_size", "head", "size", "shared")).union(twins)
-
-
-def _rarer_tails(tails: DataFrame, share: Fraction) -> DataFrame:
-    """Each set without its most common tails, as many as are too few to make it similar to anything.
+    smallest = top_rows(cores.groupBy("head", "size").agg(digest), ["digest"], ["size", "head"], 2)
+    offered, _ = lookup_table(smallest.select("head"))
+
+    rare = checkpointed(_rarer_tails(cores, share))
+    crowded, _ = lookup_table(rare.groupBy("tail").count().where(F.col("count") > most_holders).select("tail"))
+    in_crowds = join_hot(rare, crowded, "tail", "left_semi").select("head").distinct()
+    bands = _min_hash_bands(join_hot(within_reach, in_crowds, "head", "left_semi"), float(share))
+    keys = checkpointed(bands.union(join_hot(rare, crowded, "tail", "left_anti").select("head", "size", "tail")))
+    partners = join_hot(keys, offered, "head", "left_semi").withColumnsRenamed({"head": "other", "size": "other_size"})
+    smaller, larger = F.least("size", "other_size"), F.greatest("size", "other_size")
+    may_be_similar = (F.col("head") != F.col("other")) & (larger > largest_listed) & _reaches(smaller, share, larger)
+    proposed = join_hot(keys, partners, "key").where(may_be_similar).select(_SET_PAIR).distinct()
+    return _with_shared(checkpointed(proposed), cores)
+
+
+def _min_hash_bands(tails: DataFrame, least_jaccard: float) -> DataFrame:
+    """Each set with one ``key`` per band; two sets agree in a band's hash as often as their Jaccard similarity says."""
+    bands = math.ceil(math.log(_MISS_CHANCE) / math.log1p(-min(least_jaccard, 0.99) ** _HASHES_PER_BAND))
+    lowest = [F.min(F.xxhash64("tail", F.col("band") * _HASHES_PER_BAND + place)) for place in range(_HASHES_PER_BAND)]
+    banded = spread_by(tails, "head", F.pmod(F.xxhash64("tail"), F.ceil(F.col("size") / WINDOW_ROWS)))
+    banded = banded.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+    return banded.groupBy("head", "size", "band").agg(F.xxhash64(*lowest).alias("key")).drop("band")
+
+
+def _with_shared(pairs: DataFrame, cores: DataFrame) -> DataFrame:
+    """Count each pair's ``shared`` tails: on two arrays, or by a join if a set is too large to be one value."""
+    is_listable = F.greatest("size", "other_size") <= WINDOW_ROWS
+    listable = cores.where(F.col("size") <= WINDOW_ROWS)
+    lists, _ = lookup_table(listable.groupBy("head").agg(F.collect_list("tail").alias("tails")))
+    listed = join_hot(join_hot(pairs.where(is_listable), lists, "head"), lists.toDF("other", "other_tails"), "other")
+    probes = join_hot(pairs.where(~is_listable), cores.select("head", "tail"), "head")
+    common = join_hot(probes, cores.select(F.col("head").alias("other"), "tail"), ["other", "tail"], "left_semi")
+    by_arrays = listed.select(*_SET_PAIR, F.size(F.array_intersect("tails", "other_tails")).alias("shared"))
+    return by_arrays.union(common.groupBy(_SET_PAIR).count())
+
+
+def _rarer_tails(cores: DataFrame, share: Fraction) -> DataFrame:
+    """Each core without its most common tails, as many as are too few to make the set similar to anything.
 
     The window runs over a set's distinct tail frequencies, not its tails, so a huge set is not sorted in one task.
     """
-    counted = join_hot(tails, tails.groupBy("tail").agg(F.count("*").alias("heads")), "tail")
     from_commonest = Window.partitionBy("head").orderBy(F.desc("heads"))
     kept = (
-        counted.groupBy("head", "size", "heads")
+        cores.groupBy("head", "size", "heads")
         .count()
         .withColumn("as_common", F.sum("count").over(from_commonest))
-        .where(_reaches(F.col("as_common"), share, F.col("size")) & (F.col("heads") > 1))
+        .where(_reaches(F.col("as_common"), share, F.col("size")))
         .select("head", "heads")
     )
-    return join_hot(counted, kept, ["head", "heads"], "left_semi").select("head", "size", "tail")
+    return join_hot(cores, kept, ["head", "heads"], "left_semi").select("head", "size", "tail")
 
 
 def _reaches(part: Column, share: Fraction, whole: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from namebridge.functions.entity_types import OTHER_TYPE, TYPE_BY_UPPER_CLASS
 from namebridge.functions.frames import stacked
 from namebridge.functions.ids import NIL, is_source_id
+from namebridge.operators.cycles import Cycles
 from namebridge.operators.graph import distances, follow_chains, transitive_closure
 from namebridge.operators.skew import join_hot
 from namebridge.operators.snapshot import INSTANCE_OF, SUBCLASS_OF
@@ -43,24 +44,35 @@ def resolve_titles(titles: DataFrame) -> DataFrame:
 
 
 def types_by_class(entities: DataFrame, claims: DataFrame) -> DataFrame:
-    """Each entity's number of ``classes`` at any depth, and the mention type that the foremost of them gives."""
+    """Each entity's number of ``classes`` at any depth, and the mention type that the foremost of them gives.
+
+    The class graph is made as small as the answer allows before ancestors are listed: cycles are merged, classes
+    that no entity reaches are left out, and a class that is reached only through one other is counted with that one.
+    """
     best = claims.where(F.col("truthy") & F.col("claim_value").isNotNull())
     ids = entities.select("qid")
-    instances = best.where(F.col("prop") == INSTANCE_OF).select("qid", F.col("claim_value").alias("node"))
-    direct = checkpointed(join_hot(instances, ids, "qid", "left_semi").distinct())
     subclasses = best.where(F.col("prop") == SUBCLASS_OF).select("qid", "claim_value").toDF("node", "ancestor")
-    own = direct.select("node", F.col("node").alias("ancestor")).distinct()
-    lineage = transitive_closure(subclasses).unionByName(own)
-
-    precedence = F.nullif(F.array_position(F.lit(list(TYPE_BY_UPPER_CLASS)), F.col("ancestor")), F.lit(0))
-    summary = [F.count_distinct("ancestor").alias("classes"), F.min(precedence).alias("precedence")]
+    cycles = Cycles(checkpointed(subclasses.distinct()))
+    instances = best.where(F.col("prop") == INSTANCE_OF).select("qid", F.col("claim_value").alias("node"))
+    direct = checkpointed(cycles.merged(join_hot(instances, ids, "qid", "left_semi"), "node").distinct())
+    starts = checkpointed(direct.select("node").distinct())
+    groups, group_edges = _reached_groups(starts, checkpointed(cycles.edges))
+    lineage = transitive_closure(group_edges).union(starts.select("node", "node"))
+
+    places = F.posexplode(F.lit(list(TYPE_BY_UPPER_CLASS))).alias("precedence", "node")
+    upper = cycles.merged(ids.sparkSession.range(1).select(places), "node")
+    upper = upper.groupBy("node").agg(F.min("precedence").alias("precedence"))
+    summary = [F.sum("classes").alias("classes"), F.min("precedence").alias("precedence")]
+    members = cycles.with_sizes(groups, "node").withColumnRenamed("ids", "classes").join(upper, "node", "left")
+    per_group = members.groupBy(F.col("group").alias("ancestor")).agg(*summary)
+    lineage = checkpointed(join_hot(join_hot(lineage, starts, "node", "left_semi"), per_group, "ancestor"))
     # Most entities have one class and share its summary; only the others are expanded to all their ancestors.
     counted = direct.groupBy("qid").agg(F.count("*").alias("direct"), F.min("node").alias("node"))
     of_one = join_hot(counted.where("direct = 1"), lineage.groupBy("node").agg(*summary), "node")
     several = join_hot(direct, counted.where("direct > 1").select("qid"), "qid", "left_semi")
-    of_several = join_hot(several, lineage, "node").groupBy("qid").agg(*summary)
+    of_several = join_hot(several, lineage, "node").drop("node").distinct().groupBy("qid").agg(*summary)
 
-    types = enumerate(TYPE_BY_UPPER_CLASS.values(), 1)
+    types = enumerate(TYPE_BY_UPPER_CLASS.values())
     entity_type = F.coalesce(*[F.when(F.col("precedence") == place, name) for place, name in types])
     return (
         ids.join(of_one.drop("node", "direct").unionByName(of_several), "qid", "left")
@@ -73,27 +85,33 @@ def mention_rollup(mentions: DataFrame, relation_rows: DataFrame) -> DataFrame:
     """For each place or body in a hierarchy: its members, its own pages and the pages of it or any member.
 
     A page is counted under its *lead*, the id on it that has most ancestors, and travels up as part of that count.
-    Only its other ids are expanded page by page, to the ancestors that the lead does not have.
+    Only its other ids are expanded page by page, to the ancestors that the lead does not have. The ids of a cycle
+    have the same totals and are treated as one.
     """
     edges = relation_rows.where(F.col("reln_type").isin(*PART_OF) & is_source_id("qid") & is_source_id("reln_id"))
-    closure = transitive_closure(edges.select("qid", "reln_id").toDF("node", "ancestor"))
-    nodes = edges.select(F.explode(F.array("qid", "reln_id")).alias("node")).distinct()
-    within = checkpointed(closure.unionByName(nodes.withColumn("ancestor", F.col("node"))))
-    on_pages = mentions.select(F.col("qid").alias("node"), "page_key").distinct()
-    named = checkpointed(join_hot(on_pages, within.groupBy("node").count(), "node"))
+    edges = checkpointed(edges.select("qid", "reln_id").toDF("node", "ancestor").distinct())
+    cycles = Cycles(edges)
+    ids = edges.select(F.explode(F.array("node", "ancestor")).alias("qid")).distinct()
+    ids = checkpointed(cycles.merged(ids.withColumn("node", F.col("qid")), "node"))
+    within = checkpointed(transitive_closure(cycles.edges).union(ids.select("node", "node").distinct()))
+    on_pages = checkpointed(join_hot(mentions.select("qid", "page_key").distinct(), ids, "qid"))
+    depths = within.groupBy("node").count()
+    named = checkpointed(join_hot(on_pages.select("node", "page_key").distinct(), depths, "node"))
     leads = named.groupBy("page_key").agg(F.max(F.struct("count", "node"))["node"].alias("lead"))
 
     through_leads = join_hot(within, leads.groupBy(F.col("lead").alias("node")).count(), "node")
     others = join_hot(join_hot(named, leads, "page_key").where("node != lead"), within, "node")
     beside_leads = join_hot(others, within.toDF("lead", "ancestor"), ["lead", "ancestor"], "left_anti")
     parts = [
-        closure.select("ancestor", F.lit(1).alias("members")),
-        named.select(F.col("node").alias("ancestor"), F.lit(1).alias("own_pages")),
+        cycles.with_sizes(within, "node").select("ancestor", "ids"),
         through_leads.select("ancestor", F.col("count").alias("total_pages")),
         beside_leads.groupBy("ancestor").agg(F.count_distinct("page_key").alias("total_pages")),
     ]
-    sums = [F.sum(name).alias(name) for name in ("members", "own_pages", "total_pages")]
-    return stacked(nodes.toDF("ancestor"), *parts).groupBy(F.col("ancestor").alias("qid")).agg(*sums).fillna(0)
+    sums = (F.sum("ids") - 1).alias("members"), F.sum("total_pages").alias("total_pages")
+    totals = stacked(*parts).groupBy(F.col("ancestor").alias("node")).agg(*sums)
+    own = on_pages.groupBy("qid").agg(F.count("*").alias("own_pages"))
+    counted = join_hot(ids, totals, "node").join(own, "qid", "left")
+    return counted.select("qid", "members", "own_pages", "total_pages").fillna(0)
 
 
 def expansion_hops(entities: DataFrame, claims: DataFrame) -> DataFrame:
@@ -107,3 +125,20 @@ def expansion_hops(entities: DataFrame, claims: DataFrame) -> DataFrame:
     arrivals = join_hot(edges, reached.withColumnRenamed("node", "head"), "head").groupBy("tail", "hops").count()
     earliest = arrivals.groupBy("tail").agg(F.min("hops").alias("hops"), F.min_by("count", "hops").alias("referrers"))
     return earliest.select(F.col("tail").alias("qid"), (F.col("hops") + 1).cast("int").alias("hops"), "referrers")
+
+
+def _reached_groups(starts: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each ``node`` that the starts reach with its ``group``, and the edges between groups.
+
+    A node that is no start and has one way in belongs to the group of the node below it.
+    """
+    onward = join_hot(edges, starts.toDF("ancestor"), "ancestor", "left_anti").select("node", "ancestor")
+    reached = checkpointed(distances(starts, checkpointed(onward.toDF("head", "tail"))).select("node"))
+    used = join_hot(onward, reached, "node", "left_semi")
+    ways_in = used.groupBy("ancestor").agg(F.count("*").alias("ways"), F.min("node").alias("below"))
+    chained = follow_chains(ways_in.where("ways = 1").select("ancestor", "below").toDF("node", "target"))
+    group = F.coalesce("target", "node").alias("group")
+    groups = checkpointed(reached.join(chained, "node", "left").select("node", group))
+    upper_groups = groups.toDF("ancestor", "upper_group")
+    between = join_hot(join_hot(edges, groups, "node"), upper_groups, "ancestor").select("group", "upper_group")
+    return groups, between.toDF("node", "ancestor")

@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-import re
-from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from namebridge.functions.entity_types import is_published, type_of_class
-from namebridge.functions.text import SENTENCE_END
+from namebridge.functions.text import BLANKS, SENTENCE_MARKS
 from namebridge.operators.aliases import AliasIndex
 from namebridge.operators.dictionary import Dictionary
+from namebridge.operators.joined_texts import JoinedTexts, in_chunks
 from namebridge.operators.skew import join_hot, with_group_totals
 from namebridge.operators.vectors import TextEncoder, description_text
 from namebridge.scratch import checkpointed, lookup_table
@@ -71,12 +70,17 @@ class DictionaryLinker:
 
 
 def rival_candidates(index: AliasIndex, encoder: TextEncoder) -> DataFrame:
-    """The candidates of ambiguous names, with their ``entity_type`` and packed description (``meaning``)."""
+    """The candidates of ambiguous names, with their ``entity_type`` and packed description (``meaning``).
+
+    A saved index has the meanings already; otherwise those that are needed are encoded here.
+    """
     rivals = index.candidates.where(F.col("candidates") > 1)
-    entities = index.entities.select("qid", "description", type_of_class().alias("entity_type"))
-    needed = entities.join(rivals.select("qid").distinct(), "qid", "left_semi")
-    meanings = encoder.pack(needed, ["qid"], description_text(), "meaning").drop("description")
-    return lookup_table(join_hot(rivals, meanings, "qid"))[0]
+    entities = index.entities
+    if "meaning" not in entities.columns:
+        needed = entities.join(rivals.select("qid").distinct(), "qid", "left_semi")
+        entities = encoder.pack(needed, ["qid"], description_text(), "meaning")
+    described = entities.select("qid", type_of_class().alias("entity_type"), "meaning")
+    return lookup_table(join_hot(rivals, described, "qid"))[0]
 
 
 def mark_best(scores: DataFrame, keys: Sequence[str], few_candidates: bool) -> DataFrame:
@@ -92,7 +96,7 @@ def context_texts(spans: DataFrame, pages: DataFrame) -> DataFrame:
 
     A span's context is the sentences that it overlaps and one more on either side. Spans must not overlap, so a
     page has no more of them than characters, and its contexts together are at most a few times its length, even
-    if it is one endless sentence. They are cut in Python, where slicing does not depend on the offset.
+    if it is one endless sentence. They are cut with numpy, where slicing does not depend on the offset.
     """
     fields = ["span_start", *[name for name in spans.columns if name not in ("page_key", "span_start")]]
     per_page = spans.groupBy("page_key").agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("spans"))
@@ -122,28 +126,40 @@ def listed_mentions(lists: DataFrame) -> DataFrame:
     )
 
 
+def changed_links(old_lists: DataFrame, new_lists: DataFrame) -> DataFrame:
+    """The spans whose link differs between two runs' mention lists, as ``gained``, ``lost`` or ``moved``."""
+    old, new = (
+        lists.select("page_key", F.inline("mentions")).select(*SPAN, F.col("wikipedia").alias(name))
+        for lists, name in ((old_lists, "old_qid"), (new_lists, "new_qid"))
+    )
+    change = F.when(F.col("old_qid").isNull(), "gained").when(F.col("new_qid").isNull(), "lost").otherwise("moved")
+    differing = old.join(new, list(SPAN), "full").where(~F.col("old_qid").eqNullSafe(F.col("new_qid")))
+    return differing.withColumn("change", change)
+
+
 def _cut_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        spans = batch["spans"].flatten()
-        offsets = zip(spans.field("span_start").to_numpy().tolist(), spans.field("span_end").to_numpy().tolist())
-        page_rows, numbers, contexts, span_bounds = [], [], [], [0]
-        for row, (text, count) in enumerate(zip(batch["text"].to_pylist(), batch["spans"].value_lengths().to_pylist())):
-            cuts = [0, *(end.end() for end in re.finditer(SENTENCE_END, text)), len(text)]
-            windows = (_context_window(cuts, *next(offsets)) for _ in range(count))
-            for number, ((start, end), members) in enumerate(groupby(windows)):
-                page_rows.append(row)
-                numbers.append(number)
-                contexts.append(text[start:end])
-                span_bounds.append(span_bounds[-1] + len(list(members)))
+    for pages in in_chunks(batches, "text"):
+        texts, spans = JoinedTexts(pages["text"]), pages["spans"].flatten()
+        page = np.repeat(np.arange(len(pages)), pages["spans"].value_lengths())
+        starts, ends = (spans.field(name).to_numpy() + texts.text_starts[page] for name in ("span_start", "span_end"))
+        cuts = _sentence_cuts(texts.points)
+        first = np.maximum(cuts.take(np.searchsorted(cuts, starts, "right") - 2, mode="clip"), texts.text_starts[page])
+        last = np.minimum(cuts.take(np.searchsorted(cuts, ends) + 1, mode="clip"), texts.text_ends[page])
+        opening = np.flatnonzero(np.diff(first, prepend=-1) | np.diff(last, prepend=-1))
+        numbers = np.arange(len(opening)) - np.searchsorted(page[opening], page[opening])
         yield pa.record_batch(
             {
-                "page_key": batch["page_key"].take(pa.array(page_rows, pa.int64())),
+                "page_key": pages["page_key"].take(page[opening]),
                 "context_no": pa.array(numbers, pa.int32()),
-                "context": pa.array(contexts, pa.string()),
-                "spans": pa.ListArray.from_arrays(span_bounds, spans),
+                "context": texts.cut(first[opening], last[opening]),
+                "spans": pa.ListArray.from_arrays(np.append(opening, len(spans)).astype(np.int32), spans),
             }
         )
 
 
-def _context_window(cuts: list[int], start: int, end: int) -> tuple[int, int]:
-    return cuts[max(bisect_right(cuts, start) - 2, 0)], cuts[min(bisect_left(cuts, end) + 1, len(cuts) - 1)]
+def _sentence_cuts(points: np.ndarray) -> np.ndarray:
+    """Both ends of a text, and the end of every run of blanks that follows a sentence's closing mark."""
+    is_blank = np.isin(points, list(map(ord, BLANKS)))
+    run_starts, run_ends = np.flatnonzero(np.diff(is_blank, prepend=False, append=False)).reshape(-1, 2).T
+    closes = (run_starts > 0) & np.isin(points[run_starts - 1], list(map(ord, SENTENCE_MARKS)))
+    return np.concatenate(([0], run_ends[closes], [len(points)]))

@@ -1,44 +1,46 @@
-"""Each entity's nearest entities by description vector, through an inverted file of k-means cells.
+"""Each entity's nearest entities by description vector, through a tree of k-means cells fitted on all vectors.
 
-An entity is compared only with the members of the cells nearest to it. How many cells that must be depends on the
-vectors, so it is measured: a few entities are searched exactly, and the number is set to reach the wanted recall.
+There are as many cells as the square root of the number of entities. Each level of the tree splits the cells of the
+level above, so more entities give a deeper tree, while a task never holds more than one cell's centroids. An entity
+is compared with the members of the cells near it. How many that are follows from its own distances to the centroids:
+few in the midst of a tight cluster, and many where no cell stands out.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from namebridge.operators.skew import join_hot, top_rows
-from namebridge.operators.vectors import as_matrix, unit_rows
-from namebridge.scratch import checkpointed, measured
+from namebridge.operators.vectors import as_packed, packed_matrix, packed_vector, unit_rows
+from namebridge.scratch import checkpointed, lookup_table, measured
 from namebridge.session import ship_with_tasks
-from namebridge.sources.schemas import VECTOR_WIDTH
 
 ship_with_tasks(__name__)
 
-# 40 MB of centroids, which is the most that is broadcast.
-MOST_CELLS = 1 << 14
+# The most cells into which one level splits a cell.
+FAN_OUT = 256
 # One task compares about this many searchers with about this many members, however full a cell is.
 BLOCK = 2048
 
-_TRAINING_ROWS_PER_CELL = 40
-_TRIAL_SEARCHES = 256
-_FOUND = "qid string, neighbour string, cosine double"
+_REFINEMENTS = 2
+# An entity's own region is its nearest cells, as many as hold this multiple of the neighbours wanted.
+_REGION_FACTOR = 4
+_CENTROIDS = "cell bigint, child bigint, direction binary, members bigint"
 
 
-def nearest_entities(vectors: DataFrame, count: int = 5, recall: float = 0.98, block: int = BLOCK) -> DataFrame:
+def nearest_entities(
+    vectors: DataFrame, count: int = 5, reach: float = 1.3, block: int = BLOCK, fan_out: int = FAN_OUT
+) -> DataFrame:
     """``count`` neighbours, with ``place`` and true ``cosine``, for each (qid, vector) that is not all zeros.
 
-    Many entities may share one description. Only ``count + 1`` of them enter the search, which is enough to be
-    each other's and anyone else's neighbours; the rest take those as theirs.
+    An entity searches all cells up to ``reach`` times as far away as the farthest of its own region. Many entities
+    may share one description. Only ``count + 1`` of them enter the search, which is enough to be each other's and
+    anyone else's neighbours; the rest take those as theirs.
     """
     has_direction = ((F.array_min("vector") != 0) | (F.array_max("vector") != 0)).alias("has_direction")
     digest = F.struct(*[F.xxhash64(F.lit(seed), "vector") for seed in range(2)]).alias("digest")
@@ -50,88 +52,113 @@ def nearest_entities(vectors: DataFrame, count: int = 5, recall: float = 0.98, b
     if totals["rows"] < 2:
         return result
 
-    searched = points.select("qid", "vector").join(delegates, "qid", "left_semi")
-    centroids = _centroids(searched, totals["rows"])
-    found = _search(searched, centroids, count, recall, block)
+    searched = points.join(delegates, "qid", "left_semi")
+    directions = checkpointed(searched.select("qid", packed_vector("vector").alias("direction")))
+    members = searchers = directions.withColumn("cell", F.lit(0).cast("bigint"))
+    cells = math.sqrt(totals["rows"])
+    levels = math.ceil(math.log(cells, fan_out))
+    for _ in range(levels):
+        centroids = _split_cells(members, math.ceil(cells ** (1 / levels)), block)
+        homes = _in_tiles(members, centroids, block, _assign, "qid string, cell bigint")
+        probes = _probes(searchers, centroids, block, _REGION_FACTOR * (count + 1), reach)
+        members, searchers = (directions.join(checkpointed(places), "qid") for places in (homes, probes))
+    nearest = partial(_nearest, count=count)
+    found = _in_tiles(searchers, members, block, nearest, "qid string, neighbour string, cosine double", cut_right=True)
     return result.unionByName(top_rows(found, ["qid"], [F.desc("cosine"), "neighbour"], count))
 
 
-def _centroids(points: DataFrame, rows: int) -> np.ndarray:
-    cells = min(max(math.isqrt(rows), 2), MOST_CELLS)
-    training = points.sample(min(1.0, cells * _TRAINING_ROWS_PER_CELL / rows), seed=0)
-    k_means = KMeans(k=cells, distanceMeasure="cosine", initMode="random", maxIter=2, seed=0)
-    return np.array(k_means.fit(training.select(array_to_vector("vector").alias("features"))).clusterCenters())
-
-
-def _search(points: DataFrame, centroids: np.ndarray, count: int, recall: float, block: int) -> DataFrame:
-    context = points.sparkSession.sparkContext
-    placed = "qid string, direction binary, cell bigint"
-    shared = context.broadcast(centroids)
-    members = checkpointed(points.mapInArrow(partial(_place_members, centroids=shared), placed))
-    sizes = np.zeros(len(centroids), np.int64)
-    for cell, size in members.groupBy("cell").count().collect():
-        sizes[cell] = size
-    probes = _probes_for_recall(members, centroids, count, recall)
-    route = partial(_route_searchers, centroids=shared, sizes=sizes, probes=probes, least_members=count + 1)
-    routed = checkpointed(members.mapInArrow(route, "qid string, direction binary, cells array<bigint>"))
-    searchers = routed.select("qid", "direction", F.explode("cells").alias("cell"))
-    return _compare_within_cells(searchers, members, count, block)
-
-
-def _compare_within_cells(searchers: DataFrame, members: DataFrame, count: int, block: int) -> DataFrame:
-    """Cut each cell into a grid of tiles, searchers by row and members by column, and search tile by tile."""
+def _split_cells(members: DataFrame, children: int, block: int) -> DataFrame:
+    """The centroids of each cell's children, by k-means on all its members, and the number of members nearest each."""
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        direction, size = 0, 0
+        for sums in batches:
+            direction += packed_matrix(sums["direction"]).sum(axis=0, keepdims=True)
+            size += sums["members"].to_numpy().sum()
+        yield pa.record_batch([sums["cell"][:1], sums["child"][:1], as_packed(direction), [size]], sums.column_names)
+
+    child = (F.col("cell") * children + F.pmod(F.xxhash64("qid", "cell"), children)).alias("child")
+    centroids = members.groupBy("cell", child).agg(F.min_by("direction", F.xxhash64("qid")).alias("direction"))
+    for _ in range(_REFINEMENTS):
+        sums = _in_tiles(members, checkpointed(centroids), block, _partial_sums, _CENTROIDS)
+        centroids = sums.groupBy("cell", "child").applyInArrow(total, _CENTROIDS)
+    centroids = checkpointed(centroids)
+    final_sums = _in_tiles(members, centroids, block, _partial_sums, _CENTROIDS)
+    sizes = final_sums.groupBy("child").agg(F.sum("members").alias("members"))
+    return checkpointed(centroids.drop("members").join(sizes, "child"))
+
+
+def _probes(searchers: DataFrame, centroids: DataFrame, block: int, region: int, reach: float) -> DataFrame:
+    """The children that each entity searches, of all the cells that it has searched so far."""
+    near = partial(_near_children, region=region, reach=reach)
+    offers = _in_tiles(searchers, centroids, block, near, "qid string, cell bigint, distance double, members bigint")
+    nearer = F.sum("members").over(Window.partitionBy("qid").orderBy("distance", "cell")) - F.col("members")
+    radius = F.max(F.when(F.col("nearer") < region, F.col("distance"))).over(Window.partitionBy("qid"))
+    ranked = offers.withColumn("nearer", nearer).withColumn("radius", radius)
+    return ranked.where(F.col("distance") <= reach * F.col("radius")).select("qid", "cell")
+
+
+def _in_tiles(
+    left: DataFrame,
+    right: DataFrame,
+    block: int,
+    kernel: Callable[[pa.Table, pa.Table, np.ndarray], dict],
+    schema: str,
+    cut_right: bool = False,
+) -> DataFrame:
+    """Cut each cell into a grid, ``left`` by row and ``right`` by column, and pass every tile with its cosines."""
 
     def blocks(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("cell").agg(F.ceil(F.count("*") / block).alias(name))
 
-    grid = checkpointed(blocks(searchers, "row").join(blocks(members, "column"), "cell"))
-
     def tiled(rows: DataFrame, own: str, other: str):
         tiles = (
             join_hot(rows, grid, "cell")
-            .withColumn(own, F.pmod(F.xxhash64("qid"), own))
+            .withColumn(own, F.pmod(F.xxhash64("direction"), own))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
         )
         return tiles.toDF(*tiles.columns).groupBy("cell", "row", "column")
 
-    tiles = tiled(searchers, "row", "column").cogroup(tiled(members, "column", "row"))
-    return tiles.applyInArrow(lambda left, right: pa.table(_nearest(left, right, count)), _FOUND)
+    def compare(rows: pa.Table, columns: pa.Table) -> pa.Table:
+        row_units, column_units = (unit_rows(packed_matrix(side["direction"])) for side in (rows, columns))
+        return pa.table(kernel(rows, columns, row_units @ column_units.T))
+
+    grid = blocks(left, "row")
+    grid = grid.join(blocks(right, "column"), "cell") if cut_right else grid.withColumn("column", F.expr("1L"))
+    grid, _ = lookup_table(grid)
+    return tiled(left, "row", "column").cogroup(tiled(right, "column", "row")).applyInArrow(compare, schema)
 
 
-def _probes_for_recall(members: DataFrame, centroids: np.ndarray, count: int, recall: float) -> int:
-    """How many of its nearest cells an entity must search, judged by where the true neighbours of a few lie."""
-    trials = members.orderBy(F.xxhash64("qid")).limit(_TRIAL_SEARCHES).toArrow()
-    found = members.mapInArrow(
-        lambda batches: (pa.record_batch(_nearest(trials, rows, count)) for rows in batches), _FOUND
-    )
-    true_nearest = top_rows(found, ["qid"], [F.desc("cosine")], count)
-    needed = true_nearest.join(members.select(F.col("qid").alias("neighbour"), "cell"), "neighbour").collect()
-    cell_ranks = np.argsort(-_directions(trials) @ centroids.T).argsort()
-    ranks_of = dict(zip(trials["qid"].to_pylist(), cell_ranks))
-    return int(np.quantile([ranks_of[row.qid][row.cell] for row in needed], recall, method="higher")) + 1
+def _assign(members: pa.Table, centroids: pa.Table, cosines: np.ndarray) -> dict:
+    return {"qid": members["qid"], "cell": _nearest_child(centroids, cosines)}
 
 
-def _place_members(batches: Iterator[pa.RecordBatch], centroids: Broadcast) -> Iterator[pa.RecordBatch]:
-    for rows in _slices(batches):
-        directions = unit_rows(as_matrix(rows["vector"]))
-        packed = pa.array([direction.tobytes() for direction in directions], pa.binary())
-        cells = np.argmax(directions @ centroids.value.T, axis=1)
-        yield pa.record_batch({"qid": rows["qid"], "direction": packed, "cell": cells})
+def _partial_sums(members: pa.Table, centroids: pa.Table, cosines: np.ndarray) -> dict:
+    children, of_member, sizes = np.unique(_nearest_child(centroids, cosines), return_inverse=True, return_counts=True)
+    sums = (of_member == np.arange(len(children))[:, None]) @ unit_rows(packed_matrix(members["direction"]))
+    return {"cell": members["cell"][: len(children)], "child": children, "direction": as_packed(sums), "members": sizes}
 
 
-def _route_searchers(
-    batches: Iterator[pa.RecordBatch], centroids: Broadcast, sizes: np.ndarray, probes: int, least_members: int
-) -> Iterator[pa.RecordBatch]:
-    for rows in _slices(batches):
-        ranked = np.argsort(-_directions(rows) @ centroids.value.T)
-        needed = np.maximum(probes, (sizes[ranked].cumsum(axis=1) < least_members).sum(axis=1) + 1)
-        cells = pa.array([nearest[:number] for nearest, number in zip(ranked, needed)], pa.list_(pa.int64()))
-        yield pa.record_batch({"qid": rows["qid"], "direction": rows["direction"], "cells": cells})
+def _nearest_child(centroids: pa.Table, cosines: np.ndarray) -> np.ndarray:
+    """Ties go to the smallest number, in whatever order the centroids arrive."""
+    children = centroids["child"].to_numpy()
+    order = np.argsort(children)
+    return children[order][cosines[:, order].round(12).argmax(axis=1)]
 
 
-def _nearest(searchers: pa.Table, members: pa.Table | pa.RecordBatch, count: int) -> dict[str, pa.Array]:
+def _near_children(searchers: pa.Table, centroids: pa.Table, cosines: np.ndarray, region: int, reach: float) -> dict:
+    """The children within reach as judged from this cell alone; other cells can only narrow the choice."""
+    distances, sizes = np.sqrt(np.maximum(2 - 2 * cosines, 0)), centroids["members"].to_numpy()
+    order = distances.argsort(axis=1)
+    in_region = sizes[order].cumsum(axis=1) - sizes[order] < region
+    radii = (np.take_along_axis(distances, order, axis=1) * in_region).max(axis=1, keepdims=True)
+    rows, columns = np.nonzero(distances <= reach * radii)
+    near = {"qid": searchers["qid"].take(rows), "cell": centroids["child"].take(columns)}
+    return near | {"distance": distances[rows, columns], "members": sizes[columns]}
+
+
+def _nearest(searchers: pa.Table, members: pa.Table, cosines: np.ndarray, count: int) -> dict:
     """Each searcher's nearest members other than itself."""
-    cosines = _directions(searchers) @ _directions(members).T
     kept = min(count + 1, len(members))
     rows = np.repeat(np.arange(len(searchers)), kept)
     columns = np.argpartition(-cosines, kept - 1)[:, :kept].ravel()
@@ -142,12 +169,3 @@ def _nearest(searchers: pa.Table, members: pa.Table | pa.RecordBatch, count: int
         "neighbour": pa.array(neighbours[other], pa.string()),
         "cosine": pa.array(cosines[rows, columns][other]),
     }
-
-
-def _directions(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    return np.frombuffer(b"".join(rows["direction"].to_pylist())).reshape(-1, VECTOR_WIDTH)
-
-
-def _slices(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
-    """Few enough rows that their cosines with all centroids fit in memory."""
-    return (batch.slice(start, rows) for batch in batches for start in range(0, len(batch), rows))

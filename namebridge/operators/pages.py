@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namebridge.functions.text import BLANK, NON_BLANK, SENTENCE_END, matches, page_key, scrub
-from namebridge.operators.skew import first_row
+from namebridge.operators.skew import first_row, join_hot
 from namebridge.operators.spans import explode_pieces
+from namebridge.scratch import lookup_table, measured
 
 # A page of this many code points or more is not tagged.
 PAGE_LENGTH_LIMIT = 1_000_000
@@ -19,6 +23,14 @@ _OPENING = "(<["
 _CLOSING = ".,;:!?)>]"
 
 
+class Unfinished(NamedTuple):
+    """The ``pages`` (page_key, text) still to link, their ``characters``, and the rows ``skipped`` for each fault."""
+
+    pages: DataFrame
+    characters: int
+    skipped: dict[str, int]
+
+
 def keyed_texts(doc_pages: DataFrame) -> DataFrame:
     """Every row with its ``page_key``, its scrubbed ``text`` and the ``fault`` that bars it from tagging, if any."""
     fault = F.when(F.col("text").isNull(), "no_body").when(F.length("text") >= PAGE_LENGTH_LIMIT, "too_long")
@@ -31,6 +43,46 @@ def ready_pages(doc_pages: DataFrame) -> DataFrame:
     return first_row(usable, "page_key", "page_id")
 
 
+def unfinished_pages(
+    doc_pages: DataFrame, done: DataFrame, collections: Sequence[str] | None = None, sample_size: int | None = None
+) -> Unfinished:
+    """The ready pages of some collections, or among a sample of their rows, whose ``page_key`` is not ``done``.
+
+    Which row of a key is ready is settled over the whole table first, so a partial run never takes a redelivered
+    row for the page. All of this is done on ids. Texts are then picked by the wanted ids or by the unwanted ones,
+    whichever are fewer, and are not shuffled as long as that list can be broadcast.
+    """
+    asked = F.lit(True) if collections is None else F.col("collection").isin(*collections)
+    size = F.length("text").alias("size")
+    sized = keyed_texts(doc_pages).select("page_id", "page_key", "fault", size, asked.alias("asked"))
+    if sample_size is not None:
+        drawn = _drawn_ids(doc_pages.where(asked), sample_size).withColumn("asked", F.lit(True))
+        sized = sized.drop("asked").join(drawn, "page_id", "left")
+    rows, totals = measured(sized, **_fault_counts(F.col("asked")))
+    first = F.min(F.struct("page_id", "asked", "size")).alias("first")
+    firsts = rows.where(F.col("fault").isNull()).groupBy("page_key").agg(first)
+    wanted = firsts.where("first.asked").join(done.select("page_key"), "page_key", "left_anti")
+    wanted, sizes = lookup_table(wanted.select("first.page_id", "first.size"), characters=F.sum("size"))
+    if 2 * sizes["rows"] <= totals.pop("rows") or sizes["broadcast"]:
+        picked = doc_pages.join(wanted, "page_id", "left_semi")
+    else:
+        unwanted, _ = lookup_table(rows.select("page_id").join(wanted, "page_id", "left_anti"))
+        picked = doc_pages.join(unwanted, "page_id", "left_anti")
+    return Unfinished(keyed_texts(picked).select("page_key", "text"), sizes["characters"] or 0, totals)
+
+
+def unfinished_unordered_pages(pages: DataFrame, done: DataFrame) -> Unfinished:
+    """The same for rows without a load order. Of the usable rows of a key, that with the smallest text is the page."""
+    keyed = keyed_texts(pages)
+    finished, _ = lookup_table(done.select("page_key", F.lit(True).alias("done")))
+    is_wanted = F.col("done").isNull() & F.col("fault").isNull()
+    marked = join_hot(keyed, finished, "page_key", "left")
+    counts = _fault_counts(F.lit(True)) | {"characters": F.sum(F.when(is_wanted, F.length("text")))}
+    totals = marked.agg(*[count.alias(name) for name, count in counts.items()]).first().asDict()
+    wanted = first_row(marked.where(is_wanted).select("page_key", "text"), "page_key", "text")
+    return Unfinished(wanted, totals.pop("characters") or 0, totals)
+
+
 def page_statuses(doc_pages: DataFrame) -> DataFrame:
     """Every row as ``ready``, with its text, or as ``no_body``, ``too_long`` or ``repeat``."""
     keyed = keyed_texts(doc_pages)
@@ -63,8 +115,7 @@ def backlog(doc_pages: DataFrame, done: DataFrame) -> DataFrame:
 
 def sample_pages(doc_pages: DataFrame, size: int, seed: int = 0) -> DataFrame:
     """Exactly ``size`` rows, or all if there are fewer. The draw depends only on the seed and the page ids."""
-    drawn = doc_pages.select("page_id").orderBy(F.xxhash64(F.lit(seed), "page_id"), "page_id").limit(size)
-    return doc_pages.join(drawn, "page_id", "left_semi")
+    return doc_pages.join(_drawn_ids(doc_pages, size, seed), "page_id", "left_semi")
 
 
 def sentences(pages: DataFrame) -> DataFrame:
@@ -99,3 +150,11 @@ def pattern_mentions(pages: DataFrame) -> DataFrame:
         "entity_name",
         entity_type.alias("entity_type"),
     ).where(F.col("entity_type").isNotNull())
+
+
+def _drawn_ids(doc_pages: DataFrame, size: int, seed: int = 0) -> DataFrame:
+    return doc_pages.select("page_id").orderBy(F.xxhash64(F.lit(seed), "page_id"), "page_id").limit(size)
+
+
+def _fault_counts(counted: Column) -> dict[str, Column]:
+    return {fault: F.count_if(counted & (F.col("fault") == fault)) for fault in ("no_body", "too_long")}

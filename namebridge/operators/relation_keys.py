@@ -52,7 +52,8 @@ class RelationKeys:
         listable = join_hot(self._tails, self.sizes.where(F.col("degree") > hub_degree), "node", "left_anti")
         lists = listable.groupBy("node").agg(F.collect_list(F.struct("key", "ways", "mutual")).alias("list"))
         # Three flat arrays are a third the size of one array of structs.
-        self._lists, _ = lookup_table(lists.select("node", "list.key", "list.ways", "list.mutual"))
+        self._lists, figures = lookup_table(lists.select("node", "list.key", "list.ways", "list.mutual"))
+        self._lists_are_broadcast = figures["broadcast"]
 
     def split(self, members: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """The members of light pages, and those of heavy pages if there are any."""
@@ -67,7 +68,9 @@ class RelationKeys:
 
     def expand_light(self, members: DataFrame) -> DataFrame:
         """A row for each member's own key and for each key that it shares on its page, partitioned by page."""
-        listed = join_hot(members.repartition("page_key"), self._lists, "node")
+        # Members are smaller than their lists, so they go to their pages first if the join will leave them there.
+        placed = members.repartition("page_key") if self._lists_are_broadcast else members
+        listed = join_hot(placed, self._lists, "node")
         # The null that ends each member's shared keys becomes the row of its own key.
         shared = F.array_append(F.array_intersect("repeated", "key"), F.lit(None).cast("bigint"))
         place = F.array_position("key", F.col("shared")).cast("int") - 1

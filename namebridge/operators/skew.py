@@ -93,6 +93,6 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if 0 < len(rows._jdf.inputFiles()) < cores else rows
 
 
-def spread_by(rows: DataFrame, key: str) -> DataFrame:
+def spread_by(rows: DataFrame, *key: Column | str) -> DataFrame:
     """Partition by a key ahead of work that multiplies the rows; Spark would merge such partitions for being small."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)

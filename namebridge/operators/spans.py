@@ -47,11 +47,19 @@ def tokenize(texts: DataFrame, key: str, text: str) -> DataFrame:
 def keep_leftmost_longest(spans: DataFrame, key: str, *tie_break: str) -> DataFrame:
     """Within each text keep the span that starts first, the longest if several do, and go on from its end.
 
-    Whether a span stays depends on which earlier ones stayed, which no window function can express. So Spark
-    sorts, and one pass streams over the sorted rows, remembering only where the last kept span ended.
+    Window functions settle nearly all spans: one that no earlier span reaches stays, and those that start inside it
+    go. For the few that remain, at the far end of a chain of overlaps, it depends on which earlier ones stayed. Only
+    these are streamed through Python, which remembers where the last kept span ended.
     """
-    ordered = spans.repartition(key).sortWithinPartitions(key, "span_start", F.desc("span_end"), *tie_break)
-    return ordered.mapInArrow(lambda batches: _skip_overlaps(batches, key), spans.schema)
+    in_order = Window.partitionBy(key).orderBy("span_start", F.desc("span_end"), *tie_break)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    is_clear = F.col("span_start") >= F.coalesce(F.max("span_end").over(earlier), F.lit(0))
+    marked = spans.withColumn("_clear", is_clear)
+    clear_end = F.max(F.when(F.col("_clear"), F.col("span_end"))).over(earlier)
+    chained = marked.withColumn("_chained", ~F.col("_clear") & (F.col("span_start") >= clear_end)).where("_chained")
+    ordered = chained.select(spans.columns).sortWithinPartitions(key, "span_start", F.desc("span_end"), *tie_break)
+    settled = ordered.mapInArrow(lambda batches: _skip_overlaps(batches, key), spans.schema)
+    return marked.where("_clear").select(spans.columns).union(settled)
 
 
 def _skip_overlaps(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:

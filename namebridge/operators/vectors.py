@@ -9,6 +9,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
@@ -30,6 +31,7 @@ ENTITY_FREQUENCY = 342
 
 _VECTOR_BYTES = 8 * VECTOR_WIDTH
 _ROWS_IN_CACHE = 48
+_WORDS_PER_SUM = 2048
 
 
 class TextEncoder:
@@ -38,7 +40,7 @@ class TextEncoder:
     def __init__(self, word_vectors: DataFrame, most_broadcast_words: int = MOST_BROADCAST_WORDS):
         self._word_vectors = word_vectors.select("word", "vector")
         self._is_broadcast = word_vectors.count() <= most_broadcast_words
-        held = (self._word_vectors if self._is_broadcast else self._word_vectors.limit(0)).toArrow()
+        held = (self._word_vectors if self._is_broadcast else self._word_vectors.limit(0)).toArrow().sort_by("word")
         row_of = {word: row for row, word in enumerate(held["word"].to_pylist())}
         matrix = as_matrix(held["vector"].combine_chunks())
         self._vocabulary = word_vectors.sparkSession.sparkContext.broadcast((row_of, matrix))
@@ -62,7 +64,8 @@ class TextEncoder:
         """Add the column ``name``: the text in the smallest form from which ``cosine`` can get its vector.
 
         That is the vocabulary rows of its words, or the vector itself for a long text. Three sentences take a
-        tenth of the bytes of their vector, and that is what joins with candidates then have to move.
+        tenth of the bytes of their vector, and that is what joins with candidates then have to move. Rows are
+        numbered in word order, so a packed text can be saved with its vocabulary.
         """
         if self._is_broadcast:
             return rows.withColumn(name, self._kernel(_pack_words, "binary")(words(text)))
@@ -121,6 +124,16 @@ def as_vectors(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, VECTOR_WIDTH, dtype=np.int32), matrix.ravel())
 
 
+def as_packed(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as an Arrow column of packed vectors."""
+    return _binaries(np.arange(len(matrix) + 1) * _VECTOR_BYTES, np.ascontiguousarray(matrix, np.float64).ravel())
+
+
+def packed_matrix(packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Undo ``as_packed``."""
+    return _contents(packed, np.float64).reshape(-1, VECTOR_WIDTH)
+
+
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Each row scaled to length 1; a row of zeros stays as it is."""
     lengths = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
@@ -132,48 +145,67 @@ class _Vocabulary:
         self._row_of = row_of
         self._matrix = matrix
 
-    def rows(self, texts: pa.Array) -> list[np.ndarray]:
-        """For each list of words, the matrix rows of those that are known."""
+    def rows(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The matrix rows of the known words of all lists in turn, and how many each list has."""
         coded = texts.flatten().dictionary_encode()
         distinct_rows = np.array([self._row_of.get(word, -1) for word in coded.dictionary.to_pylist()], np.int32)
         rows = distinct_rows[coded.indices.to_numpy()]
         known_before = np.concatenate(([0], np.cumsum(rows >= 0)))
-        ends = known_before[np.cumsum(texts.value_lengths().fill_null(0).to_numpy())].tolist()
-        known = rows[rows >= 0]
-        return [known[start:end] for start, end in zip([0, *ends], ends)]
-
-    def total(self, rows: np.ndarray) -> np.ndarray:
-        if rows.nbytes < _VECTOR_BYTES:
-            return self._matrix[rows].sum(axis=0, dtype=np.float64)
-        distinct, uses = np.unique(rows, return_counts=True)
-        return np.einsum("i,ij->j", uses, self._matrix[distinct], dtype=np.float64)
+        ends = known_before[np.cumsum(texts.value_lengths().fill_null(0).to_numpy())]
+        return rows[rows >= 0], np.diff(ends, prepend=0)
+
+    def totals(self, rows: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The sum of each text's vectors. Texts of the same length are summed together, a cacheful at a time."""
+        totals, starts = np.zeros((len(counts), VECTOR_WIDTH)), np.cumsum(counts) - counts
+        for length in np.unique(counts[counts > 0]):
+            alike, at_once = np.flatnonzero(counts == length), max(_WORDS_PER_SUM // length, 1)
+            for texts in np.split(alike, range(at_once, len(alike), at_once)):
+                for places in np.split(np.arange(length), range(_WORDS_PER_SUM, length, _WORDS_PER_SUM)):
+                    totals[texts] += self._matrix[rows[starts[texts] + places[:, None]]].sum(axis=0, dtype=np.float64)
+        return totals
 
     def directions(self, packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The unit vectors of a batch's distinct packed texts, and which of them each row has."""
         coded = packed.fill_null(b"").dictionary_encode()
-        totals = np.empty((len(coded.dictionary), VECTOR_WIDTH))
-        for total, text in zip(totals, coded.dictionary.to_numpy(zero_copy_only=False)):
-            total[:] = np.frombuffer(text) if len(text) == _VECTOR_BYTES else self.total(np.frombuffer(text, np.int32))
+        sizes = pc.binary_length(coded.dictionary).to_numpy()
+        summed = sizes == _VECTOR_BYTES
+        rows = _contents(coded.dictionary.filter(~summed), np.int32)
+        totals = self.totals(rows, np.where(summed, 0, sizes // rows.itemsize))
+        totals[summed] = packed_matrix(coded.dictionary.filter(summed))
         return unit_rows(totals), coded.indices.to_numpy()
 
 
+def _binaries(offsets: np.ndarray, content: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def _contents(binaries: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
+    """The numbers in all values of a binary column, end to end."""
+    # Concatenating drops whatever lies in the buffer outside of the values.
+    whole = pa.concat_arrays([pa.array([], binaries.type), *getattr(binaries, "chunks", [binaries])])
+    return np.frombuffer(whole.buffers()[2], kind, whole.total_values_length // np.dtype(kind).itemsize)
+
+
 def _mean_vectors(vocabulary: _Vocabulary, texts: pa.Array) -> pa.Array:
-    known = vocabulary.rows(texts)
+    rows, known = vocabulary.rows(texts)
     counts = texts.value_lengths().fill_null(0)
-    totals = np.reshape([vocabulary.total(rows) for rows in known], (-1, VECTOR_WIDTH))
-    means = totals / np.maximum(counts.to_numpy(), 1)[:, None]
-    columns = [counts, pa.array(map(len, known), pa.int32()), as_vectors(means)]
+    means = vocabulary.totals(rows, known) / np.maximum(counts.to_numpy(), 1)[:, None]
+    columns = [counts, pa.array(known, pa.int32()), as_vectors(means)]
     return pa.StructArray.from_arrays(columns, ["words", "known_words", "vector"])
 
 
 def _pack_words(vocabulary: _Vocabulary, texts: pa.Array) -> pa.Array:
-    known = vocabulary.rows(texts)
-    forms = (rows if rows.nbytes < _VECTOR_BYTES else vocabulary.total(rows) for rows in known)
-    return pa.array([form.tobytes() for form in forms], pa.binary())
+    rows, counts = vocabulary.rows(texts)
+    listed = _binaries(np.append(0, np.cumsum(counts)) * rows.itemsize, rows)
+    is_long = counts * rows.itemsize >= _VECTOR_BYTES
+    summed = as_packed(vocabulary.totals(rows[np.repeat(is_long, counts)], counts[is_long]))
+    return pc.replace_with_mask(listed, is_long, summed)
 
 
 def _pack_vectors(vectors: pa.Array) -> pa.Array:
-    return pa.array([vector.values.to_numpy().tobytes() if vector.is_valid else b"" for vector in vectors], pa.binary())
+    values = vectors.flatten().to_numpy().astype(np.float64)
+    return _binaries(np.append(0, np.cumsum(vectors.value_lengths().fill_null(0).to_numpy())) * values.itemsize, values)
 
 
 def _directions(vocabulary: _Vocabulary, packed: pa.Array) -> pa.Array:

@@ -12,16 +12,17 @@ from namebridge.operators.disambiguation import PageGraphs
 from namebridge.operators.relations import HARVEST_KEY, as_edges, harvest
 from namebridge.operators.skew import join_hot
 from namebridge.operators.snapshot import Snapshot
-from namebridge.steps import Report, report
 from namebridge.sources import folders
 from namebridge.sources.schemas import RELATION_FILE_HEADERS
 from namebridge.sources.sinks import append_csv_groups, write_csv, write_table
 from namebridge.sources.tables import read_relation_files
+from namebridge.steps import Report, report
 
 ROUTES: dict[str, Callable[[PageGraphs], DataFrame]] = {
     "targets": lambda graphs: graphs.choose(graphs.target_scores()),
     "references": lambda graphs: graphs.choose(graphs.reference_scores()),
     "weighted-references": lambda graphs: graphs.choose(graphs.reference_scores(), "weighted_score"),
+    "fallback": PageGraphs.choose_with_fallback,
     "rounds": PageGraphs.choose_in_rounds,
 }
 
@@ -43,8 +44,7 @@ def harvest_relations(
     held = read_relation_files(spark, [output] if folders.exists(spark, output) else [])
     carried = held.limit(0)
     if held_elsewhere is not None:
-        offered = held_elsewhere.where(F.col("reln_type").isin(*properties))
-        carried = join_hot(offered, held.select(*HARVEST_KEY).distinct(), HARVEST_KEY, "left_anti")
+        carried = join_hot(held_elsewhere, held.select(*HARVEST_KEY).distinct(), HARVEST_KEY, "left_anti")
     fetched = harvest(ids.select(F.col(id_column).alias("qid")), properties, held.unionByName(carried), snapshot)
     added = append_csv_groups(fetched.unionByName(carried), output, "reln_type", RELATION_FILE_HEADERS)
     return report("harvest_relations", {"added": added})

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from namebridge.functions.frames import stacked
 from namebridge.operators.annotations import check_spans, flatten_entries
 from namebridge.operators.mention_reports import with_standard_names
 from namebridge.operators.relations import lookup_links
-from namebridge.steps import Report, report, together
 from namebridge.scratch import checkpointed
 from namebridge.sources.csv_files import parse_kb_files
 from namebridge.sources.json_files import (
@@ -21,7 +21,9 @@ from namebridge.sources.json_files import (
     parse_mention_json,
 )
 from namebridge.sources.sinks import write_csv, write_table
-from namebridge.sources.tsv_files import parse_adjacency_tsv, parse_mention_tsv
+from namebridge.sources.tables import read_csv
+from namebridge.sources.tsv_files import parse_adjacency_lines, parse_mention_tsv
+from namebridge.steps import Report, report, together
 
 # The older mention files are tab-separated but go by the type "csv".
 MENTION_PARSERS = {"json": parse_mention_json, "csv": parse_mention_tsv}
@@ -50,24 +52,41 @@ def ingest_lookup_results(files: DataFrame, output: str, url_prefix: str = ENTIT
     return _store("ingest_lookup_results", *parse_lookup_json(files, url_prefix), output)
 
 
-def fetch_link_lists(files: DataFrame, entities: DataFrame, output: str) -> Report:
-    """Every entity's link list from tab-separated adjacency files, in ``<output>/rows``."""
-    lines, rejected = parse_adjacency_tsv(files)
-    return _store("fetch_link_lists", lookup_links(entities, lines), rejected, output)
+def fetch_link_lists(lines: DataFrame, entities: DataFrame, output: str) -> Report:
+    """Every entity's link list from the lines of tab-separated adjacency files, in ``<output>/rows``."""
+    usable, rejected = parse_adjacency_lines(lines)
+    return _store("fetch_link_lists", lookup_links(entities, usable), rejected, output)
 
 
 def gather_mention_files(files: DataFrame, file_type: str, std_name: DataFrame, output: str) -> Report:
     """Per-page mention files as one CSV table with each entity's standard name, in ``<output>/rows``."""
-    if file_type not in MENTION_PARSERS:
-        raise ValueError(f"the file type must be one of {sorted(MENTION_PARSERS)}, not {file_type!r}")
-    mentions, rejected = MENTION_PARSERS[file_type](files.select("file_name", "content"))
-    return _store("gather_mention_files", with_standard_names(mentions, std_name), rejected, output, write_csv)
+    return gather_mentions({file_type: files}, None, std_name, output)
 
 
 def gather_linked_pages(linked_pages: DataFrame, std_name: DataFrame, output: str) -> Report:
     """The output of linking runs as the same CSV table that ``gather_mention_files`` writes."""
-    mentions = linked_pages.select(F.concat("page_key", F.lit(".json")).alias("file_name"), F.inline("mentions"))
-    return report("gather_linked_pages", {"rows": write_csv(with_standard_names(mentions, std_name), f"{output}/rows")})
+    gathered = with_standard_names(_as_file_mentions(linked_pages), std_name)
+    return report("gather_linked_pages", {"rows": write_csv(gathered, f"{output}/rows")})
+
+
+def gather_mentions(
+    files_by_type: Mapping[str, DataFrame], linked_pages: DataFrame | None, std_name: DataFrame, output: str
+) -> Report:
+    """Mention files of one or more types and any linked pages in one such table. Repeats among them all stay."""
+    if not files_by_type or files_by_type.keys() - MENTION_PARSERS:
+        raise ValueError(f"a file type must be one of {sorted(MENTION_PARSERS)}, not {sorted(files_by_type)}")
+    parsed = [MENTION_PARSERS[kind](files.select("file_name", "content")) for kind, files in files_by_type.items()]
+    mentions, rejected = (stacked(*parts) for parts in zip(*parsed))
+    if linked_pages is not None:
+        mentions = mentions.unionByName(_as_file_mentions(linked_pages))
+    return _store("gather_mentions", with_standard_names(mentions, std_name), rejected, output, write_csv)
+
+
+def read_gathered_mentions(spark: SparkSession, path: str) -> DataFrame:
+    """``entity_name``, ``entity_type`` and ``qid`` of the rows of a gathered CSV table that have a name and a type."""
+    headers = {"entity_name": "entity", "entity_type": "enttype", "qid": "wikipedia"}
+    mentions = read_csv(spark, path, "entity_name string, entity_type string, qid string", headers)
+    return mentions.where((F.col("entity_name") != "") & (F.col("entity_type") != ""))
 
 
 def check_annotations(annotations: DataFrame, output: str) -> Report:
@@ -81,6 +100,10 @@ def check_annotations(annotations: DataFrame, output: str) -> Report:
     return report("check_annotations", figures)
 
 
+def _as_file_mentions(linked_pages: DataFrame) -> DataFrame:
+    return linked_pages.select(F.concat("page_key", F.lit(".json")).alias("file_name"), F.inline("mentions"))
+
+
 def _store(
     job: str, rows: DataFrame, rejected: DataFrame, output: str, write: Callable[[DataFrame, str], int] = write_table
 ) -> Report:

@@ -12,12 +12,12 @@ from namebridge.operators import knowledge_base
 from namebridge.operators.aliases import AliasIndex, audit_aliases
 from namebridge.operators.knowledge_base import KnowledgeBase
 from namebridge.operators.snapshot import Snapshot
-from namebridge.operators.vectors import TextEncoder, encode_entities
-from namebridge.steps import Report, report, together
+from namebridge.operators.vectors import TextEncoder, description_text, encode_entities
 from namebridge.sources import folders
 from namebridge.sources.schemas import KB_FILE_HEADERS
 from namebridge.sources.sinks import append, write_csv, write_table
 from namebridge.sources.stores import load_kb
+from namebridge.steps import Report, report, together
 
 
 def save_kb(kb: KnowledgeBase, output: str) -> Report:
@@ -31,12 +31,12 @@ def build_base_kb(lists: DataFrame, snapshot: Snapshot, output: str) -> Report:
     List rows that name no id go to ``quarantine``.
     """
     holders = knowledge_base.office_holders(lists)
-    kb = knowledge_base.build_base(holders.where(F.col("qid").isNotNull()), snapshot)
+    entities, aliases = knowledge_base.build_base(holders.where(F.col("qid").isNotNull()), snapshot)
     figures = together(
         lists.sparkSession,
-        **_table_writers(kb, output),
-        exported_entities=partial(write_csv, kb.named_entities(), f"{output}/export/entities", KB_FILE_HEADERS),
-        exported_aliases=partial(write_csv, kb.aliases.drop("alias_id"), f"{output}/export/aliases", KB_FILE_HEADERS),
+        **_table_writers(KnowledgeBase.of(entities, aliases), output),
+        exported_entities=partial(write_csv, entities, f"{output}/export/entities", KB_FILE_HEADERS),
+        exported_aliases=partial(write_csv, aliases.drop("alias_id"), f"{output}/export/aliases", KB_FILE_HEADERS),
         quarantined=partial(write_table, holders.where(F.col("qid").isNull()).drop("qid"), f"{output}/quarantine"),
     )
     return report("build_base_kb", figures)
@@ -118,8 +118,9 @@ def build_index(
     """
 
     def write_entities() -> int:
-        described = entities.select("qid", "description", "instance_of")
-        return write_table(encode_entities(described, TextEncoder(word_vectors)), f"{output}/entities")
+        encoder = TextEncoder(word_vectors)
+        encoded = encode_entities(entities.select("qid", "description", "instance_of"), encoder)
+        return write_table(encoder.pack(encoded, ["qid"], description_text(), "meaning"), f"{output}/entities")
 
     def write_aliases() -> int:
         numbered = AliasIndex.of(entities, aliases, order_by).numbered()

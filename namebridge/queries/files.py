@@ -8,6 +8,7 @@ from namebridge.plans import ingest_jobs
 from namebridge.queries.inputs import Inputs
 from namebridge.scratch import work_folder
 from namebridge.sources.tables import read_csv
+from namebridge.sources.tsv_files import lines_of
 
 
 def kb_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +35,7 @@ def lookup_results_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def adjacency_file_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every knowledge-base entity's link list from the adjacency files."""
     inputs, output = Inputs(spark, data_dir), work_folder(spark, "link-lists")
-    ingest_jobs.fetch_link_lists(inputs.files("adjacency_tsv"), inputs["kb_entities"], output)
+    ingest_jobs.fetch_link_lists(lines_of(inputs.files("adjacency_tsv")), inputs["kb_entities"], output)
     return spark.read.parquet(f"{output}/rows")
 
 

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from namebridge.operators import disambiguation, graph, hierarchies, relations
 from namebridge.operators.entity_pairs import closest_by_relations
-from namebridge.plans import graph_jobs
+from namebridge.operators.knowledge_base import KnowledgeBase
+from namebridge.plans import end_to_end, graph_jobs
 from namebridge.queries.inputs import Inputs
 from namebridge.scratch import work_folder
 from namebridge.sources.tables import read_edges, read_relation_files
@@ -15,8 +17,9 @@ from namebridge.sources.tables import read_edges, read_relation_files
 def kg_harvest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held relations of the default properties, plus those harvested for ids that had none."""
     inputs, output = Inputs(spark, data_dir), work_folder(spark, "relations")
+    held = inputs["relation_rows"].where(F.col("reln_type").isin(*relations.DEFAULT_PROPERTIES))
     graph_jobs.harvest_relations(
-        inputs["kb_entities"], "qid", relations.DEFAULT_PROPERTIES, inputs.snapshot(), output, inputs["relation_rows"]
+        inputs["kb_entities"], "qid", relations.DEFAULT_PROPERTIES, inputs.snapshot(), output, held
     )
     return read_relation_files(spark, output)
 
@@ -102,6 +105,22 @@ def disambiguate_in_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return _chosen_links(Inputs(spark, data_dir), "rounds")
 
 
+def disambiguate_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ambiguous name resolved by the page's unambiguous entities or, if it has none, by its other names."""
+    inputs, output = Inputs(spark, data_dir), work_folder(spark, "chosen-links")
+    graph_jobs.disambiguate(inputs["mentions"], inputs.index(), kg_edges_build(spark, data_dir), output, "fallback")
+    return spark.read.parquet(output)
+
+
+def harvest_to_graph_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dictionary mention, linked through the graph of the held and the freshly harvested relations."""
+    inputs, work = Inputs(spark, data_dir), work_folder(spark, "graph-links")
+    kb = KnowledgeBase.of(inputs["kb_entities"], inputs["kb_aliases"])
+    sources = inputs["doc_pages"], kb, inputs.snapshot(), inputs["relation_rows"]
+    end_to_end.link_through_graph(*sources, relations.DEFAULT_PROPERTIES, work)
+    return spark.read.parquet(f"{work}/links")
+
+
 def disambiguation_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ambiguous name, how often the two graph routes agree with each other and with the stored links."""
     inputs = Inputs(spark, data_dir)

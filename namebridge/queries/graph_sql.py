@@ -1,6 +1,7 @@
 """The results of the graph queries, stated in DuckDB SQL. Scores are computed pair by pair, as they are defined."""
 
 from namebridge.queries.inputs_sql import CANDIDATES, EDGES, SNAPSHOT
+from namebridge.queries.pages_sql import MENTIONS_DICTIONARY
 
 _PROPERTIES = "('P27', 'P39', 'P102', 'P108', 'P463')"
 
@@ -151,6 +152,24 @@ DISAMBIGUATE_BY_REFERENCES = f"WITH {_SCORES} {_chosen('by_references')}"
 DISAMBIGUATE_BY_WEIGHTED_REFERENCES = f"""
 WITH {_SCORES} {_chosen("(SELECT * REPLACE (weighted_score AS score) FROM by_references)")}"""
 
+DISAMBIGUATE_WITH_FALLBACK = f"""
+WITH {_SCORES}
+SELECT page_key, entity_name, qid, 'references' AS route, score
+FROM ({_chosen("by_references")}) SEMI JOIN anchors USING (page_key)
+UNION ALL
+SELECT page_key, entity_name, qid, 'targets', score FROM ({_chosen("by_targets")}) ANTI JOIN anchors USING (page_key)"""
+
+HARVEST_TO_GRAPH_LINKS = f"""
+WITH harvested AS (FROM ({KG_HARVEST}) UNION ALL FROM relation_rows WHERE reln_type NOT IN {_PROPERTIES}),
+mentions AS MATERIALIZED ({MENTIONS_DICTIONARY}),
+choices AS (WITH relation_rows AS (FROM harvested) FROM ({DISAMBIGUATE_WITH_FALLBACK})),
+{CANDIDATES}
+SELECT page_key, span_start, span_end, entity_name, coalesce(c.qid, o.qid) AS qid, e.label,
+       coalesce(route, 'unique') AS route, score
+FROM mentions LEFT JOIN choices c USING (page_key, entity_name)
+LEFT JOIN (SELECT entity_name, qid FROM options WHERE candidates = 1) o USING (entity_name)
+LEFT JOIN kb_entities e ON e.qid = coalesce(c.qid, o.qid)"""
+
 DISAMBIGUATION_AGREEMENT = f"""
 WITH {_SCORES},
 stored AS (SELECT page_key, entity_name, list(qid) FILTER (qid <> 'NIL') AS qids FROM mentions GROUP BY ALL)

@@ -16,11 +16,10 @@ from namebridge.operators.vectors import TextEncoder, encode_entities
 from namebridge.plans import kb_jobs
 from namebridge.queries.inputs import Inputs
 from namebridge.scratch import work_folder
+from namebridge.sources.schemas import ALIAS_FILE, ENTITY_FILE, KB_FILE_HEADERS
 from namebridge.sources.stores import load_index_aliases, load_kb
 from namebridge.sources.tables import read_csv
 
-_ENTITY_FILE = "qid string, label string, description string, instance_of string"
-
 
 def kb_base_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The base knowledge base built from the four office-holder lists: its three tables, stacked."""
@@ -44,8 +43,8 @@ def kb_format_list(spark: SparkSession, data_dir: str) -> DataFrame:
     kb_jobs.format_list(inputs.lists("review"), ("item", "label", "description"), inputs.snapshot(), entities, aliases)
     return _one_table(
         {
-            "entities": read_csv(spark, entities, _ENTITY_FILE),
-            "aliases": read_csv(spark, aliases, "qid string, label string, sitelinks int"),
+            "entities": read_csv(spark, entities, ENTITY_FILE, KB_FILE_HEADERS),
+            "aliases": read_csv(spark, aliases, f"{ALIAS_FILE}, sitelinks int", KB_FILE_HEADERS),
         }
     )
 
@@ -65,8 +64,8 @@ def kb_format_list_with_aliases(spark: SparkSession, data_dir: str) -> DataFrame
     )
     return _one_table(
         {
-            "entities": read_csv(spark, entities, _ENTITY_FILE),
-            "aliases": read_csv(spark, aliases, "qid string, label string"),
+            "entities": read_csv(spark, entities, ENTITY_FILE, KB_FILE_HEADERS),
+            "aliases": read_csv(spark, aliases, ALIAS_FILE, KB_FILE_HEADERS),
         }
     )
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from namebridge.functions.entity_types import PERSON
 from namebridge.operators import hierarchies
+from namebridge.operators.mention_reports import latest_mention_lists
 from namebridge.operators.snapshot import describe_with_aliases
-from namebridge.plans import link_jobs
+from namebridge.plans import ingest_jobs, link_jobs
 from namebridge.queries.inputs import Inputs
 from namebridge.scratch import work_folder
 from namebridge.sources.tables import read_csv
@@ -70,6 +71,19 @@ def unlinked_search(spark: SparkSession, data_dir: str, least: int = 20, most: i
     return read_csv(spark, output, _WORKLIST)
 
 
+def gather_to_worklists(spark: SparkSession, data_dir: str, least: int = 20, most: int = 50) -> DataFrame:
+    """The same worklists from one CSV table of all earlier tagging: JSON files, tab-separated files, stored pages."""
+    inputs, work = Inputs(spark, data_dir), work_folder(spark, "gathered-worklists")
+    files = {"json": inputs.files("ner_json"), "csv": inputs.files("ner_tsv")}
+    stored_pages = latest_mention_lists(inputs["mentions"])
+    ingest_jobs.gather_mentions(files, stored_pages, inputs["kb_entities"], f"{work}/gathered")
+    mentions = ingest_jobs.read_gathered_mentions(spark, f"{work}/gathered/rows")
+    link_jobs.write_worklists(
+        mentions, inputs.snapshot(), least, most, f"{work}/lists/person", f"{work}/lists/location"
+    )
+    return read_csv(spark, f"{work}/lists", _WORKLIST)
+
+
 def title_redirect_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entity that each encyclopedia title leads to, through any number of redirects."""
     return hierarchies.resolve_titles(Inputs(spark, data_dir)["page_titles"])

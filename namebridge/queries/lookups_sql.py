@@ -1,6 +1,8 @@
 """The results of the lookup queries, stated in DuckDB SQL."""
 
+from namebridge.queries.files_sql import FILE_MENTIONS
 from namebridge.queries.inputs_sql import PUBLISHED, SNAPSHOT, UNLINKED
+from namebridge.queries.mentions_sql import MENTION_JSON_EXPORT
 
 _TITLE_CASED = r"""
     coalesce(array_to_string(list_transform(
@@ -77,6 +79,16 @@ FROM counted
 LEFT JOIN (SELECT DISTINCT entity_name, person, hits FROM hits) n USING (entity_name, person)
 LEFT JOIN (FROM hits WHERE hits <= 10) USING (entity_name, person)"""
 
+GATHER_TO_WORKLISTS = f"""
+WITH {FILE_MENTIONS},
+gathered AS (
+    SELECT entity AS entity_name, enttype AS entity_type, wikipedia AS qid FROM json_mentions
+    UNION ALL SELECT entity, enttype, wikipedia FROM tsv_mentions
+    UNION ALL
+    SELECT m.entity_name, m.entity_type, m.wikipedia FROM (SELECT unnest(mentions) AS m FROM ({MENTION_JSON_EXPORT}))
+)
+FROM (WITH mentions AS (FROM gathered WHERE entity_name <> '' AND entity_type <> '') FROM ({UNLINKED_SEARCH}))"""
+
 TITLE_REDIRECT_RESOLVE = f"WITH RECURSIVE {_TITLE_ENDS} FROM title_ends"
 
 PERSON_FALLBACK_LINK = f"""

@@ -5,11 +5,12 @@ from namebridge.queries.inputs_sql import (
     PAGE_KEY,
     READY,
     SENTENCES,
+    SNAPSHOT,
     candidates,
     dictionary_matches,
     scored_spans,
 )
-from namebridge.queries.knowledge_base_sql import BASE_TABLES, merged_tables
+from namebridge.queries.knowledge_base_sql import BASE_TABLES, KB_FORMAT_LIST, merged_tables
 
 LINKED = f"WITH RECURSIVE {READY}, {CANDIDATES}, {dictionary_matches()}, {scored_spans()}"
 
@@ -61,6 +62,39 @@ LINK_COLLECTION = f"""{LINKED}
 FROM (SELECT page_key FROM ready) LEFT JOIN links USING (page_key)
 WHERE page_key || '.json' NOT IN (SELECT file_name FROM raw_files WHERE folder = 'ner_json')"""
 
+LINK_OTHER_COLLECTIONS = rf"""
+WITH RECURSIVE ready AS (
+    SELECT origin || '/' || {PAGE_KEY} AS page_key, min(text) AS text
+    FROM (SELECT *, replace(body, '\n', ' ') AS text
+          FROM (SELECT 'documents' AS origin, doc_id::VARCHAR AS doc_id, NULL AS pg, text AS body FROM documents
+                UNION ALL SELECT 'conversations', conv_id::VARCHAR, turn, text FROM conversations
+                UNION ALL SELECT 'annotations', example_id::VARCHAR, NULL, content FROM annotations))
+    WHERE length(text) < 1000000 GROUP BY ALL
+), {CANDIDATES}, {dictionary_matches()}, {scored_spans()}
+SELECT split_part(page_key, '/', 1) AS origin, * REPLACE (split_part(page_key, '/', 2) AS page_key)
+FROM (SELECT page_key FROM ready) LEFT JOIN links USING (page_key)"""
+
+REVIEW_TO_LINK_CHANGES = f"""
+WITH formatted AS MATERIALIZED (
+    SELECT 0 AS row_id, if(table_name = 'entities', 'entity', 'alias') AS kind, qid AS item, label, description
+    FROM ({KB_FORMAT_LIST})
+),
+old_links AS ({LINKED} FROM links),
+new_links AS (
+    WITH RECURSIVE list_rows AS (FROM formatted), {SNAPSHOT}, {merged_tables("kb_entities", "kb_aliases")},
+    merged AS (SELECT qid, description, instance_of FROM new_entities LEFT JOIN new_names USING (qid)),
+    placed AS (
+        SELECT qid, label, row_number() OVER (ORDER BY alias_id NULLS LAST, qid) AS alias_id
+        FROM new_aliases LEFT JOIN kb_aliases USING (qid, label)
+    ),
+    {READY}, {candidates("merged", "placed")}, {dictionary_matches()}, {scored_spans("merged")}
+    FROM links
+)
+SELECT page_key, span_start, span_end, entity_name, o.qid AS old_qid, n.qid AS new_qid,
+       CASE WHEN o.qid IS NULL THEN 'gained' WHEN n.qid IS NULL THEN 'lost' ELSE 'moved' END AS change
+FROM old_links o FULL JOIN new_links n USING (page_key, span_start, span_end, entity_name)
+WHERE o.qid IS DISTINCT FROM n.qid"""
+
 LISTS_TO_LINKED_REPORT = f"""
 WITH RECURSIVE {BASE_TABLES}, {merged_tables("base_entities", "base_aliases")},
 merged AS (SELECT qid, description, instance_of FROM new_entities LEFT JOIN new_names USING (qid)),

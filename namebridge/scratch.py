@@ -62,13 +62,13 @@ def lookup_table(rows: DataFrame, step: int = 1, **totals: Column) -> tuple[Data
 
     Spark learns the size of a computed table only after it has shuffled both sides of the join. Here the bytes are
     counted beforehand: a table within ``MOST_BROADCAST_BYTES`` is marked for broadcast, which spares the other side
-    its shuffle, and a larger one is left to a shuffle join.
+    its shuffle, and a larger one is left to a shuffle join. The figure ``broadcast`` says which it is.
     """
     row_bytes = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in rows.schema)
     table, figures = measured(rows, step, bytes=F.expr(f"sum({row_bytes})"), **totals)
     allowed = not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    fits = (figures["bytes"] or 0) <= MOST_BROADCAST_BYTES
-    return (F.broadcast(table) if allowed and fits else table), figures
+    broadcast = allowed and (figures["bytes"] or 0) <= MOST_BROADCAST_BYTES
+    return (F.broadcast(table) if broadcast else table), figures | {"broadcast": broadcast}
 
 
 def _bytes_of(value: str, kind: DataType) -> str:

@@ -21,7 +21,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # The streams accept rows however late they are, so their state has to be able to outgrow the heap.
+}
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -34,6 +35,13 @@ def build_session(name: str = "namebridge", settings: dict[str, str] | None = No
     return SparkSession.builder.appName(name).config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
 
 
+def keep_stream_state_on_disk(spark: SparkSession) -> None:
+    """Let stream state outgrow the heap, as it must where rows are accepted however late. Own settings are kept."""
+    for name, value in _STATE_ON_DISK.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that call them, so executors need not install the package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

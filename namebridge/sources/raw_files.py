@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from namebridge.functions.frames import stacked
 from namebridge.operators.skew import number_rows
+from namebridge.scratch import lookup_table
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -25,13 +26,48 @@ class Parsed(NamedTuple):
     rejected: DataFrame
 
 
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """Path, folder and name of all files of a folder or pattern, from Spark's listing; none is opened."""
+    # The listing becomes a table inside the JVM; fetching it to Python would take a call per file.
+    paths = _binary_files(spark, path)._jdf.inputFiles()
+    listing = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths)
+    texts = spark._jsparkSession.createDataset(listing, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    uris = DataFrame(texts.toDF(), spark)
+    decoded = F.url_decode(F.replace("value", F.lit("+"), F.lit("%2B")))
+    return uris.select(*_place_columns(F.regexp_replace(decoded, "^([^/]*):///", "$1:/")))
+
+
+def empty_files(spark: SparkSession, path: str) -> DataFrame:
+    """Those of them that have zero bytes, which Spark's readers pass over."""
+    filled = _binary_files(spark, path).select(F.col("path").alias("file_path"))
+    return list_files(spark, path).join(filled, "file_path", "left_anti")
+
+
 def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files of a folder or pattern. Spark does not list files of zero bytes."""
-    return _as_raw_files(spark.read.format("binaryFile").schema(_BINARY_FILE).load(path))
+    """All files of a folder or pattern. Empty ones have no ``written_at``."""
+    empty = empty_files(spark, path).withColumn("content", F.lit(b""))
+    return stacked(_as_raw_files(_binary_files(spark, path)), empty)
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``line`` of text files of any size, which are split over tasks, with its ``file_name``.
+
+    ``line_no`` orders the lines of a file: it is the byte at which a line's split starts, plus its place there.
+    """
+    split = ["_metadata.file_path", "_metadata.file_block_start"]
+    lines = spark.read.text(path, lineSep="\n").select(
+        *split,
+        "_metadata.file_name",
+        F.make_valid_utf8("value").alias("line"),
+        F.monotonically_increasing_id().alias("id"),
+    )
+    firsts, _ = lookup_table(lines.groupBy("file_path", "file_block_start").agg(F.min("id").alias("first")))
+    line_no = (F.col("file_block_start") + F.col("id") - F.col("first") + 1).alias("line_no")
+    return lines.join(firsts, ["file_path", "file_block_start"]).select("file_name", line_no, "line")
 
 
 def stream_files(spark: SparkSession, path: str, files_per_batch: int = 100_000) -> DataFrame:
-    """The files of a folder or pattern as they arrive."""
+    """The files of a folder or pattern as they arrive. Those of zero bytes never do."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
     return _as_raw_files(reader.option("maxFilesPerTrigger", files_per_batch).load(path))
 
@@ -55,12 +91,18 @@ def file_columns(files: DataFrame) -> list[str]:
     return [name for name in files.columns if name != "content"]
 
 
+def _binary_files(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.format("binaryFile").schema(_BINARY_FILE).load(path)
+
+
 def _as_raw_files(files: DataFrame) -> DataFrame:
-    steps = F.split("path", "/")
-    return files.select(
-        F.col("path").alias("file_path"),
+    return files.select(*_place_columns(F.col("path")), "content", F.col("modificationTime").alias("written_at"))
+
+
+def _place_columns(path: Column) -> list[Column]:
+    steps = F.split(path, "/")
+    return [
+        path.alias("file_path"),
         F.element_at(steps, -2).alias("folder"),
         F.element_at(steps, -1).alias("file_name"),
-        "content",
-        F.col("modificationTime").alias("written_at"),
-    )
+    ]

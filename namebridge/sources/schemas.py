@@ -39,6 +39,8 @@ TABLES = {
 }
 
 EDGES = "head string, type string, tail string"
+ENTITY_FILE = "qid string, label string, description string, instance_of string"
+ALIAS_FILE = "qid string, label string"
 
 # The headers of entity, alias and relation CSV files, by column.
 KB_FILE_HEADERS = {

@@ -12,7 +12,13 @@ from namebridge.sources import folders
 
 _OPTIONS = {
     "parquet": {},
-    "csv": {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
+    "csv": {
+        "header": True,
+        "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+    },
     "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"},
 }
 
@@ -54,7 +60,9 @@ def append_csv_groups(rows: DataFrame, path: str, group: str, headers: Mapping[s
         written = _save(_headed(rows.withColumn("group", F.col(group)), headers), staged, "csv", partitionBy="group")
         for name in folders.names_in(spark, staged):
             if name.startswith("group="):
-                folders.publish(spark, f"{staged}/{name}", f"{path}/{name.removeprefix('group=')}/{run}")
+                # Readers skip names that start with a dot or an underscore, so those keep their prefix.
+                folder = name if name.startswith(("group=.", "group=_")) else name.removeprefix("group=")
+                folders.publish(spark, f"{staged}/{name}", f"{path}/{folder}/{run}")
     return written
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +13,9 @@ from namebridge.operators.knowledge_base import KnowledgeBase
 from namebridge.operators.vectors import TextEncoder
 from namebridge.sources import folders
 from namebridge.sources.schemas import TABLES
+from namebridge.sources.sinks import write_json, write_table
 from namebridge.sources.tables import read_table
+from namebridge.steps import together
 
 KB_SCHEMAS = {
     "entities": "qid string, description string",
@@ -19,7 +24,8 @@ KB_SCHEMAS = {
 }
 MENTION_LIST = "array<struct<span_start:int,span_end:int,entity_type:string,entity_name:string,wikipedia:string>>"
 
-_INDEX_ENTITIES = "qid string, description string, instance_of string, vector array<double>, freq int"
+_LINKED_PAGES = f"page_key string, mentions {MENTION_LIST}"
+_INDEX_ENTITIES = "qid string, description string, instance_of string, vector array<double>, freq int, meaning binary"
 _INDEX_ALIASES = "label string, qid string, candidate_no int, candidates int, prior double"
 
 
@@ -46,13 +52,38 @@ def load_encoder(spark: SparkSession, index_folder: str) -> TextEncoder:
     return TextEncoder(read_table(spark, f"{index_folder}/word_vectors", "word_vectors"))
 
 
+def publish_linked_pages(lists: DataFrame, keys: DataFrame, folder: str) -> int:
+    """Add a folder with pages' mention lists as JSON and their keys as Parquet. It appears whole or not at all."""
+    spark = lists.sparkSession
+    with folders.staging(spark, folder) as staged:
+        written = together(
+            spark,
+            pages=partial(write_json, lists, f"{staged}/pages"),
+            keys=partial(write_table, keys.select("page_key"), f"{staged}/keys"),
+        )
+        folders.publish(spark, staged, f"{folder}/slice-{uuid.uuid4().hex}")
+    return written["pages"]
+
+
 def load_linked_pages(spark: SparkSession, folder: str) -> DataFrame:
     """``page_key`` and ``mentions`` of every page that linking runs have written to a folder."""
-    schema = f"page_key string, mentions {MENTION_LIST}"
-    return spark.read.schema(schema).json([folder] if folders.exists(spark, folder) else [])
+    slices, loose_files = _linked_parts(spark, folder)
+    return spark.read.schema(_LINKED_PAGES).json([f"{path}/pages" for path in slices] + loose_files)
+
+
+def load_linked_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``page_key`` of those pages. Only JSON files that lie outside of the slices have to be parsed for it."""
+    slices, loose_files = _linked_parts(spark, folder)
+    reader = spark.read.schema("page_key string")
+    return reader.parquet(*[f"{path}/keys" for path in slices]).union(reader.json(loose_files))
 
 
 def keys_of_mention_files(files: DataFrame) -> DataFrame:
     """The ``page_key`` of each file named ``<page key>.json``, whatever it holds."""
     named = files.where(F.col("file_name").endswith(".json"))
     return named.select(F.regexp_replace("file_name", r"\.json\z", "").alias("page_key"))
+
+
+def _linked_parts(spark: SparkSession, folder: str) -> tuple[list[str], ...]:
+    names = folders.names_in(spark, folder)
+    return tuple([f"{folder}/{name}" for name in names if name.startswith(kind)] for kind in ("slice-", "part-"))

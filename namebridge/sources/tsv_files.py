@@ -16,7 +16,7 @@ _ADJACENCY_LINE = rf"\A[0-9]{{1,18}}\t[ \r]*\[(?:{_INTEGER}(?:,{_INTEGER})*+|[ \
 
 def parse_mention_tsv(files: DataFrame) -> Parsed:
     """Older per-page mention files, with lines of name, start, end, type and id. Empty fields are null."""
-    lines = _lines(files).withColumn("line", F.regexp_replace("line", r"\r\z", ""))
+    lines = lines_of(files).withColumn("line", F.regexp_replace("line", r"\r\z", ""))
     usable = F.col("line").rlike(_MENTION_LINE)
     rows = lines.where(usable).select(
         *file_columns(files),
@@ -29,15 +29,16 @@ def parse_mention_tsv(files: DataFrame) -> Parsed:
     return Parsed(rows, _rejected(lines, usable))
 
 
-def parse_adjacency_tsv(files: DataFrame) -> Parsed:
-    """Link files, with lines of an id number (``head``), a JSON list of id numbers (``tails``) and counts."""
-    lines = _lines(files).withColumn("tails", F.from_json(_field(1), "array<bigint>"))
+def parse_adjacency_lines(lines: DataFrame) -> Parsed:
+    """The lines of link files: an id number (``head``), a JSON list of id numbers (``tails``) and counts."""
+    lines = lines.withColumn("tails", F.from_json(_field(1), "array<bigint>"))
     usable = F.col("line").rlike(_ADJACENCY_LINE) & F.col("tails").isNotNull()
     rows = lines.where(usable).select("file_name", "line_no", _field(0).try_cast("bigint").alias("head"), "tails")
     return Parsed(rows, _rejected(lines, usable))
 
 
-def _lines(files: DataFrame) -> DataFrame:
+def lines_of(files: DataFrame) -> DataFrame:
+    """Each ``line`` of ``raw_files`` with its ``line_no`` from 1."""
     lines = F.split(F.make_valid_utf8(F.col("content").cast("string")), "\n")
     numbered = spread(files).select(*file_columns(files), F.posexplode(lines).alias("line_no", "line"))
     return numbered.withColumn("line_no", F.col("line_no") + 1)

@@ -9,7 +9,6 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from functools import partial
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,10 +22,11 @@ from namebridge.operators.relations import adjacency, as_edges, numbered_edges
 from namebridge.operators.skew import first_row, top_rows
 from namebridge.plans.ingest_jobs import MENTION_PARSERS
 from namebridge.plans.link_jobs import Tagger
-from namebridge.steps import together
 from namebridge.scratch import checkpointed
+from namebridge.session import keep_stream_state_on_disk
 from namebridge.sources.sinks import write_table
 from namebridge.sources.stores import MENTION_LIST
+from namebridge.steps import together
 from namebridge.streaming.table import StreamTable
 
 _SECONDS_PER_DAY = 86_400
@@ -45,6 +45,7 @@ class TableStream(ABC):
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the stream, by default to run until it has taken in what is there now."""
+        keep_stream_state_on_disk(self.spark)
         return (
             self.select(self._arrivals)
             .writeStream.outputMode("update")
@@ -89,11 +90,8 @@ class LinkedPages(TableStream):
         self._tagger = tagger
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        pages = ready_pages(batch).select("page_key", "page_id", "text").persist(StorageLevel.DISK_ONLY)
-        try:
-            self.table.upsert(mention_lists(pages.select("page_key", "page_id"), self._tagger(pages)), batch_id)
-        finally:
-            pages.unpersist()
+        pages = checkpointed(ready_pages(batch).select("page_key", "page_id", "text"))
+        self.table.upsert(mention_lists(pages.select("page_key", "page_id"), self._tagger(pages)), batch_id)
 
     def merge(self, rows: DataFrame) -> DataFrame:
         return first_row(rows, "page_key", "page_id")

@@ -1,12 +1,15 @@
 """The commands, chained over plain files as a user would chain them."""
 
 import json
+import shutil
 
 import pytest
 
 from namebridge.cli import main
 from namebridge.operators.knowledge_base import KnowledgeBase
-from namebridge.plans.kb_jobs import save_kb
+from namebridge.operators.linking import listed_mentions
+from namebridge.plans.kb_jobs import build_index, save_kb
+from namebridge.sources.stores import load_linked_pages
 from tests.support import rows_of, table
 
 
@@ -55,16 +58,128 @@ def test_mention_files_in_real_folders_are_gathered_and_streamed(spark, tmp_path
     contents = {
         "ner_json/a b_1.json": '[{"wikipedia": "Q1"}]',
         "ner_json/c_1.json": "[{",
+        "ner_json/empty_1.json": "",
         "ner_tsv/d.tsv": "A\t0\t1\tORG\t",
     }
     for name, content in contents.items():
         (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "in" / name).write_text(content)
 
-    assert run("gather-files --folder @in/ner_json --file-type json --kb @kb --output @all")["quarantined"] == 1
+    assert run("gather-files --folder @in/ner_json --file-type json --kb @kb --output @all")["quarantined"] == 2
     gathered = spark.read.csv(f"{tmp_path}/all/rows", header=True)
     assert rows_of(gathered, "file", "item_label") == [("a b_1.json", "Ana")]
     assert run("stream --kind mention-files --arrivals @in --kb @kb --folder @totals") == {"rows": 2}
+    assert rows_of(spark.read.parquet(f"{tmp_path}/totals/quarantine/empty")) == [("empty_1.json",)]
+
+
+@pytest.fixture(scope="module")
+def stored(spark, tmp_path_factory):
+    """A folder with a tiny knowledge base, its index and the tables that commands read."""
+    folder = tmp_path_factory.mktemp("stored")
+    tables = {
+        "source_items": ("qid label description sitelinks", [("Q3", "Cy", "sailor", 1)]),
+        "source_claims": (
+            "qid prop claim_value truthy",
+            [(qid, "P31", "Q5", True) for qid in ("Q2", "Q3")] + [("Q2", "P27", "Q9", True)],
+        ),
+        "doc_pages": ("collection doc_id body", [("cables", "d", "Bo met Cy at sea."), ("cables", "e", "Nobody.")]),
+        "word_vectors": ("word vector", [("sea", [1.0] * 300)]),
+        "mentions": (
+            "page_key entity_name entity_type qid",
+            [("d", "Cy", "PERSON", "NIL"), ("d", "Ana", "PERSON", "")],
+        ),
+        "page_titles": ("title qid", [("Cy", "Q3")]),
+    }
+    for name, (columns, rows) in tables.items():
+        table(spark, name, columns, rows).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    entities = table(
+        spark,
+        "kb_entities",
+        "qid label description instance_of",
+        [("Q1", "Ana", "sea", "human"), ("Q2", "Bo", "law", None)],
+    )
+    aliases = table(spark, "kb_aliases", "qid label", [("Q1", "Ana"), ("Q1", "Bo"), ("Q2", "Bo")])
+    save_kb(KnowledgeBase.of(entities, aliases), f"{folder}/kb")
+    build_index(entities, aliases, spark.read.parquet(f"{folder}/word_vectors.parquet"), f"{folder}/index")
+    return folder
+
+
+def test_models_are_trained_from_annotation_files_and_applied(spark, stored, tmp_path, run):
+    examples = {
+        "people": ("Bo met us at sea.", "Bo", 0, 2, "PERSON"),
+        "ships": ("so they all met Cy at sea.", "Cy", 16, 18, "SHIP"),
+    }
+    for name, (content, *entry) in examples.items():
+        (tmp_path / f"{name}.json").write_text(
+            json.dumps([{"content": content, "entities": [entry], "wiki": "Q2"}] * 10)
+        )
+    assert run(
+        "train-recognizer --annotation-files @people.json --iterations 10 --hash-width 512 --model @base"
+    )["labels"] == 1
+    saved = {path: path.read_bytes() for path in tmp_path.glob("base/*/part-*")}
+    assert run(
+        "train-recognizer --annotation-files @ships.json --iterations 10 --base-model @base --model @further"
+    )["labels"] == 2
+    assert saved == {path: path.read_bytes() for path in tmp_path.glob("base/*/part-*")}
+    assert run(f"train-linker --example-files @people.json --index {stored}/index --model @linker")[
+        "test_accuracy"
+    ] == 1
+
+    (tmp_path / "done").mkdir()
+    (tmp_path / "done" / "e_None.json").touch()
+    options = f"--index {stored}/index --recognizer @further --linker @linker --done-files @done"
+    assert run(f"link --pages {stored}/doc_pages.parquet {options} --output @linked")["pages"] == 1
+    linked = listed_mentions(load_linked_pages(spark, f"{tmp_path}/linked"))
+    assert rows_of(linked, "entity_name", "entity_type", "qid") == [("Bo", "PERSON", "Q2"), ("Cy", "SHIP", "NIL")]
+    assert run(
+        f"train-word-vectors --pages {stored}/doc_pages.parquet --kb {stored}/kb --output @vectors"
+    ) == {"words": 8}
+    assert run(f"classify-entities --kb {stored}/kb --model @kinds")["rows"] == 1
+
+
+def test_unlinked_names_are_followed_up(spark, stored, tmp_path, run):
+    (tmp_path / "gathered.csv").write_text(",wikipedia,enttype,entity\n0,NIL,PERSON,CY\n1,,PERSON,CY\n2,NIL,,CY\n")
+    outputs = "--person-output @people --location-output @places"
+    assert run(f"search-unlinked --gathered @gathered.csv --snapshot {stored} --least 1 {outputs}") == {
+        "person": 1,
+        "location": 0,
+    }
+    mentions = f"--mentions {stored}/mentions.parquet"
+    run(f"link-by-title {mentions} --titles {stored}/page_titles.parquet --output @titled")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/titled/looked_up")) == [("Cy", "Q3")]
+    run(f"relink {mentions} --index {stored}/index --output @relinked")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/relinked"), "entity_name", "qid") == [("Ana", "Q1"), ("Cy", "NIL")]
+
+
+def test_files_are_ingested_and_appended(stored, tmp_path, run):
+    (tmp_path / "new.csv").write_text("WikidataID,itemLabel\nQ1,Other\nQ3,Cy\n")
+    (tmp_path / "links.tsv").write_text("1\t[2]\t1\nbroken\n")
+    shutil.copytree(stored / "kb", tmp_path / "kb")
+    assert run("ingest --kind kb --folder @new.csv --output @ingested") == {"rows": 2, "quarantined": 0}
+    assert run("append-kb --kb @kb --entity-files @new.csv") == {"aliases": 1, "std_name": 1, "entities": 1}
+    assert run("fetch-links --folder @links.tsv --kb @kb --output @fetched") == {"rows": 3, "quarantined": 1}
+
+
+def test_the_chains_and_a_source_with_its_own_columns(spark, stored, tmp_path, run):
+    inputs = f"--pages {stored}/doc_pages.parquet --kb {stored}/kb --snapshot {stored}"
+    run(f"link-through-graph {inputs} --work @graph")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/graph/links")) == [
+        ("d_None", 0, 2, "Bo", "Q2", "Bo", "targets", 0.0)
+    ]
+    assert run(f"link-through-graph {inputs} --work @graph") == {}
+
+    (tmp_path / "checked.csv").write_text("WikidataID,itemLabel,en_description\nQ3,Cy,\nQ1,Ana,law\nQ2,Bo,sea\n")
+    run(f"review --entity-list @checked.csv {inputs} --word-vectors {stored}/word_vectors.parquet --work @review")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/review/changes")) == [
+        ("d_None", 0, 2, "Bo", "Q1", "Q2", "moved"),
+        ("d_None", 7, 9, "Cy", None, "Q3", "gained"),
+    ]
+    source = f"--table {stored}/page_titles.parquet --name titles --id-column qid --body-column title"
+    assert [run(f"link-source {source} --index {stored}/index --output @own")["pages"] for _ in range(2)] == [1, 0]
+
+
+def test_the_whole_chain_runs_over_a_tables_folder(tables, run):
+    assert run(f"run-all --tables {tables} --work @work")["totals"]["rows"] > 0
 
 
 def test_a_ready_made_query_runs_by_name(tables, run):

@@ -7,13 +7,15 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from namebridge.plans import ingest_jobs
 from namebridge.queries.files import kb_csv_ingest
 from namebridge.sources.collections import SourceLayout, union_sources
 from namebridge.sources.csv_files import parse_kb_files, read_list_files
+from namebridge.sources.raw_files import read_files, read_lines
 from namebridge.sources.sinks import append, write_csv, write_table
-from namebridge.sources.tables import read_csv
+from namebridge.sources.tables import read_csv, read_edges, read_relation_files
 from tests.support import assert_same_rows, files, rows_of, table
 
 csv.field_size_limit(1 << 20)
@@ -86,12 +88,62 @@ def test_gathering_quarantines_broken_lines_but_not_blank_ones(spark, tmp_path):
 
 
 def test_csv_output_reads_back_unchanged(spark, tmp_path):
-    values = [None, "", " a ", "a\rb", "a\r\nb", "\n", '"', 'a\\"', "#x", ",", "\\N", "😀", "x" * 30_000]
+    values = [
+        None,
+        "",
+        " a ",
+        "a\rb",
+        "a\r\nb",
+        "\n",
+        '"',
+        'a\\"',
+        "#x",
+        ",",
+        "\\N",
+        "😀",
+        "\uffff",
+        '\0"',
+        "x" * 30_000,
+    ]
     rows = spark.createDataFrame([(a, b, 1) for a in values for b in values], "a string, b string, n int")
     write_csv(rows, str(tmp_path))
     assert rows_of(read_csv(spark, str(tmp_path), "a string, b string, n int")) == rows_of(rows)
 
 
+def test_csv_columns_are_found_by_header_and_other_headers_are_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(",head,tail,type\n0,Q1,Q2,P27\n")
+    assert rows_of(read_edges(spark, str(tmp_path))) == rows_of(read_edges(spark, f"{tmp_path}/a.csv")) == [
+        ("Q1", "P27", "Q2")
+    ]
+    (tmp_path / "b.csv").write_text(",type,head,tail\n0,P27,Q1,Q2\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_edges(spark, str(tmp_path)).collect()
+    with pytest.raises(ValueError, match="lacks WikidataID"):
+        read_relation_files(spark, f"{tmp_path}/a.csv")
+
+
+def test_one_large_edge_or_adjacency_file_is_read_by_several_tasks(spark, tmp_path):
+    (tmp_path / "edges.csv").write_text("head,type,tail\n" + "".join(f"Q{n},P27,Q{n + 1}\n" for n in range(500_000)))
+    edges = read_edges(spark, f"{tmp_path}/edges.csv")
+    assert edges.select(F.spark_partition_id()).distinct().count() > 1 and edges.count() == 500_000
+
+    (tmp_path / "links.tsv").write_text("broken\n" + "".join(f"{n % 400_000}\t[{n}]\t1\n" for n in range(800_000)))
+    lines, entities = read_lines(spark, f"{tmp_path}/links.tsv"), table(
+        spark, "kb_entities", "qid", [("Q7",), ("Q399999",)]
+    )
+    assert lines.select(F.spark_partition_id()).distinct().count() > 1
+    ingest_jobs.fetch_link_lists(lines, entities, f"{tmp_path}/out")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/rows")) == [("Q399999", [399_999]), ("Q7", [7])]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/quarantine")) == [("links.tsv", 1, "broken")]
+
+
+def test_empty_files_of_a_real_folder_are_read(spark, tmp_path):
+    contents = {"a b+%41.json": b"", "c d+%41.json": b"[]", "e.json": b""}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    assert rows_of(read_files(spark, str(tmp_path)), "file_name", "content") == list(contents.items())
+
+
 def test_only_an_earlier_output_is_replaced(spark, tmp_path):
     write_table(spark.range(3), str(tmp_path))
     assert write_table(spark.range(2), str(tmp_path)) == spark.read.parquet(str(tmp_path)).count() == 2

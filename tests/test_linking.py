@@ -7,11 +7,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from namebridge import scratch
 from namebridge.operators.aliases import AliasIndex
 from namebridge.operators.dictionary import MOST_FILTER_SLOTS, Dictionary
 from namebridge.operators.linking import DictionaryLinker, listed_mentions
 from namebridge.operators.mention_reports import audit_spans
-from namebridge.operators.pages import page_statuses, sample_pages, sentences
+from namebridge.operators.pages import page_statuses, sample_pages, sentences, unfinished_pages
 from namebridge.operators.vectors import MOST_BROADCAST_WORDS, TextEncoder
 from namebridge.plans import end_to_end, kb_jobs, link_jobs
 from namebridge.queries.inputs import Inputs
@@ -111,7 +112,7 @@ def test_a_sample_is_exact_repeatable_and_even(spark, data_root):
     assert sample_pages(pages, 10_000).count() == len(ids)
 
 
-def test_a_restart_links_only_the_unfinished_pages(spark, kb, word_vectors, tmp_path):
+def test_a_later_run_links_only_the_unfinished_pages(spark, kb, word_vectors, tmp_path):
     index, output = f"{tmp_path}/index", f"{tmp_path}/linked"
     kb_jobs.build_index(*kb, word_vectors, index)
     rows = [
@@ -132,6 +133,59 @@ def test_a_restart_links_only_the_unfinished_pages(spark, kb, word_vectors, tmp_
     ]
 
 
+def whole_text_tagger(pages):
+    """Makes each page's text its only mention, which shows what was tagged."""
+    return pages.selectExpr(
+        "page_key", "0 span_start", "1 span_end", "text entity_name", "'ORG' entity_type", "'Q1' qid"
+    )
+
+
+def linked_texts(spark, output):
+    return rows_of(listed_mentions(load_linked_pages(spark, str(output))), "page_key", "entity_name")
+
+
+@pytest.mark.parametrize("part", [{"collections": ["papers"]}, {"sample_size": 12}], ids=["collection", "sample"])
+def test_a_partial_run_never_links_a_redelivered_row(spark, tmp_path, part):
+    rows = [(collection, f"d{number}", collection) for collection in ("cables", "papers") for number in range(10)]
+    pages = table(spark, "doc_pages", "collection doc_id body", [*rows, ("papers", "e", "papers")])
+    assert 0 < link_jobs.link_pages(pages, whole_text_tagger, str(tmp_path), **part)["pages"] < 11
+    link_jobs.link_pages(pages, whole_text_tagger, str(tmp_path))
+    assert linked_texts(spark, tmp_path) == [
+        *((f"d{number}_None", "cables") for number in range(10)),
+        ("e_None", "papers"),
+    ]
+
+
+def test_a_stopped_run_keeps_its_slices_and_the_restart_tags_only_the_rest(spark, tmp_path):
+    pages = table(spark, "doc_pages", "doc_id body", [(f"d{number}", f"text {number}") for number in range(10, 50)])
+    tagged = []
+
+    def tagger(part):
+        tagged.append(rows_of(part))
+        return whole_text_tagger(part.where("assert_true(text = '', 'stopped') IS NULL") if len(tagged) == 3 else part)
+
+    with pytest.raises(Exception, match="stopped"):
+        link_jobs.link_pages(pages, tagger, str(tmp_path), slice_characters=70)
+    kept = linked_texts(spark, tmp_path)
+    assert kept == sorted(tagged[0] + tagged[1])
+    assert link_jobs.link_pages(pages, tagger, str(tmp_path))["pages"] == 40 - len(kept)
+    everything = [(f"d{number}_None", f"text {number}") for number in range(10, 50)]
+    assert linked_texts(spark, tmp_path) == sorted(kept + tagged[3]) == everything
+
+
+@pytest.mark.parametrize("finished", [3, 97])
+def test_finished_pages_are_dropped_without_a_shuffle_of_texts(spark, tmp_path, monkeypatch, finished):
+    monkeypatch.setattr(scratch, "MOST_BROADCAST_BYTES", 1000)
+    table(spark, "doc_pages", "doc_id body", [(str(number), "text") for number in range(100)]).write.parquet(
+        f"{tmp_path}/in"
+    )
+    done = spark.range(finished).selectExpr("concat(id, '_None') AS page_key")
+    left = unfinished_pages(spark.read.parquet(f"{tmp_path}/in"), done).pages
+    plan = left._jdf.queryExecution().executedPlan().toString()
+    assert ("LeftSemi" if finished == 97 else "LeftAnti") in plan and "Exchange hash" not in plan and "Sort" not in plan
+    assert rows_of(left, "page_key") == sorted((f"{number}_None",) for number in range(finished, 100))
+
+
 def test_the_chain_continues_after_its_last_finished_stage(spark, tables, tmp_path, monkeypatch):
     inputs = Inputs(spark, str(tables))
 

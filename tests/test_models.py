@@ -1,12 +1,13 @@
 """The models, measured on data that they were not trained on."""
 
 import random
+import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from namebridge.functions.entity_types import UNPUBLISHED_TYPES
+from namebridge.functions.entity_types import BASE_LABELS, UNPUBLISHED_TYPES
 from namebridge.models.kind_classifier import fit_kinds, predict_kinds
 from namebridge.models.recognizer import Recognizer
 from namebridge.models.word_vectors import learn_word_vectors
@@ -34,6 +35,19 @@ def test_the_recognizer_finds_the_gold_spans(spark, inputs):
     assert_spans_fit(rows_of(found.drop("label")), dict(rows_of(gold, "example_id", "content")))
 
 
+def test_further_training_adds_new_labels_and_keeps_the_old(spark, inputs):
+    found = rows_of(
+        models.ner_train_further(spark, inputs.folder), "stage", "example_id", "span_start", "span_end", "label"
+    )
+    gold = set(rows_of(valid_spans(inputs.annotations("gold")).drop("entry_no")))
+    new = {span for span in gold if span[-1] not in BASE_LABELS}
+    base, further = ({row[1:] for row in found if row[0] == stage} for stage in ("base", "further"))
+    assert all(2 * len(spans & gold) >= 0.75 * (len(spans) + len(gold)) for spans in (base, further))
+    assert {span[-1] for span in base} <= set(BASE_LABELS)
+    assert len(further & new) >= 0.5 * len(new) >= 5
+    assert len(further & (gold - new)) >= 0.97 * len(base & gold)
+
+
 def test_the_evaluation_accounts_for_every_gold_span(spark, tables):
     scores = models.ner_learned_eval(spark, str(tables)).collect()
     gold = valid_spans(Inputs(spark, str(tables)).annotations("gold")).drop("entry_no").distinct()
@@ -47,7 +61,7 @@ def test_invalid_spans_are_quarantined_and_extra_labels_saved(spark, tmp_path):
     annotations = table(spark, "annotations", "content entities", rows * 3)
     figures = model_jobs.train_recognizer(annotations, str(tmp_path), ["MED"], iterations=10)
     assert figures == {"examples": 12, "quarantined": 6, "labels": 2}
-    assert Recognizer.load(spark, str(tmp_path)).labels == ["MED", "PERSON"]
+    assert rows_of(Recognizer.load(spark, str(tmp_path)).labels) == [("MED",), ("PERSON",)]
     assert rows_of(model_jobs.tag_examples(annotations, str(tmp_path))) == [
         (at, 9, 15, "Ana\tBo", "PERSON") for at in (1, 5, 9)
     ]
@@ -57,7 +71,7 @@ def test_invalid_spans_are_quarantined_and_extra_labels_saved(spark, tmp_path):
 
 def test_a_recognizer_without_examples_finds_nothing(spark):
     texts = table(spark, "annotations", "content", [("Ana Bo",)])
-    assert Recognizer.fit(texts.limit(0)).tag(texts, "example_id", "content").isEmpty()
+    assert Recognizer.untrained(spark).trained(texts.limit(0)).tag(texts, "example_id", "content").isEmpty()
 
 
 def test_the_linker_picks_the_right_candidate(spark, inputs):
@@ -107,6 +121,17 @@ def test_classes_of_held_out_entities_are_predicted(spark, inputs):
     assert np.mean([row.predicted == row.instance_of for row in rows if row.held_out]) >= 0.9
 
 
+def test_tens_of_thousands_of_classes_are_learned(spark, tmp_path):
+    # Each class has a word that four others have too, and a second one that tells it from those.
+    entities = spark.range(240_000).selectExpr(
+        "concat('Q', id) AS qid",
+        "concat('name', abs(hash(id)) % 100000) AS label",
+        "concat('a', id div 30, ' b', id div 6 % 7919, ' c', abs(hash(id, 1)) % 100000) AS description",
+        "concat('class ', id div 6) AS instance_of",
+    )
+    assert model_jobs.classify_entities(entities, str(tmp_path))["held_out_accuracy"] >= 0.85
+
+
 @pytest.mark.parametrize("known_class", [None, "town"])
 def test_with_under_two_classes_there_is_nothing_to_choose(spark, known_class):
     entities = table(spark, "kb_entities", "qid label instance_of", [("Q1", None, known_class), ("Q2", "", None)])
@@ -117,15 +142,21 @@ def test_words_of_one_topic_get_the_nearest_vectors(spark):
     draw = random.Random(9)
     topics = [[f"{topic}{number}" for number in range(12)] for topic in "abcdef"]
     texts = [" ".join(draw.choices([*draw.choice(topics), "the", "THE"], k=20)) for _ in range(300)]
-    rows = spark.createDataFrame([(text,) for text in [*texts, None, "", "rare"]], "text string")
+    rows = spark.createDataFrame([(text,) for text in [*texts, None, "", "alone", "a1 a2 aonce a3 a4"]], "text string")
     vectors = {word: np.array(vector) / np.linalg.norm(vector) for word, vector in learn_word_vectors(rows).collect()}
-    assert set(vectors) - {"the"} == {word for topic in topics for word in topic}
-    for word in set(vectors) - {"the"}:
+    assert set(vectors) == {"the", "alone", "aonce", *(word for topic in topics for word in topic)}
+    for word in set(vectors) - {"the", "alone"}:
         assert max(set(vectors) - {word}, key=lambda other: vectors[word] @ vectors[other])[0] == word[0]
 
 
 def test_learned_vectors_cover_words_that_the_stock_lacks(spark, inputs):
     learned = dict(models.word_vectors_train(spark, inputs.folder).collect())
     stock = {word for (word,) in rows_of(inputs["word_vectors"], "word")}
-    assert len(learned.keys() - stock) > 500
+    used = {word.lower() for (text,) in rows_of(inputs.pages(), "text") for word in re.findall(r"[^\W_]+", text)}
+    assert len(used - stock) > 500 and used <= learned.keys()
     assert np.isfinite(list(learned.values())).all() and np.shape(list(learned.values())) == (len(learned), 300)
+
+
+def test_learned_vectors_link_nearly_as_well_as_the_stock_ones(spark, inputs):
+    accuracy = dict(rows_of(models.word_vectors_link_eval(spark, inputs.folder), "vectors", "accuracy"))
+    assert accuracy["learned"] >= max(0.75, accuracy["stock"] - 0.08, accuracy["none"] + 0.1)

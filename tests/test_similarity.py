@@ -82,6 +82,26 @@ def test_closest_by_relations_finds_every_best_partner(spark, largest_listed):
     )
 
 
+def test_large_sets_of_only_common_tails_nearly_all_find_their_best_partner(spark):
+    draw = np.random.default_rng(3)
+    held = draw.permuted(np.tile(np.arange(50) < 12, (1500, 1)), axis=1).astype(int)
+    overlaps = (held @ held.T - 12 * np.eye(1500)) / 12
+    pairs = spark.createDataFrame(np.argwhere(held).tolist(), "head long, tail long")
+    found = closest_by_relations(pairs, most_holders=20).collect()
+    assert all(0.6 <= overlap == pytest.approx(overlaps[head, other]) for head, other, overlap in found)
+    near_best = sum(overlap >= overlaps[head].max() - 0.1 for head, _, overlap in found)
+    assert near_best >= 0.98 * np.sum(overlaps.max(axis=1) >= 0.6) > 100
+
+
+def test_near_copies_and_huge_sets_find_partners_without_being_paired_up(spark):
+    copies = spark.range(3000).selectExpr(
+        "id AS head", "explode(concat(sequence(1L, 9), sequence(-3 * id - 3, -3 * id - 1)))"
+    )
+    huge = spark.range(12_000).selectExpr("stack(2, -1L, id + 100, -2L, id + 3100)")
+    found = closest_by_relations(copies.union(huge).toDF("head", "tail"))
+    assert rows_of(found.groupBy("overlap").count()) == [(0.75, 3002)]
+
+
 def test_similar_entities_of_the_tables(spark, tables):
     with database(tables) as connection:
         pairs = connection.sql(f"WITH {EDGES} SELECT head, tail FROM edges").fetchall()
@@ -125,6 +145,14 @@ def test_nearest_entities_among_unclustered_equal_and_zero_vectors(spark, differ
     assert_nearest(nearest_entities(rows, block=16), vectors, least_recall=0.95)
 
 
+def test_nearest_entities_through_several_levels_of_cells(spark):
+    draw = np.random.default_rng(9)
+    points = draw.normal(size=(40, 300)).repeat(30, axis=0) + draw.normal(scale=0.6, size=(1200, 300))
+    vectors = [(f"Q{number}", vector) for number, vector in enumerate(points.tolist())]
+    rows = spark.createDataFrame(vectors, "qid string, vector array<double>")
+    assert_nearest(nearest_entities(rows, fan_out=6), vectors, least_recall=0.95)
+
+
 def test_reach_summaries_of_overlapping_runs_combine(spark, tmp_path):
     def run(start, stop):
         return spark.range(start, stop).selectExpr(
