@@ -10,7 +10,8 @@ More fingerprints are given more segments, which skips ever more tile pairs and
 
 import math
 from collections.abc import Iterator
-from itertools import batched, islice, pairwise, repeat
+from itertools import batched, groupby, islice, pairwise, repeat
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -107,15 +108,16 @@ def spanning_links(fingerprints: DataFrame, radius: int, segments: int, tile_siz
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        met = pa.Table.from_batches(batches)
-        own, others = (
-            rows["members"].combine_chunks().flatten().to_numpy().view(np.uint64)
-            for rows in (met.filter(met["at_home"]), met)
-        )
-        heads, tails = _forest(own, others, radius)
-        yield pa.record_batch({"head": heads.view(np.int64), "tail": tails.view(np.int64)})
+        arrivals = (visit for batch in batches for visit in zip(batch["host"].to_pylist(), batch["members"]))
+        for _, at_one_host in groupby(arrivals, itemgetter(0)):
+            guests = (members.values.to_numpy().view(np.uint64) for _, members in at_one_host)
+            for heads, tails in _forest(next(guests), guests, radius):
+                if len(heads):
+                    yield pa.record_batch({"head": heads.view(np.int64), "tail": tails.view(np.int64)})
 
-    return spread_by(visits, "host").groupBy("host").applyInArrow(compare, "head bigint, tail bigint")
+    # A host arrives first and its guests stream past it, so a task holds two tiles however crowded a cell is.
+    queued = spread_by(visits, "host").sortWithinPartitions("host", F.desc("at_home"))
+    return queued.mapInArrow(compare, "head bigint, tail bigint")
 
 
 def _grouped(documents: DataFrame, shingle_words: int, radius: int, tile_size: int) -> DataFrame:
@@ -158,19 +160,27 @@ def _steps(digits: int, radius: int, radix: int) -> Iterator[int]:
         yield from (change + radix * rest for rest in _steps(digits - 1, radius - abs(change), radix))
 
 
-def _forest(own: np.ndarray, others: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
-    """Compare a tile with ``others``, its own members among them; link each that matched to its group's first."""
-    groups, partners = np.arange(len(own)), np.full(len(others), -1)
-    rows = max(_COMPARISONS_PER_STEP // len(own), 1)
+def _forest(own: np.ndarray, guests: Iterator[np.ndarray], radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Links from each guest that matched to one of a tile's members, and from members to their group's first."""
+    groups = np.arange(len(own))
+    _match(own, own, groups, radius)
+    for tile in guests:
+        partners = _match(own, tile, groups, radius)
+        yield tile[partners >= 0], own[partners[partners >= 0]]
+    followers = np.flatnonzero(groups != np.arange(len(own)))
+    yield own[followers], own[groups[followers]]
+
+
+def _match(own: np.ndarray, others: np.ndarray, groups: np.ndarray, radius: int) -> np.ndarray:
+    """For each of ``others``, a member of ``own`` within the radius or -1. All that are within it join one group."""
+    partners, rows = np.full(len(others), -1), max(_COMPARISONS_PER_STEP // len(own), 1)
     for start in range(0, len(others), rows):
         close = np.flatnonzero(np.bitwise_count(others[start : start + rows, None] ^ own) <= radius)
         if len(close):
             guests, hosts = np.divmod(close, len(own))
             partners[start + guests] = hosts
             _unite(groups, hosts, partners[start + guests])
-    matched = np.flatnonzero(partners >= 0)
-    heads, tails = others[matched], own[groups[partners[matched]]]
-    return heads[heads != tails], tails[heads != tails]
+    return partners
 
 
 def _unite(groups: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
