@@ -9,8 +9,9 @@ More fingerprints are given more segments, which skips ever more tile pairs and
 """
 
 import math
+import re
 from collections.abc import Iterator
-from itertools import batched, groupby, islice, pairwise, repeat
+from itertools import batched, chain, groupby, islice, pairwise, repeat, tee
 from operator import itemgetter
 
 import numpy as np
@@ -28,6 +29,8 @@ from namebridge.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 _HASH_SEED = 42
+# A text of any length is split and counted in pieces of bounded size.
+_WHOLE_WORDS = re.compile(rb"(?s).{1,262144}\S*")
 _SHINGLES_PER_VOTE = 1 << 15
 # A cell is a number whose digits are the counts of the segments; twelve segments are the most that fit.
 _MOST_SEGMENTS = 12
@@ -41,8 +44,10 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 
     Words are separated by ASCII white space and have A-Z in lower case. Too few words form one shorter shingle.
     """
-    words = text.lower().split()
-    shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words))))))
+    words = chain.from_iterable(piece[0].lower().split() for piece in _WHOLE_WORDS.finditer(text))
+    opening = list(islice(words, shingle_words))
+    streams = tee(chain(opening, words), len(opening))
+    shingles = map(b" ".join, zip(*(islice(stream, skip, None) for skip, stream in enumerate(streams))))
     votes = np.zeros(64, np.int64)
     for hashes in batched(map(xxhash.xxh64_digest, shingles, repeat(_HASH_SEED)), _SHINGLES_PER_VOTE):
         bits = np.unpackbits(np.frombuffer(b"".join(hashes), np.uint8)).reshape(-1, 64)
