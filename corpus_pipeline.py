@@ -5,16 +5,20 @@ that the stage before it kept. All stages but the last return the columns that t
 empty, an empty table stays empty, and rows with null or repeated ids are judged by their own text.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namebridge.llm import queries
 from namebridge.llm.decontamination import drop_contaminated
-from namebridge.llm.frames import stored
 from namebridge.llm.secret_scan import redact_secrets
 from namebridge.llm.simhash import drop_near_copies
 from namebridge.llm.toxicity import drop_toxic
+from namebridge.operators.skew import spread
 from namebridge.scratch import work_folder
+from namebridge.session import build_session
+from namebridge.sources import folders
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,9 +56,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to the shared folder and read again by the next."""
-    docs = queries.read_documents(spark, sf_dir)
+def run(spark: SparkSession, sf_dir: str, work: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``. Each result is written as ``<work>/<stage>`` and read again by the next.
+
+    ``work`` is a fresh folder under ``spark.checkpoint.dir`` unless it is given. Stages that it shows as finished
+    are not run again, so naming the folder of a stopped run continues that run.
+    """
+    work, docs = work or work_folder(spark, "pipeline"), queries.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        if not folders.exists(spark, f"{work}/{name}"):
+            with folders.staging(spark, work) as staged:
+                stage(spark, spread(docs), sf_dir).write.parquet(staged)
+                folders.publish(spark, staged, f"{work}/{name}")
+        docs = spark.read.parquet(f"{work}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--tables", required=True, help="folder with documents, labels and benchmark as <name>.parquet")
+    parser.add_argument("--work", required=True, help="folder for the stages' results; name it again to continue")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.tables, options.work)
+
+
+if __name__ == "__main__":
+    main()

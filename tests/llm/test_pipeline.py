@@ -1,5 +1,6 @@
 """Each stage removes what was planted for it and nothing else. The planted documents are made up for the test."""
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -40,9 +41,16 @@ def test_an_empty_table_passes_all_stages(spark, corpus):
         assert stage(spark, table(spark, [], TABLES["documents"]), str(corpus)).count() == 0
 
 
-def test_the_whole_run_packs_most_documents_and_no_two_equal_ones(spark, corpus):
-    texts = column_by_id(corpus, "documents", "text")
-    packed = corpus_pipeline.run(spark, str(corpus))
+def test_a_stopped_run_continues_and_packs_most_documents_but_no_two_equal_ones(spark, corpus, tmp_path, monkeypatch):
+    def failing(spark, docs, sf_dir):
+        return docs.where("raise_error('stopped') IS NULL")
+
+    texts, stages = column_by_id(corpus, "documents", "text"), corpus_pipeline.STAGES
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stages[0], (stages[1][0], failing)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, str(corpus), str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(stages[0][0], failing), *stages[1:]])
+    packed = corpus_pipeline.run(spark, str(corpus), str(tmp_path))
     kept = [texts[doc_id] for (doc_id,) in rows_of(packed.where("piece_start = 0"), "doc_id")]
     assert 0.7 * len(texts) < len(kept) == len(set(kept)) < 0.9 * len(texts)
     assert packed.agg(F.max(F.col("offset") + F.col("n_tokens"))).first()[0] == 2048
