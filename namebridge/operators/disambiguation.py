@@ -46,7 +46,7 @@ class PageGraphs:
         self._keys, names = together(
             self._spark, keys=partial(RelationKeys, edges, hub_degree), names=partial(checkpointed, page_names)
         ).values()
-        self._few_candidates = index.few_candidates
+        self._index = index
         candidates = index.candidates.drop("prior").withColumn("node", node_number("qid"))
         related, _ = lookup_table(join_hot(candidates, self._keys.sizes, "node"))
 
@@ -98,7 +98,7 @@ class PageGraphs:
     def choose(self, scores: DataFrame, by: str = "score") -> DataFrame:
         """Every target with its best candidate and that one's score, or NIL if none was scored."""
         ranked = scores.select(*_RIVAL, F.col(by).alias("score"))
-        marked = mark_best(ranked, TARGET, self._few_candidates)
+        marked = mark_best(ranked, TARGET, self._index)
         return self._answers(marked.where("chosen").select(*TARGET, "qid", "score"))
 
     def choose_with_fallback(self) -> DataFrame:

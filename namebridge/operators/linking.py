@@ -15,7 +15,7 @@ from namebridge.functions.text import BLANKS, SENTENCE_MARKS
 from namebridge.operators.aliases import AliasIndex
 from namebridge.operators.dictionary import Dictionary
 from namebridge.operators.joined_texts import JoinedTexts, in_chunks
-from namebridge.operators.skew import join_hot, with_group_totals
+from namebridge.operators.skew import WINDOW_ROWS, join_hot, with_group_totals
 from namebridge.operators.vectors import TextEncoder, description_text
 from namebridge.scratch import checkpointed, lookup_table
 from namebridge.session import ship_with_tasks
@@ -41,7 +41,7 @@ class DictionaryLinker:
         )
         self._dictionary, self._rivals = prepared["dictionary"], prepared["rivals"]
         self._encoder = encoder
-        self._few_candidates = index.few_candidates
+        self._index = index
 
     def scores(self, pages: DataFrame) -> DataFrame:
         """Every span with each candidate's ``prior`` and ``score``, and which one is ``chosen``.
@@ -60,7 +60,7 @@ class DictionaryLinker:
             .withColumn("likeness", self._encoder.cosine("context", "meaning"))
             .select(*SPAN, "qid", "entity_type", "rank", prior, (prior + likeness - prior * likeness).alias("score"))
         )
-        marked = mark_best(scored, ["page_key", "span_start"], self._few_candidates)
+        marked = mark_best(scored, ["page_key", "span_start"], self._index)
         columns = [*SPAN, "entity_type", "qid", "prior", "score", "chosen"]
         return lone.select(columns).unionByName(marked.select(columns))
 
@@ -83,12 +83,24 @@ def rival_candidates(index: AliasIndex, encoder: TextEncoder) -> DataFrame:
     return lookup_table(join_hot(rivals, described, "qid"))[0]
 
 
-def mark_best(scores: DataFrame, keys: Sequence[str], few_candidates: bool) -> DataFrame:
-    """Add ``chosen``: true for each key's row of lowest ``rank`` among those as good as its highest ``score``."""
-    scores = with_group_totals(scores, keys, few_candidates, highest=F.max("score"))
-    is_as_good = F.col("score") >= F.col("highest") - SCORE_TOLERANCE
-    scores = with_group_totals(scores, keys, few_candidates, best=F.min(F.when(is_as_good, F.col("rank"))))
-    return scores.withColumn("chosen", F.col("rank") == F.col("best")).drop("highest", "best")
+def mark_best(scores: DataFrame, keys: Sequence[str], index: AliasIndex) -> DataFrame:
+    """Add ``chosen``: true for each key's row of lowest ``rank`` among those as good as its highest ``score``.
+
+    A key's rows are candidates of one ``entity_name``. Only names with too many for a window are aggregated instead.
+    """
+
+    def marked(rows: DataFrame, few: bool) -> DataFrame:
+        rows = with_group_totals(rows, keys, few, highest=F.max("score"))
+        is_as_good = F.col("score") >= F.col("highest") - SCORE_TOLERANCE
+        rows = with_group_totals(rows, keys, few, best=F.min(F.when(is_as_good, F.col("rank"))))
+        return rows.withColumn("chosen", F.col("rank") == F.col("best")).drop("highest", "best")
+
+    if index.few_candidates:
+        return marked(scores, True)
+    crowded, _ = lookup_table(index.names.where(F.col("candidates") > WINDOW_ROWS).select("entity_name"))
+    scores = checkpointed(scores)
+    ordinary, of_crowded = (join_hot(scores, crowded, "entity_name", how) for how in ("left_anti", "left_semi"))
+    return marked(ordinary, True).unionByName(marked(of_crowded, False))
 
 
 def context_texts(spans: DataFrame, pages: DataFrame) -> DataFrame:

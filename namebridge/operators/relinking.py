@@ -13,12 +13,14 @@ from namebridge.functions.text import fold
 from namebridge.operators.aliases import AliasIndex
 from namebridge.operators.hierarchies import resolve_titles
 from namebridge.operators.skew import join_hot
-from namebridge.scratch import checkpointed
+from namebridge.scratch import checkpointed, lookup_table
 
 # The titles that documents put before a bare surname.
 PERSONAL_TITLES = ("Minister", "Senator", "Ambassador", "President", "Dr.")
 # In a shorter name, one wrong character too often makes another real name.
 SHORTEST_FUZZY_NAME = 6
+# Deleting each character in turn takes the square of a text's length, so longer texts meet by their halves.
+_LONGEST_SHORTENED = 200
 
 
 def link_sole_candidates(mentions: DataFrame, index: AliasIndex) -> DataFrame:
@@ -118,15 +120,23 @@ def one_edit_aliases(mentions: DataFrame, index: AliasIndex) -> DataFrame:
 def _shortened_forms(texts: DataFrame, text: str, other_lengths: DataFrame) -> DataFrame:
     """The hash of each text beside the hash (``form``) of the text with any one character, or none, deleted.
 
-    A text that nothing on the other side comes close to in length is left out.
+    Long texts get forms for their first and last halves instead, one of which any single edit leaves intact. A text
+    that nothing on the other side comes close to in length is left out.
     """
     near = other_lengths.toDF("other").select(F.explode(F.expr("sequence(other - 1, other + 1)")).alias("length"))
     reachable = join_hot(texts.withColumn("length", F.length(text)), near.distinct(), "length", "left_semi")
-    return (
-        reachable.withColumn(f"{text}_hash", F.xxhash64(text))
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("length") + 1)))
-        .select(f"{text}_hash", F.xxhash64(F.overlay(text, F.lit(""), "place", 1)).alias("form"))
+    length = F.col("length")
+    deletions = F.transform(F.sequence(F.lit(1), length + 1), lambda at: F.xxhash64(F.overlay(text, F.lit(""), at, 1)))
+    halves = [
+        F.xxhash64(shorter, side(text, F.shiftright(shorter, 1)))
+        for shorter in (length - 1, length)
+        for side in (F.left, F.right)
+    ]
+    forms = F.concat(
+        F.when(length <= _LONGEST_SHORTENED, deletions).otherwise(F.array()),
+        F.when(length >= _LONGEST_SHORTENED, F.array(*halves)).otherwise(F.array()),
     )
+    return reachable.select(F.xxhash64(text).alias(f"{text}_hash"), F.explode(forms).alias("form"))
 
 
 def _sole_candidates(index: AliasIndex) -> DataFrame:
@@ -140,10 +150,13 @@ def _is_nil_person() -> Column:
 def _entities_by_ending(entities: DataFrame, endings: DataFrame) -> DataFrame:
     """Each ``qid`` with those of the endings that follow a space at the end of its label.
 
-    Only hashes are joined: all the endings of a long label together are far longer than the label.
+    All the endings of a long label together are far longer than the label. So only those with as many words as some
+    wanted ending are cut, and only their hashes are joined.
     """
     splits = entities.select("qid", "label", F.posexplode(F.split("label", " ")).alias("spaces", "word"))
-    own = splits.where("spaces > 0").select("qid", F.expr("xxhash64(substring_index(label, ' ', -spaces)) AS hash"))
+    word_counts, _ = lookup_table(endings.select(F.size(F.split("ending", " ")).alias("spaces")).distinct())
+    fitting = splits.join(word_counts, "spaces", "left_semi")
+    own = fitting.select("qid", F.expr("xxhash64(substring_index(label, ' ', -spaces)) AS hash"))
     matched = join_hot(own, endings.withColumn("hash", F.xxhash64("ending")), "hash")
     confirmed = matched.join(entities, "qid").where(F.endswith("label", F.concat(F.lit(" "), "ending")))
     return confirmed.select("qid", "ending")

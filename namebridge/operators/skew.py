@@ -11,6 +11,8 @@ from namebridge.scratch import checkpointed
 
 # A group known to have no more rows than this may pass through one task.
 WINDOW_ROWS = 10_000
+# From this size on, Spark's own splitting of files keeps every core busy.
+_SPREAD_BYTES_PER_CORE = 128 << 20
 
 
 def join_hot(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -88,9 +90,12 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], sma
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Use every core for costly per-row work on an input of only a few files. Larger inputs are not shuffled."""
+    """Use every core for costly per-row work on a few small files. Larger inputs are not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 0 < len(rows._jdf.inputFiles()) < cores else rows
+    if not 0 < len(rows._jdf.inputFiles()) < cores:
+        return rows
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return rows.repartition(cores) if estimate < cores * _SPREAD_BYTES_PER_CORE else rows
 
 
 def spread_by(rows: DataFrame, *key: Column | str) -> DataFrame:

@@ -113,6 +113,11 @@ def test_every_alias_one_edit_away_is_found(spark):
     labels, names = ({"".join(draw.choices("a😀 ", k=draw.randint(4, 8))) for _ in range(400)} for _ in range(2))
     labels.add("ab" * 2000)
     names.add("ab" * 1000 + "b" + "ab" * 1000)
+    for length in (199, 200, 201, 202):
+        labels.add(label := "".join(draw.choices("abc", k=length)))
+        names |= {
+            label[:at] + new + label[at + cut :] for at in (0, 99, 100, 198) for new in ("", "x") for cut in (0, 1)
+        }
     aliases = table(spark, "kb_aliases", "qid label", [("Q1", label) for label in labels] + [("Q2", "unusable")])
     unlinked = table(spark, "mentions", "entity_name qid", [(name, "") for name in [*names, *names, "unusablx"]])
     found = one_edit_aliases(unlinked, AliasIndex.of(table(spark, "kb_entities", "qid", [("Q1",)]), aliases))
