@@ -69,20 +69,7 @@ def update_ledger(versions: DataFrame, ledger: str, rules: Sequence[SecretRule]
 
     A stopped run leaves only whole entries, and entries that two runs both add do no harm.
     """
-    wanted = _versions(rules)
-    blobs = versions.select(text_or_empty().alias("text")).withColumn("blob", _address(F.col("text")))
-    met, _ = lookup_table(
-        _read_ledger(versions.sparkSession, ledger)
-        .groupBy("blob")
-        .agg(F.array_except(wanted, F.flatten(F.collect_list("rules"))).alias("rules"))
-    )
-    # Known blobs leave before the texts are shuffled, and each task passes on one copy of the others.
-    unseen = (
-        join_hot(blobs, met, "blob", "left")
-        .withColumn("rules", F.coalesce("rules", wanted))
-        .where(F.size("rules") > 0)
-        .dropDuplicates(["blob"])
-    )
+    unseen = _unseen(versions, ledger, rules).dropDuplicates(["blob"])
     matches = unseen.select(
         "blob", "rules", F.posexplode_outer(F.flatten(F.array(*map(_matches, rules)))).alias("place", "match")
     )
@@ -149,6 +136,26 @@ def redact_secrets(
     return _with_spans(places, ledger, rules).select(*columns)
 
 
+def _unseen(versions: DataFrame, ledger: str, rules: Sequence[SecretRule]) -> DataFrame:
+    """``text`` and ``blob`` of the rows that have not met all rule versions, with the ``rules`` that they lack.
+
+    Known texts are not shuffled if either the ledger or the list of unseen blobs is small enough to be broadcast.
+    """
+    wanted = _versions(rules)
+    blobs = versions.select(text_or_empty().alias("text")).withColumn("blob", _address(F.col("text")))
+    lacking = F.array_except(wanted, F.flatten(F.collect_list("rules"))).alias("rules")
+    known, figures = lookup_table(_read_ledger(versions.sparkSession, ledger).groupBy("blob").agg(lacking))
+
+    def incomplete(rows: DataFrame) -> DataFrame:
+        marked = join_hot(rows, known, "blob", "left").withColumn("rules", F.coalesce("rules", wanted))
+        return marked.where(F.size("rules") > 0)
+
+    if figures["broadcast"]:
+        return incomplete(blobs)
+    pending, _ = lookup_table(incomplete(blobs.select("blob").distinct()))
+    return join_hot(blobs, pending, "blob")
+
+
 def _with_spans(places: DataFrame, ledger: str, rules: Sequence[SecretRule]) -> DataFrame:
     """Add the ``spans`` that the ledger has for each ``blob`` under these rules; null where there are none."""
     in_force = F.filter("spans", lambda span: F.array_contains(_versions(rules), span.rule))
@@ -182,7 +189,8 @@ def _matches(rule: SecretRule) -> Column:
 
 
 def _read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
-    return spark.read.schema(_LEDGER).parquet(*[ledger] * folders.exists(spark, ledger))
+    paths = [ledger] if folders.exists(spark, ledger) else []
+    return spark.read.schema(_LEDGER).parquet(*paths)
 
 
 def _versions(rules: Sequence[SecretRule]) -> Column:

@@ -65,7 +65,7 @@ def write_tokens(
     ordered = texts.withColumn("text_hash", F.xxhash64("text")).repartitionByRange(*order).sortWithinPartitions(*order)
     shards = stored(ordered.mapInArrow(write_range, f"{_MANIFEST}, range bigint"), "shards")
     # Only one total per writing task meets in this window.
-    earlier = F.sum("tokens").over(Window.partitionBy(F.col("range") * 0).orderBy("range")) - F.col("tokens")
+    earlier = F.sum("tokens").over(Window.orderBy("range")) - F.col("tokens")
     ranges = shards.groupBy("range").agg(F.sum("n_tokens").alias("tokens")).select("range", earlier.alias("earlier"))
     placed = shards.join(ranges, "range").withColumn("start", F.col("earlier") + F.col("start"))
     placed.drop("range", "earlier").write.parquet(f"{folder}/manifest")
