@@ -75,7 +75,8 @@ def pack(lengths: DataFrame, capacity: int = 2048, most_per_source: int = 2, sha
 
     def pack_shard(pieces: pa.Table) -> pa.Table:
         ties = [(name, "ascending") for name in ("doc_id", "piece_start", "source", "cluster")]
-        pieces = pieces.sort_by([("n_tokens", "descending"), *ties]).combine_chunks()
+        pieces = pieces.sort_by([("n_tokens", "descending"), *ties])
+        pieces = pieces.take(np.repeat(np.arange(len(pieces)), pieces["count"])).combine_chunks()
         numbers = (pieces[name].chunk(0).dictionary_encode().indices.to_pylist() for name in ("source", "cluster"))
         bits = ((0 if number is None else 1 << number for number in column) for column in numbers)
         placed = best_fit(zip(pieces["n_tokens"].to_pylist(), *bits), capacity, most_per_source)
@@ -93,10 +94,16 @@ def pack(lengths: DataFrame, capacity: int = 2048, most_per_source: int = 2, sha
         pieces=F.sum(F.ceil(F.greatest("n_tokens", F.lit(0)) / capacity)),
     )
     shards = (totals["pieces"] or 0) // shard_pieces + 1
+    # Equal rows cannot be spread by a hash, so they are counted and dealt round, starting at the shard of their hash.
+    first_shard = F.pmod(F.xxhash64("doc_id", "piece_start", "source", "cluster"), F.lit(shards))
     pieces = (
         documents.where("n_tokens > 0")
+        .groupBy(documents.columns)
+        .count()
         .withColumn("piece_start", F.explode(F.sequence(F.lit(0), F.col("n_tokens") - 1, F.lit(capacity))))
         .withColumn("n_tokens", F.least(F.col("n_tokens") - F.col("piece_start"), F.lit(capacity)))
-        .withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece_start", "source", "cluster"), F.lit(shards)))
+        .withColumn("turn", F.explode(F.sequence(F.lit(0), F.least("count", F.lit(shards)) - 1)))
+        .withColumn("count", F.ceil((F.col("count") - F.col("turn")) / shards))
+        .withColumn("shard", (first_shard + F.col("turn")) % shards)
     )
     return spread_by(pieces, "shard").groupBy("shard").applyInArrow(pack_shard, _PLACEMENTS)

@@ -65,6 +65,11 @@ def test_a_hot_source_and_a_hot_cluster_over_many_shards(spark):
     assert rows_of(pack(lengths.repartition(5), 128, 1, shard_pieces=600)) == placements
 
 
+def test_a_much_repeated_row_is_spread_over_all_shards(spark):
+    placements = rows_of(pack(table(spark, [(None, 3, "a", 1)] * 1003, LENGTHS), shard_pieces=100), "sequence_id")
+    assert sorted(Counter(sequence_id >> 32 for (sequence_id,) in set(placements)).values()) == [91] * 9 + [92] * 2
+
+
 def test_odd_rows_and_an_empty_table(spark):
     rows = [
         (1, None, "a", 1),
