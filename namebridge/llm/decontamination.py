@@ -1,13 +1,12 @@
 """Finding benchmark items in documents, also where their sentences were reordered or pulled apart.
 
-A *seed* is the hash of ``least_words`` consecutive words. One pass over the corpus reduces every document to its
-*excerpt*: the words under seeds that the benchmark may have, by a bit filter of fixed size. All tiles lie within the
-excerpt, so no text is shuffled, and a passage that many documents share is examined once. Excerpts meet items in a
-join on seeds, and each such pair is tiled greedily. Words compare by 64-bit hashes, without case and punctuation.
+A *seed* is the hash of ``least_words`` consecutive words, without case and punctuation. One pass over the corpus
+reduces every document to its *excerpt*: the seeds that the benchmark may have, by a bit filter of fixed size, and how
+they lie to each other. So no text is shuffled, and a passage that many documents share is examined once. Excerpts
+meet items in a join on seeds. Every tile consists of shared seeds, so each pair is tiled on just the words under
+those, even if the document quotes a whole benchmark.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 
 from namebridge.llm.frames import document_key, split_documents, stored, text_or_empty
 from namebridge.llm.tiling import greedy_tiles
-from namebridge.llm.words import WordHasher, as_lists, text_slices, window_hashes
+from namebridge.llm.words import WordHasher, as_lists, over_words, window_hashes
 from namebridge.operators.skew import join_hot
 from namebridge.session import ship_with_tasks
 
@@ -24,8 +23,6 @@ ship_with_tasks(__name__)
 
 # The filter has 2**26 bits (8 MB) for any benchmark. A fuller filter only lets more words through to the join.
 _FILTER_BITS = 26
-# Stands between two stretches of an excerpt, so that no tile bridges them.
-_BREAK = 0
 
 
 def find_contamination(
@@ -58,20 +55,12 @@ def _verdicts(documents: DataFrame, benchmark: DataFrame, least_words: int, leas
     items = _items(benchmark, least_words)
     excerpt = _excerpt(least_words, _seed_filter(items))
     reduced = documents.select(document_key().alias("key"), excerpt.alias("excerpt")).select("key", "excerpt.*")
-    reduced = stored(reduced.withColumn("excerpt", _address("words")), "excerpts")
+    reduced = stored(reduced.withColumn("excerpt", _address("seeds", "starts")), "excerpts")
     suspects = reduced.where(F.col("excerpt").isNotNull())
     excerpts = suspects.drop("key").dropDuplicates(["excerpt"])
 
-    seed = F.explode(F.array_distinct("seeds")).alias("seed")
-    seeds = excerpts.select("excerpt", F.size("words").alias("held"), seed)
-    pairs = (
-        join_hot(seeds, _telling_seeds(items, least_words, least_coverage), "seed")
-        .where(F.col("held") / F.col("item_words") >= least_coverage)
-        .select("excerpt", "item")
-        .distinct()
-    )
-    pairs = join_hot(pairs, excerpts.select("excerpt", F.col("words").alias("text")), "excerpt")
-    tiled = join_hot(pairs, items.drop("seeds"), "item").withColumn("tiles", _tile_lengths(least_words))
+    shared = _shared_seeds(excerpts, items, least_words, least_coverage)
+    tiled = join_hot(shared, items.drop("seeds"), "item").withColumn("tiles", _tile_lengths(least_words))
     coverage = F.aggregate("tiles", F.lit(0), lambda total, length: total + length) / F.size("words")
     match = F.struct("item_id", "coverage", F.size("tiles").alias("n_tiles"))
     matches = (
@@ -92,14 +81,29 @@ def _verdicts(documents: DataFrame, benchmark: DataFrame, least_words: int, leas
     )
 
 
-def _address(words: str) -> Column:
-    return F.when(F.size(words) > 0, F.unhex(F.sha1(F.col(words).cast("string"))))
+def _address(*lists: str) -> Column:
+    return F.when(F.size("seeds") > 0, F.unhex(F.sha1(F.struct(*lists).cast("string"))))
+
+
+def _windows(texts: pa.Array, hasher: WordHasher, least_words: int) -> tuple[np.ndarray, ...]:
+    """The texts' words and each word's text; then the seed at each word, and whether it lies within one text."""
+    words, owners = hasher(texts)
+    seeds = window_hashes(words, least_words)
+    return words, owners, seeds, owners[: len(seeds)] == owners[least_words - 1 :]
 
 
 def _items(benchmark: DataFrame, least_words: int) -> DataFrame:
-    """The benchmark's distinct word sequences, with their seeds in reading order."""
-    whole = benchmark.select("item_id", _excerpt(least_words, None).alias("whole")).select("item_id", "whole.*")
-    distinct = whole.groupBy("words", "seeds").agg(F.min("item_id").alias("item_id"), F.count("*").alias("copies"))
+    """The benchmark's distinct sequences of ``words``, with their ``seeds`` in reading order."""
+
+    def split(texts: pa.Array, hasher: WordHasher) -> pa.StructArray:
+        words, owners, seeds, whole = _windows(texts, hasher, least_words)
+        starts = np.flatnonzero(whole)
+        lists = as_lists(words, owners, len(texts)), as_lists(seeds[starts], owners[starts], len(texts))
+        return pa.StructArray.from_arrays(lists, ["words", "seeds"])
+
+    parts = over_words(split, "struct<words:array<bigint>,seeds:array<bigint>>")(text_or_empty())
+    listed = benchmark.select("item_id", parts.alias("parts")).select("item_id", "parts.*")
+    distinct = listed.groupBy("words", "seeds").agg(F.min("item_id").alias("item_id"), F.count("*").alias("copies"))
     return stored(distinct.withColumn("item", _address("words")), "benchmark")
 
 
@@ -113,38 +117,38 @@ def _seed_filter(items: DataFrame) -> Broadcast:
     return items.sparkSession.sparkContext.broadcast(table.view(np.uint8))
 
 
-def _excerpt(least_words: int, seed_filter: Broadcast | None) -> Column:
-    """The ``seeds`` of ``text`` that pass the filter, if there is one, and the ``words`` under them."""
-
-    def reduce_texts(texts: pa.Array, hasher: WordHasher) -> pa.StructArray:
-        words, owners = hasher(texts)
-        seeds = window_hashes(words, least_words)
-        passes = owners[: len(seeds)] == owners[least_words - 1 :]
-        if seed_filter is not None:
-            slots = (seeds >> (64 - _FILTER_BITS)).astype(np.int64)
-            passes &= (seed_filter.value[slots >> 3] >> (slots & 7) & 1).astype(bool)
-        starts = np.flatnonzero(passes)
-        covered = np.zeros(len(words), bool)
-        for step in range(least_words):
-            covered[starts + step] = True
-        kept = np.flatnonzero(covered)
-        gaps = np.flatnonzero((np.diff(kept) > 1) & (np.diff(owners[kept]) == 0)) + 1
-        stretches = np.insert(words[kept], gaps, _BREAK).view(np.int64)
-        return pa.StructArray.from_arrays(
-            [
-                as_lists(stretches, np.insert(owners[kept], gaps, owners[kept[gaps]]), len(texts)),
-                as_lists(seeds[starts].view(np.int64), owners[starts], len(texts)),
-            ],
-            ["words", "seeds"],
-        )
+def _excerpt(least_words: int, seed_filter: Broadcast) -> Column:
+    """The ``seeds`` of ``text`` that pass the filter, and their ``starts`` with every gap shrunk to one word."""
 
-    @F.arrow_udf("struct<words:array<bigint>,seeds:array<bigint>>")
-    def excerpt(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        hasher = WordHasher()
-        for texts in batches:
-            yield pa.concat_arrays([reduce_texts(part, hasher) for part in text_slices(texts)])
+    def excerpt(texts: pa.Array, hasher: WordHasher) -> pa.StructArray:
+        _, owners, seeds, whole = _windows(texts, hasher, least_words)
+        slots = (seeds >> (64 - _FILTER_BITS)).astype(np.int64)
+        places = np.flatnonzero(whole & (seed_filter.value[slots >> 3] >> (slots & 7) & 1).astype(bool))
+        owners, starts = owners[places], np.cumsum(np.minimum(np.diff(places, prepend=0), least_words + 1))
+        starts -= starts[np.searchsorted(owners, owners)]
+        lists = [as_lists(values, owners, len(texts)) for values in (seeds[places], starts)]
+        return pa.StructArray.from_arrays(lists, ["seeds", "starts"])
 
-    return excerpt(text_or_empty())
+    return over_words(excerpt, "struct<seeds:array<bigint>,starts:array<bigint>>")(text_or_empty())
+
+
+def _shared_seeds(excerpts: DataFrame, items: DataFrame, least_words: int, least_coverage: float) -> DataFrame:
+    """The pairs of ``excerpt`` and ``item`` that may reach the coverage, with where each ``shared`` seed starts."""
+    extent = (F.element_at("starts", -1) + least_words).alias("extent")
+    placed = excerpts.select("*", extent).select("excerpt", "extent", F.inline(F.arrays_zip("seeds", "starts")))
+    hits = placed.groupBy("excerpt", "extent", F.col("seeds").alias("seed")).agg(
+        F.collect_list("starts").alias("starts")
+    )
+    hits = stored(hits, "seed-hits")
+    pairs = (
+        join_hot(hits, _telling_seeds(items, least_words, least_coverage), "seed")
+        .where(F.col("extent") / F.col("item_words") >= least_coverage)
+        .select("excerpt", "item")
+        .distinct()
+    )
+    in_items = items.select("item", F.posexplode("seeds").alias("item_start", "seed")).dropDuplicates(["item", "seed"])
+    shared = join_hot(join_hot(pairs, in_items, "item"), hits, ["excerpt", "seed"])
+    return shared.groupBy("excerpt", "item").agg(F.collect_list(F.struct("item_start", "starts")).alias("shared"))
 
 
 def _telling_seeds(items: DataFrame, least_words: int, least_coverage: float) -> DataFrame:
@@ -169,11 +173,22 @@ def _telling_seeds(items: DataFrame, least_words: int, least_coverage: float) ->
 
 
 def _tile_lengths(least_words: int) -> Column:
+    """The length of each tile between an item's ``words`` and the stretches of a document under ``shared`` seeds."""
+
+    def lengths(item: list[int], shared: list[dict]) -> list[int]:
+        known = {}
+        for seed in shared:
+            for start in seed["starts"]:
+                known.update(enumerate(item[seed["item_start"] : seed["item_start"] + least_words], start))
+        # The place behind each stretch stays empty, so that no tile bridges two of them.
+        text = [known.get(place) for place in sorted({*known, *(place + 1 for place in known)})]
+        return [length for *_, length in greedy_tiles(item, text, least_words)]
+
     @F.arrow_udf("array<int>")
-    def tile_lengths(items: pa.Array, texts: pa.Array) -> pa.Array:
-        sequences = ([side.values.to_numpy().tolist() for side in pair] for pair in zip(items, texts))
-        lengths = [[length for *_, length in greedy_tiles(item, text, least_words)] for item, text in sequences]
-        return pa.array(lengths, pa.list_(pa.int32()))
+    def tile_lengths(items: pa.Array, shared: pa.Array) -> pa.Array:
+        return pa.array(
+            [lengths(item.as_py(), seeds.as_py()) for item, seeds in zip(items, shared)], pa.list_(pa.int32())
+        )
 
     # Otherwise Spark would push the filter on coverage below this call, and tile every pair twice.
-    return tile_lengths.asNondeterministic()("words", "text")
+    return tile_lengths.asNondeterministic()("words", "shared")

@@ -15,12 +15,12 @@ ship_with_tasks(__name__)
 _MODULUS = 1 << 64
 
 
-def greedy_tiles(item: Sequence[int], text: Sequence[int], least_words: int) -> list[tuple[int, int, int]]:
+def greedy_tiles(item: Sequence[int], text: Sequence[int | None], least_words: int) -> list[tuple[int, int, int]]:
     """Tiles as (start in ``item``, start in ``text``, length), no two of which share a word on either side.
 
     The longest common run of unmarked words is marked again and again, on ties the first in the item and then in
     the text, until none has ``least_words``. Runs are searched with a window that halves from pass to pass, so
-    that short matches are looked for only in what long ones have left.
+    that short matches are looked for only in what long ones have left. ``None`` stands for a marked word.
     """
     item, text, tiles = list(item), list(text), []
     window = min(len(item), len(text))

@@ -5,7 +5,7 @@ training those probabilities come from models that did not see the example, so a
 predecessors only as far as they deserve on new text.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from namebridge.llm import logistic
 from namebridge.llm.frames import bounded_sample, stored, text_or_empty
 from namebridge.llm.logistic import SparseRows
-from namebridge.llm.words import WordHasher, as_lists, text_slices
+from namebridge.llm.words import WordHasher, as_lists, over_words
 from namebridge.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -46,14 +46,11 @@ class ClassifierChain:
     def probabilities(self, text: Column) -> Column:
         """A struct with each category's probability for a non-null text."""
 
-        @F.arrow_udf(f"struct<{','.join(f'`{category}`:double' for category in self.categories)}>")
-        def chain_probabilities(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            hasher = WordHasher(symbols=True)
-            for texts in batches:
-                predicted = (self.predict(_features(part, hasher, self.words)) for part in text_slices(texts))
-                yield pa.concat_arrays([pa.StructArray.from_arrays(part, self.categories) for part in predicted])
+        def scored(texts: pa.Array, hasher: WordHasher) -> pa.StructArray:
+            return pa.StructArray.from_arrays(self.predict(_features(texts, hasher, self.words)), self.categories)
 
-        return chain_probabilities(text)
+        fields = ",".join(f"`{category}`:double" for category in self.categories)
+        return over_words(scored, f"struct<{fields}>", symbols=True)(text)
 
 
 def train_chain(
@@ -73,18 +70,16 @@ def train_chain(
     """
     names = [f"label{place}" for place in range(len(categories))]
     marks = [labels[category].cast("boolean").cast("int").alias(name) for category, name in zip(categories, names)]
-    sampled = bounded_sample(labels.select("doc_id", *marks).dropna(how="all", subset=names), most_examples)
+    sampled = bounded_sample(labels.select("doc_id", *marks).dropna(how="all", subset=names).distinct(), most_examples)
     texts = documents.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(sampled), "doc_id")
     merged = texts.groupBy("text").agg(*[F.max(name).alias(name) for name in names])
     examples = stored(merged.withColumn("text_hash", F.xxhash64("text")), "examples")
     words = _telling_words(examples, names, most_words)
 
-    @F.arrow_udf("struct<columns:array<int>,values:array<float>>")
-    def word_features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        hasher = WordHasher(symbols=True)
-        for batch in batches:
-            yield pa.concat_arrays([_as_structs(_features(part, hasher, words)) for part in text_slices(batch)])
+    def listed(texts: pa.Array, hasher: WordHasher) -> pa.StructArray:
+        return _as_structs(_features(texts, hasher, words))
 
+    word_features = over_words(listed, "struct<columns:array<int>,values:array<float>>", symbols=True)
     featured = examples.select("text_hash", *names, word_features("text").alias("features"))
     table = featured.orderBy("text_hash").limit(most_examples).toArrow().flatten().combine_chunks()
     features = SparseRows(
@@ -138,15 +133,8 @@ def _exceeds(probabilities: Column, categories: Sequence[str], threshold: float)
 
 
 def _telling_words(examples: DataFrame, names: Sequence[str], most_words: int) -> np.ndarray:
-    """The hashes of the words that occur in more examples of some category than chance explains best."""
-
-    @F.arrow_udf("array<bigint>")
-    def word_hashes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        hasher = WordHasher(symbols=True)
-        for batch in batches:
-            hashed = ((*hasher(part), len(part)) for part in text_slices(batch))
-            yield pa.concat_arrays([as_lists(words.view(np.int64), owners, count) for words, owners, count in hashed])
-
+    """The hashes of the words whose share of some category's examples lies farthest above chance."""
+    word_hashes = over_words(lambda texts, hasher: as_lists(*hasher(texts), len(texts)), "array<bigint>", symbols=True)
     shares = examples.agg(*map(F.avg, names)).first()
     surpluses = [
         F.try_divide(F.sum(name) - F.count(name) * (share or 0), F.sqrt(F.count(name))).alias(name)

@@ -1,14 +1,14 @@
 """Turning Arrow batches of texts into arrays of word hashes, a slice of bounded size at a time."""
 
-from __future__ import annotations
-
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from namebridge.session import ship_with_tasks
 
@@ -47,8 +47,9 @@ def window_hashes(values: np.ndarray, length: int) -> np.ndarray:
 
 
 def as_lists(values: np.ndarray, owners: np.ndarray, count: int) -> pa.ListArray:
-    """``count`` lists, from values and the ascending number of the list that each belongs to."""
-    return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(count + 1)).astype(np.int32), values)
+    """``count`` lists, from values and the ascending number of the list that each belongs to. Hashes become signed."""
+    offsets = np.searchsorted(owners, np.arange(count + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, values.view(np.int64) if values.dtype == np.uint64 else values)
 
 
 class WordHasher:
@@ -94,3 +95,16 @@ class WordHasher:
         sums = np.add.reduceat(codes * self._powers[: len(codes)], runs)
         words = np.flatnonzero(kinds[runs] != _GAP)
         return mixed(sums[words] * self._inverse_powers[runs[words]]), runs[words]
+
+
+def over_words(
+    kernel: Callable[[pa.Array, WordHasher], pa.Array], result_type: str, symbols: bool = False
+) -> Callable[[Column], Column]:
+    """A function of a non-null text column that gives ``kernel`` the texts, slice by slice, and a hasher."""
+
+    def by_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        hasher = WordHasher(symbols)
+        for texts in batches:
+            yield pa.concat_arrays([kernel(part, hasher) for part in text_slices(texts)])
+
+    return F.arrow_udf(by_slices, result_type)

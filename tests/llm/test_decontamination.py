@@ -66,6 +66,12 @@ def test_reordered_passages_go_and_odd_rows_stay(spark):
     assert_same_rows(rows_of(kept, "doc_id", "text"), clean)
 
 
+def test_a_document_that_quotes_a_whole_benchmark_is_tiled_item_by_item(spark):
+    items = [prose(seed, 30) for seed in range(3000)]
+    found = find_contamination(numbered(spark, [" ".join(items)]), table(spark, list(enumerate(items)), ITEMS))
+    assert rows_of(found) == [(0, True, 3000, 0, 1.0, 1)]
+
+
 def test_a_phrase_that_opens_all_items_is_not_searched(spark):
     texts = [f"which of the following is true {prose(seed, 12)}" for seed in range(30)]
     seeds = _telling_seeds(_items(table(spark, list(enumerate(texts)), ITEMS), 4), 4, 0.5)
