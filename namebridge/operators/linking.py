@@ -15,7 +15,7 @@ from namebridge.functions.text import BLANKS, SENTENCE_MARKS
 from namebridge.operators.aliases import AliasIndex
 from namebridge.operators.dictionary import Dictionary
 from namebridge.operators.joined_texts import JoinedTexts, in_chunks
-from namebridge.operators.skew import WINDOW_ROWS, join_hot, with_group_totals
+from namebridge.operators.skew import WINDOW_ROWS, join_hot, spread_by, with_group_totals
 from namebridge.operators.vectors import TextEncoder, description_text
 from namebridge.scratch import checkpointed, lookup_table
 from namebridge.session import ship_with_tasks
@@ -111,7 +111,8 @@ def context_texts(spans: DataFrame, pages: DataFrame) -> DataFrame:
     if it is one endless sentence. They are cut with numpy, where slicing does not depend on the offset.
     """
     fields = ["span_start", *[name for name in spans.columns if name not in ("page_key", "span_start")]]
-    per_page = spans.groupBy("page_key").agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("spans"))
+    in_order = F.sort_array(F.collect_list(F.struct(*fields))).alias("spans")
+    per_page = spread_by(spans, "page_key").groupBy("page_key").agg(in_order)
     span_list = per_page.schema["spans"].dataType.simpleString()
     schema = f"page_key string, context_no int, context string, spans {span_list}"
     return pages.select("page_key", "text").join(per_page, "page_key").mapInArrow(_cut_contexts, schema)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namebridge.functions.text import BLANK, NON_BLANK, SENTENCE_END, matches, page_key, scrub
-from namebridge.operators.skew import first_row, join_hot
+from namebridge.operators.skew import first_row, join_hot, spread
 from namebridge.operators.spans import explode_pieces
 from namebridge.scratch import lookup_table, measured
 
@@ -43,6 +43,11 @@ def ready_pages(doc_pages: DataFrame) -> DataFrame:
     return first_row(usable, "page_key", "page_id")
 
 
+def ready_texts(doc_pages: DataFrame) -> DataFrame:
+    """``page_key`` and ``text`` of the same pages, left where they lie, for work that needs no partitioning."""
+    return spread(unfinished_pages(doc_pages, keyed_texts(doc_pages).limit(0)).pages)
+
+
 def unfinished_pages(
     doc_pages: DataFrame, done: DataFrame, collections: Sequence[str] | None = None, sample_size: int | None = None
 ) -> Unfinished:
