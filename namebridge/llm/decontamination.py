@@ -13,6 +13,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from namebridge.functions.frames import stacked
 from namebridge.llm.frames import document_key, split_documents, stored, text_or_empty
 from namebridge.llm.tiling import greedy_tiles
 from namebridge.llm.words import WordHasher, as_lists, over_words, window_hashes
@@ -21,7 +22,7 @@ from namebridge.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# The filter has 2**26 bits (8 MB) for any benchmark. A fuller filter only lets more words through to the join.
+# The filter has 2**26 bits (8 MB) for any benchmark. A fuller filter only lets more seeds through to the join.
 _FILTER_BITS = 26
 
 
@@ -71,7 +72,7 @@ def _verdicts(documents: DataFrame, benchmark: DataFrame, least_words: int, leas
     )
     # Most documents have no excerpt, and bypass the join in which they would all share one key.
     judged = join_hot(suspects.select("key", "excerpt"), matches, "excerpt", "left")
-    return judged.unionByName(reduced.where(F.col("excerpt").isNull()).select("key"), True).select(
+    return stacked(judged, reduced.where(F.col("excerpt").isNull()).select("key")).select(
         "key",
         F.col("n_items").isNotNull().alias("contaminated"),
         F.coalesce("n_items", F.lit(0)).alias("n_items"),
@@ -134,17 +135,15 @@ def _excerpt(least_words: int, seed_filter: Broadcast) -> Column:
 
 def _shared_seeds(excerpts: DataFrame, items: DataFrame, least_words: int, least_coverage: float) -> DataFrame:
     """The pairs of ``excerpt`` and ``item`` that may reach the coverage, with where each ``shared`` seed starts."""
-    extent = (F.element_at("starts", -1) + least_words).alias("extent")
-    placed = excerpts.select("*", extent).select("excerpt", "extent", F.inline(F.arrays_zip("seeds", "starts")))
-    hits = placed.groupBy("excerpt", "extent", F.col("seeds").alias("seed")).agg(
-        F.collect_list("starts").alias("starts")
-    )
-    hits = stored(hits, "seed-hits")
+    placed = excerpts.select("excerpt", F.inline(F.arrays_zip("seeds", "starts")).alias("seed", "start"))
+    hits = stored(placed.groupBy("excerpt", "seed").agg(F.collect_list("start").alias("starts")), "seed-hits")
+    # A phrase or two in common cannot reach the coverage, which rules out nearly all chance pairs.
+    most_covered = F.max("unsearched_words") + least_words * F.sum(F.size("starts"))
     pairs = (
         join_hot(hits, _telling_seeds(items, least_words, least_coverage), "seed")
-        .where(F.col("extent") / F.col("item_words") >= least_coverage)
-        .select("excerpt", "item")
-        .distinct()
+        .groupBy("excerpt", "item")
+        .agg((most_covered / F.max("item_words")).alias("most_coverage"))
+        .where(F.col("most_coverage") >= least_coverage)
     )
     in_items = items.select("item", F.posexplode("seeds").alias("item_start", "seed")).dropDuplicates(["item", "seed"])
     shared = join_hot(join_hot(pairs, in_items, "item"), hits, ["excerpt", "seed"])
@@ -164,12 +163,11 @@ def _telling_seeds(items: DataFrame, least_words: int, least_coverage: float) ->
     widest = places.select("item", "uses", word).groupBy("item", "word").agg(F.max("uses").alias("uses"))
     ranked = widest.groupBy("item").agg(F.sort_array(F.collect_list("uses"), asc=False).alias("ranked"))
     enough = F.filter("ranked", lambda _, before: (before + 1) / F.size("ranked") >= least_coverage)
-    return (
-        join_hot(places, ranked.select("item", enough[0].alias("most_uses")), "item")
-        .where(F.col("uses") <= F.col("most_uses"))
-        .select("seed", "item", "item_words")
-        .distinct()
+    limits = ranked.withColumn("most_uses", enough[0]).select(
+        "item", "most_uses", (F.array_position("ranked", F.col("most_uses")) - 1).alias("unsearched_words")
     )
+    searched = join_hot(places, limits, "item").where(F.col("uses") <= F.col("most_uses"))
+    return searched.select("seed", "item", "item_words", "unsearched_words").distinct()
 
 
 def _tile_lengths(least_words: int) -> Column:
