@@ -18,7 +18,7 @@ ship_with_tasks(__name__)
 _IDS = pa.list_(pa.uint32())
 _SLICE_BYTES = 4 << 20
 _MOST_MEMO_BYTES = 96 << 20
-_WORDS_PER_CALL = 2000
+_WORDS_PER_CALL = 500
 _PROBE = " It's  a\tWORD, (x)\r\ńé 12.5\x0b\x0cΟΣ 's 中文 \U0001f600 - end. "
 
 
@@ -33,10 +33,11 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
+        self._memo = pa.table({"word": pa.array([], pa.string()), "ids": pa.array([], _IDS)})
         added = self._tokenizer.get_added_tokens_decoder().values()
-        word_by_word = [token for word in _PROBE.split() for token in self._encode(word)]
-        self._by_word = self._encode(_PROBE) == word_by_word and all(len(t.content.split()) == 1 for t in added)
+        probes = [_PROBE, *_PROBE.split()]
+        agrees = self._encode_by_word(pa.array(probes)).to_pylist() == list(map(self._encode, probes))
+        self._by_word = agrees and all(len(token.content.split()) == 1 for token in added)
 
     def __call__(self, texts: pa.Array) -> Iterator[pa.ListArray]:
         """The ids of each non-null text, in consecutive slices of bounded size."""
@@ -57,22 +58,23 @@ class Encoder:
 
     def _ids_of(self, words: pa.Array) -> pa.ListArray:
         """The ids of each of some distinct words."""
-        wanted_at = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        entries, known = np.full(len(words), -1), np.flatnonzero(wanted_at >= 0)
-        entries[wanted_at[known]] = known
-        unknown = entries < 0
-        new_words = words.filter(unknown)
-        entries[unknown] = len(self._words) + np.arange(len(new_words))
-        calls = (new_words.slice(start, _WORDS_PER_CALL) for start in range(0, len(new_words), _WORDS_PER_CALL))
-        ids = pa.concat_arrays([self._ids, *map(self._encode_words, calls)])
-        if self._words.nbytes + new_words.nbytes + ids.nbytes <= _MOST_MEMO_BYTES:
-            self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
-        return ids.take(entries)
+        wanted_at = pc.index_in(self._memo["word"], words)
+        known = self._memo["ids"].filter(wanted_at.is_valid())
+        entries = np.full(len(words), -1)
+        entries[wanted_at.drop_null().to_numpy()] = np.arange(len(known))
+        new_words = words.filter(entries < 0)
+        entries[entries < 0] = len(known) + np.arange(len(new_words))
+        calls = (new_words.slice(start, _WORDS_PER_CALL) for start in range(0, len(new_words) + 1, _WORDS_PER_CALL))
+        new_ids = pa.concat_arrays(list(map(self._encode_words, calls)))
+        if len(new_words) and self._memo.nbytes < _MOST_MEMO_BYTES:
+            self._memo = pa.concat_tables([self._memo, pa.table({"word": new_words, "ids": new_ids})])
+        return pa.concat_arrays([*known.chunks, new_ids]).take(entries)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        listed = words.to_numpy(zero_copy_only=False).tolist()
-        encoding = self._tokenizer.encode(listed, is_pretokenized=True, add_special_tokens=False)
-        return as_lists(np.array(encoding.ids, np.uint32), np.array(encoding.word_ids, np.int64), len(words))
+        encoding = self._tokenizer.encode(" ".join(words.to_numpy(zero_copy_only=False)), add_special_tokens=False)
+        word_ends = np.cumsum(pc.utf8_length(words).to_numpy() + 1)
+        owners = np.searchsorted(word_ends, [start for start, _ in encoding.offsets], "right")
+        return as_lists(np.array(encoding.ids, np.uint32), owners, len(words))
 
 
 class SharedTokenizer:
