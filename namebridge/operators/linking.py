@@ -37,9 +37,10 @@ class DictionaryLinker:
         prepared = together(
             types.sparkSession,
             dictionary=partial(Dictionary, join_hot(index.names.withColumnRenamed("first_qid", "qid"), types, "qid")),
-            rivals=partial(rival_candidates, index, encoder),
+            rivals=partial(_measured_rivals, index, encoder),
         )
-        self._dictionary, self._rivals = prepared["dictionary"], prepared["rivals"]
+        self._dictionary, (self._rivals, figures) = prepared["dictionary"], prepared["rivals"]
+        self._rivals_are_broadcast = figures["broadcast"]
         self._encoder = encoder
         self._index = index
 
@@ -54,6 +55,9 @@ class DictionaryLinker:
             {"prior": F.lit(1.0), "score": F.lit(1.0), "chosen": F.lit(True)}
         )
         ambiguous = with_contexts(spans.where(F.col("candidates") > 1).select(*SPAN), pages, self._encoder)
+        if self._rivals_are_broadcast and self._index.few_candidates:
+            # The join will leave the spans where they are, so they go to their pages before candidates multiply them.
+            ambiguous = spread_by(ambiguous, "page_key")
         prior, likeness = F.col("prior"), F.col("likeness")
         scored = (
             join_hot(ambiguous, self._rivals, "entity_name")
@@ -74,13 +78,7 @@ def rival_candidates(index: AliasIndex, encoder: TextEncoder) -> DataFrame:
 
     A saved index has the meanings already; otherwise those that are needed are encoded here.
     """
-    rivals = index.candidates.where(F.col("candidates") > 1)
-    entities = index.entities
-    if "meaning" not in entities.columns:
-        needed = entities.join(rivals.select("qid").distinct(), "qid", "left_semi")
-        entities = encoder.pack(needed, ["qid"], description_text(), "meaning")
-    described = entities.select("qid", type_of_class().alias("entity_type"), "meaning")
-    return lookup_table(join_hot(rivals, described, "qid"))[0]
+    return _measured_rivals(index, encoder)[0]
 
 
 def mark_best(scores: DataFrame, keys: Sequence[str], index: AliasIndex) -> DataFrame:
@@ -111,8 +109,7 @@ def context_texts(spans: DataFrame, pages: DataFrame) -> DataFrame:
     if it is one endless sentence. They are cut with numpy, where slicing does not depend on the offset.
     """
     fields = ["span_start", *[name for name in spans.columns if name not in ("page_key", "span_start")]]
-    in_order = F.sort_array(F.collect_list(F.struct(*fields))).alias("spans")
-    per_page = spread_by(spans, "page_key").groupBy("page_key").agg(in_order)
+    per_page = spans.groupBy("page_key").agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("spans"))
     span_list = per_page.schema["spans"].dataType.simpleString()
     schema = f"page_key string, context_no int, context string, spans {span_list}"
     return pages.select("page_key", "text").join(per_page, "page_key").mapInArrow(_cut_contexts, schema)
@@ -150,6 +147,16 @@ def changed_links(old_lists: DataFrame, new_lists: DataFrame) -> DataFrame:
     return differing.withColumn("change", change)
 
 
+def _measured_rivals(index: AliasIndex, encoder: TextEncoder) -> tuple[DataFrame, dict]:
+    rivals = index.candidates.where(F.col("candidates") > 1)
+    entities = index.entities
+    if "meaning" not in entities.columns:
+        needed = entities.join(rivals.select("qid").distinct(), "qid", "left_semi")
+        entities = encoder.pack(needed, ["qid"], description_text(), "meaning")
+    described = entities.select("qid", type_of_class().alias("entity_type"), "meaning")
+    return lookup_table(join_hot(rivals, described, "qid"))
+
+
 def _cut_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for pages in in_chunks(batches, "text"):
         texts, spans = JoinedTexts(pages["text"]), pages["spans"].flatten()
