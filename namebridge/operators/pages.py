@@ -9,12 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namebridge.functions.text import BLANK, NON_BLANK, SENTENCE_END, matches, page_key, scrub
-from namebridge.operators.skew import first_row, join_hot, spread
+from namebridge.operators.skew import first_row, spread
 from namebridge.operators.spans import explode_pieces
 from namebridge.scratch import lookup_table, measured
 
 # A page of this many code points or more is not tagged.
 PAGE_LENGTH_LIMIT = 1_000_000
+_FAULTS = ("no_body", "too_long")
 
 # What an address looks like, and the punctuation around one that does not belong to it.
 _URL_START = r"(?i:https?://|www\.)"
@@ -68,24 +69,28 @@ def unfinished_pages(
     firsts = rows.where(F.col("fault").isNull()).groupBy("page_key").agg(first)
     wanted = firsts.where("first.asked").join(done.select("page_key"), "page_key", "left_anti")
     wanted, sizes = lookup_table(wanted.select("first.page_id", "first.size"), characters=F.sum("size"))
-    if 2 * sizes["rows"] <= totals.pop("rows") or sizes["broadcast"]:
+    if 2 * sizes["rows"] <= totals["rows"] or sizes["broadcast"]:
         picked = doc_pages.join(wanted, "page_id", "left_semi")
     else:
         unwanted, _ = lookup_table(rows.select("page_id").join(wanted, "page_id", "left_anti"))
         picked = doc_pages.join(unwanted, "page_id", "left_anti")
-    return Unfinished(keyed_texts(picked).select("page_key", "text"), sizes["characters"] or 0, totals)
+    skipped = {fault: totals[fault] for fault in _FAULTS}
+    return Unfinished(keyed_texts(picked).select("page_key", "text"), sizes["characters"] or 0, skipped)
 
 
 def unfinished_unordered_pages(pages: DataFrame, done: DataFrame) -> Unfinished:
     """The same for rows without a load order. Of the usable rows of a key, that with the smallest text is the page."""
     keyed = keyed_texts(pages)
-    finished, _ = lookup_table(done.select("page_key", F.lit(True).alias("done")))
-    is_wanted = F.col("done").isNull() & F.col("fault").isNull()
-    marked = join_hot(keyed, finished, "page_key", "left")
-    counts = _fault_counts(F.lit(True)) | {"characters": F.sum(F.when(is_wanted, F.length("text")))}
-    totals = marked.agg(*[count.alias(name) for name, count in counts.items()]).first().asDict()
-    wanted = first_row(marked.where(is_wanted).select("page_key", "text"), "page_key", "text")
-    return Unfinished(wanted, totals.pop("characters") or 0, totals)
+    sized = keyed.select("page_key", "fault", F.length("text").alias("size"))
+    rows, totals = measured(sized, **_fault_counts(F.lit(True)))
+    keys = rows.where(F.col("fault").isNull()).groupBy("page_key").agg(F.max("size").alias("size"))
+    wanted, sizes = lookup_table(keys.join(done.select("page_key"), "page_key", "left_anti"), characters=F.sum("size"))
+    usable = keyed.where(F.col("fault").isNull()).select("page_key", "text")
+    if sizes["broadcast"]:
+        picked = first_row(usable.join(wanted, "page_key", "left_semi"), "page_key", "text")
+    else:
+        picked = first_row(usable, "page_key", "text").join(wanted, "page_key", "left_semi")
+    return Unfinished(picked, sizes["characters"] or 0, {fault: totals[fault] for fault in _FAULTS})
 
 
 def page_statuses(doc_pages: DataFrame) -> DataFrame:
@@ -162,4 +167,4 @@ def _drawn_ids(doc_pages: DataFrame, size: int, seed: int = 0) -> DataFrame:
 
 
 def _fault_counts(counted: Column) -> dict[str, Column]:
-    return {fault: F.count_if(counted & (F.col("fault") == fault)) for fault in ("no_body", "too_long")}
+    return {fault: F.count_if(counted & (F.col("fault") == fault)) for fault in _FAULTS}

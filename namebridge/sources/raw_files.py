@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from namebridge.functions.frames import stacked
 from namebridge.operators.skew import number_rows
-from namebridge.scratch import lookup_table
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -52,18 +51,13 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Each ``line`` of text files of any size, which are split over tasks, with its ``file_name``.
 
-    ``line_no`` orders the lines of a file: it is the byte at which a line's split starts, plus its place there.
+    ``line_no`` only orders the lines of a file: by the byte at which their split starts, and then by their place.
     """
-    split = ["_metadata.file_path", "_metadata.file_block_start"]
-    lines = spark.read.text(path, lineSep="\n").select(
-        *split,
-        "_metadata.file_name",
-        F.make_valid_utf8("value").alias("line"),
-        F.monotonically_increasing_id().alias("id"),
+    order = F.col("_metadata.file_block_start").alias("split_start"), F.monotonically_increasing_id().alias("place")
+    lines = spark.read.text(path, lineSep="\n")
+    return lines.select(
+        "_metadata.file_name", F.struct(*order).alias("line_no"), F.make_valid_utf8("value").alias("line")
     )
-    firsts, _ = lookup_table(lines.groupBy("file_path", "file_block_start").agg(F.min("id").alias("first")))
-    line_no = (F.col("file_block_start") + F.col("id") - F.col("first") + 1).alias("line_no")
-    return lines.join(firsts, ["file_path", "file_block_start"]).select("file_name", line_no, "line")
 
 
 def stream_files(spark: SparkSession, path: str, files_per_batch: int = 100_000) -> DataFrame:

@@ -110,20 +110,15 @@ def test_models_are_trained_from_annotation_files_and_applied(spark, stored, tmp
         "ships": ("so they all met Cy at sea.", "Cy", 16, 18, "SHIP"),
     }
     for name, (content, *entry) in examples.items():
-        (tmp_path / f"{name}.json").write_text(
-            json.dumps([{"content": content, "entities": [entry], "wiki": "Q2"}] * 10)
-        )
-    assert run(
-        "train-recognizer --annotation-files @people.json --iterations 10 --hash-width 512 --model @base"
-    )["labels"] == 1
+        example = {"content": content, "entities": [entry], "wiki": "Q2"}
+        (tmp_path / f"{name}.json").write_text(json.dumps([example] * 10))
+    train = "train-recognizer --iterations 10 --annotation-files"
+    assert run(f"{train} @people.json --hash-width 512 --model @base")["labels"] == 1
     saved = {path: path.read_bytes() for path in tmp_path.glob("base/*/part-*")}
-    assert run(
-        "train-recognizer --annotation-files @ships.json --iterations 10 --base-model @base --model @further"
-    )["labels"] == 2
+    assert run(f"{train} @ships.json --base-model @base --model @further")["labels"] == 2
     assert saved == {path: path.read_bytes() for path in tmp_path.glob("base/*/part-*")}
-    assert run(f"train-linker --example-files @people.json --index {stored}/index --model @linker")[
-        "test_accuracy"
-    ] == 1
+    figures = run(f"train-linker --example-files @people.json --index {stored}/index --model @linker")
+    assert figures["test_accuracy"] == 1
 
     (tmp_path / "done").mkdir()
     (tmp_path / "done" / "e_None.json").touch()
@@ -131,9 +126,8 @@ def test_models_are_trained_from_annotation_files_and_applied(spark, stored, tmp
     assert run(f"link --pages {stored}/doc_pages.parquet {options} --output @linked")["pages"] == 1
     linked = listed_mentions(load_linked_pages(spark, f"{tmp_path}/linked"))
     assert rows_of(linked, "entity_name", "entity_type", "qid") == [("Bo", "PERSON", "Q2"), ("Cy", "SHIP", "NIL")]
-    assert run(
-        f"train-word-vectors --pages {stored}/doc_pages.parquet --kb {stored}/kb --output @vectors"
-    ) == {"words": 8}
+    figures = run(f"train-word-vectors --pages {stored}/doc_pages.parquet --kb {stored}/kb --output @vectors")
+    assert figures == {"words": 8}
     assert run(f"classify-entities --kb {stored}/kb --model @kinds")["rows"] == 1
 
 

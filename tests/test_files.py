@@ -134,7 +134,7 @@ def test_one_large_edge_or_adjacency_file_is_read_by_several_tasks(spark, tmp_pa
     assert lines.select(F.spark_partition_id()).distinct().count() > 1
     ingest_jobs.fetch_link_lists(lines, entities, f"{tmp_path}/out")
     assert rows_of(spark.read.parquet(f"{tmp_path}/out/rows")) == [("Q399999", [399_999]), ("Q7", [7])]
-    assert rows_of(spark.read.parquet(f"{tmp_path}/out/quarantine")) == [("links.tsv", 1, "broken")]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/quarantine")) == [("links.tsv", (0, 0), "broken")]
 
 
 def test_empty_files_of_a_real_folder_are_read(spark, tmp_path):
