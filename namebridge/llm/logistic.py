@@ -66,7 +66,7 @@ def fit(examples: SparseRows, width: int, labels: np.ndarray, penalty: float) ->
     loss, slope = loss_and_slope(weights)
     for _ in range(_MOST_STEPS):
         step = _descent(slope, history)
-        while (trial := loss_and_slope(weights + step))[0] > loss + 1e-4 * (slope @ step):
+        while (trial := loss_and_slope(weights + step))[0] > loss + 1e-4 * _dot(slope, step):
             step /= 2
         history.append((step, trial[1] - slope))
         gain, weights, (loss, slope) = loss - trial[0], weights + step, trial
@@ -80,17 +80,22 @@ def fit(examples: SparseRows, width: int, labels: np.ndarray, penalty: float) ->
 def _descent(slope: np.ndarray, history: deque) -> np.ndarray:
     """The quasi-Newton step, from the last steps and the change of slope that each brought."""
     if not history:
-        return -slope / max(np.linalg.norm(slope), 1)
+        return -slope / max(_dot(slope, slope) ** 0.5, 1)
     direction, shares = -slope, []
     for step, change in reversed(history):
-        shares.append((step @ direction) / (step @ change))
+        shares.append(_dot(step, direction) / _dot(step, change))
         direction = direction - shares[-1] * change
     step, change = history[-1]
-    direction = direction * (step @ change) / (change @ change)
+    direction = direction * _dot(step, change) / _dot(change, change)
     for (step, change), share in zip(history, reversed(shares)):
-        direction = direction + step * (share - (change @ direction) / (step @ change))
+        direction = direction + step * (share - _dot(change, direction) / _dot(step, change))
     return direction
 
 
+def _dot(left: np.ndarray, right: np.ndarray) -> float:
+    """Without BLAS, whose threads wait for each other far longer than they work when the machine is busy."""
+    return np.einsum("i,i", left, right)
+
+
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(margins / 2)) / 2
