@@ -10,6 +10,7 @@ from namebridge.functions.frames import stacked
 from namebridge.functions.ids import NIL, is_source_id
 from namebridge.operators.cycles import Cycles
 from namebridge.operators.graph import distances, follow_chains, transitive_closure
+from namebridge.operators.lineages import Lineages
 from namebridge.operators.skew import join_hot
 from namebridge.operators.snapshot import INSTANCE_OF, SUBCLASS_OF
 from namebridge.scratch import checkpointed
@@ -84,31 +85,36 @@ def types_by_class(entities: DataFrame, claims: DataFrame) -> DataFrame:
 def mention_rollup(mentions: DataFrame, relation_rows: DataFrame) -> DataFrame:
     """For each place or body in a hierarchy: its members, its own pages and the pages of it or any member.
 
-    A page is counted under its *lead*, the id on it that has most ancestors, and travels up as part of that count.
-    Only its other ids are expanded page by page, to the ancestors that the lead does not have. The ids of a cycle
-    have the same totals and are treated as one.
+    A page is counted once on each path of ``Lineages``, at the deepest place that its ids reach, and the counts are
+    summed upwards. It travels in the count of its *lead*, the id on it that reaches most paths. Only its other ids are
+    expanded page by page; where one reaches deeper than the lead, it moves the page there. The ids of a cycle have
+    the same totals and are treated as one.
     """
     edges = relation_rows.where(F.col("reln_type").isin(*PART_OF) & is_source_id("qid") & is_source_id("reln_id"))
     edges = checkpointed(edges.select("qid", "reln_id").toDF("node", "ancestor").distinct())
     cycles = Cycles(edges)
     ids = edges.select(F.explode(F.array("node", "ancestor")).alias("qid")).distinct()
     ids = checkpointed(cycles.merged(ids.withColumn("node", F.col("qid")), "node"))
-    within = checkpointed(transitive_closure(cycles.edges).union(ids.select("node", "node").distinct()))
+    lineages = Lineages(ids.select("node").distinct(), cycles.edges)
+    reached = lineages.reached
     on_pages = checkpointed(join_hot(mentions.select("qid", "page_key").distinct(), ids, "qid"))
-    depths = within.groupBy("node").count()
-    named = checkpointed(join_hot(on_pages.select("node", "page_key").distinct(), depths, "node"))
-    leads = named.groupBy("page_key").agg(F.max(F.struct("count", "node"))["node"].alias("lead"))
-
-    through_leads = join_hot(within, leads.groupBy(F.col("lead").alias("node")).count(), "node")
-    others = join_hot(join_hot(named, leads, "page_key").where("node != lead"), within, "node")
-    beside_leads = join_hot(others, within.toDF("lead", "ancestor"), ["lead", "ancestor"], "left_anti")
-    parts = [
-        cycles.with_sizes(within, "node").select("ancestor", "ids"),
-        through_leads.select("ancestor", F.col("count").alias("total_pages")),
-        beside_leads.groupBy("ancestor").agg(F.count_distinct("page_key").alias("total_pages")),
-    ]
-    sums = (F.sum("ids") - 1).alias("members"), F.sum("total_pages").alias("total_pages")
-    totals = stacked(*parts).groupBy(F.col("ancestor").alias("node")).agg(*sums)
+    reach = reached.groupBy("node").agg(F.struct(F.count("*").alias("paths"), F.sum("depth")).alias("reach"))
+    named = checkpointed(join_hot(on_pages.select("node", "page_key").distinct(), reach, "node"))
+    leads = named.groupBy("page_key").agg(F.max(F.struct("reach", "node"))["node"].alias("lead"))
+
+    through_leads = join_hot(reached, leads.groupBy(F.col("lead").alias("node")).count(), "node")
+    others = join_hot(join_hot(named.drop("reach"), leads, "page_key").where("node != lead"), reached, "node")
+    deepest = others.groupBy("page_key", "lead", "path").agg(F.max("depth").alias("other_depth"))
+    compared = join_hot(deepest, reached.toDF("lead", "path", "lead_depth"), ["lead", "path"], "left")
+    moves = compared.where("other_depth > coalesce(lead_depth, -1)").selectExpr(
+        "path", "stack(2, other_depth, 1L, lead_depth, -1L) AS (depth, total_pages)"
+    )
+    amounts = stacked(
+        cycles.with_sizes(reached, "node").select("path", "depth", "ids"),
+        through_leads.select("path", "depth", F.col("count").alias("total_pages")),
+        moves.where(F.col("depth").isNotNull()),
+    )
+    totals = lineages.sums_from_below(amounts).withColumn("members", F.col("ids") - 1)
     own = on_pages.groupBy("qid").agg(F.count("*").alias("own_pages"))
     counted = join_hot(ids, totals, "node").join(own, "qid", "left")
     return counted.select("qid", "members", "own_pages", "total_pages").fillna(0)

@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 
 from namebridge.functions.entity_types import TYPE_BY_UPPER_CLASS
-from namebridge.operators import graph, hierarchies
+from namebridge.operators import graph, hierarchies, lineages
 from namebridge.operators.cycles import Cycles
 from tests.support import rows_of, table
 
@@ -52,7 +52,8 @@ def closure_sizes(monkeypatch) -> list[int]:
         sizes.append(closure.count())
         return closure
 
-    monkeypatch.setattr(hierarchies, "transitive_closure", measured_closure)
+    for module in (hierarchies, lineages):
+        monkeypatch.setattr(module, "transitive_closure", measured_closure)
     return sizes
 
 
@@ -101,3 +102,31 @@ def test_a_long_cycle_a_long_chain_and_unused_classes_make_no_large_closure(spar
     rolled_up = rollup_of(spark, [("p", "Q1000"), ("q", "Q1000"), ("q", "Q1001")], ring(10_000))
     assert rolled_up == sorted((qid, 9999, {"Q1000": 2, "Q1001": 1}.get(qid, 0), 2) for qid, _ in ring(10_000))
     assert closure_sizes == [0, 0]
+
+
+def test_a_deep_hierarchy_with_side_branches_rolls_up_in_linear_space(spark, closure_sizes):
+    depth = 5000
+    spine, branch, leaf = ([f"Q{start + level}" for level in range(depth)] for start in (10_000, 20_000, 30_000))
+    edges = [*zip(spine[1:], spine), *zip(branch, spine), *zip(leaf, branch)]
+    named = [("both ends", leaf[0]), ("both ends", leaf[-1]), ("middle", branch[2000]), ("middle", spine[10])]
+    expected = []
+    for level in range(depth):
+        at_an_end, in_the_middle = int(level in (0, depth - 1)), int(level == 2000)
+        expected += [
+            (spine[level], 3 * (depth - level) - 1, int(level == 10), 1 + (level <= 2000)),
+            (branch[level], 1, in_the_middle, at_an_end + in_the_middle),
+            (leaf[level], 0, at_an_end, at_an_end),
+        ]
+    assert rollup_of(spark, named, edges) == sorted(expected)
+    assert closure_sizes == [depth - 1]
+
+
+def test_sums_cross_stretches_and_unmerged_cycles(spark):
+    edges = list({*tangle(4), *ring(9), *((f"Q{node + 1}", f"Q{node}") for node in range(69, 90))})
+    nodes = {node for edge in edges for node in edge}
+    hierarchy = lineages.Lineages(
+        spark.createDataFrame([(node,) for node in nodes], "node string"),
+        spark.createDataFrame(edges, "node string, ancestor string"),
+    )
+    sizes = hierarchy.sums_from_below(hierarchy.reached.groupBy("path", "depth").count(), stretch_nodes=3)
+    assert rows_of(sizes) == sorted((node, len(reach([edge[::-1] for edge in edges], node))) for node in nodes)
