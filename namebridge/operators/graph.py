@@ -6,6 +6,7 @@ graph, so the number of steps grows with the logarithm of the depth.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 from itertools import count
 
@@ -15,6 +16,11 @@ from pyspark.sql import functions as F
 from namebridge.operators.skew import join_hot
 from namebridge.scratch import checkpointed, lookup_table, measured
 
+# Most searches end within this many steps; only longer ones pay for strides.
+_PLAIN_STEPS = 6
+# Strides are doubled as long as that joins at most so many pairs per edge.
+_MOST_PAIRS_PER_EDGE = 32
+
 
 def follow_chains(links: DataFrame) -> DataFrame:
     """Follow links (``node``, ``target``), one per node, until a target has no link of its own.
@@ -72,12 +78,13 @@ def distances(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """Each ``node`` that the seeds reach along distinct (``head``, ``tail``) edges, with its least ``hops``.
 
     ``seeds`` has distinct nodes and no edge may lead to one. A node with one way in lies one hop behind its
-    predecessor, so chains of such nodes are contracted first and the search visits only the junctions.
+    predecessor, so chains of such nodes are contracted first and the search visits only the junctions. A search that
+    goes deep doubles its stride at every step, for as long as the graph is narrow enough to afford that.
     """
     ways_in = checkpointed(edges.groupBy("tail").agg(F.count("*").alias("ways"), F.min("head").alias("head")))
     chained = follow_chains(ways_in.where("ways = 1").select("tail", "head").toDF("node", "target"))
     into_junctions = join_hot(edges, ways_in.where("ways > 1").select("tail"), "tail", "left_semi")
-    shortcuts = checkpointed(
+    shortcuts, size = measured(
         join_hot(into_junctions, chained.withColumnRenamed("node", "head"), "head", "left")
         .groupBy(F.coalesce("target", "head").alias("node"), "tail")
         .agg(F.min(F.coalesce("hops", F.lit(0)) + 1).alias("length"))
@@ -89,7 +96,10 @@ def distances(seeds: DataFrame, edges: DataFrame) -> DataFrame:
 
     origins = seeds.select("node", F.lit(0).cast("bigint").alias("hops"))
     frontier, junctions = origins, origins.limit(0)
+    strides = _doubled_routes(shortcuts, _MOST_PAIRS_PER_EDGE * size["rows"])
     for step in count(1):
+        if step > _PLAIN_STEPS and (longer := next(strides, None)) is not None:
+            shortcuts = shortcuts.unionByName(longer)
         offers = onward(frontier, shortcuts).unionByName(
             junctions.withColumn("before", F.col("hops")), allowMissingColumns=True
         )
@@ -154,6 +164,19 @@ def page_rank(pairs: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     return flows.groupBy("node").agg((F.sum(inflow) + base).alias("score"))
 
 
+def _doubled_routes(routes: DataFrame, most_pairs: int) -> Iterator[DataFrame]:
+    """The shortest ways over 2, 4, 8 ... routes (``node``, ``tail``, ``length``), while each join stays in bounds."""
+    for step in count(1):
+        ends = routes.select(F.posexplode(F.array("node", "tail")).alias("end", "via")).groupBy("via")
+        meetings = ends.agg((F.count_if(F.col("end") == 0).cast("double") * F.sum("end")).alias("pairs"))
+        if not 0 < (meetings.agg(F.sum("pairs")).first()[0] or 0) <= most_pairs:
+            return
+        joined = join_hot(routes.toDF("node", "via", "length"), routes.toDF("via", "tail", "further"), "via")
+        length = F.min(F.col("length") + F.col("further")).alias("length")
+        routes, _ = measured(joined.where("node != tail").groupBy("node", "tail").agg(length), step)
+        yield routes
+
+
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     def priority(node: str):
         return F.xxhash64(F.lit(seed), node)

@@ -2,6 +2,8 @@
 
 import random
 
+from namebridge import scratch
+from namebridge.operators import graph
 from namebridge.operators.graph import connected_components, distances, follow_chains, page_rank, transitive_closure
 from tests.support import rows_of
 
@@ -36,6 +38,21 @@ def test_distances_equal_a_breadth_first_search(spark):
     assert rows_of(distances(spark.range(1).toDF("node"), pairs(spark, list(edges)))) == sorted(expected.items())
 
 
+def test_a_long_ladder_of_junctions_takes_few_steps(spark, monkeypatch):
+    steps = []
+
+    def counted(rows, step=1, **totals):
+        steps.append(step)
+        return scratch.measured(rows, step, **totals)
+
+    monkeypatch.setattr(graph, "measured", counted)
+    rungs = [[0], *([2 * level - 1, 2 * level] for level in range(1, 500))]
+    edges = [(head, tail) for lower, upper in zip(rungs, rungs[1:]) for head in lower for tail in upper]
+    found = distances(spark.range(1).toDF("node"), pairs(spark, edges))
+    assert rows_of(found) == [(node, level) for level, rung in enumerate(rungs) for node in rung]
+    assert max(steps) < 25
+
+
 def test_components_of_a_long_path_a_star_a_pair_and_a_loop(spark):
     path = list(range(100, 2100))
     random.Random(5).shuffle(path)
