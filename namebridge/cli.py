@@ -1,17 +1,14 @@
 """The command line: one command per job. A command's function reads the inputs; its parameters are the options."""
 
-import argparse
-import inspect
-import json
 import logging
-from collections.abc import Callable, Mapping, Sequence
-from types import NoneType, UnionType
-from typing import Literal, get_args, get_origin
+from collections.abc import Mapping, Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namebridge import queries
+from namebridge.commands import CommandLine
 from namebridge.functions.frames import stacked
 from namebridge.models.term_classifier import HASH_WIDTH
 from namebridge.operators.linking import listed_mentions
@@ -33,7 +30,6 @@ from namebridge.steps import Report
 from namebridge.streaming import jobs as streams
 
 _log = logging.getLogger("namebridge")
-_COMMANDS: dict[str, Callable[..., Mapping]] = {}
 
 # An option means the same in every command that has it.
 _OPTION_HELP = {
@@ -62,11 +58,8 @@ _OPTION_HELP = {
     "labels": "labels to add to the model's label set",
     "arrivals": "folder in which files arrive; mention files arrive in its ner_json and ner_tsv",
 }
-
-
-def _command(function: Callable[..., Mapping]) -> Callable[..., Mapping]:
-    _COMMANDS[function.__name__.replace("_", "-")] = function
-    return function
+COMMAND_LINE = CommandLine("namebridge", "Build knowledge bases and link documents to them.", _OPTION_HELP)
+_command, main = COMMAND_LINE.add, COMMAND_LINE.run
 
 
 @_command
@@ -393,39 +386,6 @@ def query(spark: SparkSession, name: str, tables: str, output: str) -> Report:
     return {"rows": write_table(available[name](spark, tables), output)}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command and print its report as JSON."""
-    options = vars(_parser().parse_args(arguments))
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    _log.setLevel(logging.INFO)
-    name = options.pop("command")
-    spark = SparkSession.getActiveSession() or build_session(f"namebridge {name}")
-    print(json.dumps(_COMMANDS[name](spark, **options)))
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="namebridge", description="Build knowledge bases and link documents to them.")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, function in _COMMANDS.items():
-        command = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
-        for parameter in list(inspect.signature(function).parameters.values())[1:]:
-            required = parameter.default is parameter.empty
-            option = f"--{parameter.name.replace('_', '-')}"
-            settings = _values(parameter.annotation) | {"help": _OPTION_HELP.get(parameter.name)}
-            command.add_argument(option, required=required, default=parameter.default, **settings)
-    return parser
-
-
-def _values(annotation) -> dict:
-    """What argparse needs to know about the values of a parameter with this type."""
-    origin, members = get_origin(annotation), get_args(annotation)
-    if origin is Sequence:
-        return {"nargs": "+"}
-    if origin is Literal:
-        return {"choices": members}
-    return {"type": next(member for member in members if member is not NoneType) if origin is UnionType else annotation}
-
-
 def _snapshot(spark: SparkSession, folder: str) -> Snapshot:
     return Inputs(spark, folder).snapshot()
 
