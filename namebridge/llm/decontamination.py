@@ -137,8 +137,9 @@ def _shared_seeds(excerpts: DataFrame, items: DataFrame, least_words: int, least
     """The pairs of ``excerpt`` and ``item`` that may reach the coverage, with where each ``shared`` seed starts."""
     placed = excerpts.select("excerpt", F.inline(F.arrays_zip("seeds", "starts")).alias("seed", "start"))
     hits = stored(placed.groupBy("excerpt", "seed").agg(F.collect_list("start").alias("starts")), "seed-hits")
-    # A phrase or two in common cannot reach the coverage, which rules out nearly all chance pairs.
-    most_covered = F.max("unsearched_words") + least_words * F.sum(F.size("starts"))
+    # A phrase or two in common cannot reach the coverage, which rules out nearly all chance pairs. Tiles do not
+    # overlap, so a phrase counts only as often as both sides have it.
+    most_covered = F.max("unsearched_words") + least_words * F.sum(F.least(F.size("starts"), "in_item"))
     pairs = (
         join_hot(hits, _telling_seeds(items, least_words, least_coverage), "seed")
         .groupBy("excerpt", "item")
@@ -151,7 +152,7 @@ def _shared_seeds(excerpts: DataFrame, items: DataFrame, least_words: int, least
 
 
 def _telling_seeds(items: DataFrame, least_words: int, least_coverage: float) -> DataFrame:
-    """The seeds by which each item is searched.
+    """The seeds by which each item is searched, and how often each occurs ``in_item``.
 
     An item's most widespread seeds are left out as long as they cannot reach the coverage together. Every match
     then still shares a seed that is searched, but a phrase that opens all items pairs no document with all of them.
@@ -167,7 +168,7 @@ def _telling_seeds(items: DataFrame, least_words: int, least_coverage: float) ->
         "item", "most_uses", (F.array_position("ranked", F.col("most_uses")) - 1).alias("unsearched_words")
     )
     searched = join_hot(places, limits, "item").where(F.col("uses") <= F.col("most_uses"))
-    return searched.select("seed", "item", "item_words", "unsearched_words").distinct()
+    return searched.groupBy("seed", "item", "item_words", "unsearched_words").agg(F.count("*").alias("in_item"))
 
 
 def _tile_lengths(least_words: int) -> Column:

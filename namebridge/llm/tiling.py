@@ -23,22 +23,23 @@ def greedy_tiles(item: Sequence[int], text: Sequence[int | None], least_words: i
     that short matches are looked for only in what long ones have left. ``None`` stands for a marked word.
     """
     item, text, tiles = list(item), list(text), []
-    window = min(len(item), len(text))
+    window = unmarked = min(len(item), len(text))
     while window >= least_words:
         matches = sorted(_maximal_matches(item, text, window))
-        while matches:
+        while matches and unmarked >= window:
             negative_length, item_start, text_start = heapq.heappop(matches)
             length = -negative_length
             free = [None not in (item[item_start + step], text[text_start + step]) for step in range(length)]
             if all(free):
                 item[item_start : item_start + length] = text[text_start : text_start + length] = [None] * length
                 tiles.append((item_start, text_start, length))
+                unmarked -= length
                 continue
             for is_free, run in groupby(range(length), free.__getitem__):
                 steps = list(run)
                 if is_free and len(steps) >= window:
                     heapq.heappush(matches, (-len(steps), item_start + steps[0], text_start + steps[0]))
-        window = max(window // 2, least_words) if window > least_words else 0
+        window = min(max(window // 2, least_words), unmarked) if window > least_words else 0
     return tiles
 
 

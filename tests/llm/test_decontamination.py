@@ -5,7 +5,7 @@ import random
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from namebridge.llm.decontamination import _items, _telling_seeds, drop_contaminated, find_contamination
+from namebridge.llm.decontamination import _items, _shared_seeds, _telling_seeds, drop_contaminated, find_contamination
 from namebridge.llm.queries import benchmark_contamination
 from namebridge.llm.tiling import greedy_tiles
 from tests.llm.samples import ODD_TEXTS, column_by_id, numbered, prose, table
@@ -78,6 +78,19 @@ def test_a_phrase_that_opens_all_items_is_not_searched(spark):
     assert rows_of(seeds.groupBy("seed").count().select("count").distinct()) == [(1,)]
 
 
+def test_repeating_one_phrase_of_an_item_makes_no_candidate(spark):
+    items = _items(table(spark, [(1, prose(1, 40))], ITEMS), 4)
+    excerpt = items.selectExpr("0 AS excerpt", "array_repeat(seeds[0], 500) AS seeds", "sequence(0, 2495, 5) AS starts")
+    assert _shared_seeds(excerpt, items, 4, 0.5).isEmpty()
+
+
+def test_a_phrase_counts_as_often_as_both_sides_have_it(spark):
+    item = " ".join(f"a b c d item{number}" for number in range(6))
+    texts = [" ".join(f"a b c d text{number}" for number in range(times)) for times in (3, 4, 50)]
+    found = find_contamination(numbered(spark, texts), table(spark, [(1, item)], ITEMS))
+    assert rows_of(found, "doc_id", "n_tiles") == [(0, 0), (1, 4), (2, 6)]
+
+
 def test_empty_tables(spark):
     assert find_contamination(numbered(spark, []), table(spark, [(1, prose(1, 9))], ITEMS)).count() == 0
     assert rows_of(find_contamination(numbered(spark, ["a b c d"]), table(spark, [], ITEMS))) == [
