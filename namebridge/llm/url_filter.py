@@ -6,6 +6,7 @@ that no list has yet. Judging needs no shuffle.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,12 @@ class UrlRule:
     host: str
     path: str
 
+    @classmethod
+    def parse(cls, verdict: str, rule: str) -> Self:
+        """The rule written like ``example.org/ads/``. One without a path fits every path."""
+        host, slash, path = rule.partition("/")
+        return cls(verdict, host.lower(), slash + path)
+
     def fits(self, host: Column, path: Column) -> Column:
         """Whether the rule applies."""
         return F.concat(F.lit("."), host).endswith(f".{self.host}") & path.startswith(self.path)
