@@ -30,8 +30,8 @@ class SparseRows:
     def with_column(self, column: int, values: np.ndarray) -> SparseRows:
         """The matrix with one more entry in every row."""
         return SparseRows(
-            np.append(self.rows, np.arange(self.height)),
-            np.append(self.columns, np.full(self.height, column)),
+            np.append(self.rows, np.arange(self.height, dtype=self.rows.dtype)),
+            np.append(self.columns, np.full(self.height, column, self.columns.dtype)),
             np.append(self.values, values),
             self.height,
         )

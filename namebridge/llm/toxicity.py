@@ -58,14 +58,13 @@ def train_chain(
     labels: DataFrame,
     categories: Sequence[str],
     most_examples: int = 40_000,
-    most_words: int = 1000,
     folds: int = 3,
 ) -> ClassifierChain:
     """Fit a chain from ``documents`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, a 0/1 column per category).
 
-    It learns from a repeatable sample of at most ``most_examples`` labelled texts, and from the ``most_words`` words
-    per category that point to it most clearly there. Equal texts are one example, which has a category if any of
-    their labels says so. A null label leaves the example out for that category only, and a category without a
+    It learns from a repeatable sample of at most ``most_examples`` labelled texts, and from every word that is
+    evidence for a category there, however many these are. Equal texts are one example, which has a category if any
+    of their labels says so. A null label leaves the example out for that category only, and a category without a
     positive example is never predicted.
     """
     names = [f"label{place}" for place in range(len(categories))]
@@ -74,21 +73,19 @@ def train_chain(
     texts = documents.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(sampled), "doc_id")
     merged = texts.groupBy("text").agg(*[F.max(name).alias(name) for name in names])
     examples = stored(merged.withColumn("text_hash", F.xxhash64("text")), "examples")
-    words = _telling_words(examples, names, most_words)
+    # Shared ids can bring more texts than labels. Words must be judged on the very examples that are fitted.
+    last_hash = examples.select("text_hash").orderBy("text_hash").limit(most_examples).agg(F.max("text_hash")).first()
+    examples = examples.where(F.col("text_hash") <= last_hash[0]).withColumn("fold", F.pmod("text_hash", F.lit(folds)))
+    words = _telling_words(examples, names, folds)
 
     def listed(texts: pa.Array, hasher: WordHasher) -> pa.StructArray:
         return _as_structs(_features(texts, hasher, words))
 
     word_features = over_words(listed, "struct<columns:array<int>,values:array<float>>", symbols=True)
-    featured = examples.select("text_hash", *names, word_features("text").alias("features"))
-    table = featured.orderBy("text_hash").limit(most_examples).toArrow().flatten().combine_chunks()
-    features = SparseRows(
-        pc.list_parent_indices(table["features.columns"]).to_numpy(),
-        *(pc.list_flatten(table[f"features.{field}"]).to_numpy() for field in ("columns", "values")),
-        len(table),
-    )
-    targets = [table[name].cast(pa.float64()).to_numpy() for name in names]
-    weights = fit_chain(features, len(words), targets, table["text_hash"].to_numpy() % folds)
+    featured = examples.select("text_hash", "fold", *names, word_features("text").alias("features"))
+    features, targets, fold_of = _as_arrays(featured.toArrow().sort_by("text_hash").flatten(), names)
+    pa.default_memory_pool().release_unused()
+    weights = fit_chain(features, len(words), targets, fold_of)
     return ClassifierChain(tuple(categories), words, weights)
 
 
@@ -132,30 +129,49 @@ def _exceeds(probabilities: Column, categories: Sequence[str], threshold: float)
     return F.array_max(F.array(*[probabilities[name] for name in categories])) > threshold
 
 
-def _telling_words(examples: DataFrame, names: Sequence[str], most_words: int) -> np.ndarray:
-    """The hashes of the words whose share of some category's examples lies farthest above chance."""
+def _telling_words(examples: DataFrame, names: Sequence[str], folds: int) -> np.ndarray:
+    """The sorted hashes of all words that are evidence in some fit of the chain. Every fit weighs the others with 0."""
     word_hashes = over_words(lambda texts, hasher: as_lists(*hasher(texts), len(texts)), "array<bigint>", symbols=True)
-    shares = examples.agg(*map(F.avg, names)).first()
-    surpluses = [
-        F.try_divide(F.sum(name) - F.count(name) * (share or 0), F.sqrt(F.count(name))).alias(name)
-        for name, share in zip(names, shares)
+    fits = [F.col(name) for name in names]
+    fits += [F.when(F.col("fold") != fold, F.col(name)) for name in names[:-1] for fold in range(folds)]
+    counts = F.array(*[F.array(F.count_if(labels == 0), F.count_if(labels == 1)) for labels in fits]).alias("counts")
+    evidence = [
+        _evidence(F.col("counts")[fit][0], F.col("counts")[fit][1], F.lit(negatives), F.lit(positives))
+        for fit, (negatives, positives) in enumerate(examples.agg(counts).first()[0])
     ]
-    uses = examples.select(*names, F.explode(F.array_distinct(word_hashes("text"))).alias("word"))
-    scores = stored(uses.groupBy("word").agg(*surpluses).where(F.greatest(F.lit(0), *names) > 0), "word-scores")
-    best = [scores.where(F.col(name) > 0).orderBy(F.desc(name), "word").limit(most_words).collect() for name in names]
-    return np.unique(np.array([row["word"] for rows in best for row in rows], np.int64)).view(np.uint64)
+    uses = examples.select("fold", *names, F.explode(F.array_distinct(word_hashes("text"))).alias("word"))
+    telling = uses.groupBy("word").agg(counts).where(F.array_max(F.array(*evidence)) > 0)
+    return np.sort(telling.select("word").toArrow()["word"].to_numpy().view(np.uint64))
+
+
+def _evidence[T: (Column, np.ndarray)](without: T, within: T, negatives: T, positives: T) -> T:
+    """A word's log-count ratio less its margin of error, from how many negative and positive examples hold it."""
+    log, sqrt = (F.log, F.sqrt) if isinstance(within, Column) else (np.log, np.sqrt)
+    without, within = without + 0.5, within + 0.5
+    ratio = log(within / (positives + 1)) - log(without / (negatives + 1))
+    return ratio - _STANDARD_ERRORS * sqrt(1 / within + 1 / without)
 
 
 def _features(texts: pa.Array, hasher: WordHasher, words: np.ndarray) -> SparseRows:
-    """Per text, the logarithm of one plus its count of each of the ``words``, and then of all its words."""
+    """Per text, the logarithm of one plus its count of each of the sorted ``words``, and then of all its words."""
     hashes, owners = hasher(texts)
-    columns = pc.index_in(hashes, pa.array(words)).fill_null(-1).to_numpy()
+    columns = _places(hashes, words)
     known = np.flatnonzero(columns >= 0)
     cells, counts = np.unique(owners[known] * (len(words) + 1) + columns[known], return_counts=True)
     counted = SparseRows(*np.divmod(cells, len(words) + 1), np.log1p(counts), len(texts))
     return counted.with_column(len(words), np.log1p(np.bincount(owners, minlength=len(texts))))
 
 
+def _places(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Each hash's place among the sorted ``words``, or -1. Bisection spares each slice a table of all the words."""
+    if not len(words):
+        return np.full(len(hashes), -1)
+    encoded = pa.array(hashes).dictionary_encode()
+    distinct = encoded.dictionary.to_numpy()
+    places = np.searchsorted(words, distinct)
+    return np.where(words.take(places, mode="clip") == distinct, places, -1)[encoded.indices.to_numpy()]
+
+
 def _as_structs(features: SparseRows) -> pa.StructArray:
     order = np.argsort(features.rows, kind="stable")
     fields = features.columns[order].astype(np.int32), features.values[order].astype(np.float32)
@@ -163,15 +179,24 @@ def _as_structs(features: SparseRows) -> pa.StructArray:
     return pa.StructArray.from_arrays(lists, ["columns", "values"])
 
 
+def _as_arrays(table: pa.Table, names: Sequence[str]) -> tuple[SparseRows, list[np.ndarray], np.ndarray]:
+    """The features, labels and folds of the examples, with 32-bit places to keep the fit's memory small."""
+    features = SparseRows(
+        np.repeat(np.arange(len(table), dtype=np.int32), pc.list_value_length(table["features.columns"]).to_numpy()),
+        *(pc.list_flatten(table[f"features.{field}"]).to_numpy() for field in ("columns", "values")),
+        len(table),
+    )
+    return features, [table[name].cast(pa.float64()).to_numpy() for name in names], table["fold"].to_numpy()
+
+
 def _fit_link(features: SparseRows, word_count: int, width: int, labels: np.ndarray) -> np.ndarray:
     """One logistic regression, with words scaled by their naive Bayes evidence (Wang and Manning, 2012)."""
     if not np.any(labels == 1):
         return np.append(np.zeros(width), -np.inf)
-    without, within = (np.bincount(features.columns, labels[features.rows] == side, width) + 0.5 for side in (0, 1))
-    ratio = np.log(within / (np.sum(labels == 1) + 1)) - np.log(without / (np.sum(labels == 0) + 1))
-    scales = np.maximum(ratio - _STANDARD_ERRORS * np.sqrt(1 / within + 1 / without), 0)
+    without, within = (np.bincount(features.columns[(labels == side)[features.rows]], None, width) for side in (0, 1))
+    scales = np.maximum(_evidence(without, within, np.sum(labels == 0), np.sum(labels == 1)), 0)
     scales[word_count:] = 1
-    used = (scales[features.columns] > 0) & ~np.isnan(labels)[features.rows]
+    used = (scales > 0)[features.columns] & ~np.isnan(labels)[features.rows]
     rows, columns = features.rows[used], features.columns[used]
     scaled = SparseRows(rows, columns, features.values[used] * scales[columns], features.height)
     return logistic.fit(scaled, width, labels, _PENALTY) * np.append(scales, 1)
