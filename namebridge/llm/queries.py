@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from namebridge.llm import capture_index, packing, secret_scan, token_store, warc
 from namebridge.llm.decontamination import find_contamination
-from namebridge.llm.frames import text_or_empty
+from namebridge.llm.frames import document_key, text_or_empty
 from namebridge.llm.quality import judge_quality
-from namebridge.llm.simhash import find_near_copies
+from namebridge.llm.simhash import find_near_copies, near_copy_clusters
 from namebridge.llm.tokenizer import SharedTokenizer
 from namebridge.llm.toxicity import ClassifierChain, score_documents, train_chain
-from namebridge.operators.skew import spread
+from namebridge.operators.skew import join_hot, spread
 from namebridge.scratch import work_folder
 
 TABLES = {
@@ -58,11 +58,14 @@ def toxicity_chain(spark: SparkSession, data_dir: str) -> ClassifierChain:
 
 
 def pack_documents(documents: DataFrame) -> DataFrame:
-    """Pack documents by their number of tokens, the end id included. Equal texts form a cluster."""
-    text = text_or_empty()
-    n_tokens = SharedTokenizer(documents.sparkSession, tokenizer_path()).count(text) + 1
-    cluster = F.xxhash64(text).alias("cluster")
-    return packing.pack(documents.select("doc_id", n_tokens.alias("n_tokens"), "source", cluster))
+    """Pack documents whose near copies are already removed, by their number of tokens. Equal texts form a cluster."""
+    return packing.pack(_lengths(documents, F.xxhash64(text_or_empty()).alias("cluster")))
+
+
+def _lengths(documents: DataFrame, further: Column) -> DataFrame:
+    """Each document's id, its number of tokens with the end id, its source and a further column."""
+    n_tokens = SharedTokenizer(documents.sparkSession, tokenizer_path()).count(text_or_empty()) + 1
+    return documents.select("doc_id", n_tokens.alias("n_tokens"), "source", further)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,8 +101,10 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The place of every piece of every document in sequences of 2,048 tokens."""
-    return pack_documents(read_documents(spark, data_dir))
+    """The place of every piece of every document in sequences of 2,048 tokens, which keep near copies apart."""
+    documents = read_documents(spark, data_dir)
+    lengths = _lengths(documents, document_key().alias("key"))
+    return packing.pack(join_hot(lengths, near_copy_clusters(documents), "key"))
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,6 +66,16 @@ def find_near_copies(documents: DataFrame, shingle_words: int = 3, radius: int =
     return grouped.select("key.doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
 
 
+def near_copy_clusters(
+    documents: DataFrame, shingle_words: int = 3, radius: int = 3, tile_size: int = 4096
+) -> DataFrame:
+    """Each distinct ``document_key`` as ``key``, with a ``cluster`` for its component of ``find_near_copies``.
+
+    A cluster is named by its first key, so null or shared ids neither split a component nor join two.
+    """
+    return _grouped(documents, shingle_words, radius, tile_size).selectExpr("key", "first AS cluster").distinct()
+
+
 def drop_near_copies(documents: DataFrame, shingle_words: int = 3, radius: int = 3, tile_size: int = 4096) -> DataFrame:
     """One row of every component of ``find_near_copies``, with all its columns: one with the smallest id."""
     grouped = _grouped(documents, shingle_words, radius, tile_size)

@@ -7,8 +7,8 @@ import pytest
 from tokenizers import Tokenizer
 
 from namebridge.llm.packing import best_fit, pack
-from namebridge.llm.queries import packed_sequences, tokenizer_path
-from tests.llm.samples import column_by_id, table
+from namebridge.llm.queries import TABLES, near_copy_groups, packed_sequences, tokenizer_path
+from tests.llm.samples import column_by_id, prose, table
 from tests.support import rows_of
 
 LENGTHS = "doc_id bigint, n_tokens bigint, source string, cluster bigint"
@@ -89,6 +89,20 @@ def test_odd_rows_and_an_empty_table(spark):
     assert pack(table(spark, [], LENGTHS)).count() == 0
 
 
+@pytest.mark.parametrize("ids", [[1, 2, 3, 4, 5], [None, None, 3, 3, None]], ids=["own ids", "null and shared ids"])
+def test_near_copies_never_share_a_sequence(spark, tmp_path, ids):
+    copies = [f"{prose(1, 5)} " * 20 + ending for ending in ("one", "two", "three", "four", "one")]
+    texts = [*zip(ids, copies), *((number, prose(number, 20)) for number in range(10, 20))]
+    documents = spark.createDataFrame([(*row, None, None, None) for row in texts], TABLES["documents"])
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    is_copy = "doc_id IS NULL OR doc_id < 10"
+    assert len(set(rows_of(near_copy_groups(spark, str(tmp_path)).where(is_copy), "component_id"))) == 1
+    packed = packed_sequences(spark, str(tmp_path))
+    assert Counter(rows_of(packed, "doc_id")) == Counter((doc_id,) for doc_id, _ in texts)
+    assert len(set(rows_of(packed.where(is_copy), "sequence_id"))) == len(copies)
+    assert len(set(rows_of(packed, "sequence_id"))) == len(copies)
+
+
 def test_the_corpus_packs_tightly(spark, corpus):
     library, sources = Tokenizer.from_file(tokenizer_path()), column_by_id(corpus, "documents", "source")
     documents = {
