@@ -89,6 +89,28 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], sma
     return ordered.join(runs, [*group, "_run"]).select(*rows.columns, place, "group_size")
 
 
+def with_total_before(rows: DataFrame, order: Sequence[str], weight: Column) -> DataFrame:
+    """Add ``before``: the sum of a non-null ``weight`` over all rows that come earlier in an order without ties.
+
+    The rows are cut into ranges. Each range is summed by a window of its own, and only one total per range meets
+    the others.
+    """
+    ordered = checkpointed(
+        rows.withColumn("_weight", weight.cast("bigint"))
+        .repartitionByRange(*order)
+        .withColumns({"_run": F.spark_partition_id(), "_all": F.lit(0)})
+    )
+
+    def earlier(group: str, *by: str) -> Column:
+        so_far = Window.partitionBy(group).orderBy(*by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.sum("_weight").over(so_far) - F.col("_weight")
+
+    runs = ordered.groupBy("_all", "_run").agg(F.sum("_weight").alias("_weight"))
+    shifts = runs.select("_run", earlier("_all", "_run").alias("_shift"))
+    before = (F.col("_shift") + earlier("_run", *order)).alias("before")
+    return ordered.join(F.broadcast(shifts), "_run").select(*rows.columns, before)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Use every core for costly per-row work on a few small files. Larger inputs are not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
