@@ -7,9 +7,22 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from namebridge.commands import CommandLine
-from namebridge.llm import capture_index, chat, packing, quality, secret_scan, simhash, token_store, toxicity, warc
+from namebridge.llm import (
+    capture_index,
+    chat,
+    lexical_search,
+    packing,
+    quality,
+    secret_scan,
+    sharding,
+    simhash,
+    token_store,
+    toxicity,
+    warc,
+)
 from namebridge.llm.decontamination import drop_contaminated
 from namebridge.llm.frames import text_or_empty
+from namebridge.llm.hard_negatives import mine_hard_negatives
 from namebridge.llm.tokenizer import SharedTokenizer
 from namebridge.llm.url_filter import UrlRule, judge_urls, train_url_model
 from namebridge.operators.skew import join_hot, spread
@@ -34,6 +47,12 @@ _OPTION_HELP = {
     "positions": "Parquet table with position",
     "store": "folder of a token store",
     "archive": "folder of web archives and their index",
+    "embeddings": "Parquet table with vec_id, embedding and label",
+    "anchors": "SQL condition on the embeddings, such as split = 'train'; all rows by default",
+    "items": "Parquet table with item_id and text",
+    "index": "new folder for a search index",
+    "indexes": "folders of index-texts, which are searched as one corpus",
+    "seed": "selects the order; the same rows and seed give the same shards",
     "output": "folder for the resulting Parquet table",
 }
 COMMAND_LINE = CommandLine("namebridge.llm", "Prepare text corpora for training language models.", _OPTION_HELP)
@@ -158,3 +177,39 @@ def fetch_domains(spark: SparkSession, archive: str, domains: Sequence[str], out
     """Read the archived records of some domains and their subdomains."""
     captures = capture_index.find_domains(spark.createDataFrame(domains, "string").toDF("domain"), archive)
     return {"records": write_table(warc.read_records(captures, archive), output)}
+
+
+@_command
+def shuffle(spark: SparkSession, documents: str, shards: int, output: str, seed: int = 0) -> Report:
+    """Write the documents to a new folder in a reproducible random order, in shards with equal numbers of rows."""
+    return {"documents": sharding.write_shards(spark.read.parquet(documents), output, shards, seed).count()}
+
+
+@_command
+def mine_negatives(
+    spark: SparkSession,
+    embeddings: str,
+    output: str,
+    anchors: str = "true",
+    positives: int = 5,
+    negatives: int = 10,
+    least_percent: int = 30,
+    most_percent: int = 90,
+) -> Report:
+    """Find triples of anchor, positive and a negative whose score is within a range of percents of the positive's."""
+    rows, percents = spark.read.parquet(embeddings), (least_percent, most_percent)
+    return {"triples": write_table(mine_hard_negatives(rows, F.expr(anchors), positives, negatives, percents), output)}
+
+
+@_command
+def index_texts(spark: SparkSession, documents: str, index: str) -> Report:
+    """Index every term of the documents for ranked search."""
+    rows = spark.read.parquet(documents)
+    lexical_search.write_index(spread(rows), index)
+    return {"documents": rows.count()}
+
+
+@_command
+def search(spark: SparkSession, items: str, indexes: Sequence[str], output: str, count: int = 10) -> Report:
+    """Rank the indexed documents for every item and keep the best."""
+    return {"hits": write_table(lexical_search.search(spark.read.parquet(items), indexes, count), output)}

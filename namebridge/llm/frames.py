@@ -5,9 +5,11 @@ from __future__ import annotations
 import string
 from collections.abc import Callable
 
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from namebridge.operators.batches import in_batches
 from namebridge.operators.skew import join_hot
 from namebridge.scratch import lookup_table, work_folder
 
@@ -40,6 +42,31 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def search_in_batches(
+    asked: DataFrame,
+    key: str,
+    size: Column,
+    most_bytes: int,
+    search: Callable[[Broadcast], DataFrame],
+    schema: str,
+    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+) -> DataFrame:
+    """The stored results of ``search`` for all rows of ``asked``, whose ``key`` is unique.
+
+    The rows are taken in batches whose ``size`` is at most ``most_bytes`` plus one row. What ``prepare`` makes of a
+    batch is broadcast as one Arrow batch, unless it is empty, and released when its results are written.
+    """
+    spark, written = asked.sparkSession, []
+    for batch in in_batches(asked, [key], size, most_bytes):
+        table = prepare(batch).toArrow()
+        if len(table):
+            shared = spark.sparkContext.broadcast(table.combine_chunks().to_batches()[0])
+            written.append(work_folder(spark, "hits"))
+            search(shared).write.parquet(written[-1])
+            shared.unpersist()
+    return spark.read.schema(schema).parquet(*written)
+
+
 def bounded_sample(rows: DataFrame, most_rows: int) -> DataFrame:
     """At most ``most_rows`` rows, the same ones however the table is ordered or partitioned."""
     return rows.orderBy(F.xxhash64(*rows.columns), *rows.columns).limit(most_rows)

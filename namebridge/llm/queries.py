@@ -12,7 +12,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from namebridge.llm import capture_index, packing, secret_scan, token_store, warc
+from namebridge.llm import capture_index, lexical_search, packing, secret_scan, sharding, token_store, warc
 from namebridge.llm.decontamination import find_contamination
 from namebridge.llm.frames import document_key, text_or_empty
 from namebridge.llm.quality import judge_quality
@@ -28,10 +28,12 @@ TABLES = {
     "labels": "doc_id bigint, quality int, toxic int",
     "pages": "page_id bigint, url string, html string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
+    "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
+SHARDS = 24
 # Spam only informs the next link of the chain. Judging it is the task of the quality rules.
 REJECTED_CATEGORIES = ("toxic",)
 
@@ -130,3 +132,30 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
         listed(F.col("findings")).alias("spans"),
     )
+
+
+def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shuffle all documents into 24 shards; per document read back, its size, the CRC-32 of its text and its place.
+
+    The ``law`` of these shards is ``rows``: their counts are at most one apart. Such shards are dealt anew when their
+    number grows, so no row has a ``grown_shard``.
+    """
+    written = sharding.write_shards(read_table(spark, data_dir, "documents"), work_folder(spark, "shards"), SHARDS)
+    content = F.coalesce("text", F.lit("")).cast("binary")
+    return written.select(
+        "doc_id",
+        (F.octet_length(content).cast("bigint") + 8).alias("size"),
+        F.crc32(content).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+        "row_no",
+    )
+
+
+def benchmark_search_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all documents, and rank the ten that are most like each benchmark item."""
+    folder = work_folder(spark, "search-index")
+    lexical_search.write_index(read_documents(spark, data_dir), folder)
+    return lexical_search.search(read_table(spark, data_dir, "benchmark"), [folder])

@@ -26,3 +26,28 @@ SELECT page_id, strlen(payload) AS payload_bytes, if(page_id = original, 'respon
     nullif(original, page_id) AS refers_to
 FROM (SELECT page_id, coalesce(html, '') AS payload, min(page_id) OVER (PARTITION BY payload) AS original FROM pages)
 """
+
+BENCHMARK_SEARCH_HITS = r"""
+WITH terms AS (
+    SELECT is_item, id, term, count(*) AS tf
+    FROM (SELECT is_item, id, unnest(regexp_extract_all(
+              translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+              '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+          FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+                UNION ALL SELECT true, item_id, text FROM benchmark))
+    GROUP BY ALL
+), held AS (
+    SELECT id AS doc_id, term, tf, count(*) OVER (PARTITION BY term) AS df, sum(tf) OVER (PARTITION BY id) AS n,
+        count(DISTINCT id) OVER () AS documents, sum(tf) OVER () AS occurrences
+    FROM terms WHERE NOT is_item
+), gains AS (
+    SELECT doc_id, term, floor(1000 * ln((2 * documents + 2) / (2 * df + 1)))::BIGINT
+        * (1000000000 * tf // (1000 * tf + 8 * (25 + 75 * n * documents // occurrences))) AS gain
+    FROM held
+), scores AS (
+    SELECT id AS item_id, doc_id, sum(tf * gain)::BIGINT AS score
+    FROM terms JOIN gains USING (term) WHERE is_item GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""

@@ -81,3 +81,19 @@ def test_a_chat_log_is_rendered(run, saved):
     schema = "conv_id long, seq long, turn long, kind string, role string, text string"
     assert run("format-chats --events @log --output @chats", log=(schema, events)) == {"parts": 1}
     assert saved("chats", "formatted") == [("<|assistant|>\nHello</s>\n",)]
+
+
+def test_documents_are_shuffled_indexed_and_searched(run, saved):
+    raw = "doc_id long, text string", [(number, prose(number, 40)) for number in range(9)]
+    assert run("shuffle --documents @raw --shards 2 --seed 3 --output @shards", raw=raw) == {"documents": 9}
+    assert saved("shards", "doc_id", "text") == raw[1]
+    run("index-texts --documents @shards --index @index")
+    items = "item_id long, text string", [(1, prose(4, 10))]
+    assert run("search --items @items --indexes @index --count 1 --output @hits", items=items) == {"hits": 1}
+    assert saved("hits", "item_id", "doc_id") == [(1, 4)]
+
+
+def test_negatives_are_mined_for_the_chosen_anchors(run, saved):
+    rows = "vec_id long, embedding array<float>, label int", [(1, [1.0], 0), (2, [1.0], 0), (3, [0.5], 1), (4, [1.0], 1)]
+    assert run("mine-negatives --embeddings @rows --anchors vec_id=1 --output @triples", rows=rows) == {"triples": 1}
+    assert saved("triples", "anchor_id", "positive_id", "negative_id") == [(1, 2, 3)]
