@@ -2,27 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from namebridge.functions.entity_types import is_published, type_of_class
-from namebridge.functions.text import BLANKS, SENTENCE_MARKS
 from namebridge.operators.aliases import AliasIndex
+from namebridge.operators.contexts import context_texts
 from namebridge.operators.dictionary import Dictionary
-from namebridge.operators.joined_texts import JoinedTexts, in_chunks
 from namebridge.operators.skew import WINDOW_ROWS, join_hot, spread_by, with_group_totals
 from namebridge.operators.vectors import TextEncoder, description_text
 from namebridge.scratch import checkpointed, lookup_table
-from namebridge.session import ship_with_tasks
 from namebridge.steps import together
 
-ship_with_tasks(__name__)
-
 # Scores this close count as equal, so that the order of a floating-point sum never decides a link.
 SCORE_TOLERANCE = 1e-9
 
@@ -34,9 +28,10 @@ class DictionaryLinker:
 
     def __init__(self, index: AliasIndex, encoder: TextEncoder):
         types = index.entities.select("qid", type_of_class().alias("entity_type"))
+        names = join_hot(index.names.withColumnRenamed("first_qid", "qid"), types, "qid")
         prepared = together(
             types.sparkSession,
-            dictionary=partial(Dictionary, join_hot(index.names.withColumnRenamed("first_qid", "qid"), types, "qid")),
+            dictionary=partial(Dictionary, names, needs_context=F.col("candidates") > 1),
             rivals=partial(_measured_rivals, index, encoder),
         )
         self._dictionary, (self._rivals, figures) = prepared["dictionary"], prepared["rivals"]
@@ -48,13 +43,13 @@ class DictionaryLinker:
         """Every span with each candidate's ``prior`` and ``score``, and which one is ``chosen``.
 
         With prior p and cosine s the score is p + s - p*s. That is 1 for a lone candidate whatever its context,
-        so only the spans of ambiguous names are encoded.
+        so only the spans of ambiguous names are encoded. The pages are read once and never shuffled.
         """
-        spans = checkpointed(self._dictionary.find(pages))
+        spans = checkpointed(self._dictionary.find_in_context(pages, self._encoder))
         lone = spans.where(F.col("candidates") == 1).withColumns(
             {"prior": F.lit(1.0), "score": F.lit(1.0), "chosen": F.lit(True)}
         )
-        ambiguous = with_contexts(spans.where(F.col("candidates") > 1).select(*SPAN), pages, self._encoder)
+        ambiguous = spans.where(F.col("candidates") > 1).select(*SPAN, "context")
         if self._rivals_are_broadcast and self._index.few_candidates:
             # The join will leave the spans where they are, so they go to their pages before candidates multiply them.
             ambiguous = spread_by(ambiguous, "page_key")
@@ -101,20 +96,6 @@ def mark_best(scores: DataFrame, keys: Sequence[str], index: AliasIndex) -> Data
     return marked(ordinary, True).unionByName(marked(of_crowded, False))
 
 
-def context_texts(spans: DataFrame, pages: DataFrame) -> DataFrame:
-    """Each distinct ``context`` of a page, numbered, with the ``spans`` that it surrounds.
-
-    A span's context is the sentences that it overlaps and one more on either side. Spans must not overlap, so a
-    page has no more of them than characters, and its contexts together are at most a few times its length, even
-    if it is one endless sentence. They are cut with numpy, where slicing does not depend on the offset.
-    """
-    fields = ["span_start", *[name for name in spans.columns if name not in ("page_key", "span_start")]]
-    per_page = spans.groupBy("page_key").agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("spans"))
-    span_list = per_page.schema["spans"].dataType.simpleString()
-    schema = f"page_key string, context_no int, context string, spans {span_list}"
-    return pages.select("page_key", "text").join(per_page, "page_key").mapInArrow(_cut_contexts, schema)
-
-
 def with_contexts(spans: DataFrame, pages: DataFrame, encoder: TextEncoder) -> DataFrame:
     """The spans, each with its packed ``context``."""
     packed = encoder.pack(context_texts(spans, pages), ["page_key", "context_no"], F.col("context"), "context")
@@ -155,31 +136,3 @@ def _measured_rivals(index: AliasIndex, encoder: TextEncoder) -> tuple[DataFrame
         entities = encoder.pack(needed, ["qid"], description_text(), "meaning")
     described = entities.select("qid", type_of_class().alias("entity_type"), "meaning")
     return lookup_table(join_hot(rivals, described, "qid"))
-
-
-def _cut_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for pages in in_chunks(batches, "text"):
-        texts, spans = JoinedTexts(pages["text"]), pages["spans"].flatten()
-        page = np.repeat(np.arange(len(pages)), pages["spans"].value_lengths())
-        starts, ends = (spans.field(name).to_numpy() + texts.text_starts[page] for name in ("span_start", "span_end"))
-        cuts = _sentence_cuts(texts.points)
-        first = np.maximum(cuts.take(np.searchsorted(cuts, starts, "right") - 2, mode="clip"), texts.text_starts[page])
-        last = np.minimum(cuts.take(np.searchsorted(cuts, ends) + 1, mode="clip"), texts.text_ends[page])
-        opening = np.flatnonzero(np.diff(first, prepend=-1) | np.diff(last, prepend=-1))
-        numbers = np.arange(len(opening)) - np.searchsorted(page[opening], page[opening])
-        yield pa.record_batch(
-            {
-                "page_key": pages["page_key"].take(page[opening]),
-                "context_no": pa.array(numbers, pa.int32()),
-                "context": texts.cut(first[opening], last[opening]),
-                "spans": pa.ListArray.from_arrays(np.append(opening, len(spans)).astype(np.int32), spans),
-            }
-        )
-
-
-def _sentence_cuts(points: np.ndarray) -> np.ndarray:
-    """Both ends of a text, and the end of every run of blanks that follows a sentence's closing mark."""
-    is_blank = np.isin(points, list(map(ord, BLANKS)))
-    run_starts, run_ends = np.flatnonzero(np.diff(is_blank, prepend=False, append=False)).reshape(-1, 2).T
-    closes = (run_starts > 0) & np.isin(points[run_starts - 1], list(map(ord, SENTENCE_MARKS)))
-    return np.concatenate(([0], run_ends[closes], [len(points)]))

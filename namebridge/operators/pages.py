@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from namebridge.functions.bitmaps import bit_of, has_bit, word_of
+from namebridge.functions.frames import stacked
 from namebridge.functions.text import BLANK, NON_BLANK, SENTENCE_END, matches, page_key, scrub
-from namebridge.operators.skew import first_row, spread
+from namebridge.operators.skew import first_row, join_hot, spread
 from namebridge.operators.spans import explode_pieces
-from namebridge.scratch import lookup_table, measured
+from namebridge.scratch import checkpointed, lookup_table, measured
+from namebridge.sources import manifest
+from namebridge.sources.manifest import PLACE
 
 # A page of this many code points or more is not tagged.
 PAGE_LENGTH_LIMIT = 1_000_000
@@ -25,10 +29,9 @@ _CLOSING = ".,;:!?)>]"
 
 
 class Unfinished(NamedTuple):
-    """The ``pages`` (page_key, text) still to link, their ``characters``, and the rows ``skipped`` for each fault."""
+    """The pages (page_key, text) still to link, in ``slices``, and the number of rows ``skipped`` for each fault."""
 
-    pages: DataFrame
-    characters: int
+    slices: Iterator[DataFrame]
     skipped: dict[str, int]
 
 
@@ -45,52 +48,61 @@ def ready_pages(doc_pages: DataFrame) -> DataFrame:
 
 
 def ready_texts(doc_pages: DataFrame) -> DataFrame:
-    """``page_key`` and ``text`` of the same pages, left where they lie, for work that needs no partitioning."""
-    return spread(unfinished_pages(doc_pages, keyed_texts(doc_pages).limit(0)).pages)
+    """``page_key`` and ``text`` of the same pages, left where they lie, for work that needs no partitioning.
+
+    The other rows are dropped by a bitmap of their ids. Texts are shuffled only if that is too large to broadcast.
+    """
+    page_id = F.col("page_id")
+    firsts = keyed_texts(doc_pages).where("fault IS NULL").groupBy("page_key").agg(F.min(page_id).alias("page_id"))
+    ids = stacked(doc_pages.select(page_id), firsts.select(page_id, bit_of(page_id).alias("ready")))
+    bits = F.bit_or(bit_of(page_id)).bitwiseXOR(F.zeroifnull(F.bit_or("ready"))).alias("_bits")
+    others, _ = lookup_table(ids.groupBy(word_of(page_id).alias("_word")).agg(bits).where("_bits != 0"))
+    is_listed = (word_of(page_id) == F.col("_word")) & has_bit(F.col("_bits"), page_id)
+    return _texts(doc_pages.join(others, is_listed, "left_anti"))
 
 
 def unfinished_pages(
-    doc_pages: DataFrame, done: DataFrame, collections: Sequence[str] | None = None, sample_size: int | None = None
+    placed: DataFrame,
+    done: DataFrame,
+    slice_characters: int,
+    collections: Sequence[str] | None = None,
+    sample_size: int | None = None,
 ) -> Unfinished:
     """The ready pages of some collections, or among a sample of their rows, whose ``page_key`` is not ``done``.
 
-    Which row of a key is ready is settled over the whole table first, so a partial run never takes a redelivered
-    row for the page. All of this is done on ids. Texts are then picked by the wanted ids or by the unwanted ones,
-    whichever are fewer, and are not shuffled as long as that list can be broadcast.
+    ``placed`` is ``doc_pages`` with the places of its rows. Which row of a key is ready is settled over the whole
+    table first, so a partial run never takes a redelivered row for the page. That takes one pass over the texts, for
+    their lengths; everything else is done on keys and places.
     """
     asked = F.lit(True) if collections is None else F.col("collection").isin(*collections)
-    size = F.length("text").alias("size")
-    sized = keyed_texts(doc_pages).select("page_id", "page_key", "fault", size, asked.alias("asked"))
+    sized = _sized(placed, "page_id", asked.alias("asked"))
     if sample_size is not None:
-        drawn = _drawn_ids(doc_pages.where(asked), sample_size).withColumn("asked", F.lit(True))
+        drawn = _drawn_ids(placed.where(asked), sample_size).withColumn("asked", F.lit(True))
         sized = sized.drop("asked").join(drawn, "page_id", "left")
-    rows, totals = measured(sized, **_fault_counts(F.col("asked")))
-    first = F.min(F.struct("page_id", "asked", "size")).alias("first")
-    firsts = rows.where(F.col("fault").isNull()).groupBy("page_key").agg(first)
-    wanted = firsts.where("first.asked").join(done.select("page_key"), "page_key", "left_anti")
-    wanted, sizes = lookup_table(wanted.select("first.page_id", "first.size"), characters=F.sum("size"))
-    if 2 * sizes["rows"] <= totals["rows"] or sizes["broadcast"]:
-        picked = doc_pages.join(wanted, "page_id", "left_semi")
-    else:
-        unwanted, _ = lookup_table(rows.select("page_id").join(wanted, "page_id", "left_anti"))
-        picked = doc_pages.join(unwanted, "page_id", "left_anti")
-    skipped = {fault: totals[fault] for fault in _FAULTS}
-    return Unfinished(keyed_texts(picked).select("page_key", "text"), sizes["characters"] or 0, skipped)
-
-
-def unfinished_unordered_pages(pages: DataFrame, done: DataFrame) -> Unfinished:
-    """The same for rows without a load order. Of the usable rows of a key, that with the smallest text is the page."""
-    keyed = keyed_texts(pages)
-    sized = keyed.select("page_key", "fault", F.length("text").alias("size"))
-    rows, totals = measured(sized, **_fault_counts(F.lit(True)))
-    keys = rows.where(F.col("fault").isNull()).groupBy("page_key").agg(F.max("size").alias("size"))
-    wanted, sizes = lookup_table(keys.join(done.select("page_key"), "page_key", "left_anti"), characters=F.sum("size"))
-    usable = keyed.where(F.col("fault").isNull()).select("page_key", "text")
-    if sizes["broadcast"]:
-        picked = first_row(usable.join(wanted, "page_key", "left_semi"), "page_key", "text")
-    else:
-        picked = first_row(usable, "page_key", "text").join(wanted, "page_key", "left_semi")
-    return Unfinished(picked, sizes["characters"] or 0, {fault: totals[fault] for fault in _FAULTS})
+    rows, skipped = _usable(sized, F.col("asked"))
+    firsts = rows.groupBy("page_key").agg(F.min(F.struct("page_id", "asked", "size", *PLACE)).alias("first"))
+    wanted = firsts.where("first.asked").join(done.select("page_key"), "page_key", "left_anti").select("first.*")
+    return Unfinished(map(_texts, manifest.slices(placed, wanted, slice_characters, ["page_id"])), skipped)
+
+
+def unfinished_unordered_pages(placed: DataFrame, done: DataFrame, slice_characters: int) -> Unfinished:
+    """The same for rows without a load order. Of the usable rows of a key, that with the smallest text is the page.
+
+    Only the texts of keys with several rows are moved, to be compared.
+    """
+    rows, skipped = _usable(_sized(placed), F.lit(True))
+    counted = rows.groupBy("page_key").agg(F.count("*").alias("rows"), F.min(F.struct("size", *PLACE)).alias("first"))
+    keys = checkpointed(counted.join(done.select("page_key"), "page_key", "left_anti"))
+    wanted = keys.where("rows = 1").select("first.*")
+
+    def smallest(rivals: DataFrame) -> DataFrame:
+        return first_row(rivals.select("page_key", "text", *PLACE), "page_key", "text", *PLACE)
+
+    contested = join_hot(rows, keys.where("rows > 1"), "page_key", "left_semi")
+    parts = manifest.slices(placed, contested, slice_characters)
+    if finalists := [checkpointed(smallest(keyed_texts(part))) for part in parts]:
+        wanted = wanted.union(smallest(stacked(*finalists)).select(F.length("text"), *PLACE))
+    return Unfinished(map(_texts, manifest.slices(placed, wanted, slice_characters)), skipped)
 
 
 def page_statuses(doc_pages: DataFrame) -> DataFrame:
@@ -166,5 +178,15 @@ def _drawn_ids(doc_pages: DataFrame, size: int, seed: int = 0) -> DataFrame:
     return doc_pages.select("page_id").orderBy(F.xxhash64(F.lit(seed), "page_id"), "page_id").limit(size)
 
 
-def _fault_counts(counted: Column) -> dict[str, Column]:
-    return {fault: F.count_if(counted & (F.col("fault") == fault)) for fault in _FAULTS}
+def _sized(placed: DataFrame, *further: Column | str) -> DataFrame:
+    return keyed_texts(placed).select(*PLACE, "page_key", "fault", F.length("text").alias("size"), *further)
+
+
+def _usable(sized: DataFrame, counted: Column) -> tuple[DataFrame, dict[str, int]]:
+    """The rows without a fault, and how many of the ``counted`` rows have each fault."""
+    rows, totals = measured(sized, **{fault: F.count_if(counted & (F.col("fault") == fault)) for fault in _FAULTS})
+    return rows.where("fault IS NULL"), {fault: totals[fault] for fault in _FAULTS}
+
+
+def _texts(rows: DataFrame) -> DataFrame:
+    return spread(keyed_texts(rows).select("page_key", "text"))

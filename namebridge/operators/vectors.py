@@ -1,8 +1,8 @@
 """Texts as sums of word vectors.
 
 Spark cuts texts into words; the arithmetic on 300-wide vectors is done by numpy on Arrow batches, because array
-functions are interpreted element by element. A vocabulary of checked size is broadcast as a matrix; a larger
-one is joined with the words and summed by an aggregation.
+functions are interpreted element by element. Every task can read the vocabulary as a matrix (see ``vocabulary``), so
+encoding needs no shuffle. Only one that is too large for an executor's disk is joined with the words instead.
 """
 
 from collections.abc import Callable
@@ -17,13 +17,15 @@ from pyspark.sql import functions as F
 
 from namebridge.functions.text import words
 from namebridge.operators.skew import join_hot, spread
+from namebridge.operators.vocabulary import BroadcastVocabulary, MappedVocabulary, Vocabulary
 from namebridge.session import ship_with_tasks
 from namebridge.sources.schemas import VECTOR_WIDTH
 
 ship_with_tasks(__name__)
 
-# 240 MB as a matrix of single-precision numbers.
-MOST_BROADCAST_WORDS = 200_000
+# As matrices of single-precision numbers: 30 MB in every worker's memory, and 10 GB on every executor's disk.
+MOST_BROADCAST_WORDS = 25_000
+MOST_MAPPED_WORDS = 8_000_000
 
 # What stands in for a missing description, and the nominal frequency that the index gives every entity.
 NO_DESCRIPTION = "No description"
@@ -37,28 +39,42 @@ _WORDS_PER_SUM = 2048
 class TextEncoder:
     """Turns texts into vectors with a ``word_vectors`` table. Words that it lacks add nothing."""
 
-    def __init__(self, word_vectors: DataFrame, most_broadcast_words: int = MOST_BROADCAST_WORDS):
+    def __init__(
+        self,
+        word_vectors: DataFrame,
+        most_broadcast_words: int = MOST_BROADCAST_WORDS,
+        most_mapped_words: int = MOST_MAPPED_WORDS,
+    ):
         self._word_vectors = word_vectors.select("word", "vector")
-        self._is_broadcast = word_vectors.count() <= most_broadcast_words
-        held = (self._word_vectors if self._is_broadcast else self._word_vectors.limit(0)).toArrow().sort_by("word")
-        row_of = {word: row for row, word in enumerate(held["word"].to_pylist())}
-        matrix = as_matrix(held["vector"].combine_chunks())
-        self._vocabulary = word_vectors.sparkSession.sparkContext.broadcast((row_of, matrix))
-
-    def mean_vectors(self, rows: DataFrame, keys: list[str], text: Column) -> DataFrame:
-        """Add ``words``, ``known_words`` and the mean ``vector`` of a text. ``keys`` must identify a row."""
-        if self._is_broadcast:
-            encoded_type = "struct<words:int,known_words:int,vector:array<double>>"
-            encoded = self._kernel(_mean_vectors, encoded_type)(words(text))
-            return rows.withColumn("encoded", encoded).select(*rows.columns, "encoded.*")
-        counted = rows.withColumn("words", F.size(words(text))).join(self._sums(rows, keys, text), keys, "left")
-        mean = F.transform("total", lambda value: value / F.col("words"))
-        return counted.select(
-            *rows.columns,
-            "words",
-            F.coalesce("known_words", F.lit(0)).alias("known_words"),
-            F.coalesce(mean, F.array_repeat(F.lit(0.0), VECTOR_WIDTH)).alias("vector"),
-        )
+        size = word_vectors.count()
+        self._is_joined = size > most_mapped_words
+        if self._is_joined:
+            self._vocabulary = BroadcastVocabulary(self._word_vectors.limit(0))
+        elif size > most_broadcast_words:
+            self._vocabulary = MappedVocabulary(self._word_vectors)
+        else:
+            self._vocabulary = BroadcastVocabulary(self._word_vectors)
+
+    def mean_vectors(self, rows: DataFrame, keys: list[str], text: Column, packed_as: str | None = None) -> DataFrame:
+        """Add ``words``, ``known_words`` and the mean ``vector`` of a text. ``keys`` must identify a row.
+
+        ``packed_as`` names a further column for what ``pack`` would add, made from the same words.
+        """
+        if self._is_joined:
+            counted = rows.withColumn("words", F.size(words(text))).join(self._sums(rows, keys, text), keys, "left")
+            mean = F.transform("total", lambda value: value / F.col("words"))
+            encoded = counted.withColumns(
+                {
+                    "known_words": F.coalesce("known_words", F.lit(0)),
+                    "vector": F.coalesce(mean, F.array_repeat(F.lit(0.0), VECTOR_WIDTH)),
+                    "packed": packed_vector("total"),
+                }
+            )
+        else:
+            kernel = self._kernel(_mean_vectors, "struct<words:int,known_words:int,vector:array<double>,packed:binary>")
+            encoded = rows.withColumn("encoded", kernel(words(text))).select(*rows.columns, "encoded.*")
+        packed = [F.col("packed").alias(packed_as)] if packed_as else []
+        return encoded.select(*rows.columns, "words", "known_words", "vector", *packed)
 
     def pack(self, rows: DataFrame, keys: list[str], text: Column, name: str) -> DataFrame:
         """Add the column ``name``: the text in the smallest form from which ``cosine`` can get its vector.
@@ -67,7 +83,7 @@ class TextEncoder:
         tenth of the bytes of their vector, and that is what joins with candidates then have to move. Rows are
         numbered in word order, so a packed text can be saved with its vocabulary.
         """
-        if self._is_broadcast:
+        if not self._is_joined:
             return rows.withColumn(name, self._kernel(_pack_words, "binary")(words(text)))
         summed = rows.join(self._sums(rows, keys, text), keys, "left")
         return summed.withColumn(name, packed_vector("total")).drop("total")
@@ -84,7 +100,7 @@ class TextEncoder:
         vocabulary = self._vocabulary
 
         def with_vocabulary(*columns: pa.Array) -> pa.Array:
-            return function(_Vocabulary(*vocabulary.value), *columns)
+            return function(_Sums(vocabulary.open()), *columns)
 
         return F.arrow_udf(with_vocabulary, result_type)
 
@@ -108,9 +124,9 @@ def description_text() -> Column:
     return F.coalesce("description", F.lit(NO_DESCRIPTION))
 
 
-def encode_entities(entities: DataFrame, encoder: TextEncoder) -> DataFrame:
+def encode_entities(entities: DataFrame, encoder: TextEncoder, packed_as: str | None = None) -> DataFrame:
     """The entities with the mean vector of their description, its word counts and ``freq``."""
-    encoded = encoder.mean_vectors(spread(entities), ["qid"], description_text())
+    encoded = encoder.mean_vectors(spread(entities), ["qid"], description_text(), packed_as)
     return encoded.withColumn("freq", F.lit(ENTITY_FREQUENCY))
 
 
@@ -140,16 +156,16 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.where(lengths > 0, lengths, 1)[:, None]
 
 
-class _Vocabulary:
-    def __init__(self, row_of: dict[str, int], matrix: np.ndarray):
-        self._row_of = row_of
-        self._matrix = matrix
+class _Sums:
+    """Sums of a vocabulary's vectors for a batch of texts."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self._vocabulary = vocabulary
 
     def rows(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The matrix rows of the known words of all lists in turn, and how many each list has."""
         coded = texts.flatten().dictionary_encode()
-        distinct_rows = np.array([self._row_of.get(word, -1) for word in coded.dictionary.to_pylist()], np.int32)
-        rows = distinct_rows[coded.indices.to_numpy()]
+        rows = self._vocabulary.rows_of(coded.dictionary)[coded.indices.to_numpy()]
         known_before = np.concatenate(([0], np.cumsum(rows >= 0)))
         ends = known_before[np.cumsum(texts.value_lengths().fill_null(0).to_numpy())]
         return rows[rows >= 0], np.diff(ends, prepend=0)
@@ -161,9 +177,17 @@ class _Vocabulary:
             alike, at_once = np.flatnonzero(counts == length), max(_WORDS_PER_SUM // length, 1)
             for texts in np.split(alike, range(at_once, len(alike), at_once)):
                 for places in np.split(np.arange(length), range(_WORDS_PER_SUM, length, _WORDS_PER_SUM)):
-                    totals[texts] += self._matrix[rows[starts[texts] + places[:, None]]].sum(axis=0, dtype=np.float64)
+                    vectors = self._vocabulary.vectors(rows[starts[texts] + places[:, None]])
+                    totals[texts] += vectors.sum(axis=0, dtype=np.float64)
         return totals
 
+    def packed(self, rows: np.ndarray, counts: np.ndarray) -> pa.Array:
+        """Each text as its rows, or as the sum of its vectors if that is no longer."""
+        listed = _binaries(np.append(0, np.cumsum(counts)) * rows.itemsize, rows)
+        is_long = counts * rows.itemsize >= _VECTOR_BYTES
+        summed = as_packed(self.totals(rows[np.repeat(is_long, counts)], counts[is_long]))
+        return pc.replace_with_mask(listed, is_long, summed)
+
     def directions(self, packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The unit vectors of a batch's distinct packed texts, and which of them each row has."""
         coded = packed.fill_null(b"").dictionary_encode()
@@ -187,20 +211,16 @@ def _contents(binaries: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(whole.buffers()[2], kind, whole.total_values_length // np.dtype(kind).itemsize)
 
 
-def _mean_vectors(vocabulary: _Vocabulary, texts: pa.Array) -> pa.Array:
-    rows, known = vocabulary.rows(texts)
+def _mean_vectors(sums: _Sums, texts: pa.Array) -> pa.Array:
+    rows, known = sums.rows(texts)
     counts = texts.value_lengths().fill_null(0)
-    means = vocabulary.totals(rows, known) / np.maximum(counts.to_numpy(), 1)[:, None]
-    columns = [counts, pa.array(known, pa.int32()), as_vectors(means)]
-    return pa.StructArray.from_arrays(columns, ["words", "known_words", "vector"])
+    means = sums.totals(rows, known) / np.maximum(counts.to_numpy(), 1)[:, None]
+    columns = [counts, pa.array(known, pa.int32()), as_vectors(means), sums.packed(rows, known)]
+    return pa.StructArray.from_arrays(columns, ["words", "known_words", "vector", "packed"])
 
 
-def _pack_words(vocabulary: _Vocabulary, texts: pa.Array) -> pa.Array:
-    rows, counts = vocabulary.rows(texts)
-    listed = _binaries(np.append(0, np.cumsum(counts)) * rows.itemsize, rows)
-    is_long = counts * rows.itemsize >= _VECTOR_BYTES
-    summed = as_packed(vocabulary.totals(rows[np.repeat(is_long, counts)], counts[is_long]))
-    return pc.replace_with_mask(listed, is_long, summed)
+def _pack_words(sums: _Sums, texts: pa.Array) -> pa.Array:
+    return sums.packed(*sums.rows(texts))
 
 
 def _pack_vectors(vectors: pa.Array) -> pa.Array:
@@ -208,13 +228,13 @@ def _pack_vectors(vectors: pa.Array) -> pa.Array:
     return _binaries(np.append(0, np.cumsum(vectors.value_lengths().fill_null(0).to_numpy())) * values.itemsize, values)
 
 
-def _directions(vocabulary: _Vocabulary, packed: pa.Array) -> pa.Array:
-    units, of_row = vocabulary.directions(packed)
+def _directions(sums: _Sums, packed: pa.Array) -> pa.Array:
+    units, of_row = sums.directions(packed)
     return as_vectors(units[of_row])
 
 
-def _cosines(vocabulary: _Vocabulary, left: pa.Array, right: pa.Array) -> pa.Array:
-    (left_units, left_of_row), (right_units, right_of_row) = vocabulary.directions(left), vocabulary.directions(right)
+def _cosines(sums: _Sums, left: pa.Array, right: pa.Array) -> pa.Array:
+    (left_units, left_of_row), (right_units, right_of_row) = sums.directions(left), sums.directions(right)
     cosines = np.empty(len(left))
     for start in range(0, len(left), _ROWS_IN_CACHE):
         rows = slice(start, start + _ROWS_IN_CACHE)

@@ -12,7 +12,7 @@ from namebridge.operators import knowledge_base
 from namebridge.operators.aliases import AliasIndex, audit_aliases
 from namebridge.operators.knowledge_base import KnowledgeBase
 from namebridge.operators.snapshot import Snapshot
-from namebridge.operators.vectors import TextEncoder, description_text, encode_entities
+from namebridge.operators.vectors import TextEncoder, encode_entities
 from namebridge.sources import folders
 from namebridge.sources.schemas import KB_FILE_HEADERS
 from namebridge.sources.sinks import append, write_csv, write_table
@@ -118,9 +118,8 @@ def build_index(
     """
 
     def write_entities() -> int:
-        encoder = TextEncoder(word_vectors)
-        encoded = encode_entities(entities.select("qid", "description", "instance_of"), encoder)
-        return write_table(encoder.pack(encoded, ["qid"], description_text(), "meaning"), f"{output}/entities")
+        described = entities.select("qid", "description", "instance_of")
+        return write_table(encode_entities(described, TextEncoder(word_vectors), "meaning"), f"{output}/entities")
 
     def write_aliases() -> int:
         numbered = AliasIndex.of(entities, aliases, order_by).numbered()

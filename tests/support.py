@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -38,6 +40,37 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, result.select(*columns or "*").collect()), key=_order)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Session settings that hold within a block."""
+    earlier = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.set(name, value)
+
+
+def shuffled_columns(rows: DataFrame) -> set[tuple[str, str]]:
+    """Name and type of every column that some shuffle of the plan carries."""
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        nodes = _nodes(rows.select("*")._jdf.queryExecution().executedPlan())
+    fields = [field for node in nodes if node.nodeName() == "Exchange" for field in node.schema().fields()]
+    return {(field.name(), field.dataType().simpleString()) for field in fields}
+
+
+def scanned(rows: DataFrame, column: str) -> tuple[int, int]:
+    """Compute the rows; returns how many files were opened and rows were read of the tables that have a column."""
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        run = rows.select("*")
+        run.collect()
+    nodes = _nodes(run._jdf.queryExecution().executedPlan())
+    scans = [node for node in nodes if "Scan parquet" in node.nodeName() and column in node.schema().fieldNames()]
+    return tuple(sum(scan.metrics().apply(name).value() for scan in scans) for name in ("numFiles", "numOutputRows"))
+
+
 def database(folder: Path) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view for each table of a folder."""
     connection = duckdb.connect()
@@ -66,6 +99,11 @@ def assert_same_rows(actual: list, expected: list) -> int:
     return len(actual)
 
 
+def _nodes(plan) -> list:
+    children = plan.children()
+    return [plan, *(node for place in range(children.size()) for node in _nodes(children.apply(place)))]
+
+
 def _order(value):
     if isinstance(value, dict):
         return _order(tuple(value.values()))

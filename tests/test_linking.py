@@ -8,18 +8,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from namebridge import scratch
+from namebridge.operators import linking
 from namebridge.operators.aliases import AliasIndex
 from namebridge.operators.dictionary import MOST_FILTER_SLOTS, Dictionary
 from namebridge.operators.linking import DictionaryLinker, listed_mentions
 from namebridge.operators.mention_reports import audit_spans
-from namebridge.operators.pages import page_statuses, sample_pages, sentences, unfinished_pages
-from namebridge.operators.vectors import MOST_BROADCAST_WORDS, TextEncoder
+from namebridge.operators.pages import page_statuses, ready_texts, sample_pages, sentences
+from namebridge.operators.vectors import TextEncoder
 from namebridge.plans import end_to_end, kb_jobs, link_jobs
 from namebridge.queries.inputs import Inputs
 from namebridge.queries.pages import doc_sample
 from namebridge.queries.pages_sql import LISTS_TO_LINKED_REPORT
 from namebridge.sources.stores import load_linked_pages
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, table
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, settings, shuffled_columns, table
 
 VECTORS = {
     word: np.random.default_rng(seed).normal(size=300).astype("f4") for seed, word in enumerate(["sea", "law", "no"])
@@ -84,12 +85,12 @@ def test_the_length_limit_applies_after_scrubbing(spark):
     assert rows_of(statuses, "page_id", "status") == [(1, "too_long"), (2, "ready"), (3, "no_body"), (4, "repeat")]
 
 
-@pytest.mark.parametrize("most_words", [MOST_BROADCAST_WORDS, 2], ids=["broadcast", "joined"])
+@pytest.mark.parametrize("most_words", [(3, 3), (2, 3), (2, 2)], ids=["broadcast", "mapped", "joined"])
 def test_text_vectors_and_cosines(spark, word_vectors, most_words):
     texts = ["", "?", "zzz", "Sea, sea; LAW zzz", "no law " * 300, "no law " * 299 + "sea"]
     words = [re.findall(r"\w+", text.lower()) for text in texts]
     sums = [sum((VECTORS.get(word, 0) for word in some), np.zeros(300)) for some in words]
-    encoder, rows = TextEncoder(word_vectors, most_words), as_pages(spark, texts)
+    encoder, rows = TextEncoder(word_vectors, *most_words), as_pages(spark, texts)
 
     encoded = rows_of(encoder.mean_vectors(rows, ["page_key"], F.col("text")))
     assert [row[2:4] for row in encoded] == [(len(some), sum(word in VECTORS for word in some)) for some in words]
@@ -173,17 +174,43 @@ def test_a_stopped_run_keeps_its_slices_and_the_restart_tags_only_the_rest(spark
     assert linked_texts(spark, tmp_path) == sorted(kept + tagged[3]) == everything
 
 
-@pytest.mark.parametrize("finished", [3, 97])
-def test_finished_pages_are_dropped_without_a_shuffle_of_texts(spark, tmp_path, monkeypatch, finished):
+@pytest.mark.parametrize("keys", [3, 97])
+def test_redelivered_rows_are_dropped_without_a_shuffle_of_texts(spark, tmp_path, monkeypatch, keys):
     monkeypatch.setattr(scratch, "MOST_BROADCAST_BYTES", 1000)
-    table(spark, "doc_pages", "doc_id body", [(str(number), "text") for number in range(100)]).write.parquet(
-        f"{tmp_path}/in"
-    )
-    done = spark.range(finished).selectExpr("concat(id, '_None') AS page_key")
-    left = unfinished_pages(spark.read.parquet(f"{tmp_path}/in"), done).pages
-    plan = left._jdf.queryExecution().executedPlan().toString()
-    assert ("LeftSemi" if finished == 97 else "LeftAnti") in plan and "Exchange hash" not in plan and "Sort" not in plan
-    assert rows_of(left, "page_key") == sorted((f"{number}_None",) for number in range(finished, 100))
+    rows = [(str(number % keys), f"text {number}") for number in range(100)]
+    table(spark, "doc_pages", "doc_id body", rows).write.parquet(f"{tmp_path}/in")
+    left = ready_texts(spark.read.parquet(f"{tmp_path}/in"))
+    assert not shuffled_columns(left)
+    assert rows_of(left) == sorted((f"{number}_None", f"text {number}") for number in range(keys))
+
+
+def test_contexts_are_cut_where_the_pages_lie(spark, kb, word_vectors, monkeypatch):
+    texts = [f"Sea. {'Filler. ' * number}Ana met May Day. Law. Sea sea." for number in range(40)]
+    plans = []
+    monkeypatch.setattr(linking, "checkpointed", lambda rows: plans.append(rows) or rows)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        links = DictionaryLinker(AliasIndex.of(*kb), TextEncoder(word_vectors))(as_pages(spark, texts))
+        assert {kind for name, kind in shuffled_columns(links) if name in ("text", "context")} == {"binary"}
+        assert rows_of(links.where("page_key != '0'").groupBy("qid").count()) == [("Q2", 39)] and len(plans) == 1
+
+
+@pytest.mark.parametrize("filter_slots", [MOST_FILTER_SLOTS, 1], ids=["roomy filter", "saturated filter"])
+def test_contexts_from_the_scan_equal_those_of_plain_sentences(spark, word_vectors, filter_slots):
+    draw, names = random.Random(3), {"no": True, "sea. law": True, "law. no! sea": True, "law": False}
+    units = ["sea ", "law ", "no ", "sea. ", "law. ", "no! ", "é?\n", "😀"]
+    texts = ["".join(draw.choices(units, k=draw.randrange(40))) for _ in range(80)]
+    expected = []
+    for key, text in enumerate(texts):
+        cuts = [0, 0, *(found.end() for found in re.finditer(r"[.!?]\s+", text)), len(text), len(text)]
+        for start, end, name in match_by_scanning(text, names):
+            context = text[[cut for cut in cuts if cut <= start][-2] : [cut for cut in cuts if cut >= end][1]]
+            total = sum(VECTORS[word].astype(float) for word in re.findall("sea|law|no", context))
+            expected += [(str(key), start, name, total[0] / np.linalg.norm(total))] * names[name]
+    listed = spark.createDataFrame(list(names.items()), "entity_name string, needy boolean")
+    encoder, dictionary = TextEncoder(word_vectors), Dictionary(listed, filter_slots, F.col("needy"))
+    found = dictionary.find_in_context(as_pages(spark, [*texts, None]), encoder).where("needy")
+    described = found.select("page_key", "span_start", "entity_name", encoder.direction("context")[0])
+    assert assert_same_rows(described.collect(), expected) > 300
 
 
 def test_the_chain_continues_after_its_last_finished_stage(spark, tables, tmp_path, monkeypatch):
