@@ -29,7 +29,7 @@ ship_with_tasks(__name__)
 _HITS = "anchor_id bigint, window_id bigint, vec_id bigint, score bigint"
 _HIGHEST_SCORE = (1 << 63) - 1
 _BLOCKS_PER_TASK = 16
-# Sorted access reads so many entries of every list at first, and then goes twice as deep between tests of the threshold.
+# Sorted access reads so many entries of every list at first, and goes twice as deep after each test of the threshold.
 _FIRST_DEPTH = 8
 
 

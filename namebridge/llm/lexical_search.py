@@ -44,7 +44,11 @@ _SEGMENTS = (
     "doc_ids array<bigint>, lengths array<bigint>, terms array<string>, holders array<int>, rows binary, counts binary"
 )
 # A segment is one large row, so a row group must be allowed to end after any row.
-_ROW_GROUPS = {"parquet.block.size": 4 << 20, "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
+_ROW_GROUPS = {
+    "parquet.block.size": 4 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+}
 _SEGMENT_BYTES = 8 << 20
 _HITS = "item_id bigint, doc_id bigint, score bigint"
 _SCORED_AT_ONCE = 32

@@ -94,6 +94,7 @@ def test_documents_are_shuffled_indexed_and_searched(run, saved):
 
 
 def test_negatives_are_mined_for_the_chosen_anchors(run, saved):
-    rows = "vec_id long, embedding array<float>, label int", [(1, [1.0], 0), (2, [1.0], 0), (3, [0.5], 1), (4, [1.0], 1)]
+    vectors = [(1, [1.0], 0), (2, [1.0], 0), (3, [0.5], 1), (4, [1.0], 1)]
+    rows = "vec_id long, embedding array<float>, label int", vectors
     assert run("mine-negatives --embeddings @rows --anchors vec_id=1 --output @triples", rows=rows) == {"triples": 1}
     assert saved("triples", "anchor_id", "positive_id", "negative_id") == [(1, 2, 3)]
