@@ -1,39 +1,27 @@
 """Merging the nodes of a hierarchy that lie on common cycles, so that a cycle costs no more than one node.
 
-Such nodes have the same ancestors and descendants, so merging any of them changes no answer. Only edges between
-nodes that have both a way in and a way out can lie on a cycle. These are dealt out by island, and each task runs
-Tarjan's algorithm on a bounded number. An island beyond that bound is cut into pieces; a cycle that crosses pieces
-stays unmerged, which costs time but is still right.
+Such nodes have the same ancestors and descendants, so merging any of them changes no answer. They are found with joins
+alone, alike at every size. Each node is labelled with the node of lowest hash that it reaches, and with the one of
+lowest hash that reaches it. Where the two labels agree, the node lies on a cycle with that label. An edge between
+differently labelled nodes lies on no cycle and is dropped, and what remains is searched again with other hashes.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from __future__ import annotations
+
+from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from namebridge.operators.graph import connected_components
 from namebridge.operators.skew import join_hot
 from namebridge.scratch import lookup_table, measured
-from namebridge.session import ship_with_tasks
-
-ship_with_tasks(__name__)
-
-EDGES_PER_TASK = 1_000_000
 
 
 class Cycles:
     """The cycles of distinct (``node``, ``ancestor``) edges between ids; ``edges`` is the graph with them merged."""
 
-    def __init__(self, edges: DataFrame, edges_per_task: int = EDGES_PER_TASK):
-        inner = edges
-        for end, other in (("node", "ancestor"), ("ancestor", "node")):
-            inner = join_hot(inner, edges.select(F.col(other).alias(end)).distinct(), end, "left_semi")
-        inner, totals = measured(inner)
-        fits_one_task = totals["rows"] <= edges_per_task
-        pieces = inner.withColumn("piece", F.lit(0)) if fits_one_task else _by_island(inner, edges_per_task)
-        self._leaders, _ = lookup_table(pieces.groupBy("piece").applyInArrow(_leaders, "member string, leader string"))
+    def __init__(self, edges: DataFrame):
+        self._leaders, _ = lookup_table(strong_components(edges))
         merged = self.merged(self.merged(edges, "node"), "ancestor")
         self.edges = merged.where(F.col("node") != F.col("ancestor")).select("node", "ancestor").distinct()
 
@@ -48,46 +36,57 @@ class Cycles:
         return join_hot(rows, sizes, column, "left").fillna({"ids": 1})
 
 
-def _by_island(edges: DataFrame, edges_per_task: int) -> DataFrame:
-    islands = connected_components(edges.select(F.col("node").alias("head"), F.col("ancestor").alias("tail")))
-    placed, _ = measured(join_hot(edges, islands, "node"))
-    cuts = placed.groupBy("component").agg(F.ceil(F.count("*") / edges_per_task).alias("cuts"))
-    # All edges out of a node are in one piece, so no node is merged twice.
-    piece = F.xxhash64("component", F.pmod(F.xxhash64("node"), "cuts")).alias("piece")
-    within_piece = F.pmod(F.xxhash64("node"), "cuts") == F.pmod(F.xxhash64("ancestor"), "cuts")
-    return join_hot(placed, cuts, "component").where(within_piece).select("node", "ancestor", piece)
-
-
-def _leaders(edges: pa.Table) -> pa.Table:
-    parents = defaultdict(list)
-    for node, ancestor in zip(edges["node"].to_pylist(), edges["ancestor"].to_pylist()):
-        parents[node].append(ancestor)
-    leaders = {}
-    for group in _strong_components(parents):
-        leaders |= dict.fromkeys(group if len(group) > 1 else (), min(group))
-    return pa.table({"member": pa.array(leaders, pa.string()), "leader": pa.array(leaders.values(), pa.string())})
-
-
-def _strong_components(parents: Mapping[str, list[str]]) -> Iterator[list[str]]:
-    """Tarjan's algorithm without recursion. ``lowest`` holds places on the stack, and infinity for finished nodes."""
-    lowest, stack = {}, []
-    for root in parents:
-        path = [] if root in lowest else [(root, 0, iter(parents[root]))]
-        while path:
-            node, place, onward = path[-1]
-            if node not in lowest:
-                lowest[node] = place
-                stack.append(node)
-            for parent in onward:
-                if parent not in lowest:
-                    path.append((parent, len(stack), iter(parents.get(parent, ()))))
-                    break
-                lowest[node] = min(lowest[node], lowest[parent])
-            else:
-                path.pop()
-                if lowest[node] < place:
-                    lowest[path[-1][0]] = min(lowest[path[-1][0]], lowest[node])
-                else:
-                    yield stack[place:]
-                    lowest |= dict.fromkeys(stack[place:], float("inf"))
-                    del stack[place:]
+def strong_components(edges: DataFrame) -> DataFrame:
+    """Each ``node`` that shares a cycle with another, and the smallest of all such nodes as its ``leader``."""
+    edges = edges.select("node", "ancestor").where("node != ancestor")
+    found = edges.limit(0).toDF("node", "root")
+    for seed in count():
+        edges, remaining = _trimmed(edges)
+        if not remaining:
+            break
+        labels = _lowest_reached(edges, seed)
+        found = found.union(labels.where("above = below").select("node", "above"))
+        undecided = labels.where("above != below")
+        at_both_ends = ["ancestor", "above", "below"]
+        edges = join_hot(join_hot(edges, undecided, "node"), undecided.toDF(*at_both_ends), at_both_ends, "left_semi")
+    groups = found.groupBy("root").agg(F.min("node").alias("leader"), F.count("*").alias("size")).where("size > 1")
+    return join_hot(found, groups, "root").select("node", "leader")
+
+
+def _trimmed(edges: DataFrame) -> tuple[DataFrame, int]:
+    """Drop the edges of nodes without a way in or out, for as long as that removes a tenth; also counts the rest."""
+    edges, totals = measured(edges.select("node", "ancestor"))
+    for step in count(2):
+        before, inner = totals["rows"], edges
+        if before:
+            for end, other in (("node", "ancestor"), ("ancestor", "node")):
+                inner = join_hot(inner, edges.select(F.col(other).alias(end)).distinct(), end, "left_semi")
+            edges, totals = measured(inner.select("node", "ancestor"), step)
+        if 10 * totals["rows"] >= 9 * before:
+            return edges, totals["rows"]
+
+
+def _lowest_reached(edges: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` with the node of lowest hash among itself and all ``above`` it, and likewise ``below`` it.
+
+    A node takes over the labels of its neighbours and also the label of its own label. Whole stretches thus change at
+    once, and a chain or ring settles in a number of steps logarithmic in its length.
+    """
+    ways = edges.selectExpr("stack(2, true, node, ancestor, false, ancestor, node) AS (upward, node, label)")
+    labels = ways.selectExpr("upward", "explode(array(node, label)) AS node").distinct()
+    labels = labels.withColumn("label", F.col("node"))
+    lowest = F.min(F.struct(F.xxhash64(F.lit(seed), "label"), "label"))["label"]
+    for step in count(1):
+        offers = join_hot(ways.union(labels), labels.toDF("upward", "label", "offer"), ["upward", "label"])
+        held = labels.withColumn("earlier", F.col("label"))
+        labels, totals = measured(
+            held.union(offers.select("upward", "node", "offer", F.lit(None)))
+            .groupBy("upward", "node")
+            .agg(lowest.alias("label"), (lowest != F.max("earlier")).alias("changed")),
+            step,
+            changed=F.count_if("changed"),
+        )
+        labels = labels.drop("changed")
+        if not totals["changed"]:
+            above, below = (labels.where(F.col("upward") == upward).drop("upward") for upward in (True, False))
+            return above.toDF("node", "above").join(below.toDF("node", "below"), "node")

@@ -57,15 +57,14 @@ def closure_sizes(monkeypatch) -> list[int]:
     return sizes
 
 
-@pytest.mark.parametrize("edges_per_task", [1000, 40])
-def test_only_nodes_of_one_cycle_are_merged(spark, edges_per_task):
-    edges = list({*tangle(1), *ring(30)})
+@pytest.mark.parametrize("seed", [1, 4])
+def test_exactly_the_nodes_of_one_cycle_are_merged(spark, seed):
+    pairs = [edge for n in range(2000, 2040, 2) for edge in ((n, n + 1), (n + 1, n), (n + 1, n + 2))]
+    edges = list({*tangle(seed), *ring(30), *((f"Q{node}", f"Q{ancestor}") for node, ancestor in pairs)})
     rows = spark.createDataFrame(edges, "node string, ancestor string")
-    nodes = Cycles(rows, edges_per_task).merged(rows.selectExpr("node AS id", "node"), "node")
-    merged = dict(rows_of(nodes, "id", "node"))
+    merged = dict(rows_of(Cycles(rows).merged(rows.selectExpr("node AS id", "node"), "node"), "id", "node"))
     mutual = {node: {other for other in reach(edges, node) if node in reach(edges, other)} for node in merged}
-    assert all(merged[node] in mutual[node] for node in merged) and merged["Q1029"] == "Q1000"
-    assert edges_per_task == 40 or merged == {node: min(group) for node, group in mutual.items()}
+    assert merged == {node: min(group) for node, group in mutual.items()} and merged["Q1029"] == "Q1000"
 
 
 def test_types_equal_a_plain_search(spark):
