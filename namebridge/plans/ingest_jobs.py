@@ -13,6 +13,7 @@ from namebridge.operators.annotations import check_spans, flatten_entries
 from namebridge.operators.mention_reports import with_standard_names
 from namebridge.operators.relations import lookup_links
 from namebridge.scratch import checkpointed
+from namebridge.sources.csv_blocks import read_csv_files
 from namebridge.sources.csv_files import parse_kb_files
 from namebridge.sources.json_files import (
     ENTITY_URL_PREFIX,
@@ -21,7 +22,7 @@ from namebridge.sources.json_files import (
     parse_mention_json,
 )
 from namebridge.sources.sinks import write_csv, write_table
-from namebridge.sources.tables import read_csv
+from namebridge.sources.tables import read_relation_files
 from namebridge.sources.tsv_files import parse_adjacency_lines, parse_mention_tsv
 from namebridge.steps import Report, report, together
 
@@ -52,6 +53,16 @@ def ingest_lookup_results(files: DataFrame, output: str, url_prefix: str = ENTIT
     return _store("ingest_lookup_results", *parse_lookup_json(files, url_prefix), output)
 
 
+def ingest_relation_files(spark: SparkSession, path: str, output: str) -> Report:
+    """A relation CSV file, or a folder of them in any mix of layouts, as ``relation_rows`` in ``<output>/rows``.
+
+    Repeated records stay. Absent columns and empty texts are null, and all other text comes through unchanged.
+    """
+    records = read_relation_files(spark, path)
+    rows = records.select([F.nullif(name, F.lit("")).alias(name) for name in records.columns])
+    return report("ingest_relation_files", {"rows": write_table(rows, f"{output}/rows")})
+
+
 def fetch_link_lists(lines: DataFrame, entities: DataFrame, output: str) -> Report:
     """Every entity's link list from the lines of tab-separated adjacency files, in ``<output>/rows``."""
     usable, rejected = parse_adjacency_lines(lines)
@@ -85,7 +96,7 @@ def gather_mentions(
 def read_gathered_mentions(spark: SparkSession, path: str) -> DataFrame:
     """``entity_name``, ``entity_type`` and ``qid`` of the rows of a gathered CSV table that have a name and a type."""
     headers = {"entity_name": "entity", "entity_type": "enttype", "qid": "wikipedia"}
-    mentions = read_csv(spark, path, "entity_name string, entity_type string, qid string", headers)
+    mentions = read_csv_files(spark, [path], "entity_name string, entity_type string, qid string", headers)
     return mentions.where((F.col("entity_name") != "") & (F.col("entity_type") != ""))
 
 

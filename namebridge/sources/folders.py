@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +52,22 @@ def mark(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all; an existing file is an error."""
+    with staging(spark, parent(spark, path)) as staged:
+        file_system, location = _locate(spark, f"{staged}/text")
+        with closing(file_system.create(location, False)) as stream:
+            stream.write(text.encode())
+        publish(spark, f"{staged}/text", path)
+
+
 def holds_input_of(path: str, rows: DataFrame) -> bool:
     """Whether ``rows`` are read from files under the path."""
     file_system, location = _locate(rows.sparkSession, path)

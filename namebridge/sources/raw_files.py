@@ -6,16 +6,27 @@ Such files are small, many and often broken. Holding each as one value lets a pa
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from itertools import pairwise
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from namebridge.functions.frames import stacked
 from namebridge.operators.skew import number_rows
+from namebridge.session import ship_with_tasks
+from namebridge.sources.listing import FileSystems, tasks_can_open, walk
+
+ship_with_tasks(__name__)
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+# A task reads several small files at a time, as it mostly waits for each, and holds about so many bytes of them.
+_FILES_AT_ONCE, _BYTES_AT_ONCE = 8, 16 << 20
 
 
 class Parsed(NamedTuple):
@@ -26,26 +37,22 @@ class Parsed(NamedTuple):
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """Path, folder and name of all files of a folder or pattern, from Spark's listing; none is opened."""
-    # The listing becomes a table inside the JVM; fetching it to Python would take a call per file.
-    paths = _binary_files(spark, path)._jdf.inputFiles()
-    listing = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths)
-    texts = spark._jsparkSession.createDataset(listing, spark._jvm.org.apache.spark.sql.Encoders.STRING())
-    uris = DataFrame(texts.toDF(), spark)
-    decoded = F.url_decode(F.replace("value", F.lit("+"), F.lit("%2B")))
-    return uris.select(*_place_columns(F.regexp_replace(decoded, "^([^/]*):///", "$1:/")))
+    """Path, folder, name and ``size`` of all files of a folder or pattern, as ``listing.walk`` finds them.
+
+    None is opened. Only on a file system that tasks cannot reach is Spark's listing used, which its driver holds.
+    """
+    files = walk(spark, [path]).files if tasks_can_open(spark, [path]) else _through_spark(spark, [path])
+    return files.select(*_place_columns(F.col("file_path")), "size")
 
 
 def empty_files(spark: SparkSession, path: str) -> DataFrame:
     """Those of them that have zero bytes, which Spark's readers pass over."""
-    filled = _binary_files(spark, path).select(F.col("path").alias("file_path"))
-    return list_files(spark, path).join(filled, "file_path", "left_anti")
+    return list_files(spark, path).where("size = 0").drop("size")
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """All files of a folder or pattern. Empty ones have no ``written_at``."""
-    empty = empty_files(spark, path).withColumn("content", F.lit(b""))
-    return stacked(_as_raw_files(_binary_files(spark, path)), empty)
+    """All files of a folder or pattern, empty ones included."""
+    return _read(spark, [path], lambda files: files.drop("path_no"))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -68,11 +75,13 @@ def stream_files(spark: SparkSession, path: str, files_per_batch: int = 100_000)
 
 def read_files_in_order(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Files with a ``file_no`` from 1: in the order of ``paths``, and by name within a folder or pattern."""
-    parts = [read_files(spark, path).withColumn("path_no", F.lit(number)) for number, path in enumerate(paths)]
-    files = stacked(*parts)
-    order = ["path_no", "file_path"]
-    numbers = number_rows(files.select(order), [], order).select(*order, F.col("place").alias("file_no"))
-    return files.join(numbers, order).drop("path_no")
+
+    def numbered(files: DataFrame) -> DataFrame:
+        order = ["path_no", "file_path"]
+        numbers = number_rows(files.select(order), [], order).select(*order, F.col("place").alias("file_no"))
+        return files.join(numbers, order).drop("path_no")
+
+    return _read(spark, paths, numbered)
 
 
 def reading_order(file_no: str, place_in_file: str) -> Column:
@@ -85,8 +94,52 @@ def file_columns(files: DataFrame) -> list[str]:
     return [name for name in files.columns if name != "content"]
 
 
-def _binary_files(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.format("binaryFile").schema(_BINARY_FILE).load(path)
+def binary_files(spark: SparkSession, paths: Sequence[str], recursive: bool = False) -> DataFrame:
+    """The files that are not empty, as Spark's own reader gives them."""
+    files = spark.read.format("binaryFile").schema(_BINARY_FILE).load(list(paths), recursiveFileLookup=recursive)
+    return files.select("path", "modificationTime", "length", "content")
+
+
+def _read(spark: SparkSession, paths: Sequence[str], describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The files as ``raw_files``, with the columns that ``describe`` adds to their listing."""
+    if tasks_can_open(spark, paths):
+        listing = walk(spark, paths)
+        listed = listing.dealt(describe(listing.files))
+        files = listed.mapInArrow(_with_contents, StructType([*listed.schema]).add("content", "binary"))
+    else:
+        files = describe(_through_spark(spark, paths))
+    further = [name for name in files.columns if name not in ("file_path", "size", "content")]
+    return files.select(*_place_columns(F.col("file_path")), "content", *further)
+
+
+def _with_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_systems = FileSystems()
+
+    def content(path: str) -> bytes:
+        with file_systems.open(path) as file:
+            return file.read()
+
+    with ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
+        for listed in batches:
+            cuts = np.flatnonzero(np.diff(np.cumsum(listed["size"]) // _BYTES_AT_ONCE)) + 1
+            for some in (listed[start:stop] for start, stop in pairwise([0, *cuts, len(listed)])):
+                contents = pool.map(content, some["file_path"].to_pylist())
+                yield some.append_column("content", pa.array(contents, pa.binary()))
+
+
+def _through_spark(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The columns of a listing and the ``content``, from Spark's reader. Empty files have no ``written_at``."""
+    parts = []
+    for number, path in enumerate(paths):
+        filled = binary_files(spark, [path]).toDF("file_path", "written_at", "size", "content")
+        # The listing becomes a table inside the JVM; fetching it to Python would take a call per file.
+        listing = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(filled._jdf.inputFiles())
+        uris = spark._jsparkSession.createDataset(listing, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+        decoded = F.regexp_replace(F.url_decode(F.replace("value", F.lit("+"), F.lit("%2B"))), "^([^/]*):///", "$1:/")
+        listed = DataFrame(uris.toDF(), spark).select(decoded.alias("file_path"))
+        empty = listed.join(filled, "file_path", "left_anti").withColumns({"size": F.lit(0), "content": F.lit(b"")})
+        parts.append(stacked(filled, empty).withColumn("path_no", F.lit(number)))
+    return stacked(*parts)
 
 
 def _as_raw_files(files: DataFrame) -> DataFrame:

@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from namebridge.sources import folders
+from namebridge.sources.csv_blocks import read_csv_files
 from namebridge.sources.schemas import EDGES, RELATION_FILE_HEADERS, TABLES
 
 # Any other marker than the default keeps a quoted empty field empty; a bare empty field is still null.
 _NULL_MARKER = "\uffffnull\ufffe" * 4
 _CSV_OPTIONS = {
     "header": True,
+    "multiLine": True,
     "enforceSchema": False,
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
@@ -38,45 +40,38 @@ def stream_table(spark: SparkSession, path: str, name: str, files_per_batch: int
     return reader.parquet(path)
 
 
-def read_csv(
-    spark: SparkSession,
-    path: str | list[str],
-    schema: str,
-    headers: Mapping[str, str] | None = None,
-    line_breaks: bool = True,
-) -> DataFrame:
-    """UTF-8 CSV files at any depth under ``path``. A column is found under its name in ``headers``, else its own.
+def read_csv(spark: SparkSession, path: str, schema: str, headers: Mapping[str, str] | None = None) -> DataFrame:
+    """A CSV table as ``sinks.write_csv`` writes it. A column is found under its name in ``headers``, else its own.
 
-    The files must share one header, in which order and further columns do not matter. A missing column is an error,
-    and so is a file with another header. Files without ``line_breaks`` inside fields can be split over tasks.
+    The files must share one header, and each is read by one task; for any others there is ``csv_blocks``. A missing
+    column is an error.
     """
     declared = StructType.fromDDL(schema)
-    options = _CSV_OPTIONS | {"multiLine": line_breaks}
-    files = spark.read.schema(declared).options(**options).csv(path)
+    files = spark.read.schema(declared).options(**_CSV_OPTIONS).csv(path)
     if not len(files._jdf.inputFiles()):
         return files
-    found = spark.read.options(**options).csv(path).columns
+    found = spark.read.options(**_CSV_OPTIONS).csv(path).columns
     wanted = {field.name: (headers or {}).get(field.name, field.name) for field in declared}
     if missing := [name for name in wanted.values() if name not in found]:
         raise ValueError(f"the header of {path} lacks {', '.join(missing)}")
     # Spark calls an unnamed first column, such as a row index, _c0, but checks it against the null marker.
     as_written = StructType([StructField(_NULL_MARKER if name == "_c0" else name, StringType()) for name in found])
-    texts = spark.read.schema(as_written).options(**options).csv(path)
+    texts = spark.read.schema(as_written).options(**_CSV_OPTIONS).csv(path)
     return texts.select([texts[wanted[field.name]].try_cast(field.dataType).alias(field.name) for field in declared])
 
 
-def read_relation_files(spark: SparkSession, folder: str | list[str]) -> DataFrame:
-    """All per-property relation files under a folder, as ``relation_rows``."""
-    return read_csv(spark, folder, TABLES["relation_rows"], RELATION_FILE_HEADERS)
+def read_relation_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """A relation file, or all under a folder, as ``relation_rows``. Each file may have its own order of columns.
 
+    Columns that a file lacks are null, except that one without the id column is no relation file and an error.
+    """
+    paths, optional = [path] if isinstance(path, str) else path, RELATION_FILE_HEADERS.keys() - {"qid"}
+    return read_csv_files(spark, paths, TABLES["relation_rows"], RELATION_FILE_HEADERS, optional)
 
-def read_edges(spark: SparkSession, path: str) -> DataFrame:
-    """An edge list with the columns head, type and tail.
 
-    A single file, which may be of any size, is split over tasks and must have one edge per line. The parts in a
-    folder are read one per task, and their literal tails may hold line breaks.
-    """
-    return read_csv(spark, path, EDGES, line_breaks=not folders.is_file(spark, path))
+def read_edges(spark: SparkSession, path: str) -> DataFrame:
+    """An edge list with the columns head, type and tail: one CSV file of any size, or a folder of them."""
+    return read_csv_files(spark, [path], EDGES)
 
 
 @dataclass(frozen=True)

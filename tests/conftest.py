@@ -23,6 +23,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
+        "spark.hadoop.fs.viewfs.mounttable.tests.link./mounted": tmp_path_factory.getbasetemp().as_uri(),
     }
     session = build_session("tests", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -41,3 +42,11 @@ def data_root() -> Path:
 def tables(data_root, tmp_path_factory) -> Path:
     """The smallest standard tables with odd rows added to each."""
     return write_with_odd_rows(data_root / "sf0.001", tmp_path_factory.mktemp("tables"))
+
+
+@pytest.fixture(params=["open to tasks", "open to Spark only"])
+def address(request, tmp_path_factory):
+    """Spells a temporary path as it is, or through a mount table that only Spark's readers know."""
+    if request.param == "open to tasks":
+        return str
+    return lambda path: f"viewfs://tests/mounted/{path.relative_to(tmp_path_factory.getbasetemp())}"

@@ -116,8 +116,9 @@ def test_csv_columns_are_found_by_header_and_other_headers_are_refused(spark, tm
         ("Q1", "P27", "Q2")
     ]
     (tmp_path / "b.csv").write_text(",type,head,tail\n0,P27,Q1,Q2\n")
+    assert rows_of(read_edges(spark, str(tmp_path))) == [("Q1", "P27", "Q2")] * 2
     with pytest.raises(Exception, match="header does not conform"):
-        read_edges(spark, str(tmp_path)).collect()
+        read_csv(spark, str(tmp_path), "head string, type string, tail string").collect()
     with pytest.raises(ValueError, match="lacks WikidataID"):
         read_relation_files(spark, f"{tmp_path}/a.csv")
 
