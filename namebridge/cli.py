@@ -12,13 +12,22 @@ from namebridge.commands import CommandLine
 from namebridge.functions.frames import stacked
 from namebridge.models.term_classifier import HASH_WIDTH
 from namebridge.operators.linking import listed_mentions
+from namebridge.operators.mention_reports import latest_mention_lists
 from namebridge.operators.relations import DEFAULT_PROPERTIES
 from namebridge.operators.snapshot import Snapshot
-from namebridge.plans import end_to_end, graph_jobs, ingest_jobs, kb_jobs, link_jobs, model_jobs
+from namebridge.plans import (
+    end_to_end,
+    graph_jobs,
+    ingest_jobs,
+    kb_jobs,
+    link_jobs,
+    model_jobs,
+    release_jobs,
+    store_jobs,
+)
 from namebridge.queries.inputs import Inputs
 from namebridge.scratch import work_folder
-from namebridge.session import build_session
-from namebridge.sources import stores
+from namebridge.sources import lookup_store, releases, stores
 from namebridge.sources.collections import SourceLayout
 from namebridge.sources.csv_files import LIST_HEADERS, read_list_files
 from namebridge.sources.json_files import ENTITY_URL_PREFIX, read_annotation_files
@@ -39,10 +48,10 @@ _OPTION_HELP = {
     "index": "index folder, as build-index writes it",
     "pages": "Parquet table of doc_pages",
     "mentions": "Parquet table of mentions; or give --linked-pages",
-    "linked_pages": "output folder of link",
+    "linked_pages": "output folder of link, or a mention store",
     "word_vectors": "Parquet table of word_vectors",
     "titles": "Parquet table of page_titles",
-    "edges": "edge list, as build-edges writes it",
+    "edges": "CSV file or folder with the columns head, type and tail, as build-edges writes it",
     "model": "new folder for the trained model",
     "recognizer": "model folder of train-recognizer",
     "linker": "model folder of train-linker",
@@ -56,6 +65,11 @@ _OPTION_HELP = {
     "least_uses": "leave out words that are used less often",
     "work": "folder for the stages; name it again to continue after a stop",
     "labels": "labels to add to the model's label set",
+    "store": "folder of numbered releases",
+    "delivery": "name of this set of files; a name is published only once",
+    "annotation_files": "annotation JSON files, folders or patterns",
+    "adjacency": "tab-separated adjacency file, or a folder of them",
+    "keep": "how many of the latest releases must stay loadable",
     "arrivals": "folder in which files arrive; mention files arrive in its ner_json and ner_tsv",
 }
 COMMAND_LINE = CommandLine("namebridge", "Build knowledge bases and link documents to them.", _OPTION_HELP)
@@ -88,10 +102,8 @@ def merge_kb(
     alias_files: Sequence[str] = (),
 ) -> Report:
     """Merge entity and alias CSV files, in the order given, into a new copy of a knowledge base."""
-    entity_rows = _list(spark, entity_files)
-    alias_rows = _list(spark, alias_files) if alias_files else entity_rows.limit(0)
-    stored = stores.load_kb(spark, kb)
-    return kb_jobs.merge_into_new_kb(stored, entity_rows, alias_rows, _snapshot(spark, snapshot), output)
+    stored, curated = stores.load_kb(spark, kb), _curated(spark, entity_files, alias_files)
+    return kb_jobs.merge_into_new_kb(stored, *curated, _snapshot(spark, snapshot), output)
 
 
 @_command
@@ -100,6 +112,44 @@ def append_kb(spark: SparkSession, kb: str, entity_files: Sequence[str]) -> Repo
     return kb_jobs.append_to_kb(spark, kb, _list(spark, entity_files))
 
 
+@_command
+def start_releases(spark: SparkSession, kb: str, store: str) -> Report:
+    """Publish a knowledge base as release 0 of a store, which other commands then take as their --kb."""
+    return release_jobs.start_releases(stores.load_kb(spark, kb), store)
+
+
+@_command
+def publish_release(
+    spark: SparkSession,
+    store: str,
+    delivery: str,
+    entity_files: Sequence[str],
+    alias_files: Sequence[str] = (),
+    snapshot: str | None = None,
+) -> Report:
+    """Merge entity and alias CSV files into a knowledge base's latest release, and publish the next one."""
+    source = _snapshot(spark, snapshot) if snapshot else None
+    return release_jobs.publish_release(store, delivery, *_curated(spark, entity_files, alias_files), source)
+
+
+@_command
+def restore_release(spark: SparkSession, store: str, release: int) -> Report:
+    """Make an earlier release of a knowledge base, an index or another store the latest again, without copying it."""
+    return {"release": releases.restore(spark, store, release)}
+
+
+@_command
+def release_history(spark: SparkSession, store: str, output: str) -> Report:
+    """Write which releases of a knowledge base held each entry."""
+    return {"rows": write_table(release_jobs.release_history(spark, store), output)}
+
+
+@_command
+def unused_folders(spark: SparkSession, store: str, keep: int) -> dict[str, list[str]]:
+    """List the folders of a store that its latest releases do not need. Nothing is deleted."""
+    return {"folders": releases.unused_folders(spark, store, keep)}
+
+
 @_command
 def format_list(
     spark: SparkSession,
@@ -199,6 +249,55 @@ def link_source(
     return link_jobs.link_sources(lambda _: spark.read.parquet(table), layouts, tagger, output, slice_characters)[name]
 
 
+@_command
+def store_mentions(
+    spark: SparkSession, store: str, mentions: str | None = None, linked_pages: str | None = None
+) -> Report:
+    """Fill a mention store with each page's latest mentions."""
+    lists = latest_mention_lists(read_table(spark, mentions, "mentions")) if mentions else _lists(spark, linked_pages)
+    return store_jobs.store_mentions(lists, store)
+
+
+@_command
+def refresh_mentions(
+    spark: SparkSession,
+    store: str,
+    pages: str,
+    index: str,
+    recognizer: str | None = None,
+    linker: str | None = None,
+    slice_characters: int | None = None,
+) -> Report:
+    """Bring a mention store into line with all pages: drop withdrawn ones, and tag new and changed ones."""
+    tagger = _tagger(spark, index, recognizer, linker)
+    return store_jobs.refresh_mentions(store, read_table(spark, pages, "doc_pages"), tagger, slice_characters)
+
+
+@_command
+def audit_links(
+    spark: SparkSession,
+    pages: str,
+    kb: str,
+    word_vectors: str,
+    output: str,
+    mentions: str | None = None,
+    linked_pages: str | None = None,
+) -> Report:
+    """Write how far each link's page lies from the description of its entity."""
+    rows, entities = _mentions(spark, mentions, linked_pages), stores.load_kb(spark, kb).entities
+    vectors, doc_pages = read_table(spark, word_vectors, "word_vectors"), read_table(spark, pages, "doc_pages")
+    return store_jobs.audit_links(rows, doc_pages, entities, vectors, output)
+
+
+@_command
+def draft_annotations(
+    spark: SparkSession, pages: str, index: str, annotation_files: Sequence[str], output: str
+) -> Report:
+    """Write the sentences that the annotation files lack, with their mentions filled in, as new annotation files."""
+    annotated = _accepted(read_annotation_files(spark, annotation_files, "train"))
+    return store_jobs.draft_annotations(read_table(spark, pages, "doc_pages"), index, annotated, output)
+
+
 @_command
 def gather_files(spark: SparkSession, folder: str, file_type: Literal["json", "csv"], kb: str, output: str) -> Report:
     """Gather a folder of per-page mention files into one CSV table with standard names."""
@@ -285,12 +384,14 @@ def disambiguate(
 @_command
 def ingest(
     spark: SparkSession,
-    kind: Literal["kb", "annotations", "lookups"],
+    kind: Literal["kb", "annotations", "lookups", "relations"],
     folder: str,
     output: str,
     url_prefix: str = ENTITY_URL_PREFIX,
 ) -> Report:
-    """Load a folder of knowledge-base CSV files, annotation files or saved lookups into a typed table."""
+    """Load a folder of knowledge-base or relation CSV files, annotation files or saved lookups into a typed table."""
+    if kind == "relations":
+        return ingest_jobs.ingest_relation_files(spark, folder, output)
     files = read_files(spark, folder)
     if kind == "lookups":
         return ingest_jobs.ingest_lookup_results(files, output, url_prefix)
@@ -303,6 +404,32 @@ def fetch_links(spark: SparkSession, folder: str, kb: str, output: str) -> Repor
     return ingest_jobs.fetch_link_lists(read_lines(spark, folder), stores.load_kb(spark, kb).entities, output)
 
 
+@_command
+def build_lookup_store(
+    spark: SparkSession,
+    adjacency: str,
+    edges: str,
+    store: str,
+    mentions: str | None = None,
+    linked_pages: str | None = None,
+) -> Report:
+    """Publish every entity's article links, relations and mentioning pages in a store for look-up."""
+    rows = _mentions(spark, mentions, linked_pages)
+    return store_jobs.build_lookup_store(read_lines(spark, adjacency), read_edges(spark, edges), rows, store)
+
+
+@_command
+def look_up(
+    spark: SparkSession, store: str, output: str, ids: Sequence[str] = (), id_list: str | None = None
+) -> Report:
+    """Fetch the rows of some ids, or of those in a CSV list, from a store of build-lookup-store."""
+    if ids:
+        asked = spark.createDataFrame(zip(ids), "qid string")
+    else:
+        asked = _list(spark, [_needed(id_list, "--ids or --id-list")], {"qid": KB_FILE_HEADERS["qid"]})
+    return {"rows": write_table(lookup_store.fetch(asked, store), output)}
+
+
 @_command
 def run_all(spark: SparkSession, tables: str, work: str) -> dict[str, Report]:
     """Run or continue the whole chain from raw lists to totals, over a folder of the standard tables."""
@@ -394,6 +521,11 @@ def _list(spark: SparkSession, paths: Sequence[str], headers: Mapping[str, str]
     return _accepted(read_list_files(spark, paths, headers))
 
 
+def _curated(spark: SparkSession, entity_files: Sequence[str], alias_files: Sequence[str]) -> tuple[DataFrame, ...]:
+    entity_rows = _list(spark, entity_files)
+    return entity_rows, _list(spark, alias_files) if alias_files else entity_rows.limit(0)
+
+
 def _accepted(parsed: Parsed) -> DataFrame:
     if not parsed.rejected.isEmpty():
         quarantine = work_folder(parsed.rows.sparkSession, "unreadable")
@@ -404,8 +536,13 @@ def _accepted(parsed: Parsed) -> DataFrame:
 def _mentions(spark: SparkSession, table: str | None, linked_pages: str | None) -> DataFrame:
     if table:
         return read_table(spark, table, "mentions")
-    lists = stores.load_linked_pages(spark, _needed(linked_pages, "--mentions or --linked-pages"))
-    return listed_mentions(lists).where(F.col("span_start").isNotNull())
+    return listed_mentions(_lists(spark, linked_pages)).where(F.col("span_start").isNotNull())
+
+
+def _lists(spark: SparkSession, linked_pages: str | None) -> DataFrame:
+    folder = _needed(linked_pages, "--mentions or --linked-pages")
+    load = store_jobs.load_mention_lists if releases.numbers(spark, folder) else stores.load_linked_pages
+    return load(spark, folder)
 
 
 def _tagger(spark: SparkSession, index: str, recognizer: str | None, linker: str | None) -> link_jobs.Tagger:

@@ -1,4 +1,4 @@
-"""Reports on the state of a knowledge base: its sizes, pending edits and distance from the source."""
+"""Reports on the state of a knowledge base: its sizes, history, pending edits and distance from the source."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from namebridge.functions.frames import stacked
 from namebridge.functions.ids import is_source_id
+from namebridge.operators.knowledge_base import KnowledgeBase
 from namebridge.operators.skew import first_row, join_hot
 from namebridge.operators.snapshot import MOST_HITS, texts_in
 
@@ -31,6 +32,26 @@ def table_stats(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stacked(*stats)
 
 
+def history(published: Mapping[int, KnowledgeBase]) -> DataFrame:
+    """One row per table, distinct entry and unbroken run of releases that held it, with the first and the last.
+
+    An entry is an id with its label or description; a value that was replaced and later restored has two runs.
+    """
+    entry = ["table_name", "qid", "label", "description"]
+    tables = [
+        rows.withColumns({"table_name": F.lit(name), "release": F.lit(number)})
+        for number, kb in published.items()
+        for name, rows in kb._asdict().items()
+    ]
+    held = stacked(*tables).groupBy(entry).agg(F.sort_array(F.collect_set("release")).alias("held"))
+
+    def without_neighbour(step: int) -> Column:
+        return F.array_except("held", F.transform("held", lambda number: number - step))
+
+    runs = F.arrays_zip(without_neighbour(-1), without_neighbour(1))
+    return held.select(*entry, F.inline(runs).alias("first_release", "last_release"))
+
+
 def merge_preview(entities: DataFrame, entity_rows: DataFrame) -> DataFrame:
     """What a merge would do to each listed id. More than one ``versions`` means that the files disagree."""
     listed = entity_rows.where(F.col("item").isNotNull()).select(

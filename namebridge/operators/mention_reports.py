@@ -33,9 +33,13 @@ def with_standard_names(file_mentions: DataFrame, std_name: DataFrame) -> DataFr
 
 def latest_mention_lists(mentions: DataFrame) -> DataFrame:
     """Each page with the time of its latest tagging run and that run's publishable mentions."""
-    latest = mentions.groupBy("page_key").agg(F.max("tagged_at").alias("tagged_at"))
-    current = join_hot(mentions.where(is_published()), latest, ["page_key", "tagged_at"], "left_semi")
-    return mention_lists(latest, current.withColumn("qid", link_or_nil("qid")))
+    return mention_lists(_latest_runs(mentions), latest_mentions(mentions))
+
+
+def latest_mentions(mentions: DataFrame) -> DataFrame:
+    """The publishable mentions of each page's latest tagging run, repeats kept, with NIL for no link."""
+    current = join_hot(mentions.where(is_published()), _latest_runs(mentions), ["page_key", "tagged_at"], "left_semi")
+    return current.select(*SPAN, "entity_type", link_or_nil("qid").alias("qid"))
 
 
 def unlinked(mentions: DataFrame) -> DataFrame:
@@ -189,5 +193,9 @@ def audit_spans(mentions: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
+def _latest_runs(mentions: DataFrame) -> DataFrame:
+    return mentions.groupBy("page_key").agg(F.max("tagged_at").alias("tagged_at"))
+
+
 def _calendar_day(text: str) -> Column:
     return F.regexp_substr(text, F.lit(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}")).try_cast("date")

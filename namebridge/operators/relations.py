@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from namebridge.functions.ids import id_number, node_number
 from namebridge.operators.skew import first_row, join_hot
 from namebridge.operators.snapshot import Snapshot
+from namebridge.scratch import lookup_table
 from namebridge.sources.schemas import RELATION_FILE_HEADERS
 
 # Citizenship, office held, political group, employer and membership.
@@ -66,10 +67,22 @@ def adjacency(numbered: DataFrame) -> DataFrame:
     return numbered.groupBy("head").agg(F.sort_array(F.collect_list("tail")).alias("tails"))
 
 
+def first_lines(link_lines: DataFrame) -> DataFrame:
+    """Each ``head`` with the ``tails`` of its first line in the link files."""
+    return first_row(link_lines, "head", "file_name", "line_no").select("head", "tails")
+
+
 def lookup_links(entities: DataFrame, link_lines: DataFrame) -> DataFrame:
-    """Each entity's ``tails`` from the first line of the link files that has its number, else null."""
-    first = first_row(link_lines, "head", "file_name", "line_no").select("head", "tails")
-    return join_hot(entities.select("qid", id_number("qid").alias("head")), first, "head", "left").drop("head")
+    """Each entity's ``tails`` from the first line of the link files that has its number, else null.
+
+    As long as the ids can be broadcast, the lines of other ids are dropped where they are read. For repeated lookups,
+    ``sources.lookup_store`` also spares reading them.
+    """
+    asked = entities.select("qid", id_number("qid").alias("head"))
+    heads, figures = lookup_table(asked.select("head").dropna())
+    if figures["broadcast"]:
+        link_lines = link_lines.join(heads, "head", "left_semi")
+    return join_hot(asked, first_lines(link_lines), "head", "left").drop("head")
 
 
 def coverage(relation_rows: DataFrame, entities: DataFrame, claims: DataFrame) -> DataFrame:

@@ -1,8 +1,11 @@
-"""Jobs that build, extend and index a knowledge base."""
+"""Jobs that build, extend and index a knowledge base.
+
+Each publishes its tables as one release, so after a failure readers still get the whole version before it.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,16 +16,16 @@ from namebridge.operators.aliases import AliasIndex, audit_aliases
 from namebridge.operators.knowledge_base import KnowledgeBase
 from namebridge.operators.snapshot import Snapshot
 from namebridge.operators.vectors import TextEncoder, encode_entities
-from namebridge.sources import folders
+from namebridge.sources import folders, releases
 from namebridge.sources.schemas import KB_FILE_HEADERS
-from namebridge.sources.sinks import append, write_csv, write_table
-from namebridge.sources.stores import load_kb
+from namebridge.sources.sinks import write_csv, write_table
+from namebridge.sources.stores import kb_of, kb_writers
 from namebridge.steps import Report, report, together
 
 
 def save_kb(kb: KnowledgeBase, output: str) -> Report:
-    """Write a knowledge base's three tables, replacing earlier ones."""
-    return report("save_kb", together(kb.entities.sparkSession, **_table_writers(kb, output)))
+    """Publish a knowledge base's three tables in place of any earlier ones."""
+    return report("save_kb", _publish(kb, output))
 
 
 def build_base_kb(lists: DataFrame, snapshot: Snapshot, output: str) -> Report:
@@ -34,12 +37,12 @@ def build_base_kb(lists: DataFrame, snapshot: Snapshot, output: str) -> Report:
     entities, aliases = knowledge_base.build_base(holders.where(F.col("qid").isNotNull()), snapshot)
     figures = together(
         lists.sparkSession,
-        **_table_writers(KnowledgeBase.of(entities, aliases), output),
+        tables=partial(_publish, KnowledgeBase.of(entities, aliases), output),
         exported_entities=partial(write_csv, entities, f"{output}/export/entities", KB_FILE_HEADERS),
         exported_aliases=partial(write_csv, aliases.drop("alias_id"), f"{output}/export/aliases", KB_FILE_HEADERS),
         quarantined=partial(write_table, holders.where(F.col("qid").isNull()).drop("qid"), f"{output}/quarantine"),
     )
-    return report("build_base_kb", figures)
+    return report("build_base_kb", figures.pop("tables") | figures)
 
 
 def merge_into_new_kb(
@@ -49,32 +52,29 @@ def merge_into_new_kb(
 
     The old tables are only read and the new ones are replaced whole, so a stopped run can simply be repeated.
     """
-    if any(folders.holds_input_of(f"{output}/{name}", table) for name, table in stored._asdict().items()):
+    if any(folders.holds_input_of(output, table) for table in stored):
         raise ValueError(f"{output} holds the old knowledge base; name another folder for the new one")
     merged = knowledge_base.merge_files(stored, entity_rows, alias_rows, snapshot)
     without_id = entity_rows.unionByName(alias_rows, allowMissingColumns=True).where(F.col("item").isNull())
     figures = together(
         entity_rows.sparkSession,
         **{f"{name}_before": table.count for name, table in stored._asdict().items()},
-        **_table_writers(merged, output),
+        tables=partial(_publish, merged, output),
         quarantined=partial(write_table, without_id, f"{output}/quarantine"),
     )
-    return report("merge_into_new_kb", figures)
+    return report("merge_into_new_kb", figures.pop("tables") | figures)
 
 
 def append_to_kb(spark: SparkSession, kb_folder: str, entity_rows: DataFrame) -> Report:
     """Insert the entities that a stored knowledge base lacks, with their names.
 
-    An id counts as held only once it is in ``entities``, which is written last; the other two tables skip rows
-    they already have. So a rerun after a stop completes the work and adds nothing twice.
+    Only the new rows are written. They join all three tables in one release, so a rerun adds nothing twice.
     """
-    new = knowledge_base.new_entries(load_kb(spark, kb_folder), entity_rows)
-    figures = together(
-        spark,
-        aliases=partial(append, new.aliases, f"{kb_folder}/aliases"),
-        std_name=partial(append, new.std_name, f"{kb_folder}/std_name"),
-    )
-    return report("append_to_kb", figures | {"entities": append(new.entities, f"{kb_folder}/entities")})
+    current = releases.load(spark, kb_folder)
+    new = knowledge_base.new_entries(kb_of(current), entity_rows)
+    if new.entities.isEmpty():
+        return report("append_to_kb", dict.fromkeys(new._fields, 0))
+    return report("append_to_kb", current.publish_next(kb_writers(new), kept=new._fields))
 
 
 def format_list(
@@ -117,24 +117,24 @@ def build_index(
     Labels that point at an unknown entity are left out and listed in ``dropped_labels``.
     """
 
-    def write_entities() -> int:
+    def write_entities(path: str) -> int:
         described = entities.select("qid", "description", "instance_of")
-        return write_table(encode_entities(described, TextEncoder(word_vectors), "meaning"), f"{output}/entities")
+        return write_table(encode_entities(described, TextEncoder(word_vectors), "meaning"), path)
 
-    def write_aliases() -> int:
+    def write_aliases(path: str) -> int:
         numbered = AliasIndex.of(entities, aliases, order_by).numbered()
-        return write_table(numbered.withColumnRenamed("entity_name", "label"), f"{output}/aliases")
+        return write_table(numbered.withColumnRenamed("entity_name", "label"), path)
 
     dropped = audit_aliases(entities, aliases).where(F.col("unknown_rows") > 0)
-    figures = together(
+    writers = {"entities": write_entities, "aliases": write_aliases, "word_vectors": partial(write_table, word_vectors)}
+    tables, dropped_labels = together(
         entities.sparkSession,
-        entities=write_entities,
-        aliases=write_aliases,
+        tables=partial(releases.load(entities.sparkSession, output).publish_next, writers),
         dropped_labels=partial(write_table, dropped, f"{output}/dropped_labels"),
-        words=partial(write_table, word_vectors, f"{output}/word_vectors"),
-    )
-    return report("build_index", figures)
+    ).values()
+    words = tables.pop("word_vectors")
+    return report("build_index", tables | {"dropped_labels": dropped_labels, "words": words})
 
 
-def _table_writers(kb: KnowledgeBase, output: str) -> dict[str, Callable[[], int]]:
-    return {name: partial(write_table, table, f"{output}/{name}") for name, table in kb._asdict().items()}
+def _publish(kb: KnowledgeBase, output: str) -> Report:
+    return releases.load(kb.entities.sparkSession, output).publish_next(kb_writers(kb))

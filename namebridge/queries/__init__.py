@@ -10,7 +10,9 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-TOPICS = ("knowledge_base", "lookups", "files", "pages", "mentions", "graph", "annotations", "models", "streams")
+TOPICS = (
+    "knowledge_base", "lookups", "files", "pages", "mentions", "graph", "annotations", "models", "streams", "stores",
+)
 
 
 def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

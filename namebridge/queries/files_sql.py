@@ -79,13 +79,16 @@ SELECT file_name, n AS binding_no, {_plain("item")} AS qid, {_plain("itemLabel")
 FROM {_elements("lookup_json", "$.results.bindings")}
 QUALIFY bool_and(coalesce(json_type(item), '') = 'OBJECT') OVER (PARTITION BY file_path)"""
 
-ADJACENCY_FILE_LOOKUP = rf"""
-WITH usable AS (
+FIRST_LINK_LINES = rf"""
+usable AS (
     SELECT try_cast(fields[1] AS BIGINT) AS head, try_cast(try_cast(fields[2] AS JSON) AS BIGINT[]) AS tails
     FROM {_lines("adjacency_tsv")}
     WHERE len(fields) = 3 AND regexp_full_match(fields[1], '[0-9]{{1,18}}')
       AND regexp_full_match(fields[2], ' *\[([-0-9, ]*[0-9])? *\] *') AND json_valid(fields[2])
     QUALIFY row_number() OVER (PARTITION BY head ORDER BY file_name, n) = 1
-)
+)"""
+
+ADJACENCY_FILE_LOOKUP = f"""
+WITH {FIRST_LINK_LINES}
 SELECT qid, tails FROM kb_entities
 LEFT JOIN usable ON head = try_cast(regexp_extract(qid, '^Q([0-9]{{1,18}})$', 1) AS BIGINT)"""

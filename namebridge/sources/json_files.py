@@ -7,18 +7,22 @@ whose types are then checked.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from namebridge.operators.skew import spread
-from namebridge.scratch import checkpointed
+from namebridge.operators.skew import spread, spread_by
+from namebridge.scratch import checkpointed, measured
+from namebridge.sources import folders
 from namebridge.sources.raw_files import Parsed, file_columns, read_files_in_order, reading_order
 
 ENTITY_URL_PREFIX = "http://kb.example.org/entity/"
+# Annotation files are opened by people, so they are written in about this size.
+ANNOTATION_FILE_BYTES = 1 << 20
 
 _MENTION_FIELDS = {
     "entity_name": "string",
@@ -48,8 +52,12 @@ def parse_mention_json(files: DataFrame) -> Parsed:
     return Parsed(readable.select(*file_columns(files), F.inline("items")), rejected)
 
 
-def parse_annotation_json(files: DataFrame) -> Parsed:
-    """Annotation files: one row per example, numbered within its file, with typed ``entities``."""
+def parse_annotation_json(files: DataFrame, further: Mapping[str, str] | None = None) -> Parsed:
+    """Annotation files: one row per example, numbered within its file, with typed ``entities``.
+
+    ``further`` names other fields of an example to read, each as ``string`` or ``int``.
+    """
+    scalars = {"content": "string", "wiki": "string", **(further or {})}
 
     def is_entry(entry: Column) -> Column:
         return reduce(and_, [_holds(F.get(entry, at), kind) for at, kind in enumerate(_ENTRY_FIELDS.values())])
@@ -60,13 +68,14 @@ def parse_annotation_json(files: DataFrame) -> Parsed:
 
     def is_example(item: Column) -> Column:
         entries_fit = item["entities"].isNull() | F.forall(item["entities"], is_entry)
-        return item.isNotNull() & _holds(item["content"], "string") & _holds(item["wiki"], "string") & entries_fit
+        scalars_fit = [_holds(item[name], kind) for name, kind in scalars.items()]
+        return reduce(and_, scalars_fit, item.isNotNull()) & entries_fit
 
     def typed(item: Column) -> Column:
-        texts = [item[name].try_cast("string").alias(name) for name in ("content", "wiki")]
-        return F.struct(*texts, F.transform(item["entities"], typed_entry).alias("entities"))
+        fields = [item[name].try_cast(kind).alias(name) for name, kind in scalars.items()]
+        return F.struct(*fields, F.transform(item["entities"], typed_entry).alias("entities"))
 
-    shape = "array<struct<content:variant,wiki:variant,entities:array<array<variant>>>>"
+    shape = f"array<struct<{','.join(f'{name}:variant' for name in scalars)},entities:array<array<variant>>>>"
     readable, rejected = _parse(files, shape, lambda items: _checked(items, is_example, typed))
     about = file_columns(files)
     examples = readable.select(*about, F.posexplode("items").alias("at", "example"))
@@ -81,6 +90,33 @@ def read_annotation_files(spark: SparkSession, paths: Sequence[str], purpose: st
     return Parsed(examples.select(*columns), rejected)
 
 
+def write_annotation_files(examples: DataFrame, folder: str, file_bytes: int = ANNOTATION_FILE_BYTES) -> dict[str, int]:
+    """Write distinct examples as files that ``read_annotation_files`` reads; returns how many examples and files.
+
+    Every column becomes a field, and each of the ``entities`` a list of text, start, end and label. Examples are dealt
+    by hash, so every file is a fair sample for one annotator. The folder must be new, since files in an existing one
+    may have been corrected by hand, and it appears whole or not at all.
+    """
+    spark = examples.sparkSession
+    if folders.exists(spark, folder):
+        raise FileExistsError(f"{folder} exists; annotation files are written to a new folder")
+    entries = F.transform("entities", lambda entry: F.array([entry[name].cast("variant") for name in _ENTRY_FIELDS]))
+    as_json = examples.withColumn("entities", entries).select(F.to_json(F.struct("*")).alias("example"))
+    objects, totals = measured(as_json, bytes=F.zeroifnull(F.sum(F.octet_length("example"))))
+    file_no = F.pmod(F.xxhash64("example"), F.lit(max(math.ceil(totals["bytes"] / file_bytes), 1)))
+    array = F.concat(F.lit("[\n"), F.array_join(F.sort_array(F.collect_list("example")), ",\n"), F.lit("\n]"))
+    contents = spread_by(objects.withColumn("file_no", file_no), "file_no").groupBy("file_no").agg(array)
+    with folders.staging(spark, folders.parent(spark, folder)) as staged:
+        contents.write.partitionBy("file_no").text(f"{staged}/parts")
+        parts = [name for name in folders.names_in(spark, f"{staged}/parts") if name.startswith("file_no=")]
+        for number, part in enumerate(parts, 1):
+            name = folders.names_in(spark, f"{staged}/parts/{part}")[-1]
+            folders.publish(spark, f"{staged}/parts/{part}/{name}", f"{staged}/named/examples-{number:06d}.json")
+        folders.mark(spark, f"{staged}/named/_SUCCESS")
+        folders.publish(spark, f"{staged}/named", folder)
+    return {"examples": totals["rows"], "files": len(parts)}
+
+
 def parse_lookup_json(files: DataFrame, url_prefix: str = ENTITY_URL_PREFIX) -> Parsed:
     """Saved SPARQL answers: one row of plain texts per binding, with ``url_prefix`` taken off the ids."""
 

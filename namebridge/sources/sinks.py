@@ -1,4 +1,7 @@
-"""Writers. Each returns the number of rows written, counted during the write."""
+"""Writers. Each returns the number of rows written, counted during the write.
+
+An earlier output is replaced only once the new one is complete, and is then kept under ``_replaced`` beside it.
+"""
 
 from __future__ import annotations
 
@@ -71,14 +74,22 @@ def _headed(rows: DataFrame, headers: Mapping[str, str]) -> DataFrame:
 
 
 def _replace(rows: DataFrame, path: str, file_format: str) -> int:
-    # A mistyped output path must not cost anyone their files, so only an earlier Spark output is replaced.
-    present = folders.names_in(rows.sparkSession, path)
+    spark = rows.sparkSession
+    present = folders.names_in(spark, path)
+    if not present:
+        return _save(rows, path, file_format, mode="append")
+    # A mistyped output path must not move anyone's files, so only an earlier Spark output is replaced.
     foreign = [name for name in present if not name.lstrip(".").startswith(("part-", "_SUCCESS", "_temporary"))]
     if foreign:
         raise FileExistsError(f"{path} holds {foreign[0]!r}, so it is not an earlier output and is not replaced")
-    if present and folders.holds_input_of(path, rows):
+    if folders.holds_input_of(path, rows):
         raise FileExistsError(f"{path} holds the input of what was to be written there, so it is not replaced")
-    return _save(rows, path, file_format, mode="overwrite")
+    parent, _, name = folders.qualified(spark, path).rpartition("/")
+    with folders.staging(spark, parent) as staged:
+        written = _save(rows, staged, file_format)
+        folders.publish(spark, path, f"{parent}/_replaced/{name}-{uuid.uuid4().hex}")
+        folders.publish(spark, staged, path)
+    return written
 
 
 def _save(rows: DataFrame, path: str, file_format: str, **settings: str) -> int:

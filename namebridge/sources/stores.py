@@ -1,4 +1,7 @@
-"""How a knowledge base, an index and linked pages lie in their folders, and how later jobs load them."""
+"""How a knowledge base, an index and linked pages lie in their folders, and how later jobs load them.
+
+A knowledge base and an index are several tables that must agree, so they are kept as ``releases``.
+"""
 
 from __future__ import annotations
 
@@ -11,10 +14,10 @@ from pyspark.sql import functions as F
 from namebridge.operators.aliases import AliasIndex
 from namebridge.operators.knowledge_base import KnowledgeBase
 from namebridge.operators.vectors import TextEncoder
-from namebridge.sources import folders
+from namebridge.sources import folders, releases
+from namebridge.sources.releases import Release, Writer
 from namebridge.sources.schemas import TABLES
 from namebridge.sources.sinks import write_json, write_table
-from namebridge.sources.tables import read_table
 from namebridge.steps import together
 
 KB_SCHEMAS = {
@@ -23,33 +26,47 @@ KB_SCHEMAS = {
     "aliases": TABLES["kb_aliases"],
 }
 MENTION_LIST = "array<struct<span_start:int,span_end:int,entity_type:string,entity_name:string,wikipedia:string>>"
+LINKED_PAGES = f"page_key string, mentions {MENTION_LIST}"
 
-_LINKED_PAGES = f"page_key string, mentions {MENTION_LIST}"
 _INDEX_ENTITIES = "qid string, description string, instance_of string, vector array<double>, freq int, meaning binary"
 _INDEX_ALIASES = "label string, qid string, candidate_no int, candidates int, prior double"
 
 
-def load_kb(spark: SparkSession, folder: str) -> KnowledgeBase:
-    """The tables ``entities``, ``std_name`` and ``aliases`` of a knowledge-base folder."""
-    return KnowledgeBase(
-        **{name: spark.read.schema(ddl).parquet(f"{folder}/{name}") for name, ddl in KB_SCHEMAS.items()}
-    )
+def kb_writers(kb: KnowledgeBase) -> dict[str, Writer]:
+    """What ``Release.publish_next`` needs to write the three tables."""
+    return {name: partial(write_table, table) for name, table in kb._asdict().items()}
+
+
+def kb_of(release: Release) -> KnowledgeBase:
+    """The tables ``entities``, ``std_name`` and ``aliases`` of a release."""
+    return KnowledgeBase(**{name: release.read(name, schema) for name, schema in KB_SCHEMAS.items()})
+
+
+def load_kb(spark: SparkSession, folder: str, release: int | None = None) -> KnowledgeBase:
+    """The knowledge base in a folder, as of its latest release by default."""
+    return kb_of(releases.load(spark, folder, release))
+
+
+def load_index_entities(spark: SparkSession, folder: str) -> DataFrame:
+    """Every entity of a saved index, with its ``vector`` and ``freq``."""
+    return releases.load(spark, folder).read("entities", _INDEX_ENTITIES)
 
 
 def load_index_aliases(spark: SparkSession, folder: str) -> DataFrame:
     """One row per ``label`` and candidate of a saved index."""
-    return spark.read.schema(_INDEX_ALIASES).parquet(f"{folder}/aliases")
+    return releases.load(spark, folder).read("aliases", _INDEX_ALIASES)
 
 
 def load_index(spark: SparkSession, folder: str) -> AliasIndex:
     """A saved index."""
-    entities = spark.read.schema(_INDEX_ENTITIES).parquet(f"{folder}/entities")
-    return AliasIndex.of_numbered(entities, load_index_aliases(spark, folder).withColumnRenamed("label", "entity_name"))
+    return _index_of(releases.load(spark, folder))
 
 
-def load_encoder(spark: SparkSession, index_folder: str) -> TextEncoder:
-    """An encoder with the word vectors that a saved index was built with."""
-    return TextEncoder(read_table(spark, f"{index_folder}/word_vectors", "word_vectors"))
+def load_index_and_encoder(spark: SparkSession, folder: str) -> tuple[AliasIndex, TextEncoder]:
+    """A saved index, and an encoder with the word vectors of the same release."""
+    release = releases.load(spark, folder)
+    encoder = partial(TextEncoder, release.read("word_vectors", TABLES["word_vectors"]))
+    return tuple(together(spark, index=partial(_index_of, release), encoder=encoder).values())
 
 
 def publish_linked_pages(lists: DataFrame, keys: DataFrame, folder: str) -> int:
@@ -68,7 +85,7 @@ def publish_linked_pages(lists: DataFrame, keys: DataFrame, folder: str) -> int:
 def load_linked_pages(spark: SparkSession, folder: str) -> DataFrame:
     """``page_key`` and ``mentions`` of every page that linking runs have written to a folder."""
     slices, loose_files = _linked_parts(spark, folder)
-    return spark.read.schema(_LINKED_PAGES).json([f"{path}/pages" for path in slices] + loose_files)
+    return spark.read.schema(LINKED_PAGES).json([f"{path}/pages" for path in slices] + loose_files)
 
 
 def load_linked_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,6 +101,11 @@ def keys_of_mention_files(files: DataFrame) -> DataFrame:
     return named.select(F.regexp_replace("file_name", r"\.json\z", "").alias("page_key"))
 
 
+def _index_of(release: Release) -> AliasIndex:
+    numbered = release.read("aliases", _INDEX_ALIASES).withColumnRenamed("label", "entity_name")
+    return AliasIndex.of_numbered(release.read("entities", _INDEX_ENTITIES), numbered)
+
+
 def _linked_parts(spark: SparkSession, folder: str) -> tuple[list[str], ...]:
     names = folders.names_in(spark, folder)
     return tuple([f"{folder}/{name}" for name in names if name.startswith(kind)] for kind in ("slice-", "part-"))

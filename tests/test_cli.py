@@ -154,6 +154,40 @@ def test_files_are_ingested_and_appended(stored, tmp_path, run):
     assert run("fetch-links --folder @links.tsv --kb @kb --output @fetched") == {"rows": 3, "quarantined": 1}
 
 
+def test_releases_are_published_once_and_can_be_restored(spark, stored, tmp_path, run):
+    (tmp_path / "march.csv").write_text("WikidataID,itemLabel\nQ3,Cy\n")
+    run(f"start-releases --kb {stored}/kb --store @kb")
+    publish = f"publish-release --store @kb --delivery march --entity-files @march.csv --snapshot {stored}"
+    assert run(publish)["entities"] == 3 and run(publish) == {"release": 1}
+    assert run("restore-release --store @kb --release 0") == {"release": 2}
+    assert len(run("unused-folders --store @kb --keep 1")["folders"]) == 3
+    run("release-history --store @kb --output @history")
+    runs = spark.read.parquet(f"{tmp_path}/history").select("qid", "first_release", "last_release").distinct()
+    assert rows_of(runs) == [("Q1", 0, 2), ("Q2", 0, 2), ("Q3", 1, 1)]
+
+
+def test_a_mention_store_is_refreshed_reviewed_and_looked_up(spark, stored, tmp_path, run):
+    pages = f"--pages {stored}/doc_pages.parquet"
+    run(f"store-mentions --mentions {stored}/mentions.parquet --store @mentions")
+    figures = run(f"refresh-mentions --store @mentions {pages} --index {stored}/index")
+    assert figures == {"kept": 0, "added": 2, "retagged": 0, "removed": 1}
+    described = f"--kb {stored}/kb --word-vectors {stored}/word_vectors.parquet"
+    assert run(f"audit-links --linked-pages @mentions {pages} {described} --output @distances") == {"links": 1}
+    (tmp_path / "none.json").write_text("[]")
+    figures = run(f"draft-annotations {pages} --index {stored}/index --annotation-files @none.json --output @drafts")
+    assert figures == {"examples": 1, "files": 1}
+
+    (tmp_path / "links.tsv").write_text("1\t[2]\t1\n")
+    (tmp_path / "P27.csv").write_text("relntype,WikidataID,relnID\nP27,Q1,Q9\n")
+    assert run("ingest --kind relations --folder @P27.csv --output @relations") == {"rows": 1}
+    run("build-edges --relations @P27.csv --output @edges")
+    run("build-lookup-store --adjacency @links.tsv --edges @edges --linked-pages @mentions --store @links")
+    for asked in ("--ids Q1 Q8", "--id-list @P27.csv"):
+        run(f"look-up --store @links {asked} --output @found")
+        found = rows_of(spark.read.parquet(f"{tmp_path}/found"), "kind", "target")
+        assert found == [("article", "Q2"), ("page", "d_None"), ("relation", "Q9")]
+
+
 def test_the_chains_and_a_source_with_its_own_columns(spark, stored, tmp_path, run):
     inputs = f"--pages {stored}/doc_pages.parquet --kb {stored}/kb --snapshot {stored}"
     run(f"link-through-graph {inputs} --work @graph")

@@ -6,7 +6,7 @@ from namebridge.operators.knowledge_base import KnowledgeBase, from_database_tab
 from namebridge.operators.snapshot import Snapshot
 from namebridge.plans import graph_jobs, kb_jobs
 from namebridge.sources import folders
-from namebridge.sources.stores import load_kb
+from namebridge.sources.stores import load_index_entities, load_kb
 from namebridge.sources.tables import read_relation_files
 from tests.support import rows_of, table
 
@@ -107,10 +107,12 @@ def test_merging_again_changes_nothing_and_the_old_tables_stay(spark, snapshot,
 
 
 def test_an_append_that_was_stopped_adds_nothing_twice(spark, kb_folder, additions, monkeypatch):
+    before = contents(spark, kb_folder)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        stop_when_publishing(patch, "/entities/")
+        stop_when_publishing(patch, "/_releases/")
         kb_jobs.append_to_kb(spark, kb_folder, additions)
-    assert kb_jobs.append_to_kb(spark, kb_folder, additions) == {"aliases": 0, "std_name": 0, "entities": 2}
+    assert contents(spark, kb_folder) == before
+    assert kb_jobs.append_to_kb(spark, kb_folder, additions) == {"aliases": 2, "std_name": 2, "entities": 2}
     assert kb_jobs.append_to_kb(spark, kb_folder, additions) == {"aliases": 0, "std_name": 0, "entities": 0}
     entities, names, aliases = contents(spark, kb_folder)
     assert entities == [("Q1", "old"), ("Q2", None), ("Q3", "first")]
@@ -131,7 +133,7 @@ def test_the_index_reports_labels_that_point_at_unknown_entities(spark, tmp_path
     aliases = table(spark, "kb_aliases", "qid label", [("Q1", "Ana"), ("Q1", "Bo"), ("Q2", "Bo"), (None, "Cy")])
     figures = kb_jobs.build_index(entities, aliases, table(spark, "word_vectors", "word vector", []), str(tmp_path))
     assert figures == {"entities": 1, "aliases": 1, "dropped_labels": 2, "words": 0}
-    assert rows_of(spark.read.parquet(f"{tmp_path}/entities"), "vector", "freq") == [([0.0] * 300, 342)]
+    assert rows_of(load_index_entities(spark, str(tmp_path)), "vector", "freq") == [([0.0] * 300, 342)]
 
 
 def test_a_stopped_harvest_neither_loses_nor_repeats_rows(spark, snapshot, tmp_path, monkeypatch):
