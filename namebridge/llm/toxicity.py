@@ -59,13 +59,15 @@ def train_chain(
     categories: Sequence[str],
     most_examples: int = 40_000,
     folds: int = 3,
+    most_bytes: int = 96 << 20,
 ) -> ClassifierChain:
     """Fit a chain from ``documents`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, a 0/1 column per category).
 
-    It learns from a repeatable sample of at most ``most_examples`` labelled texts, and from every word that is
-    evidence for a category there, however many these are. Equal texts are one example, which has a category if any
-    of their labels says so. A null label leaves the example out for that category only, and a category without a
-    positive example is never predicted.
+    It learns from a repeatable sample of whole labelled texts, at most ``most_examples`` of them and at most
+    ``most_bytes`` together, which bounds the memory of the fit however long the texts are. Every word that is
+    evidence for a category there is used. Equal texts are one example, which has a category if any of their labels
+    says so. A null label leaves the example out for that category only. A category without a positive example, as
+    in empty tables, is never predicted.
     """
     names = [f"label{place}" for place in range(len(categories))]
     marks = [labels[category].cast("boolean").cast("int").alias(name) for category, name in zip(categories, names)]
@@ -74,8 +76,7 @@ def train_chain(
     merged = texts.groupBy("text").agg(*[F.max(name).alias(name) for name in names])
     examples = stored(merged.withColumn("text_hash", F.xxhash64("text")), "examples")
     # Shared ids can bring more texts than labels. Words must be judged on the very examples that are fitted.
-    last_hash = examples.select("text_hash").orderBy("text_hash").limit(most_examples).agg(F.max("text_hash")).first()
-    examples = examples.where(F.col("text_hash") <= last_hash[0]).withColumn("fold", F.pmod("text_hash", F.lit(folds)))
+    examples = _first_examples(examples, most_examples, most_bytes).withColumn("fold", F.pmod("text_hash", folds))
     words = _telling_words(examples, names, folds)
 
     def listed(texts: pa.Array, hasher: WordHasher) -> pa.StructArray:
@@ -111,7 +112,8 @@ def score_documents(
     """One row per row of ``documents``: ``doc_id``, whether it is ``toxic``, and ``p_<category>`` for all categories.
 
     A document is toxic if the probability of a rejected category exceeds the threshold. Whole texts are scored,
-    and null ones as empty. Ids play no part, so equal texts get equal results. Other columns are ignored.
+    and null ones as empty. Ids play no part, so equal texts get equal results. An empty table gives no rows, and
+    other columns are ignored.
     """
     scored = documents.select("doc_id", chain.probabilities(text_or_empty()).alias("p"))
     toxic = _exceeds(F.col("p"), rejected_categories, threshold).alias("toxic")
@@ -129,6 +131,15 @@ def _exceeds(probabilities: Column, categories: Sequence[str], threshold: float)
     return F.array_max(F.array(*[probabilities[name] for name in categories])) > threshold
 
 
+def _first_examples(examples: DataFrame, most_examples: int, most_bytes: int) -> DataFrame:
+    """The examples of lowest ``text_hash`` that stay within both bounds."""
+    fitting = examples.where(F.octet_length("text") <= most_bytes)
+    sized = fitting.select("text_hash", F.octet_length("text")).orderBy("text_hash").limit(most_examples)
+    hashes, sizes = (column.to_numpy() for column in sized.toArrow().columns)
+    taken = hashes[np.cumsum(sizes, dtype=np.int64) <= most_bytes]
+    return fitting.where(F.col("text_hash") <= max(taken.tolist(), default=None))
+
+
 def _telling_words(examples: DataFrame, names: Sequence[str], folds: int) -> np.ndarray:
     """The sorted hashes of all words that are evidence in some fit of the chain. Every fit weighs the others with 0."""
     word_hashes = over_words(lambda texts, hasher: as_lists(*hasher(texts), len(texts)), "array<bigint>", symbols=True)
