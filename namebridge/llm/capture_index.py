@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from namebridge.llm.files import create_file, new_file_name, open_ranges
 from namebridge.llm.frames import host_and_path, text_or_empty
 from namebridge.session import ship_with_tasks
+from namebridge.sources.folders import qualified
 
 ship_with_tasks(__name__)
 
@@ -45,6 +46,7 @@ def url_key(url: Column) -> Column:
 
 def write_index(captures: DataFrame, folder: str, block_lines: int = 3000) -> None:
     """Index rows of ``CAPTURES`` under ``folder``. A URL with very many captures is spread over several ranges."""
+    folder = qualified(captures.sparkSession, folder)
 
     def write_range(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = batched((line for batch in batches for line in batch["line"].to_pylist()), block_lines)
@@ -99,7 +101,7 @@ class IndexRange:
 
 def _find(searches: DataFrame, folder: str) -> DataFrame:
     """The captures with keys from ``low`` to ``high``. Searches are sorted, so that neighbours share their blocks."""
-    spark = searches.sparkSession
+    spark, folder = searches.sparkSession, qualified(searches.sparkSession, folder)
     # One entry per task that wrote the index; the directories themselves are read by the searching tasks.
     listed = spark.read.schema(_RANGES).parquet(f"{folder}/ranges").select("first_key", "last_key", "name").collect()
     ranges = spark.sparkContext.broadcast(sorted(map(tuple, listed)))

@@ -2,20 +2,19 @@
 
 Every attempt of a task writes under names of its own and returns those names as rows, which Spark commits as a
 table. Readers open only what that table lists, so the leftovers of a lost or duplicated attempt are never seen.
+Folders must be ``folders.qualified``: to a task, a path without a scheme would mean its own machine's disk.
 """
 
 from __future__ import annotations
 
-import os
 import posixpath
 import uuid
-from urllib.parse import urlsplit
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 
 from namebridge.session import ship_with_tasks
+from namebridge.sources.listing import FileSystems
 
 ship_with_tasks(__name__)
 
@@ -27,17 +26,12 @@ def new_file_name(subfolder: str, suffix: str) -> str:
 
 def create_file(folder: str, name: str) -> pa.NativeFile:
     """Open a new file for writing."""
-    file_system, path = _locate(folder, name)
+    file_system, path = FileSystems().locate(f"{folder}/{name}")
     file_system.create_dir(posixpath.dirname(path))
     return file_system.open_output_stream(path, compression=None, buffer_size=1 << 20)
 
 
 def open_ranges(folder: str, name: str) -> pa.NativeFile:
     """Open a file for range reads with ``read_at(length, offset)``."""
-    file_system, path = _locate(folder, name)
+    file_system, path = FileSystems().locate(f"{folder}/{name}")
     return file_system.open_input_file(path)
-
-
-def _locate(folder: str, name: str) -> tuple[fs.FileSystem, str]:
-    file_system, root = fs.FileSystem.from_uri(folder if urlsplit(folder).scheme else os.path.abspath(folder))
-    return file_system, f"{root}/{name}"

@@ -21,6 +21,7 @@ from namebridge.llm.frames import stored, text_or_empty
 from namebridge.llm.tokenizer import SharedTokenizer
 from namebridge.operators.skew import join_hot, spread_by
 from namebridge.session import ship_with_tasks
+from namebridge.sources.folders import qualified
 
 ship_with_tasks(__name__)
 
@@ -36,7 +37,9 @@ def write_tokens(
 
     A shard is closed once it holds ``shard_tokens``. A null or empty text gives the end id alone. Every row is
     written: a hash of the text orders rows with the same id, and null ids come last. Other columns are ignored.
+    Texts may have any length, and an empty table gives an empty store.
     """
+    folder = qualified(documents.sparkSession, folder)
     tokenizer = SharedTokenizer(documents.sparkSession, tokenizer_path)
 
     def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -81,6 +84,7 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 
     The ids, the end id included, are little-endian unsigned 32-bit numbers in one binary value.
     """
+    folder = qualified(spark, folder)
 
     def read_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for listed in (row for batch in batches for row in batch.to_pylist()):
@@ -93,6 +97,7 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def tokens_at(positions: DataFrame, folder: str) -> DataFrame:
     """The ``token_id`` at each ``position`` of a store's sequence. Null positions and those outside give no row."""
+    folder = qualified(positions.sparkSession, folder)
 
     def read_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

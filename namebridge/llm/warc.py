@@ -26,9 +26,10 @@ from pyspark.sql.types import StructType
 from namebridge.llm.capture_index import CAPTURES, write_index
 from namebridge.llm.files import create_file, new_file_name, open_ranges
 from namebridge.llm.frames import stored, text_or_empty
-from namebridge.operators.skew import join_hot
+from namebridge.operators.skew import join_hot, number_rows
 from namebridge.scratch import lookup_table
 from namebridge.session import ship_with_tasks
+from namebridge.sources.folders import qualified
 
 ship_with_tasks(__name__)
 
@@ -58,8 +59,10 @@ def write_archives(
 
     Payloads under ``least_revisit_bytes`` are always responses. A file is closed once it has ``file_bytes``.
     Null html is an empty payload and a null URL an empty one. Rows that share the smallest id of a payload are all
-    responses, as are rows with a null id. Other columns are ignored.
+    responses, as are rows with a null id, and repeated rows each get a record with an id of its own. Pages may have
+    any length, an empty table gives an empty index, and other columns are ignored.
     """
+    folder = qualified(pages.sparkSession, folder)
     date = captured_at.astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     schema = to_arrow_schema(StructType.fromDDL(CAPTURES))
 
@@ -80,16 +83,24 @@ def write_archives(
         text_or_empty("url").alias("url"),
         text_or_empty("html").cast("binary").alias("payload"),
     ).withColumn("digest", F.unhex(F.sha1("payload")))
-    originals, _ = lookup_table(
+    originals, totals = lookup_table(
         rows.where(F.col("page_id").isNotNull() & (F.length("payload") >= least_revisit_bytes))
+        .groupBy("digest", F.struct("page_id", "url").alias("page"))
+        .count()
         .groupBy("digest")
-        .agg(F.min(F.struct("page_id", "url")).alias("original"), F.count("*").alias("copies"))
-        .where("copies > 1")
-        .drop("copies")
-    )
-    marked = join_hot(rows, originals, "digest", "left").withColumn(
-        "original", F.when(F.col("page_id") > F.col("original.page_id"), F.col("original"))
+        .agg(F.min("page").alias("original"), F.min_by("count", "page").alias("twins"), F.sum("count").alias("copies"))
+        .where("copies > twins")
+        .drop("copies"),
+        twinned=F.count_if(F.col("twins") > 1),
     )
+    is_original = F.struct("page_id", "url").eqNullSafe(F.col("original"))
+    marked = join_hot(rows, originals, "digest", "left").withColumn("is_referred_to", is_original)
+    if totals["twinned"]:
+        # An original may be a repeated row. An arbitrary order picks the one of them that is referred to.
+        twins = marked.where("is_referred_to AND twins > 1").withColumn("twin", F.monotonically_increasing_id())
+        picked = number_rows(twins, ["digest"], ["twin"]).withColumn("is_referred_to", F.col("place") == 1)
+        marked = marked.where("NOT (is_referred_to AND twins > 1)").union(picked.select(marked.columns))
+    marked = marked.withColumn("original", F.when(F.col("page_id") > F.col("original.page_id"), F.col("original")))
     captures = marked.mapInArrow(lambda batches: _batches(write_records(_rows(batches)), schema), CAPTURES)
     write_index(stored(captures, "captures"), folder, block_lines)
 
@@ -100,7 +111,7 @@ def read_records(captures: DataFrame, folder: str) -> DataFrame:
     Size and digest are those of the whole payload. A revisit has a null ``payload`` and ``refers_to`` the page that
     has it. A response whose payload does not match its digest fails the job.
     """
-    schema = to_arrow_schema(StructType.fromDDL(RECORDS))
+    folder, schema = qualified(captures.sparkSession, folder), to_arrow_schema(StructType.fromDDL(RECORDS))
 
     def fetch(places: Iterator[dict]) -> Iterator[dict]:
         for name, in_file in groupby(places, itemgetter("file")):
@@ -120,7 +131,7 @@ def _record(page: dict, date: str) -> bytes:
     block = _HTTP_HEAD.format(len(page["payload"])).encode() + (b"" if original else page["payload"])
     fields = {
         "WARC-Type": "revisit" if original else "response",
-        "WARC-Record-ID": _record_id(page, digest, date),
+        "WARC-Record-ID": _record_id(page, digest, date) if page["is_referred_to"] else f"<{uuid.uuid4().urn}>",
         "WARC-Date": date,
         "WARC-Target-URI": _header_safe(page["url"]),
         "WARC-Page-ID": page["page_id"],
@@ -164,6 +175,7 @@ def _fields(head: bytes) -> dict[str, str]:
 
 
 def _record_id(page: dict, digest: str, date: str) -> str:
+    """The id of a response that revisits refer to, which they can work out without meeting it."""
     identity = f"{page['page_id']} {page['url']} {digest} {date}"
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, identity)}>"
 

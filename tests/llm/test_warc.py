@@ -143,3 +143,23 @@ def test_the_corpus_pages_read_back(spark, corpus):
         page_id: base64.b32encode(hashlib.sha1((html or "").encode()).digest()).decode()
         for page_id, html in column_by_id(corpus, "pages", "html").items()
     }
+
+
+def test_repeated_rows_have_their_own_record_ids_and_revisits_find_theirs(spark, tmp_path):
+    rows = [(1, "u", "same")] * 3 + [(2, "u", "same")] * 2 + [(3, "v", "other")] * 2 + [(None, "u", "same")] * 2
+    write_archives(table(spark, [*rows, (4, "u", "third"), (5, "u", "third")], PAGES), str(tmp_path), DATE)
+    content = b"".join(gzip.decompress(file.read_bytes()) for file in tmp_path.glob("archives/*.gz"))
+    own, referred = (re.findall(rb"WARC-%b: (\S+)" % name, content) for name in (b"Record-ID", b"Refers-To"))
+    assert len(set(own)) == len(own) == 11 and len(referred) == 3 and set(referred) <= set(own)
+
+
+def test_tasks_resolve_a_relative_folder_as_spark_does(spark, tmp_path):
+    file_system = spark._jvm.org.apache.hadoop.fs.FileSystem.get(spark._jsc.hadoopConfiguration())
+    earlier = file_system.getWorkingDirectory()
+    file_system.setWorkingDirectory(spark._jvm.org.apache.hadoop.fs.Path(str(tmp_path)))
+    try:
+        write_archives(table(spark, ROWS[:3], PAGES), "relative", DATE)
+        assert read_records(find_urls(table(spark, ROWS[:3], PAGES), "relative"), "relative").count() == 3
+    finally:
+        file_system.setWorkingDirectory(earlier)
+    assert list(tmp_path.glob("relative/archives/*.warc.gz"))
