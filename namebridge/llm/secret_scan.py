@@ -53,10 +53,14 @@ BASE_RULES = (
     SecretRule("access", "AKIA[A-Z0-9]{14,}"),
     SecretRule("hex", "[0-9a-f]{16,}"),
 )
+# Base 64 with line breaks, which JSON escapes, and with the header lines of an encrypted key.
+_KEY_BODY = r"(?:[A-Za-z0-9+/=\s\\:,.]++|-(?!--))*+"
 # Further published credential formats.
 RULES = (
     *BASE_RULES,
-    SecretRule("private_key", r"-----BEGIN [A-Z ]{0,24}PRIVATE KEY-----[A-Za-z0-9+/=\s]*+-----END [A-Z ]{0,40}-----"),
+    SecretRule(
+        "private_key", "-----BEGIN [A-Z ]{0,24}PRIVATE KEY(?: BLOCK)?-----" + _KEY_BODY + "-----END [A-Z ]{0,40}-----"
+    ),
     SecretRule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
     SecretRule("service_token", r"(?:gh[pousr]_|xox[abprs]-|sk_live_)[A-Za-z0-9-]{20,}"),
     SecretRule("bearer", "[A-Za-z0-9._~+/-]{20,}=*", lead="Bearer "),
@@ -91,7 +95,8 @@ def find_secrets(
 
     A finding has a ``kind``, a ``start`` and an ``end`` (code points, end excluded). They are sorted by start and
     then in the order of the rules, and those of different rules may overlap. A null text is empty, and a text
-    without findings has an empty list. Keys may be null or repeated, and other columns are ignored.
+    without findings has an empty list. Keys may be null or repeated, and other columns are ignored. Texts of any
+    length are scanned whole, and an empty table gives no rows.
     """
     update_ledger(versions, ledger, rules)
     places = versions.select(F.struct(*keys).alias("place"), _address(text_or_empty()).alias("blob"))
