@@ -36,7 +36,8 @@ def find_contamination(
     one, on ties that with the smallest id; they are null, 0 and 0 for a clean document.
 
     Null texts are empty. Documents and items shorter than one tile match nothing. Repeated rows each count, and
-    rows with null or shared ids are judged by their own text. Other columns are ignored.
+    rows with null or shared ids are judged by their own text. Texts of any length are tiled whole. No documents give
+    no rows, and no items leave every document clean. Other columns are ignored.
     """
     verdicts = _verdicts(documents, benchmark, least_words, least_coverage)
     return verdicts.select("key.doc_id", *verdicts.columns[1:])

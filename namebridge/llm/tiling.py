@@ -13,6 +13,8 @@ from namebridge.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 _MODULUS = 1 << 64
+# A marked word of the item, which equals nothing in the text, not even a marked word.
+_MARKED = "marked"
 
 
 def greedy_tiles(item: Sequence[int], text: Sequence[int | None], least_words: int) -> list[tuple[int, int, int]]:
@@ -44,26 +46,37 @@ def greedy_tiles(item: Sequence[int], text: Sequence[int | None], least_words: i
 
 
 def _maximal_matches(item: list, text: list, window: int) -> Iterator[tuple[int, int, int]]:
-    """(-length, item start, text start) of the common unmarked runs of at least ``window`` words."""
-    places = defaultdict(list)
+    """(-length, item start, text start) of the common unmarked runs of at least ``window`` words.
+
+    A run begins only where the words before it differ. The item's windows are grouped by that word, so all that
+    merely continue a run are passed over at once, however repetitive both sides are.
+    """
+    places = defaultdict(lambda: defaultdict(list))
+    words = [_MARKED if word is None else word for word in item]
     for start, value in _running_hashes(item, window):
-        places[value].append(start)
+        places[value][words[start - 1] if start else _MARKED].append(start)
     if not places:
         return
+    for text_start, value in _running_hashes(text, window):
+        if value in places:
+            before = text[text_start - 1] if text_start else None
+            for item_start in (start for word, starts in places[value].items() if word != before for start in starts):
+                if (length := _common_length(words, item_start, text, text_start, window)) >= window:
+                    yield -length, item_start, text_start
 
-    def agree(in_item: int, in_text: int) -> bool:
-        inside = 0 <= in_item < len(item) and 0 <= in_text < len(text)
-        return inside and item[in_item] is not None and item[in_item] == text[in_text]
 
-    for text_start, value in _running_hashes(text, window):
-        for item_start in places.get(value, ()):
-            if agree(item_start - 1, text_start - 1):
-                continue
-            length = 0
-            while agree(item_start + length, text_start + length):
-                length += 1
-            if length >= window:
-                yield -length, item_start, text_start
+def _common_length(item: list, item_start: int, text: list, text_start: int, stride: int) -> int:
+    """How far two sequences agree from these places on, compared in slices that double and then halve."""
+    length, most, growing = 0, min(len(item) - item_start, len(text) - text_start), True
+    while stride := min(stride, most - length):
+        here, there = item_start + length, text_start + length
+        if item[here] != text[there]:
+            break
+        if item[here : here + stride] == text[there : there + stride]:
+            length, stride = length + stride, stride * 2 if growing else stride
+        else:
+            stride, growing = stride // 2, False
+    return length
 
 
 def _running_hashes(words: list, window: int) -> Iterator[tuple[int, int]]:

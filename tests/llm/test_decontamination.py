@@ -1,6 +1,7 @@
 """Tiling against its definition, and the search against tiling every document with every item."""
 
 import random
+import time
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -104,3 +105,12 @@ def test_the_corpus_documents_that_quote_an_item_are_found(spark, corpus):
     quoting = {doc_id for doc_id, text in texts.items() if any(item in (text or "") for item in items)}
     verdicts = dict(rows_of(benchmark_contamination(spark, str(corpus)), "doc_id", "contaminated"))
     assert quoting and verdicts == {doc_id: doc_id in quoting for doc_id in texts}
+
+
+def test_a_repetitive_text_costs_little_more_against_a_longer_item():
+    def seconds(zeros: int) -> float:
+        started = time.process_time()
+        assert greedy_tiles([1, *[0] * zeros, 2], [0] * 100_000, 4) == [(1, 0, zeros)]
+        return time.process_time() - started
+
+    assert seconds(400) < 8 * seconds(8)
