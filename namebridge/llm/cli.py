@@ -39,10 +39,12 @@ _OPTION_HELP = {
     "labelled_urls": "Parquet table with url and blocked",
     "allow": "rules as host and path, such as example.org/docs/",
     "block": "rules as host and path, such as example.org/ads/",
+    "rule_table": "Parquet table with verdict, host and path, for lists of any length",
     "versions": "Parquet table with text and the key columns",
     "ledger": "folder of earlier scans; name it again to scan only what is new",
     "events": "Parquet table with conv_id, seq, turn, kind, role and text",
     "groups": "output of group-near-copies; no sequence gets two pieces of a group",
+    "most_per_source": "pieces of one source in a sequence; by default two, or more for a source that needs it",
     "tokenizer": "vocabulary file of the tokenizers library",
     "positions": "Parquet table with position",
     "store": "folder of a token store",
@@ -90,9 +92,14 @@ def filter_urls(
     output: str,
     allow: Sequence[str] = (),
     block: Sequence[str] = (),
+    rule_table: str | None = None,
 ) -> Report:
     """Allow or block the URL of every page: by the longest rule that fits, or else by a trained classifier."""
     rules = [UrlRule.parse("allow", rule) for rule in allow] + [UrlRule.parse("block", rule) for rule in block]
+    if rule_table:
+        if rules:
+            raise ValueError("give the rules either as --rule-table or as --allow and --block")
+        rules = spark.read.parquet(rule_table)
     weights = train_url_model(spark.read.parquet(labelled_urls))
     return {"pages": write_table(judge_urls(spark.read.parquet(pages), weights, rules), output)}
 
@@ -141,12 +148,23 @@ def format_chats(spark: SparkSession, events: str, output: str) -> Report:
 
 
 @_command
-def pack(spark: SparkSession, documents: str, groups: str, tokenizer: str, output: str, capacity: int = 2048) -> Report:
+def pack(
+    spark: SparkSession,
+    documents: str,
+    groups: str,
+    tokenizer: str,
+    output: str,
+    capacity: int = 2048,
+    most_per_source: int | None = None,
+) -> Report:
     """Place every document, with one end id, in training sequences that keep near copies apart."""
     n_tokens = (SharedTokenizer(spark, tokenizer).count(text_or_empty()) + 1).alias("n_tokens")
     lengths = spread(spark.read.parquet(documents)).select("doc_id", "source", n_tokens)
     clusters = spark.read.parquet(groups).groupBy("doc_id").agg(F.min("component_id").alias("cluster"))
-    return {"pieces": write_table(packing.pack(join_hot(lengths, clusters, "doc_id", "left"), capacity), output)}
+    pieces = write_table(packing.pack(join_hot(lengths, clusters, "doc_id", "left"), capacity, most_per_source), output)
+    sequences = F.count_if(F.col("offset") == 0)
+    fill = F.try_divide(F.sum("n_tokens"), sequences * capacity).alias("fill")
+    return {"pieces": pieces} | spark.read.parquet(output).agg(sequences.alias("sequences"), fill).first().asDict()
 
 
 @_command

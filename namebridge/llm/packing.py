@@ -5,8 +5,10 @@ spreads every source and every cluster of copies evenly, and each shard is packe
 Only lengths and two hashes per piece are shuffled.
 """
 
+import math
 from bisect import bisect_left, insort
-from collections.abc import Iterable, Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from operator import attrgetter
 
@@ -23,6 +25,7 @@ ship_with_tasks(__name__)
 
 _PLACEMENTS = "doc_id bigint, piece_start bigint, n_tokens bigint, sequence_id bigint, offset bigint"
 _SEQUENCE_BITS = 32
+_USUAL_PER_SOURCE = 2
 
 
 @dataclass(slots=True)
@@ -35,42 +38,58 @@ class _Bin:
     clusters: int = 0
 
 
-def best_fit(pieces: Iterable[tuple[int, int, int]], capacity: int, most_per_source: int) -> Iterator[tuple[int, int]]:
+def best_fit(
+    pieces: Iterable[tuple[int, int, int]],
+    capacity: int,
+    most_per_source: int,
+    shares: Mapping[int, float] | None = None,
+) -> Iterator[tuple[int, int]]:
     """The (bin, offset) of each (length, source bit, cluster bit); a bit of 0 conflicts with nothing.
 
     Open bins are kept in order of residual room, then number. The search starts at the first with enough room and
     goes from successor to successor until the bitmaps show no conflict, which gives the tightest compatible bin.
+    A source that has one of the ``shares`` may go beyond ``most_per_source``: a piece of it fits while the bin holds
+    fewer of the source's pieces than it would take, at this piece's length, to fill that share of a bin.
     """
     open_bins, opened = [], 0
     room, order = attrgetter("residual"), attrgetter("residual", "number")
     for length, source, cluster in pieces:
+        limit = max(most_per_source, math.ceil((shares or {}).get(source, 0) * capacity / length))
         for place in range(bisect_left(open_bins, length, key=room), len(open_bins)):
             chosen = open_bins[place]
-            if not (chosen.sources[-1] & source or chosen.clusters & cluster):
+            crowded = len(chosen.sources) >= limit and chosen.sources[limit - 1] & source
+            if not (crowded or chosen.clusters & cluster):
                 del open_bins[place]
                 break
         else:
-            chosen, opened = _Bin(opened, capacity, [0] * most_per_source), opened + 1
+            chosen, opened = _Bin(opened, capacity, []), opened + 1
         yield chosen.number, capacity - chosen.residual
         chosen.residual -= length
         chosen.clusters |= cluster
-        chosen.sources[sum(bool(held & source) for held in chosen.sources)] |= source
+        chosen.sources.append(0)
+        chosen.sources[bisect_left(chosen.sources, True, key=lambda held: not held & source)] |= source
         if chosen.residual:
             insort(open_bins, chosen, key=order)
 
 
-def pack(lengths: DataFrame, capacity: int = 2048, most_per_source: int = 2, shard_pieces: int = 4096) -> DataFrame:
+def pack(
+    lengths: DataFrame, capacity: int = 2048, most_per_source: int | None = None, shard_pieces: int = 4096
+) -> DataFrame:
     """Place every token of ``lengths`` (``doc_id``, ``n_tokens``, ``source``, ``cluster``) in a sequence.
 
     One row per piece: ``doc_id``, ``piece_start`` in the document, ``n_tokens``, ``sequence_id`` and ``offset`` in
     the sequence. A sequence holds at most ``capacity`` tokens, ``most_per_source`` pieces of one source and one
     piece of a cluster. A document that fits a sequence is never cut. Sequence ids are unique but not consecutive.
 
+    By default that limit is two, except for a source with so many pieces that two per sequence would leave sequences
+    part empty, as in a corpus of one source. Such a source may take its share of the tokens in every sequence.
+
     A null source or cluster conflicts with nothing. A row whose length is null or not positive has no token and
     gives no piece. Repeated rows and null ids are packed like any others. The result does not depend on the order
-    of the rows, and other columns are ignored.
+    of the rows. An empty table gives no rows, and other columns are ignored.
     """
-    if min(capacity, most_per_source, shard_pieces) < 1:
+    limit = _USUAL_PER_SOURCE if most_per_source is None else most_per_source
+    if min(capacity, limit, shard_pieces) < 1:
         raise ValueError("capacity, most_per_source and shard_pieces must be positive")
 
     def pack_shard(pieces: pa.Table) -> pa.Table:
@@ -78,8 +97,10 @@ def pack(lengths: DataFrame, capacity: int = 2048, most_per_source: int = 2, sha
         pieces = pieces.sort_by([("n_tokens", "descending"), *ties])
         pieces = pieces.take(np.repeat(np.arange(len(pieces)), pieces["count"])).combine_chunks()
         numbers = (pieces[name].chunk(0).dictionary_encode().indices.to_pylist() for name in ("source", "cluster"))
-        bits = ((0 if number is None else 1 << number for number in column) for column in numbers)
-        placed = best_fit(zip(pieces["n_tokens"].to_pylist(), *bits), capacity, most_per_source)
+        sources, clusters = ([0 if number is None else 1 << number for number in column] for column in numbers)
+        sizes = pieces["n_tokens"].to_pylist()
+        shares = _crowded_shares(sizes, sources, capacity) if most_per_source is None else None
+        placed = best_fit(zip(sizes, sources, clusters), capacity, limit, shares)
         bins, offsets = np.array(list(placed), np.int64).T
         sequence_ids = pieces["shard"].to_numpy() << _SEQUENCE_BITS | bins
         kept = {name: pieces[name] for name in ("doc_id", "piece_start", "n_tokens")}
@@ -107,3 +128,12 @@ def pack(lengths: DataFrame, capacity: int = 2048, most_per_source: int = 2, sha
         .withColumn("shard", (first_shard + F.col("turn")) % shards)
     )
     return spread_by(pieces, "shard").groupBy("shard").applyInArrow(pack_shard, _PLACEMENTS)
+
+
+def _crowded_shares(sizes: list[int], sources: list[int], capacity: int) -> dict[int, float]:
+    """The share of the tokens of each source that has more pieces than full sequences usually take of it."""
+    total, tokens = sum(sizes), Counter()
+    for size, source in zip(sizes, sources):
+        tokens[source] += size
+    room = _USUAL_PER_SOURCE * math.ceil(total / capacity)
+    return {source: tokens[source] / total for source, pieces in Counter(sources).items() if pieces > room}

@@ -1,23 +1,25 @@
 """Allowing or blocking URLs: by hand-written rules where one fits, and otherwise by a trained classifier.
 
 The classifier is a logistic regression on hashed character n-grams of host and path, so it also recognizes sites
-that no list has yet. Judging needs no shuffle.
+that no list has yet, and it needs no shuffle. Rules are joined as a table, so their list may have any length.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namebridge.llm import logistic
 from namebridge.llm.frames import bounded_sample, host_and_path, text_or_empty
 from namebridge.llm.logistic import SparseRows
 from namebridge.llm.words import mixed, text_slices, window_hashes
+from namebridge.operators.skew import join_hot
+from namebridge.scratch import lookup_table
 from namebridge.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -39,10 +41,6 @@ class UrlRule:
         host, slash, path = rule.partition("/")
         return cls(verdict, host.lower(), slash + path)
 
-    def fits(self, host: Column, path: Column) -> Column:
-        """Whether the rule applies."""
-        return F.concat(F.lit("."), host).endswith(f".{self.host}") & path.startswith(self.path)
-
 
 def train_url_model(
     labelled: DataFrame, most_examples: int = 50_000, hash_bits: int = 18, penalty: float = 0.05
@@ -59,13 +57,16 @@ def train_url_model(
 
 
 def judge_urls(
-    pages: DataFrame, weights: np.ndarray, rules: Sequence[UrlRule] = (), threshold: float = 0.5
+    pages: DataFrame, weights: np.ndarray, rules: DataFrame | Sequence[UrlRule] = (), threshold: float = 0.5
 ) -> DataFrame:
     """One row per row of ``pages``: ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``p_block``.
 
     Of the rules that fit, the longest decides; on ties that with the longer host, then block. Where none fits,
     ``rule`` is null and the URL is blocked if ``p_block`` exceeds the threshold, which a model trained on nothing
-    never gives. A null ``url``, or one without ``://``, has an empty host and path. Other columns are ignored.
+    never gives. A null ``url``, or one without ``://``, has an empty host and path. URLs may have any length,
+    repeated rows each get their verdict, and an empty table gives no rows. Other columns are ignored.
+
+    A table of ``rules`` has the fields of ``UrlRule`` as columns; its rows with a null are skipped.
     """
     shared = pages.sparkSession.sparkContext.broadcast(weights)
     hash_bits = len(weights).bit_length() - 1
@@ -75,19 +76,37 @@ def judge_urls(
         scored = [_gram_features(part, hash_bits).probabilities(shared.value) for part in text_slices(addresses)]
         return pa.array(np.concatenate(scored))
 
-    host, path = F.col("host"), F.col("path")
-    by_precedence = sorted(rules, key=lambda rule: (len(rule.host + rule.path), len(rule.host), rule.verdict))[::-1]
-    fitting = [F.when(rule.fits(host, path), F.lit([rule.host + rule.path, rule.verdict])) for rule in by_precedence]
     parts = pages.select("page_id", *host_and_path(text_or_empty("url"))).toDF("page_id", "host", "path")
-    judged = parts.withColumns(
-        {
-            "ruling": F.coalesce(*fitting, F.lit(None).cast("array<string>")),
-            "p_block": block_probability(F.concat(host, path)),
-        }
-    )
+    listed = rules if isinstance(rules, DataFrame) else _rule_table(pages.sparkSession, rules)
+    rulings, totals = lookup_table(_rulings(parts.select("host", "path"), listed))
+    judged = join_hot(parts, rulings if totals["rows"] else rulings.limit(0), ["host", "path"], "left")
+    judged = judged.withColumn("p_block", block_probability(F.concat("host", "path")))
     learned = F.when(F.col("p_block") > threshold, "block").otherwise("allow")
-    rule, verdict = F.col("ruling")[0], F.coalesce(F.col("ruling")[1], learned)
-    return judged.select(*parts.columns, rule.alias("rule"), verdict.alias("verdict"), "p_block")
+    return judged.select(*parts.columns, "rule", F.coalesce("verdict", learned).alias("verdict"), "p_block")
+
+
+def _rule_table(spark: SparkSession, rules: Sequence[UrlRule]) -> DataFrame:
+    return spark.createDataFrame(list(map(astuple, rules)), "verdict string, host string, path string")
+
+
+def _rulings(addresses: DataFrame, rules: DataFrame) -> DataFrame:
+    """The ``rule`` and ``verdict`` of each distinct ``host`` and ``path`` that some rule fits.
+
+    An address looks up each of its domains, and then its path cut to each length that the domain's rules have. Both
+    are equi-joins, so its cost depends neither on the number of rules nor on how many of them share a domain.
+    """
+    listed = rules.select("host", "path", "verdict").toDF("domain", "prefix", "verdict").dropna().distinct()
+    listed, totals = lookup_table(listed, labels=F.max(F.size(F.split("domain", r"\."))))
+    lengths, _ = lookup_table(listed.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths")))
+    depths = F.sequence(F.lit(1), F.least(F.size(F.split("host", r"\.")), F.lit(totals["labels"] or 1)))
+    domains = F.expr("substring_index(host, '.', -depth)")
+    candidates = addresses.withColumn("depth", F.explode(depths)).withColumn("domain", domains)
+    cut = join_hot(candidates, lengths, "domain").withColumn("length", F.explode("lengths"))
+    prefixes = cut.where("length <= length(path)").withColumn("prefix", F.left("path", "length"))
+    rule = F.concat("domain", "prefix").alias("rule")
+    best = F.max(F.struct(F.length(rule), F.length("domain"), "verdict", rule)).alias("best")
+    fitting = join_hot(prefixes, listed, ["domain", "prefix"])
+    return fitting.groupBy("host", "path").agg(best).select("host", "path", "best.rule", "best.verdict")
 
 
 def _gram_features(addresses: pa.Array, hash_bits: int) -> SparseRows:

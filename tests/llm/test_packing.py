@@ -65,6 +65,13 @@ def test_a_hot_source_and_a_hot_cluster_over_many_shards(spark):
     assert rows_of(pack(lengths.repartition(5), 128, 1, shard_pieces=600)) == placements
 
 
+@pytest.mark.parametrize(("sources", "most_per_source"), [(1, 20), (3, 7), (40, 2)])
+def test_short_documents_of_few_sources_fill_their_sequences(spark, sources, most_per_source):
+    documents = {n: (100, f"s{n % sources}", n) for n in range(3000)}
+    lengths = table(spark, [(doc_id, *rest) for doc_id, rest in documents.items()], LENGTHS)
+    assert assert_valid(rows_of(pack(lengths)), documents, 2048, most_per_source) > 0.95
+
+
 def test_a_much_repeated_row_is_spread_over_all_shards(spark):
     placements = rows_of(pack(table(spark, [(None, 3, "a", 1)] * 1003, LENGTHS), shard_pieces=100), "sequence_id")
     assert sorted(Counter(sequence_id >> 32 for (sequence_id,) in set(placements)).values()) == [91] * 9 + [92] * 2

@@ -53,6 +53,30 @@ def test_the_longest_rule_decides_before_the_model(spark, weights):
     assert [row[1:5] for row in rows_of(judged)] == list(expected.values())
 
 
+def test_a_long_rule_table_decides_as_trying_every_rule_does(spark, weights):
+    draw = random.Random(0)
+
+    def address():
+        labels = draw.choices(["a", "b", "ab", ""], k=draw.randint(1, 4))
+        return ".".join(labels), "/".join(["", *draw.choices("xé", k=3)])
+
+    places = [address() for _ in range(60)]
+    rules = [(draw.choice(["allow", "block"]), host, path[: draw.randrange(7)]) for host, path in places * 2]
+    expected = []
+    for page_id, (host, path) in enumerate(address() for _ in range(500)):
+        fitting = [
+            (len(domain + prefix), len(domain), verdict, domain + prefix)
+            for verdict, domain, prefix in rules
+            if f".{host}".endswith(f".{domain}") and path.startswith(prefix)
+        ]
+        *_, verdict, rule = max(fitting, default=(0, 0, "allow", None))
+        expected.append((page_id, host, path, rule, verdict))
+    unrelated = spark.range(100_000).selectExpr("'block'", "if(id % 3 = 0, 'a', id || '.a')", "'/' || id")
+    listed = spark.createDataFrame([*rules, ("block", None, "")], "verdict string, host string, path string")
+    pages = table(spark, [(page_id, f"http://{host}{path}") for page_id, host, path, *_ in expected], PAGES)
+    assert rows_of(judge_urls(pages, weights, listed.union(unrelated), threshold=1).drop("p_block")) == expected
+
+
 def test_empty_tables_and_odd_ids(spark, weights):
     assert judge_urls(table(spark, [], PAGES), weights).count() == 0
     pages = table(spark, [(None, "http://casino.example/"), (1, "u"), (1, "u")], PAGES)
