@@ -76,7 +76,8 @@ def fold_events(events: DataFrame, turns_per_part: int = 1024) -> DataFrame:
     ``message`` counts the messages of a turn from 1; events before the first form a message 0. An event that was
     delivered twice applies once. Ties on ``seq`` go by kind, role and text, and a null ``seq`` comes first. Events
     of other kinds are skipped. The role is the first that an event of the message names, or else empty, like a null
-    text. Null turns form a part of their own, as null ids form a conversation. Other columns are ignored.
+    text. Null turns form a part of their own, as null ids form a conversation. Texts may have any length, an empty
+    log gives no rows, and other columns are ignored.
     """
     log = events.select(
         "conv_id",
@@ -120,7 +121,8 @@ def render(messages: DataFrame, template: ChatTemplate = ChatTemplate()) -> Data
     """Per ``conv_id`` and ``part`` of folded messages: the ``formatted`` text, and ``loss_spans`` within it.
 
     A span (``start``, ``end``; code points, end excluded) covers exactly the text of an assistant message. The parts
-    of a conversation, by rising ``part`` with null last, concatenate to the whole.
+    of a conversation, by rising ``part`` with null last, concatenate to the whole. ``fold_events`` leaves no null
+    texts and no ties between messages. An empty table gives no rows, and other columns are ignored.
     """
     marked = messages.withColumns(
         {

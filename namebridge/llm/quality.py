@@ -93,7 +93,8 @@ def judge_quality(
 
     A document with fewer than ``least_words`` words, or more than ``most_repeat_percent`` of them repeated, fails
     outright; so do null and empty texts. Any other is kept if ``p_good`` is at least ``least_probability``.
-    Repeated rows each count, ids play no part, and other columns are ignored.
+    Repeated rows each count, ids play no part, and other columns are ignored. Texts of any length are counted whole,
+    and an empty table gives no rows.
     """
     if not 0 < len(rules) <= _MOST_RULES:
         raise ValueError(f"vote patterns are counted for 1 to {_MOST_RULES} rules")
