@@ -2,10 +2,12 @@
 
 A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables, and works on everything
 that the stage before it kept. All stages but the last return the columns that they were given. A null text counts as
-empty, an empty table stays empty, and rows with null or repeated ids are judged by their own text.
+empty, an empty table stays empty, and rows with null or repeated ids are judged by their own text. Every stage
+works on whole texts of any length; packing cuts a text that is longer than a sequence into pieces.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,9 +38,9 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return drop_contaminated(docs, queries.read_table(spark, sf_dir, "benchmark"))
 
 
-def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str, ledger: str | None = None) -> DataFrame:
     """All documents, with every secret masked and ``n_chars`` the length of the text that remains."""
-    masked = redact_secrets(docs, work_folder(spark, "ledger"))
+    masked = redact_secrets(docs, ledger or work_folder(spark, "ledger"))
     return masked.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else masked
 
 
@@ -56,17 +58,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, work: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, work: str | None = None, ledger: str | None = None) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written as ``<work>/<stage>`` and read again by the next.
 
     ``work`` is a fresh folder under ``spark.checkpoint.dir`` unless it is given. Stages that it shows as finished
-    are not run again, so naming the folder of a stopped run continues that run.
+    are not run again, so naming the folder of a stopped run continues that run. With a lasting ``ledger``, later runs
+    scan only those texts for secrets that no earlier run has seen.
     """
     work, docs = work or work_folder(spark, "pipeline"), queries.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         if not folders.exists(spark, f"{work}/{name}"):
+            apply = partial(stage, ledger=ledger) if stage is mask_secrets else stage
             with folders.staging(spark, work) as staged:
-                stage(spark, spread(docs), sf_dir).write.parquet(staged)
+                apply(spark, spread(docs), sf_dir).write.parquet(staged)
                 folders.publish(spark, staged, f"{work}/{name}")
         docs = spark.read.parquet(f"{work}/{name}")
     return docs
@@ -77,8 +81,9 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
     parser.add_argument("--tables", required=True, help="folder with documents, labels and benchmark as <name>.parquet")
     parser.add_argument("--work", required=True, help="folder for the stages' results; name it again to continue")
+    parser.add_argument("--ledger", help="folder of earlier secret scans; name it again to scan only what is new")
     options = parser.parse_args()
-    run(build_session("corpus pipeline"), options.tables, options.work)
+    run(build_session("corpus pipeline"), options.tables, options.work, options.ledger)
 
 
 if __name__ == "__main__":
