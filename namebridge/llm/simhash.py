@@ -11,16 +11,16 @@ More fingerprints are given more segments, which skips ever more tile pairs and
 import math
 import re
 from collections.abc import Iterator
-from itertools import batched, chain, groupby, islice, pairwise, repeat, tee
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from namebridge.llm.frames import document_key, split_documents, stored
+from namebridge.llm.hashing import xxh64_of_stretches
 from namebridge.operators.graph import connected_components
 from namebridge.operators.skew import join_hot, spread_by
 from namebridge.scratch import lookup_table, measured
@@ -31,7 +31,7 @@ ship_with_tasks(__name__)
 _HASH_SEED = 42
 # A text of any length is split and counted in pieces of bounded size.
 _WHOLE_WORDS = re.compile(rb"(?s).{1,262144}\S*")
-_SHINGLES_PER_VOTE = 1 << 15
+_WORDS_PER_VOTE = 1 << 13
 # A cell is a number whose digits are the counts of the segments; twelve segments are the most that fit.
 _MOST_SEGMENTS = 12
 # Below this many fingerprints per cell, moving a tile costs more than comparing it.
@@ -39,20 +39,23 @@ _LEAST_CELL_SIZE = 512
 _COMPARISONS_PER_STEP = 1 << 16
 
 
-def fingerprint(text: bytes, shingle_words: int) -> int:
-    """The bits that are set in over half of the XXH64 hashes of a UTF-8 text's shingles; 0 if it has no word.
+def fingerprints_of(texts: pa.Array, shingle_words: int) -> np.ndarray:
+    """Per UTF-8 text, the bits that are set in over half of the XXH64 hashes of its shingles; 0 if it has no word.
 
     Words are separated by ASCII white space and have A-Z in lower case. Too few words form one shorter shingle.
     """
-    words = chain.from_iterable(piece[0].lower().split() for piece in _WHOLE_WORDS.finditer(text))
-    opening = list(islice(words, shingle_words))
-    streams = tee(chain(opening, words), len(opening))
-    shingles = map(b" ".join, zip(*(islice(stream, skip, None) for skip, stream in enumerate(streams))))
-    votes = np.zeros(64, np.int64)
-    for hashes in batched(map(xxhash.xxh64_digest, shingles, repeat(_HASH_SEED)), _SHINGLES_PER_VOTE):
-        bits = np.unpackbits(np.frombuffer(b"".join(hashes), np.uint8)).reshape(-1, 64)
-        votes += 2 * bits.sum(axis=0, dtype=np.uint16).astype(np.int64) - len(hashes)
-    return int.from_bytes(np.packbits(votes > 0).tobytes(), signed=True)
+    votes = np.zeros((len(texts), 64), np.int64)
+    for pieces in _pieces(texts, shingle_words):
+        owners, word_counts, contents = zip(*pieces)
+        content, widths = b" ".join([*contents, b""]), np.minimum(word_counts, shingle_words)
+        counts = word_counts - widths + 1
+        firsts = np.arange(counts.sum()) + np.repeat(np.cumsum(widths - 1) - (widths - 1), counts)
+        spaces = np.append(-1, np.flatnonzero(np.frombuffer(content, np.uint8) == ord(" ")))
+        hashes = xxh64_of_stretches(content, spaces[firsts] + 1, spaces[firsts + np.repeat(widths, counts)], _HASH_SEED)
+        bits = np.unpackbits(hashes.astype("<u8").view(np.uint8)).reshape(-1, 64)
+        for owner, of_piece in zip(owners, np.split(bits, np.cumsum(counts))):
+            votes[owner] += 2 * of_piece.sum(axis=0, dtype=np.int32) - len(of_piece)
+    return np.packbits(votes > 0).view("<i8")
 
 
 def find_near_copies(documents: DataFrame, shingle_words: int = 3, radius: int = 3, tile_size: int = 4096) -> DataFrame:
@@ -60,7 +63,7 @@ def find_near_copies(documents: DataFrame, shingle_words: int = 3, radius: int =
 
     Fingerprints that differ in at most ``radius`` bits are linked, and a component is named by the smallest id that
     links reach. Texts that are null or have no word get the fingerprint 0, which links like any other. Rows with
-    null or shared ids go by their own text, and other columns are ignored.
+    null or shared ids go by their own text, of any length. An empty table gives no rows, and other columns are ignored.
     """
     grouped = _grouped(documents, shingle_words, radius, tile_size)
     return grouped.select("key.doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
@@ -140,7 +143,7 @@ def _grouped(documents: DataFrame, shingle_words: int, radius: int, tile_size: i
 
     @F.arrow_udf("bigint")
     def fingerprints(texts: pa.Array) -> pa.Array:
-        return pa.array([fingerprint(text.as_py() or b"", shingle_words) for text in texts], pa.int64())
+        return pa.array(fingerprints_of(texts, shingle_words))
 
     content = F.col("text").cast("binary")
     printed = documents.select(document_key().alias("key"), fingerprints(content).alias("fingerprint"))
@@ -156,6 +159,23 @@ def _grouped(documents: DataFrame, shingle_words: int, radius: int, tile_size: i
     return join_hot(printed, named, "fingerprint")
 
 
+def _pieces(texts: pa.Array, shingle_words: int) -> Iterator[list[tuple[int, int, bytes]]]:
+    """Runs of (text number, word count, words joined by spaces). Every shingle lies wholly in exactly one piece."""
+    run, size = [], 0
+    for number, text in enumerate(texts):
+        content, words, is_first = text.as_py() or b"", [], True
+        for piece in _WHOLE_WORDS.finditer(content):
+            words += piece[0].lower().split()
+            if len(words) >= shingle_words or words and is_first and piece.end() == len(content):
+                run.append((number, len(words), b" ".join(words)))
+                size, words, is_first = size + len(words), words[len(words) - shingle_words + 1 :], False
+            if size >= _WORDS_PER_VOTE:
+                yield run
+                run, size = [], 0
+    if run:
+        yield run
+
+
 def _segments_for(fingerprints: int) -> int:
     """The most segments at which a typical cell is still large enough."""
 

@@ -6,12 +6,14 @@ import string
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
+from namebridge.llm.hashing import xxh64_of_stretches
 from namebridge.llm.queries import near_copy_groups
-from namebridge.llm.simhash import drop_near_copies, find_near_copies, spanning_links
-from tests.llm.samples import column_by_id, numbered, prose, table
+from namebridge.llm.simhash import drop_near_copies, find_near_copies, fingerprints_of, spanning_links
+from tests.llm.samples import ODD_TEXTS, column_by_id, numbered, prose, table
 from tests.support import rows_of
 
 
@@ -33,6 +35,20 @@ def groups_of(members, links) -> dict:
     return {member: min(group) for member, group in groups.items()}
 
 
+def test_stretches_of_every_length_hash_as_in_the_library():
+    content = random.Random(0).randbytes(90)
+    starts, ends = np.array([(start, end) for end in range(91) for start in range(end + 1)]).T
+    expected = [xxhash.xxh64_intdigest(content[start:end], 42) for start, end in zip(starts, ends)]
+    assert xxh64_of_stretches(content, starts, ends, 42).tolist() == expected
+
+
+def test_shingles_span_the_pieces_of_long_texts():
+    gap = " " * 300_000
+    texts = [*ODD_TEXTS, f"a{gap}b", f"a{gap}b{gap}", f"a b c{gap}{gap}", f"a{gap}B{gap}c d{gap}e", "a " * 200_000]
+    found = fingerprints_of(pa.array(texts).cast(pa.binary()), 3)
+    assert found.view(np.uint64).tolist() == list(map(fingerprint_by_definition, texts))
+
+
 def test_the_corpus_groups_as_by_comparing_all_pairs(spark, corpus):
     prints = {
         doc_id: fingerprint_by_definition(text) for doc_id, text in column_by_id(corpus, "documents", "text").items()
