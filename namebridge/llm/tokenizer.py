@@ -16,7 +16,7 @@ from namebridge.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 _IDS = pa.list_(pa.uint32())
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 _MOST_MEMO_BYTES = 96 << 20
 _WORDS_PER_CALL = 500
 _PROBE = " It's  a\tWORD, (x)\r\ńé 12.5\x0b\x0cΟΣ 's 中文 \U0001f600 - end. "
@@ -46,6 +46,8 @@ class Encoder:
                 yield self._encode_by_word(part.cast(pa.string()))
             else:
                 yield pa.array([np.array(self._encode(text), np.uint32) for text in part.to_pylist()], _IDS)
+            # Arrow would keep the working memory, and a worker lives on through later jobs.
+            pa.default_memory_pool().release_unused()
 
     def _encode(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
