@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from namebridge.llm import queries_sql
@@ -61,3 +62,17 @@ def test_odd_ids_and_an_empty_table(spark):
     verdicts = judge_quality(table(spark, [(None, text), (1, text), (1, text), (1, None)]))
     assert rows_of(verdicts, "doc_id", "kept") == [(None, True), (1, False), (1, True), (1, True)]
     assert judge_quality(numbered(spark, [])).count() == 0
+
+
+def test_posteriors_equal_those_estimated_document_by_document(spark, corpus):
+    judged = rows_of(judge_quality(read_table(spark, str(corpus), "documents")), "votes", "p_good")
+    votes, found = map(np.array, zip(*judged))
+    praise, objections = votes == 1, votes == -1
+    cast, good = praise | objections, 1.0 - objections.any(axis=1)
+    for _ in range(200):
+        on_good = (good @ praise + 2.8) / (good @ cast + 4)
+        on_bad = np.maximum(((1 - good) @ objections + 2.8) / ((1 - good) @ cast + 4), 1 - on_good)
+        if_good = (good.sum() + 1) * (on_good**praise * (1 - on_good) ** objections).prod(axis=1)
+        if_bad = ((1 - good).sum() + 1) * ((1 - on_bad) ** praise * on_bad**objections).prod(axis=1)
+        good = if_good / (if_good + if_bad)
+    assert np.allclose(found, good, atol=1e-4)
