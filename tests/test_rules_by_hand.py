@@ -1,6 +1,6 @@
 """The rules of the ready-made queries at their limits, on tiny made-up tables with results worked out by hand."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -201,3 +201,154 @@ def test_a_source_without_load_order_is_linked_by_its_smallest_texts(given):
         ("conversations", "1_None", 3, 6, "Ann", "PERSON", "Q1"),
         ("documents", "1_None", 2, 5, "Ann", "PERSON", "Q1"),
     ]
+
+
+def test_inverted_and_titled_names_need_exactly_one_entity(given):
+    unlinked = ["Bo, Ana", "Bo, Cy", "Bo, Ana, Jr", "Du, Ed", "Dr. Bo", "Dr Bo", "Senator o"]
+    spans = [(page, name, "PERSON", "") for page in "pq" for name in unlinked if page == "p" or name == "Dr. Bo"]
+    linked = [("p", "A", "PERSON", "Q1"), ("p", "C", "ORG", "Q2"), *(("q", "A", "PERSON", qid) for qid in ("Q1", "Q2"))]
+    tables = given(
+        kb_entities=("qid label", [("Q1", "Ana Bo"), ("Q2", "Cy Bo")]),
+        kb_aliases=("qid label", [*[("Q1", "Ana Bo")] * 2, ("Q2", "Cy Bo"), (None, "Cy Bo"), ("Q9", "Ed Du")]),
+        mentions=("page_key entity_name entity_type qid", [*spans, *linked, ("q", "Bo, Ana", "ORG", None)]),
+    )
+    expected = [("p", "Bo, Ana", "Q1", "inverted"), ("p", "Dr. Bo", "Q1", "titled")]
+    assert rows_of(mentions.link_person_name_forms(*tables)) == expected
+
+
+def test_terms_of_office_include_both_ends_and_need_a_real_start(given):
+    day = date(1974, 3, 1)
+    terms = [
+        ("Q2", "1974-03-01T00:00:00Z", "1974-03-01"),
+        ("Q2", "1970-01-01", None),
+        ("Q3", "1970-01-01", "1973-02-30"),
+        ("Q4", "1970-02-30", None),
+        ("Q5", "1970-01-01", "1974-02-28"),
+        ("Q6", "1974-03-02", None),
+        (None, "1970-01-01", None),
+    ]
+    tables = given(
+        doc_pages=("doc_id body doc_date", [("a", None, None), ("a", "", day), ("a", "", date.min), ("b", "", None)]),
+        mentions=("page_key qid", [("a_None", "Q1"), ("a_None", "Q1"), ("b_None", "Q1")]),
+        relation_rows=("qid reln_type reln_id start_date end_date", [("Q1", "P39", *term) for term in terms]),
+    )
+    assert rows_of(mentions.office_at_mention_date(*tables)) == [
+        ("a_None", "Q1", "Q2", day, day),
+        ("a_None", "Q1", "Q3", day, date(1970, 1, 1)),
+    ]
+
+
+def test_drift_ignores_what_the_source_lacks(given):
+    aliases = [("en", "b"), ("en", "B"), ("en", "b"), ("en", "held"), ("en-gb", "c"), ("en", None)]
+    stored = [("Q1", "a", "d"), ("Q2", None, "d"), ("Q3", "a", "d"), ("Q4", "a", None), ("X5", "a", None)]
+    tables = given(
+        kb_entities=("qid label description", stored),
+        kb_aliases=("qid label", [("Q3", "held"), ("Q1", "b")]),
+        source_items=(
+            "qid label description aliases",
+            [("Q1", None, None, None), ("Q2", "a", "d ", []), ("Q3", "a", "d", aliases)],
+        ),
+    )
+    assert rows_of(knowledge_base.kb_snapshot_drift(*tables)) == [
+        ("Q2", False, True, True, []),
+        ("Q3", False, False, False, ["B", "b"]),
+        ("Q4", True, False, False, []),
+    ]
+
+
+def test_local_ids_get_the_best_known_of_up_to_ten_namesakes(given):
+    crowd = [(f"Q{100 + number}", "Bo", 1, None) for number in range(11)]
+    items = [("Q9", "Ana", 5, [("en", "Ana")]), ("Q10", None, 5, [("en", "Ana")]), ("Q1", "x", 9, [("fr", "Ana")])]
+    tables = given(
+        kb_entities=("qid label", [("X1", "Ana"), ("Q10", "Ana")]),
+        kb_aliases=("qid label", [("X1", "Ana"), ("no id", "Bo"), ("Q1 ", "ana"), (None, "Ana"), ("X2", None)]),
+        source_items=("qid label sitelinks aliases", items + crowd),
+    )
+    assert rows_of(knowledge_base.local_id_reconcile(*tables)) == [
+        ("Q1 ", "ana", 0, None, False),
+        ("X1", "Ana", 2, "Q10", True),
+        ("no id", "Bo", 11, None, False),
+    ]
+
+
+def test_reports_differ_in_whether_repeated_mentions_count(given):
+    spans = [
+        *[("a_1", "mail", "Bo", "PERSON", 0, "Q1")] * 3,
+        ("a_2", "mail", "Ana", "PERSON", 0, "Q1"),
+        ("a_2", "mail", "Bo", "PERSON", 9, "Q7"),
+        *[("a_2", "mail", "Cy", "ORG", 5, "")] * 2,
+        ("b_1", "Wire", "Cy", "ORG", 0, None),
+        ("b_1", "Wire", "May", "DATE", 5, "NIL"),
+    ]
+    scans = [("a", 1, 1974), ("a", 2, 1974), ("b", 1, 1974), ("c", 1, 1974), ("a", 1, 1999)]
+    tables = given(
+        kb_entities=("qid label", [("Q1", "Ana Bo"), ("Q2", None)]),
+        kb_aliases=("qid label", [("Q1", "Bo"), ("Q2", "Bo"), ("Q9", "Cy")]),
+        mentions=("page_key collection entity_name entity_type span_start qid", spans),
+        doc_pages=("doc_id pg doc_date body", [(doc_id, pg, date(year, 1, 1), "") for doc_id, pg, year in scans]),
+    )
+    assert rows_of(mentions.entity_mention_profile(*tables)) == [
+        ("Q1", "Ana Bo", 2, 2, 2, "Ana", "PERSON"),
+        ("Q2", None, 0, 0, 0, None, None),
+    ]
+    assert rows_of(knowledge_base.alias_priors_observed(*tables)) == [("Bo", "Q1", 1, 2 / 3), ("Bo", "Q2", 0, 1 / 3)]
+    assert rows_of(mentions.entity_timeline(*tables)) == [("Q1", 1974, "Ana Bo", 2, 1, 2 / 3)]
+    assert rows_of(mentions.unlinked_report(*tables)) == [("Cy", "ORG", 3, 2, ["Wire", "mail"], True)]
+    assert rows_of(mentions.link_coverage(*tables)) == [
+        (None, None, 8, 5, 4, 3, 5 / 8),
+        ("Wire", None, 1, 0, 0, 1, 0),
+        ("Wire", "ORG", 1, 0, 0, 1, 0),
+        ("mail", None, 7, 5, 4, 2, 5 / 7),
+        ("mail", "ORG", 2, 0, 0, 1, 0),
+        ("mail", "PERSON", 5, 5, 4, 2, 1),
+    ]
+
+
+def test_the_top_ten_break_ties_by_the_text_of_the_id(given):
+    ids = [f"Q{number}" for number in range(1, 13)]
+    named = [*(("p", qid) for qid in [*ids, "Q8", "Q8", "Q0"]), ("q", "Q9"), ("q", "Q0")]
+    tables = given(
+        kb_entities=("qid", list(zip(ids))),
+        mentions=("page_key qid collection entity_type", [(*pair, "mail", "ORG") for pair in named]),
+    )
+    expected = enumerate("Q9 Q1 Q10 Q11 Q12 Q2 Q3 Q4 Q5 Q6".split(), 1)
+    assert rows_of(mentions.top_entities(*tables), "place", "qid") == list(expected)
+
+
+def test_roles_and_the_agreement_of_the_two_routes(given):
+    names = {"Bo": ["Q2", "Q3", "Q1"], "Cy": ["Q4"], "Di": ["Q3"], "Ed": ["Q3", "Q5"], "Flo": ["Q1", "Q99"]}
+    on_pages = [*(("p", name, None) for name in names), ("p", "Bo", "Q1"), ("q", "Bo", "Q2"), ("q", "Ed", "NIL")]
+    edges = [("Q1", "P1", "Q4"), ("Q2", "P1", "Q8"), ("Q4", "P1", "Q9"), ("Q3", "P1", "Q08")]
+    tables = given(
+        kb_entities=("qid", [(f"Q{number}",) for number in range(1, 6)]),
+        kb_aliases=("label qid", [(name, qid) for name, ids in names.items() for qid in ids]),
+        relation_rows=("qid reln_type reln_id", edges),
+        mentions=("page_key entity_name qid span_start", [(*mention, 0) for mention in on_pages]),
+    )
+    assert rows_of(graph.mention_roles(*tables).where("page_key = 'p'").drop("page_key")) == [
+        ("Bo", "target", 3, ["Q2", "Q1"]),
+        ("Cy", "reference", 1, ["Q4"]),
+        ("Di", "isolated", 1, []),
+        ("Ed", "target", 2, []),
+        ("Flo", "unknown", 0, []),
+    ]
+    # By targets Bo is Q2, its first candidate, on both pages. By references it is Q1 on p, and q has no reference.
+    assert rows_of(graph.disambiguation_agreement(*tables)) == [("Bo", 2, 1, 0, 1, 1), ("Ed", 2, 0, 0, 0, 0)]
+
+
+def test_labels_are_counted_as_written_and_recall_by_split(given):
+    names = ["Ana", "Bo", "Cy", "Di", "Bo"]
+    examples = [("link", f"{name} {place}", "Q1", [(name, 0, len(name), "PERSON")]) for place, name in enumerate(names)]
+    labelled = ("train", "x", None, [("x", 0, 1, "org"), ("x", 0, 1, "org"), ("y", 7, 3, "ORG"), ("x", 0, 1, None)])
+    tables = given(
+        annotations=("purpose content wiki entities", [*examples, labelled]),
+        kb_entities=("qid", [("Q1",), ("Q2",)]),
+        kb_aliases=("label qid", [("Ana", "Q1"), ("Bo", "Q2"), ("Bo", "Q1"), ("Cy", "Q2"), ("Di", "Q1"), ("Di", None)]),
+    )
+    assert rows_of(annotations.annotation_label_census(*tables)) == [
+        ("link", "PERSON", 5, 5, False),
+        ("train", "ORG", 1, 1, False),
+        ("train", "org", 2, 1, True),
+    ]
+    expected = [("test", 1, 1, 1, 1, 0, 1), ("train", 4, 3, 1, 2, 1, 0.5)]
+    assert rows_of(annotations.linker_candidate_recall(*tables)) == expected
