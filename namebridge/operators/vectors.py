@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from namebridge.functions.text import words
 from namebridge.operators.skew import join_hot, spread
-from namebridge.operators.vocabulary import BroadcastVocabulary, MappedVocabulary, Vocabulary
+from namebridge.operators.vocabulary import Vocabulary, broadcast_vocabulary, mapped_vocabulary
 from namebridge.session import ship_with_tasks
 from namebridge.sources.schemas import VECTOR_WIDTH
 
@@ -49,11 +49,11 @@ class TextEncoder:
         size = word_vectors.count()
         self._is_joined = size > most_mapped_words
         if self._is_joined:
-            self._vocabulary = BroadcastVocabulary(self._word_vectors.limit(0))
+            self._open_vocabulary = broadcast_vocabulary(self._word_vectors.limit(0))
         elif size > most_broadcast_words:
-            self._vocabulary = MappedVocabulary(self._word_vectors)
+            self._open_vocabulary = mapped_vocabulary(self._word_vectors)
         else:
-            self._vocabulary = BroadcastVocabulary(self._word_vectors)
+            self._open_vocabulary = broadcast_vocabulary(self._word_vectors)
 
     def mean_vectors(self, rows: DataFrame, keys: list[str], text: Column, packed_as: str | None = None) -> DataFrame:
         """Add ``words``, ``known_words`` and the mean ``vector`` of a text. ``keys`` must identify a row.
@@ -97,10 +97,10 @@ class TextEncoder:
         return self._kernel(_directions, "array<double>")(packed)
 
     def _kernel(self, function: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
-        vocabulary = self._vocabulary
+        open_vocabulary = self._open_vocabulary
 
         def with_vocabulary(*columns: pa.Array) -> pa.Array:
-            return function(_Sums(vocabulary.open()), *columns)
+            return function(_Sums(open_vocabulary()), *columns)
 
         return F.arrow_udf(with_vocabulary, result_type)
 

@@ -1,26 +1,26 @@
-"""A ``word_vectors`` table as a matrix that every task can read, with its rows in the order of the words.
+"""A ``word_vectors`` table as a matrix that every task can read, with its rows numbered in word order.
 
-A small matrix is broadcast. One of real size would then be held once per Python worker, so Spark sorts it into flat
-files instead and hands those to each executor once. The executor's workers map the same files into memory: they share
-one copy in the page cache, and only the vectors of words that occur are ever read.
+A small matrix is broadcast. One of real size would then be held once per Python worker, so Spark writes it to flat
+files instead, without a shuffle, and hands those to each executor once. The executor's workers map the same files into
+memory: they share one copy in the page cache, and only the vectors of words that occur are ever read.
 """
 
 from __future__ import annotations
 
 import math
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark import SparkFiles
+from pyspark import Broadcast, SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from namebridge.scratch import shared_folder
+from namebridge.scratch import checkpointed, shared_folder
 from namebridge.session import ship_with_tasks
 from namebridge.sources import folders
 from namebridge.sources.schemas import VECTOR_WIDTH
@@ -28,7 +28,7 @@ from namebridge.steps import together
 
 ship_with_tasks(__name__)
 
-# About 80 MB of vectors.
+# A table of many small parts is gathered into files of about 80 MB.
 WORDS_PER_FILE = 1 << 16
 
 # Spark's text writer ends every value with a separator. One as wide as a number keeps the vectors aligned.
@@ -36,10 +36,11 @@ _SEPARATOR = "   \n"
 
 
 class Vocabulary:
-    """Sorted ``words``, and their vectors in consecutive ``parts``."""
+    """``words`` in any order, and their vectors in consecutive ``parts``."""
 
     def __init__(self, words: pa.Array, parts: Sequence[np.ndarray]) -> None:
-        self._words, self._parts = words, parts
+        self._places = pc.sort_indices(words).to_numpy().astype(np.int32)
+        self._words, self._parts = words.take(self._places), parts
         self._starts = np.cumsum([0, *map(len, parts)])
 
     def rows_of(self, words: pa.Array) -> np.ndarray:
@@ -54,72 +55,70 @@ class Vocabulary:
 
     def vectors(self, rows: np.ndarray) -> np.ndarray:
         """The vectors of an array of rows."""
+        places = self._places[rows]
         if len(self._parts) == 1:
-            return self._parts[0][rows]
-        part_of = np.searchsorted(self._starts, rows, "right") - 1
+            return self._parts[0][places]
+        part_of = np.searchsorted(self._starts, places, "right") - 1
         vectors = np.empty((*rows.shape, VECTOR_WIDTH), np.float32)
         for part in np.unique(part_of):
             here = part_of == part
-            vectors[here] = self._parts[part][rows[here] - self._starts[part]]
+            vectors[here] = self._parts[part][places[here] - self._starts[part]]
         return vectors
 
 
-class BroadcastVocabulary:
-    """A vocabulary that is small enough for every worker to hold."""
+def broadcast_vocabulary(word_vectors: DataFrame) -> Callable[[], Vocabulary]:
+    """A function that gives any task a vocabulary which is small enough for every worker to hold."""
+    words, vectors = (column.combine_chunks() for column in word_vectors.toArrow().columns)
+    matrix = vectors.flatten().to_numpy().reshape(-1, VECTOR_WIDTH)
+    shared = word_vectors.sparkSession.sparkContext.broadcast({"words": words, "parts": [matrix]})
+    return partial(_opened_once, shared, Vocabulary)
 
-    def __init__(self, word_vectors: DataFrame) -> None:
-        words, vectors = (column.combine_chunks() for column in word_vectors.toArrow().sort_by("word").columns)
-        matrix = vectors.flatten().to_numpy().reshape(-1, VECTOR_WIDTH)
-        self._shared = word_vectors.sparkSession.sparkContext.broadcast((words, [matrix]))
 
-    def open(self) -> Vocabulary:
-        """The vocabulary, within a task."""
-        return Vocabulary(*self._shared.value)
-
-
-class MappedVocabulary:
-    """A vocabulary in files that Spark has distributed. A worker holds only the words, a hundredth of their size.
+def mapped_vocabulary(word_vectors: DataFrame) -> Callable[[], Vocabulary]:
+    """The same through files that Spark distributes. A worker holds only the words, a hundredth of their size.
 
     The files lie in the shared folder under a digest of their content, so later jobs with the same vectors find them.
     """
-
-    def __init__(self, word_vectors: DataFrame) -> None:
-        spark = word_vectors.sparkSession
-        digest = F.sum(F.xxhash64("word", "vector").cast("decimal(20,0)"))
-        self._size, content = word_vectors.agg(F.count("*"), digest).first()
-        folder = f"{shared_folder(spark)}/vocabulary-{self._size}-{content}"
-        if not folders.exists(spark, folder):
-            _write_files(word_vectors, self._size, folder)
-        self._names = {}
-        for kind in ("words", "vectors"):
-            self._names[kind] = [name for name in folders.names_in(spark, f"{folder}/{kind}") if name[0] not in "._"]
-            for name in self._names[kind]:
-                spark.sparkContext.addFile(folders.qualified(spark, f"{folder}/{kind}/{name}"))
-        # A broadcast value lives as long as its worker, so the opened files are kept in one.
-        self._kept = spark.sparkContext.broadcast({})
-
-    def open(self) -> Vocabulary:
-        """The vocabulary, within a task."""
-        kept = self._kept.value
-        if not kept:
-            word_files, vector_files = (list(map(SparkFiles.get, names)) for names in self._names.values())
-            words = pa.concat_tables(pq.ParquetFile(path).read() for path in word_files)["word"].combine_chunks()
-            mapped = [np.asarray(np.memmap(path, "<f4", "r")) for path in vector_files if os.path.getsize(path)]
-            parts = [numbers.reshape(-1, VECTOR_WIDTH + 1)[:, :VECTOR_WIDTH] for numbers in mapped]
-            if not len(words) == sum(map(len, parts)) == self._size:
-                raise OSError("some files of the vocabulary are missing from the shared folder")
-            kept["vocabulary"] = Vocabulary(words, parts)
-        return kept["vocabulary"]
+    spark = word_vectors.sparkSession
+    size, digest = word_vectors.agg(F.count("*"), F.sum(F.xxhash64("word", "vector").cast("decimal(20,0)"))).first()
+    folder = f"{shared_folder(spark)}/vocabulary-{size}-{digest}"
+    if not folders.exists(spark, folder):
+        _write_files(word_vectors, size, folder)
+    names = {}
+    for kind in ("words", "vectors"):
+        names[kind] = [name for name in folders.names_in(spark, f"{folder}/{kind}") if name.startswith("part-")]
+        for name in names[kind]:
+            spark.sparkContext.addFile(folders.qualified(spark, f"{folder}/{kind}/{name}"))
+    return partial(_opened_once, spark.sparkContext.broadcast(names | {"size": size}), _from_files)
+
+
+def _opened_once(shared: Broadcast, open_vocabulary: Callable[..., Vocabulary]) -> Vocabulary:
+    """A broadcast value outlives the task, so a worker keeps the vocabulary in the one that it was opened from."""
+    kept = shared.value
+    if "opened" not in kept:
+        kept["opened"] = open_vocabulary(**kept)
+    return kept["opened"]
+
+
+def _from_files(words: list[str], vectors: list[str], size: int) -> Vocabulary:
+    listed = pa.concat_tables(pq.ParquetFile(SparkFiles.get(name)).read() for name in words)["word"].combine_chunks()
+    mapped = [np.asarray(np.memmap(path, "<f4", "r")) for path in map(SparkFiles.get, vectors) if os.path.getsize(path)]
+    parts = [numbers.reshape(-1, VECTOR_WIDTH + 1)[:, :VECTOR_WIDTH] for numbers in mapped]
+    if not len(listed) == sum(map(len, parts)) == size:
+        raise OSError("some files of the vocabulary are missing from the shared folder")
+    return Vocabulary(listed, parts)
 
 
 def _write_files(word_vectors: DataFrame, size: int, folder: str) -> None:
     spark = word_vectors.sparkSession
-    ordered = word_vectors.repartitionByRange(math.ceil(size / WORDS_PER_FILE), "word").sortWithinPartitions("word")
-    vectors = ordered.select(F.arrow_udf(_as_bytes, "binary")("vector").cast("string"))
+    flat = word_vectors.withColumn("vector", F.arrow_udf(_as_bytes, "binary")("vector"))
+    # Both kinds of files must have their rows in the same order, which only a saved table guarantees.
+    saved = checkpointed(flat.coalesce(math.ceil(size / WORDS_PER_FILE)))
+    vectors = saved.select(F.col("vector").cast("string"))
     with folders.staging(spark, shared_folder(spark)) as staged:
         together(
             spark,
-            words=partial(ordered.select("word").write.parquet, f"{staged}/words"),
+            words=partial(saved.select("word").write.parquet, f"{staged}/words"),
             vectors=partial(vectors.write.text, f"{staged}/vectors", compression="none", lineSep=_SEPARATOR),
         )
         # Another job may have published the same vectors in the meantime.

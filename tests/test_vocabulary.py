@@ -1,12 +1,15 @@
 """Encoding with a vocabulary that is too large to broadcast."""
 
 import random
+import subprocess
+import sys
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from namebridge.operators import vocabulary
@@ -28,7 +31,8 @@ MATRIX = np.random.default_rng(0).normal(size=(len(WORDS), 300)).astype("f4")
 @pytest.fixture(scope="module")
 def word_vectors(spark, tmp_path_factory):
     path = tmp_path_factory.mktemp("vocabulary") / "word_vectors.parquet"
-    pq.write_table(pa.table({"word": WORDS, "vector": as_vectors(MATRIX)}), path, row_group_size=4000)
+    rows = pa.table({"word": WORDS, "vector": as_vectors(MATRIX)})
+    pq.write_to_dataset(rows, path, max_rows_per_file=4000, row_group_size=4000)
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(vocabulary, "WORDS_PER_FILE", 2500)
         yield read_table(spark, str(path), "word_vectors")
@@ -60,4 +64,11 @@ def test_an_index_and_its_linking_runs_share_one_set_of_files(spark, word_vector
     linked = listed_mentions(load_linked_pages(spark, f"{tmp_path}/linked"))
     assert rows_of(linked, "page_key", "qid") == [("a_None", "Q2"), ("b_None", "Q1")]
     (folder,) = Path(shared_folder(spark)).glob(f"vocabulary-{len(WORDS)}-*")
-    assert len(list(folder.glob("vectors/part-*"))) > 10
+    assert len(list(folder.glob("vectors/part-*"))) > 1
+
+
+def test_executors_need_no_copy_of_the_package(word_vectors, tmp_path):
+    opener = vocabulary.mapped_vocabulary(word_vectors)
+    code = cloudpickle.dumps((opener.func, opener.args[1:]))
+    script = "import pickle, sys; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-E", "-c", script], input=code, cwd=tmp_path, check=True)
