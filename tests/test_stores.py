@@ -1,10 +1,12 @@
 """The mention store, the lookup store, link distances and drafted annotations, on rows worked out by hand."""
 
 import json
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from namebridge.operators import link_review
 from namebridge.operators.linking import listed_mentions
 from namebridge.plans import kb_jobs, store_jobs
 from namebridge.sources import lookup_store
@@ -14,6 +16,7 @@ from namebridge.sources.stores import LINKED_PAGES
 from namebridge.sources.tsv_files import lines_of
 from tests.support import MOMENT, assert_same_rows, files, rows_of, scanned, settings, table
 from tests.test_kb_jobs import stop_when_publishing
+from tests.test_linking import as_pages
 
 
 def test_a_refresh_tags_only_what_changed_and_survives_a_stop(spark, tmp_path, monkeypatch):
@@ -50,6 +53,15 @@ def test_a_refresh_tags_only_what_changed_and_survives_a_stop(spark, tmp_path, m
     ]
 
 
+def test_only_changed_texts_are_compared_with_their_spans_again(spark, monkeypatch):
+    lists = spark.createDataFrame([(key, [(0, 3, "PERSON", "Ana", "Q1")]) for key in "012"], LINKED_PAGES)
+    verified = link_review.refresh_actions(lists, as_pages(spark, ["Ana"] * 3))
+    monkeypatch.setattr(link_review, "audit_spans", audit := Mock(wraps=link_review.audit_spans))
+    actions = link_review.refresh_actions(lists, as_pages(spark, ["Ana", "Ana left", " Ana"]), verified)
+    assert rows_of(actions, "page_key", "action") == [("0", "kept"), ("1", "kept"), ("2", "retagged")]
+    assert [rows_of(side, "page_key") for side in audit.call_args.args] == [[("1",), ("2",)]] * 2
+
+
 def test_the_lookup_store_counts_links_of_three_kinds(spark, tmp_path):
     lines = lines_of(files(spark, {"a.tsv": "1\t[9\t0\n001\t[2, 2, 3]\t3\n4\t[]\t0", "b.tsv": "1\t[8]\t1\n4\t[5]\t1"}))
     edges = [("Q1", "P1", "Q2"), ("Q1", "P1", "Q2"), ("Q1", "P2", "Q2"), ("Q1", "P1", "Q02"), ("X1", "P1", "Q2")]
@@ -114,7 +126,7 @@ def test_drafted_files_load_as_annotations(spark, tmp_path):
     kb_jobs.build_index(entities, aliases, table(spark, "word_vectors", "word vector", []), f"{tmp_path}/index")
     bodies = [
         ("b", 'Ana left. 😀 "May" suits Ana.\r\n Ana is in St. Bo with Ana. Ana is known. Ana saw Cy!  Nobody.'),
-        ("a", "Nobody. Ana left.\tAna left. "),
+        ("a", " Nobody. Ana left.\tAna left. "),
     ]
     inputs = table(spark, "doc_pages", "doc_id body", bodies), f"{tmp_path}/index"
     annotated = table(spark, "annotations", "content", [("Ana is known.",), ("ana left.",)])
@@ -134,3 +146,16 @@ def test_drafted_files_load_as_annotations(spark, tmp_path):
         store_jobs.draft_annotations(*inputs, annotated, f"{tmp_path}/drafts")
     figures = store_jobs.draft_annotations(*inputs, annotated.union(loaded), f"{tmp_path}/none")
     assert figures == {"examples": 0, "files": 0}
+
+
+def test_sentences_are_counted_from_the_start_of_each_page(spark):
+    pages = as_pages(spark, ["Ana left.", "  Ana came. Ana!", "\nAna? "]).coalesce(1)
+    spans = [("0", 0, 3), ("1", 2, 5), ("1", 12, 15), ("2", 1, 4)]
+    mentions = table(spark, "mentions", "page_key span_start span_end", spans)
+    drafts = link_review.draft_examples(pages, mentions, table(spark, "annotations", "content", []))
+    assert rows_of(drafts, "page_key", "sentence_no", "content") == [
+        ("0", 1, "Ana left."),
+        ("1", 1, "  Ana came."),
+        ("1", 2, "Ana!"),
+        ("2", 1, "\nAna?"),
+    ]
