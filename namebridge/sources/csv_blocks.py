@@ -25,9 +25,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from namebridge.scratch import measured
+from namebridge.scratch import checkpointed
 from namebridge.session import ship_with_tasks
-from namebridge.sources.listing import FileSystems, tasks_can_open, walk
+from namebridge.sources.listing import FileSystems, Listing, tasks_can_open, walk
 from namebridge.sources.raw_files import binary_files
 
 ship_with_tasks(__name__)
@@ -46,7 +46,7 @@ _PLAIN_QUOTE = rb'(?<=[^,\r\n])"'
 _UP_TO_OPEN_QUOTE = re.compile(rb'(?:[^"]++|%b|%b)*+' % (_PLAIN_QUOTE, _QUOTED_FIELD))
 _FIRST_RECORD = re.compile(rb'[\r\n]*+((?:[^"\r\n]++|%b|%b)*+)' % (_PLAIN_QUOTE, _QUOTED_FIELD))
 
-_SURVEY = "file_path string, start bigint, stop bigint, from_outside boolean, from_inside boolean, lacking string"
+_SURVEY = "file_path string, start bigint, stop bigint, from_outside boolean, from_inside boolean"
 
 
 def read_csv_files(
@@ -71,17 +71,23 @@ def read_csv_files(
     wanted = {name: (headers or {}).get(name, name) for name in declared.names}
     required = [header for name, header in wanted.items() if name not in optional]
     if tasks_can_open(spark, paths):
-        parse, blocks = _parse_blocks, _blocks(spark, paths, required, block_bytes)
+        listing = walk(spark, paths, recursive=True)
+        if listing.size:
+            # Every task checks its own files. One look here reports a wholly wrong input before anything is written.
+            with FileSystems().open(listing.largest[1]) as stream:
+                CsvFile(listing.largest[1], stream, required)
+        parse, blocks = _parse_blocks, _blocks(listing, block_bytes)
     else:
-        parse, blocks = partial(_parse_contents, required), binary_files(spark, paths, recursive=True)
-    texts = blocks.mapInArrow(partial(parse, wanted, block_bytes), ", ".join(f"`{name}` string" for name in wanted))
+        parse, blocks = _parse_contents, binary_files(spark, paths, recursive=True)
+    as_texts = ", ".join(f"`{name}` string" for name in wanted)
+    texts = blocks.mapInArrow(partial(parse, wanted, required, block_bytes), as_texts)
     return texts.select([texts[field.name].try_cast(field.dataType).alias(field.name) for field in declared])
 
 
 class CsvFile:
     """An open file whose ``header`` has been read. Its blocks are given by their first byte and the one after them."""
 
-    def __init__(self, path: str, stream: BinaryIO) -> None:
+    def __init__(self, path: str, stream: BinaryIO, required: Sequence[str] = ()) -> None:
         if codec := _CODECS.get(path.rpartition(".")[2]):
             stream = pa.CompressedInputStream(stream, codec)
         self._path, self._stream, self._place = path, io.BufferedReader(stream, _MOST_HEADER_BYTES), 0
@@ -92,11 +98,8 @@ class CsvFile:
         if self._place >= _MOST_HEADER_BYTES:
             raise ValueError(f"{path} does not begin with a header")
         self.header = next(csv.reader([record[1].decode(errors="replace")]))
-
-    def lacking(self, required: Sequence[str]) -> str | None:
-        """A complaint about the required columns that the header lacks. A blank file needs none."""
-        missing = [name for name in required if name not in self.header]
-        return f"the header of {self._path} lacks {', '.join(missing)}" if missing and self.header else None
+        if self.header and (missing := [name for name in required if name not in self.header]):
+            raise ValueError(f"the header of {path} lacks {', '.join(missing)}")
 
     def survey(self, start: int, stop: int) -> tuple[bool, bool]:
         """Whether the lines that begin in a block end inside quotes if they begin outside, and if they begin inside."""
@@ -172,61 +175,64 @@ def parse_records(records: bytes, header: Sequence[str | None], wanted: Mapping[
         yield from parse_records("\n".join(texts).encode(), [*header, *[None] * width][:width], wanted)
 
 
-def _blocks(spark: SparkSession, paths: Sequence[str], required: Sequence[str], block_bytes: int) -> DataFrame:
+def _blocks(listing: Listing, block_bytes: int) -> DataFrame:
     """All blocks, dealt to tasks, each with whether it begins ``inside`` quotes."""
-    listing, start, size = walk(spark, paths, recursive=True), F.col("start"), F.col("size")
-    block_bytes = min(block_bytes, max(listing.size // spark.sparkContext.defaultParallelism, _LEAST_BLOCK_BYTES))
+    cores, start, size = listing.files.sparkSession.sparkContext.defaultParallelism, F.col("start"), F.col("size")
+    block_bytes = min(block_bytes, max(listing.size // cores, _LEAST_BLOCK_BYTES))
     step = F.when(F.substring_index("file_path", ".", -1).isin(*_CODECS), size).otherwise(block_bytes)
     starts = listing.files.where(size > 0).withColumn("start", F.explode(F.sequence(F.lit(0), size - 1, step)))
     blocks = starts.select("file_path", start, F.when(start + step < size, start + step).alias("stop"))
-    surveyed = listing.dealt(blocks, block_bytes).mapInArrow(partial(_survey_blocks, required), _SURVEY)
-
-    # A block keeps the state, flips it, or sets it whatever it was. So count the flips since the last one that sets it.
-    so_far = Window.partitionBy("file_path").orderBy("start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    states = blocks.where(start == 0).withColumn("inside", F.lit(False))
+    if listing.largest[0] > block_bytes:
+        of_large_files = listing.dealt(blocks.where("start > 0 OR stop IS NOT NULL"), block_bytes)
+        scanned = checkpointed(_prefix_scan(of_large_files.mapInArrow(_survey_blocks, _SURVEY)))
+        states = states.union(scanned.where(start > 0).select(states.columns))
+    return listing.dealt(states, block_bytes)
+
+
+def _prefix_scan(surveyed: DataFrame) -> DataFrame:
+    """A block keeps the state, flips it, or sets it whatever it was. So the flips since the last setting decide."""
+    in_file = Window.partitionBy("file_path").orderBy("start")
+    so_far = in_file.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     flips = F.sum(F.expr("int(from_outside AND NOT from_inside)")).over(so_far)
     last_set = F.last(F.expr("if(from_outside = from_inside, int(from_inside) - flips, NULL)"), True).over(so_far)
-    ends_inside = F.pmod(F.zeroifnull(last_set) + F.col("flips"), 2) == 1
-    inside = F.lag("ends_inside", 1, False).over(Window.partitionBy("file_path").orderBy("start"))
-    states = surveyed.withColumn("flips", flips).withColumn("ends_inside", ends_inside).withColumn("inside", inside)
-    states, totals = measured(states, complaint=F.min("lacking"))
-    if totals["complaint"]:
-        raise ValueError(totals["complaint"])
-    return listing.dealt(states.select("file_path", "start", "stop", "inside"), block_bytes)
+    return (
+        surveyed.withColumn("flips", flips)
+        .withColumn("ends_inside", F.pmod(F.zeroifnull(last_set) + F.col("flips"), 2) == 1)
+        .withColumn("inside", F.lag("ends_inside", 1, False).over(in_file))
+    )
 
 
-def _survey_blocks(required: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _survey_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     file_systems = FileSystems()
 
-    def survey(file_path: str, start: int, stop: int | None) -> tuple[bool, bool, str | None]:
+    def survey(file_path: str, start: int, stop: int | None) -> tuple[bool, bool]:
+        if stop is None:
+            return False, False
         with file_systems.open(file_path) as stream:
-            file = CsvFile(file_path, stream)
-            # Nothing follows a last block, so a file of one block is read only once.
-            return *((False, False) if stop is None else file.survey(start, stop)), file.lacking(required)
+            return CsvFile(file_path, stream).survey(start, stop)
 
     for blocks in filter(len, batches):
-        outside, inside, lacking = zip(*[survey(**block) for block in blocks.to_pylist()])
-        columns = [*blocks.columns, pa.array(outside), pa.array(inside), pa.array(lacking, pa.string())]
-        yield pa.record_batch(columns, [*blocks.column_names, "from_outside", "from_inside", "lacking"])
+        outside, inside = zip(*[survey(**block) for block in blocks.to_pylist()])
+        yield blocks.append_column("from_outside", pa.array(outside)).append_column("from_inside", pa.array(inside))
 
 
 def _parse_blocks(
-    wanted: Mapping[str, str], block_bytes: int, batches: Iterator[pa.RecordBatch]
+    wanted: Mapping[str, str], required: Sequence[str], block_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     file_systems = FileSystems()
     for file_path, *block in (row.values() for batch in batches for row in batch.to_pylist()):
         with file_systems.open(file_path) as stream:
-            file = CsvFile(file_path, stream)
+            file = CsvFile(file_path, stream, required)
             for records in file.records(*block, block_bytes):
                 yield from parse_records(records, file.header, wanted)
 
 
 def _parse_contents(
-    required: Sequence[str], wanted: Mapping[str, str], block_bytes: int, batches: Iterator[pa.RecordBatch]
+    wanted: Mapping[str, str], required: Sequence[str], block_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for path, content in (row for batch in batches for row in zip(batch["path"], batch["content"])):
-        file = CsvFile(path.as_py(), io.BytesIO(content.as_py()))
-        if complaint := file.lacking(required):
-            raise ValueError(complaint)
+        file = CsvFile(path.as_py(), io.BytesIO(content.as_py()), required)
         for records in file.records(0, None, False, block_bytes):
             yield from parse_records(records, file.header, wanted)
 

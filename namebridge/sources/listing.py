@@ -46,11 +46,12 @@ _OPENING_BYTES, _BYTES_PER_TASK = 32 << 10, 128 << 20
 
 
 class Listing(NamedTuple):
-    """``files`` (path_no, file_path, size, written_at), their ``count`` and their total ``size``."""
+    """``files`` (path_no, file_path, size, written_at), their ``count`` and ``size``; the ``largest`` (size, path)."""
 
     files: DataFrame
     count: int
     size: int
+    largest: tuple[int, str]
 
     def dealt(self, rows: DataFrame, block_bytes: int = _BYTES_PER_TASK) -> DataFrame:
         """Rows that stand for the files or their blocks, over as many tasks as reading them takes."""
@@ -112,17 +113,20 @@ def walk(spark: SparkSession, paths: Sequence[str], recursive: bool = False) ->
     waiting = spark.range(1, numPartitions=1).select(
         F.inline(F.array(*[F.struct(*map(F.lit, start)) for start in starts])).alias("path_no", "file_path", "steps")
     )
-    found, count, size, matched = [], 0, 0, set()
+    found, count, size, largest, matched = [], 0, 0, (0, ""), set()
     while True:
         entries, totals = measured(
             waiting.mapInArrow(partial(_list_folders, recursive, FOLDERS_PER_TASK), _ENTRIES),
             files=F.count("size"),
             size=F.zeroifnull(F.sum("size")),
+            most_bytes=F.max("size"),
+            largest=F.max_by("file_path", "size"),
             folders=F.count("steps"),
             matched=F.collect_set(F.when(F.col("steps").isNull(), F.col("path_no"))),
         )
         found.append(entries.where("size IS NOT NULL"))
         count, size, matched = count + totals["files"], size + totals["size"], matched | set(totals["matched"])
+        largest = max(largest, (totals["most_bytes"] or 0, totals["largest"] or ""))
         if not totals["folders"]:
             break
         tasks = max(totals["folders"] // FOLDERS_PER_TASK, spark.sparkContext.defaultParallelism)
@@ -130,7 +134,7 @@ def walk(spark: SparkSession, paths: Sequence[str], recursive: bool = False) ->
     if missing := [path for number, path in enumerate(paths) if number not in matched]:
         raise FileNotFoundError(f"nothing is at {', '.join(missing)}")
     written_at = F.timestamp_micros("modified").alias("written_at")
-    return Listing(stacked(*found).select("path_no", "file_path", "size", written_at), count, size)
+    return Listing(stacked(*found).select("path_no", "file_path", "size", written_at), count, size, largest)
 
 
 def _list_folders(recursive: bool, further: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
