@@ -18,8 +18,7 @@ def explode_pieces(texts: DataFrame, key: str, pieces: Column) -> DataFrame:
     """One row per ``piece`` with its ``piece_no`` from 1 and the offset ``piece_end`` at which it ends.
 
     ``pieces`` must cut each text up without gaps, and ``key`` must name one text. The running sum of lengths then
-    never spans more than one input row. Texts are shuffled before they are cut, as they are smaller whole, and
-    not at all if they are partitioned by the key already.
+    never spans more than one input row. The pieces are shuffled, unless the texts are partitioned by the key.
     """
     so_far = Window.partitionBy(key).orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     exploded = texts.select(key, F.posexplode(pieces).alias("at", "piece"))
