@@ -384,14 +384,16 @@ def disambiguate(
 @_command
 def ingest(
     spark: SparkSession,
-    kind: Literal["kb", "annotations", "lookups", "relations"],
+    kind: Literal["kb", "annotations", "lookups", "relations", "vectors"],
     folder: str,
     output: str,
     url_prefix: str = ENTITY_URL_PREFIX,
 ) -> Report:
-    """Load a folder of knowledge-base or relation CSV files, annotation files or saved lookups into a typed table."""
+    """Load knowledge-base or relation CSV files, annotation files, saved lookups or word vectors into a table."""
     if kind == "relations":
         return ingest_jobs.ingest_relation_files(spark, folder, output)
+    if kind == "vectors":
+        return ingest_jobs.ingest_word_vectors(read_lines(spark, folder), output)
     files = read_files(spark, folder)
     if kind == "lookups":
         return ingest_jobs.ingest_lookup_results(files, output, url_prefix)

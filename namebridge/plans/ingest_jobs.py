@@ -24,6 +24,7 @@ from namebridge.sources.json_files import (
 from namebridge.sources.sinks import write_csv, write_table
 from namebridge.sources.tables import read_relation_files
 from namebridge.sources.tsv_files import parse_adjacency_lines, parse_mention_tsv
+from namebridge.sources.vector_files import parse_vector_lines
 from namebridge.steps import Report, report, together
 
 # The older mention files are tab-separated but go by the type "csv".
@@ -63,6 +64,11 @@ def ingest_relation_files(spark: SparkSession, path: str, output: str) -> Report
     return report("ingest_relation_files", {"rows": write_table(rows, f"{output}/rows")})
 
 
+def ingest_word_vectors(lines: DataFrame, output: str) -> Report:
+    """The lines of published word-vector files as ``word_vectors`` in ``<output>/rows``."""
+    return _store("ingest_word_vectors", *parse_vector_lines(lines), output)
+
+
 def fetch_link_lists(lines: DataFrame, entities: DataFrame, output: str) -> Report:
     """Every entity's link list from the lines of tab-separated adjacency files, in ``<output>/rows``."""
     usable, rejected = parse_adjacency_lines(lines)

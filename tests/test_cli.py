@@ -154,6 +154,14 @@ def test_files_are_ingested_and_appended(stored, tmp_path, run):
     assert run("fetch-links --folder @links.tsv --kb @kb --output @fetched") == {"rows": 3, "quarantined": 1}
 
 
+def test_published_word_vectors_are_taken_over(spark, tmp_path, run):
+    entries = {"Sea": "1", "sea": "2", "LAW": "3e0", "Law": "4", ",": "5", "wide": "6 6", "lost": "nan", "odd": "x"}
+    lines = ["8 300", *(word + f" {number}" * 300 + " \r" for word, number in entries.items()), "", "short 1"]
+    (tmp_path / "words.vec").write_text("\n".join(lines))
+    assert run("ingest --kind vectors --folder @words.vec --output @vectors") == {"rows": 2, "quarantined": 4}
+    assert rows_of(spark.read.parquet(f"{tmp_path}/vectors/rows")) == [("law", [3] * 300), ("sea", [2] * 300)]
+
+
 def test_releases_are_published_once_and_can_be_restored(spark, stored, tmp_path, run):
     (tmp_path / "march.csv").write_text("WikidataID,itemLabel\nQ3,Cy\n")
     run(f"start-releases --kb {stored}/kb --store @kb")
