@@ -1,5 +1,7 @@
 """Encoding texts with a ``tokenizers`` vocabulary file, inside tasks."""
 
+import ctypes
+import platform
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -39,6 +41,13 @@ class Encoder:
         agrees = self._encode_by_word(pa.array(probes)).to_pylist() == list(map(self._encode, probes))
         self._by_word = agrees and all(len(token.content.split()) == 1 for token in added)
 
+    def __del__(self) -> None:
+        """A worker lives on through later jobs, and neither allocator hands freed memory back unasked."""
+        vars(self).clear()
+        pa.default_memory_pool().release_unused()
+        if platform.libc_ver()[0] == "glibc":
+            ctypes.CDLL(None).malloc_trim(0)
+
     def __call__(self, texts: pa.Array) -> Iterator[pa.ListArray]:
         """The ids of each non-null text, in consecutive slices of bounded size."""
         for part in text_slices(texts, _SLICE_BYTES):
@@ -46,7 +55,6 @@ class Encoder:
                 yield self._encode_by_word(part.cast(pa.string()))
             else:
                 yield pa.array([np.array(self._encode(text), np.uint32) for text in part.to_pylist()], _IDS)
-            # Arrow would keep the working memory, and a worker lives on through later jobs.
             pa.default_memory_pool().release_unused()
 
     def _encode(self, text: str) -> list[int]:
