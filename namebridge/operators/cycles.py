@@ -69,24 +69,24 @@ def _trimmed(edges: DataFrame) -> tuple[DataFrame, int]:
 def _lowest_reached(edges: DataFrame, seed: int) -> DataFrame:
     """Each ``node`` with the node of lowest hash among itself and all ``above`` it, and likewise ``below`` it.
 
-    A node takes over the labels of its neighbours and also the label of its own label. Whole stretches thus change at
-    once, and a chain or ring settles in a number of steps logarithmic in its length.
+    A node takes over the labels of its neighbours, of its own label, and of a ``far`` node along one of its paths,
+    whose distance doubles at every step. A chain or ring thus settles in a number of steps logarithmic in its length.
     """
-    ways = edges.selectExpr("stack(2, true, node, ancestor, false, ancestor, node) AS (upward, node, label)")
-    labels = ways.selectExpr("upward", "explode(array(node, label)) AS node").distinct()
-    labels = labels.withColumn("label", F.col("node"))
+    ways = edges.selectExpr("stack(2, true, node, ancestor, false, ancestor, node) AS (upward, node, via)")
+    ends = ways.union(ways.select("upward", "via", F.lit(None))).groupBy("upward", "node")
+    labels = ends.agg(F.col("node").alias("label"), F.coalesce(F.min("via"), "node").alias("far"))
     lowest = F.min(F.struct(F.xxhash64(F.lit(seed), "label"), "label"))["label"]
+    own, farther = F.expr("max(if(role = 'own', label, NULL))"), F.expr("max(if(role = 'far', far, NULL))")
     for step in count(1):
-        offers = join_hot(ways.union(labels), labels.toDF("upward", "label", "offer"), ["upward", "label"])
-        held = labels.withColumn("earlier", F.col("label"))
+        pointers = labels.selectExpr("upward", "node", "stack(3, node, 'own', label, 'label', far, 'far')")
+        asked = ways.withColumn("role", F.lit("neighbour")).union(pointers)
         labels, totals = measured(
-            held.union(offers.select("upward", "node", "offer", F.lit(None)))
+            join_hot(asked, labels.withColumnRenamed("node", "via"), ["upward", "via"])
             .groupBy("upward", "node")
-            .agg(lowest.alias("label"), (lowest != F.max("earlier")).alias("changed")),
+            .agg(lowest.alias("label"), farther.alias("far"), (lowest != own).alias("changed")),
             step,
             changed=F.count_if("changed"),
         )
-        labels = labels.drop("changed")
         if not totals["changed"]:
-            above, below = (labels.where(F.col("upward") == upward).drop("upward") for upward in (True, False))
+            above, below = (labels.where(F.col("upward") == upward).select("node", "label") for upward in (True, False))
             return above.toDF("node", "above").join(below.toDF("node", "below"), "node")
