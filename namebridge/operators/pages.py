@@ -14,7 +14,7 @@ from namebridge.functions.text import BLANK, NON_BLANK, SENTENCE_END, matches, p
 from namebridge.operators.skew import first_row, join_hot, spread
 from namebridge.operators.spans import explode_pieces
 from namebridge.scratch import checkpointed, lookup_table, measured
-from namebridge.sources import manifest
+from namebridge.sources import file_notes, manifest
 from namebridge.sources.manifest import PLACE
 
 # A page of this many code points or more is not tagged.
@@ -67,30 +67,37 @@ def unfinished_pages(
     slice_characters: int,
     collections: Sequence[str] | None = None,
     sample_size: int | None = None,
+    sizes_folder: str | None = None,
 ) -> Unfinished:
     """The ready pages of some collections, or among a sample of their rows, whose ``page_key`` is not ``done``.
 
     ``placed`` is ``doc_pages`` with the places of its rows. Which row of a key is ready is settled over the whole
     table first, so a partial run never takes a redelivered row for the page. That takes one pass over the texts, for
-    their lengths; everything else is done on keys and places.
+    their lengths; everything else is done on keys and places. With a ``sizes_folder`` the lengths are kept there, and
+    later runs make that pass only over files that are new or have been replaced.
     """
     asked = F.lit(True) if collections is None else F.col("collection").isin(*collections)
-    sized = _sized(placed, "page_id", asked.alias("asked"))
-    if sample_size is not None:
-        drawn = _drawn_ids(placed.where(asked), sample_size).withColumn("asked", F.lit(True))
-        sized = sized.drop("asked").join(drawn, "page_id", "left")
-    rows, skipped = _usable(sized, F.col("asked"))
+    sized, skipped = _with_faults_counted(_sized(placed, "page_id", "collection"), asked, sizes_folder)
+    if sample_size is None:
+        sized = sized.withColumn("asked", asked)
+    else:
+        drawn = _drawn_ids(sized.where(asked), sample_size).withColumn("asked", F.lit(True))
+        sized, skipped = _with_faults_counted(sized.join(drawn, "page_id", "left"), F.col("asked"))
+    rows = sized.where("fault IS NULL")
     firsts = rows.groupBy("page_key").agg(F.min(F.struct("page_id", "asked", "size", *PLACE)).alias("first"))
     wanted = firsts.where("first.asked").join(done.select("page_key"), "page_key", "left_anti").select("first.*")
     return Unfinished(map(_texts, manifest.slices(placed, wanted, slice_characters, ["page_id"])), skipped)
 
 
-def unfinished_unordered_pages(placed: DataFrame, done: DataFrame, slice_characters: int) -> Unfinished:
+def unfinished_unordered_pages(
+    placed: DataFrame, done: DataFrame, slice_characters: int, sizes_folder: str | None = None
+) -> Unfinished:
     """The same for rows without a load order. Of the usable rows of a key, that with the smallest text is the page.
 
     Only the texts of keys with several rows are moved, to be compared.
     """
-    rows, skipped = _usable(_sized(placed), F.lit(True))
+    sized, skipped = _with_faults_counted(_sized(placed), F.lit(True), sizes_folder)
+    rows = sized.where("fault IS NULL")
     counted = rows.groupBy("page_key").agg(F.count("*").alias("rows"), F.min(F.struct("size", *PLACE)).alias("first"))
     keys = checkpointed(counted.join(done.select("page_key"), "page_key", "left_anti"))
     wanted = keys.where("rows = 1").select("first.*")
@@ -182,10 +189,11 @@ def _sized(placed: DataFrame, *further: Column | str) -> DataFrame:
     return keyed_texts(placed).select(*PLACE, "page_key", "fault", F.length("text").alias("size"), *further)
 
 
-def _usable(sized: DataFrame, counted: Column) -> tuple[DataFrame, dict[str, int]]:
-    """The rows without a fault, and how many of the ``counted`` rows have each fault."""
-    rows, totals = measured(sized, **{fault: F.count_if(counted & (F.col("fault") == fault)) for fault in _FAULTS})
-    return rows.where("fault IS NULL"), {fault: totals[fault] for fault in _FAULTS}
+def _with_faults_counted(sized: DataFrame, counted: Column, folder: str | None = None) -> tuple[DataFrame, dict]:
+    """The rows, computed once or kept in a folder, and how many of the ``counted`` ones have each fault."""
+    counts = {fault: F.count_if(counted & (F.col("fault") == fault)) for fault in _FAULTS}
+    rows, totals = file_notes.kept(sized, folder, **counts) if folder else measured(sized, **counts)
+    return rows, {fault: totals[fault] for fault in _FAULTS}
 
 
 def _texts(rows: DataFrame) -> DataFrame:

@@ -27,6 +27,17 @@ PLACE = ("file", "row_no")
 MOST_ENTRIES_PER_SLICE = 1_300_000
 
 
+def has_places(rows: DataFrame) -> bool:
+    """Whether the rows are merely selected and filtered from Parquet files."""
+    try:
+        plan = _placed(rows)._jdf.queryExecution().optimizedPlan()
+    except AnalysisException:
+        return False
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation"
+
+
 @contextmanager
 def with_places(rows: DataFrame) -> Iterator[DataFrame]:
     """The rows with their places, for as long as the block lasts.
@@ -34,7 +45,7 @@ def with_places(rows: DataFrame) -> Iterator[DataFrame]:
     Rows that are merely selected and filtered from Parquet files have places already. Any others, such as those of a
     database or a join, are exported to the shared folder once, so that their source is not asked again for each slice.
     """
-    if _has_places(rows):
+    if has_places(rows):
         yield _placed(rows)
         return
     spark = rows.sparkSession
@@ -70,13 +81,3 @@ def slices(placed: DataFrame, wanted: DataFrame, most_size: int, sorted_by: Sequ
 def _placed(rows: DataFrame) -> DataFrame:
     metadata = rows.metadataColumn("_metadata")
     return rows.withColumns({"file": metadata["file_path"], "row_no": metadata["row_index"]})
-
-
-def _has_places(rows: DataFrame) -> bool:
-    try:
-        plan = _placed(rows)._jdf.queryExecution().optimizedPlan()
-    except AnalysisException:
-        return False
-    while plan.nodeName() in ("Project", "Filter"):
-        plan = plan.child()
-    return plan.nodeName() == "LogicalRelation"

@@ -1,6 +1,8 @@
 """Linking slice by slice from the input files: what is read, what is moved and what is written."""
 
+import os
 import random
+import shutil
 from pathlib import Path
 
 import pyarrow as pa
@@ -14,6 +16,7 @@ from namebridge.plans import link_jobs
 from namebridge.scratch import shared_folder
 from namebridge.sources import manifest
 from namebridge.sources.collections import SourceLayout
+from namebridge.sources.schemas import TABLES
 from namebridge.sources.tables import read_table
 from tests.support import rows_of, scanned, settings, shuffled_columns
 from tests.test_linking import linked_texts, whole_text_tagger
@@ -72,6 +75,74 @@ def test_the_corpus_is_not_copied_and_files_do_not_multiply(spark, tmp_path):
     assert len(written) + len(list(tmp_path.glob("out/**/part-*"))) <= 3 * (32 + 8)
 
 
+def spoil_bodies(path):
+    """Deliberately make a file's bodies unreadable, leaving its size, its time and its other columns as they are."""
+    before, group = path.stat(), pq.read_metadata(path).row_group(0)
+    bodies = group.column(group.num_columns - 1)
+    with path.open("r+b") as file:
+        file.seek(bodies.dictionary_page_offset)
+        file.write(b"\xff" * bodies.total_compressed_size)
+    os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
+@pytest.mark.parametrize("ordered", [True, False], ids=["pages", "source"])
+def test_a_restart_reads_no_text_of_finished_files(spark, tmp_path, ordered):
+    bodies = [None if number % 64 == 9 else f"text {number:03d}" for number in range(256)]
+    pages, slices = write_pages(spark, tmp_path / "in", bodies, 4), []
+
+    def link(tagger):
+        if ordered:
+            return link_jobs.link_pages(pages, tagger, f"{tmp_path}/own", slice_characters=1008)
+        layouts = {"own": SourceLayout("doc_id", "body")}
+        return link_jobs.link_sources(lambda _: pages, layouts, tagger, str(tmp_path), 1008)["own"]
+
+    def stopping(part):
+        slices.append(part)
+        if len(slices) == 2:
+            raise InterruptedError
+        return whole_text_tagger(part)
+
+    with pytest.raises(InterruptedError):
+        link(stopping)
+    for path in sorted((tmp_path / "in").iterdir())[:2]:
+        spoil_bodies(path)
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        pages.select("body").collect()
+    assert link(whole_text_tagger) == {"pages": 126, "no_body": 4, "too_long": 0}
+    assert linked_texts(spark, tmp_path / "own") == sorted((f"{n}_None", body) for n, body in enumerate(bodies) if body)
+
+
+def test_kept_sizes_follow_files_that_are_added_replaced_or_left_out(spark, tmp_path):
+    def deliver(name, *rows):
+        columns = dict(zip(("page_id", "doc_id", "body"), zip(*rows)))
+        pq.write_table(pa.table(columns | {"body": pa.array(columns["body"], pa.string())}), tmp_path / name)
+
+    def link(*names, **options):
+        pages = spark.read.schema(TABLES["doc_pages"]).parquet(*[str(tmp_path / name) for name in names])
+        return link_jobs.link_pages(pages, whole_text_tagger, f"{tmp_path}/out", **options)
+
+    deliver("withdrawn", (1, "a", "withdrawn"))
+    deliver("mended", (2, "b", None))
+    deliver("same", (3, "a", "second of a"), (4, "c", None))
+    assert link("withdrawn", "mended", "same", collections=["none"]) == {"pages": 0, "no_body": 0, "too_long": 0}
+    (first_run,) = tmp_path.glob("out/_sizes/*/run-*")
+    shutil.copytree(first_run, first_run.with_name("run-at-the-same-time"))
+    deliver("mended", (5, "d", "new row"), (2, "b", "now with a body"))
+    deliver("added", (6, "c", "second of c"), (7, "d", "repeat"))
+    assert link("mended", "same", "added") == {"pages": 4, "no_body": 1, "too_long": 0}
+    texts = ["second of a", "now with a body", "second of c", "new row"]
+    assert linked_texts(spark, tmp_path / "out") == [(f"{key}_None", text) for key, text in zip("abcd", texts)]
+    assert link("mended", "same", "added") == {"pages": 0, "no_body": 1, "too_long": 0}
+    assert len(list(tmp_path.glob("out/_sizes/*/run-*"))) == 3
+
+
+def test_sizes_kept_for_one_selection_are_not_taken_for_another(spark, tmp_path):
+    pages = write_pages(spark, tmp_path / "in", ["text", None] * 3, 1)
+    selections = pages.where("page_id < 2"), pages.where("page_id < 4"), pages.fillna({"body": "blank"})
+    reports = [link_jobs.link_pages(some, whole_text_tagger, f"{tmp_path}/out") for some in selections]
+    assert [report["pages"] for report in reports] == [1, 1, 4]
+
+
 @pytest.mark.parametrize("kind", ["exploded", "json"])
 def test_rows_without_places_of_their_own_are_linked_once(spark, tmp_path, kind):
     pages = write_pages(spark, tmp_path / "in", ["text"] * 2, 1).withColumn("pg", F.explode(F.lit([1, 2])))
