@@ -43,10 +43,14 @@ def kb_release_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_lookup_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole store of every id's article links, relations and mentioning pages."""
-    inputs, store = Inputs(spark, data_dir), work_folder(spark, "lookup-store")
-    lines, edges = lines_of(inputs.files("adjacency_tsv")), as_edges(inputs["relation_rows"])
-    store_jobs.build_lookup_store(lines, edges, inputs["mentions"], store)
-    return lookup_store.load(spark, store)
+    return lookup_store.load(spark, _built_lookup_store(spark, Inputs(spark, data_dir)))
+
+
+def entity_lookup_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What that store holds on every id that shares a name with another: the evidence for telling them apart."""
+    inputs = Inputs(spark, data_dir)
+    store, index = together(spark, store=partial(_built_lookup_store, spark, inputs), index=inputs.index).values()
+    return lookup_store.fetch(index.candidates.where("candidates > 1"), store)
 
 
 def pages_to_annotation_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,3 +59,10 @@ def pages_to_annotation_files(spark: SparkSession, data_dir: str) -> DataFrame:
     store_jobs.draft_annotations(inputs["doc_pages"], inputs.saved_index(), inputs["annotations"], output)
     examples, _ = parse_annotation_json(read_files(spark, output), {"page_key": "string", "sentence_no": "int"})
     return examples.select("page_key", "sentence_no", "content", "wiki", "entities")
+
+
+def _built_lookup_store(spark: SparkSession, inputs: Inputs) -> str:
+    store = work_folder(spark, "lookup-store")
+    lines, edges = lines_of(inputs.files("adjacency_tsv")), as_edges(inputs["relation_rows"])
+    store_jobs.build_lookup_store(lines, edges, inputs["mentions"], store)
+    return store

@@ -1,7 +1,7 @@
 """The results of the store queries, stated in DuckDB SQL."""
 
 from namebridge.queries.files_sql import FIRST_LINK_LINES
-from namebridge.queries.inputs_sql import EDGES
+from namebridge.queries.inputs_sql import CANDIDATES, EDGES
 from namebridge.queries.mentions_sql import MENTION_JSON_EXPORT
 from namebridge.queries.pages_sql import LINKED
 
@@ -60,6 +60,10 @@ FROM (SELECT 'Q' || head AS qid, 'article' AS kind, 'Q' || unnest(tails) AS targ
       UNION ALL SELECT wikipedia, 'page', page_key FROM listed WHERE wikipedia <> 'NIL')
 GROUP BY ALL"""
 
+ENTITY_LOOKUP_FETCH = f"""
+FROM ({ENTITY_LOOKUP_STORE})
+WHERE qid IN (WITH {CANDIDATES} SELECT qid FROM options WHERE candidates > 1)"""
+
 PAGES_TO_ANNOTATION_FILES = rf"""{LINKED},
 drafts AS (
     SELECT s.page_key, sentence_no, regexp_replace(sentence, '[ \t\r\n]+$', '') AS content,

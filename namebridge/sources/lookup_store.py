@@ -3,6 +3,7 @@
 Rows are sorted by a hash ``code`` of their id and lie in a folder per ``bucket``, a range of codes. An id's folder is
 computed and no other is even listed, and within it the ranges of small row groups and pages let Parquet skip to the
 right ones. The number of buckets grows with the table, and an id with very many rows takes as many files as it needs.
+A list of ids that is too long for a filter is looked up in the files' footers; see ``row_groups``.
 """
 
 from __future__ import annotations
@@ -17,10 +18,11 @@ from pyspark.sql import functions as F
 
 from namebridge.operators.skew import join_hot
 from namebridge.scratch import lookup_table, measured
-from namebridge.sources import folders, releases
+from namebridge.sources import folders, releases, row_groups
+from namebridge.sources.listing import tasks_can_open
 
 ROWS_PER_BUCKET = 2_000_000
-# So many ids are handed to the Parquet reader as a filter. More than that are joined with their buckets.
+# So many ids are handed to the Parquet reader as a filter, which lets it skip pages as well as row groups.
 MOST_FILTER_IDS = 300
 # Parquet skips pages by each value of a list of this length, but only by the smallest and largest of a longer one.
 _CODES_PER_LIST = 10
@@ -51,15 +53,22 @@ def load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fetch(ids: DataFrame, folder: str) -> DataFrame:
-    """Exactly the rows of the ids in the column ``qid``, once each. An unknown or null id has none."""
+    """Exactly the rows of the ids in the column ``qid``, once each. An unknown or null id has none.
+
+    However many ids there are, only row groups that can hold one are read. The exception is a long list on a file
+    system that tasks cannot reach through ``pyarrow.fs``; it is joined with its whole buckets.
+    """
     spark = ids.sparkSession
     release = releases.load(spark, folder)
-    (root,) = release.paths("links")
+    root = folders.qualified(spark, *release.paths("links"))
     placed = ids.select("qid").dropna().distinct().withColumns(_placing(release.notes["buckets"]))
-    asked, totals = lookup_table(placed, buckets=F.collect_set("bucket"))
+    asked, totals = measured(placed, buckets=F.collect_set("bucket"))
     if totals["rows"] > MOST_FILTER_IDS:
+        if tasks_can_open(spark, [root]):
+            in_folders = asked.withColumn("folder", F.concat(F.lit(f"{root}/bucket="), "bucket"))
+            return row_groups.read(row_groups.locate(in_folders, "code"), "qid", _SCHEMA)
         rows = release.read("links", f"{_SCHEMA}, bucket int").where(F.col("bucket").isin(totals["buckets"]))
-        return join_hot(rows.drop("bucket"), asked, "qid", "left_semi")
+        return join_hot(rows.drop("bucket"), lookup_table(asked)[0], "qid", "left_semi")
     paths = [path for number in totals["buckets"] if folders.exists(spark, path := f"{root}/bucket={number}")]
     rows, few = spark.read.schema(f"{_SCHEMA}, code bigint").parquet(*paths), asked.collect()
     lists = [F.col("code").isin(*some) for some in batched((row.code for row in few), _CODES_PER_LIST)]

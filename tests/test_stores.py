@@ -3,13 +3,14 @@
 import json
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from namebridge.operators import link_review
 from namebridge.operators.linking import listed_mentions
 from namebridge.plans import kb_jobs, store_jobs
-from namebridge.sources import lookup_store
+from namebridge.sources import lookup_store, row_groups
 from namebridge.sources.json_files import read_annotation_files
 from namebridge.sources.schemas import EDGES
 from namebridge.sources.stores import LINKED_PAGES
@@ -102,6 +103,32 @@ def test_a_few_ids_read_a_small_share_of_a_large_store(spark, tmp_path):
     assert fetched(*[f"Q{number}" for number in range(48_000, 52_000)]).count() == 2000 * 20
 
 
+def test_many_ids_read_only_their_row_groups_and_a_hot_id_is_dealt_out(spark, tmp_path, monkeypatch):
+    monkeypatch.setitem(lookup_store._ROW_GROUPS, "parquet.block.size", 4096)
+    monkeypatch.setattr(row_groups, "read", Mock(wraps=row_groups.read))
+    qid = "if(id % 30 = 0, 'hot', 'Q' || (id div 30)) AS qid"
+    links = spark.range(600_000).selectExpr(qid, "'page' AS kind", "md5(string(id)) AS target", "id AS occurrences")
+    lookup_store.write(links, str(tmp_path), rows_per_bucket=50_000)
+    ids = ["hot", "hot", None, "", *[f"Q{number}" for number in range(0, 21_000, 50)]]
+    asked = spark.createDataFrame(zip(ids), "qid string")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        found = rows_of(lookup_store.fetch(asked, str(tmp_path)).withColumn("task", F.spark_partition_id()))
+    assert [row[:4] for row in found] == rows_of(links.join(asked, "qid", "left_semi"))
+    assert len({task for qid, *_, task in found if qid == "hot"}) == 8
+    visited = row_groups.read.call_args.args[0].select("file", "row_group").distinct().count()
+    assert visited < 0.15 * sum(pq.read_metadata(path).num_row_groups for path in tmp_path.rglob("*.parquet"))
+
+
+def test_many_ids_are_fetched_on_any_file_system_and_from_missing_buckets(spark, tmp_path, address):
+    columns = "'Q' || id AS qid", "'page' AS kind", "string(null) AS target", "id AS occurrences"
+    links, store = spark.range(6).selectExpr(*columns), address(tmp_path / "é +%41")
+    asked = spark.range(2, 3 + lookup_store.MOST_FILTER_IDS).selectExpr(columns[0])
+    lookup_store.write(links, store, rows_per_bucket=1)
+    assert rows_of(lookup_store.fetch(asked, store)) == rows_of(links)[2:]
+    lookup_store.write(links.limit(0), store)
+    assert rows_of(lookup_store.fetch(asked, store)) == []
+
+
 @pytest.mark.parametrize("broadcast_bytes", ["10MB", "-1"])
 def test_link_distances(spark, tmp_path, broadcast_bytes):
     def along(place, length=1.0):
