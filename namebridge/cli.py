@@ -31,7 +31,7 @@ from namebridge.sources import lookup_store, releases, stores
 from namebridge.sources.collections import SourceLayout
 from namebridge.sources.csv_files import LIST_HEADERS, read_list_files
 from namebridge.sources.json_files import ENTITY_URL_PREFIX, read_annotation_files
-from namebridge.sources.raw_files import Parsed, empty_files, list_files, read_files, read_lines, stream_files
+from namebridge.sources.raw_files import Parsed, list_files, read_files, read_lines
 from namebridge.sources.schemas import KB_FILE_HEADERS
 from namebridge.sources.sinks import write_table
 from namebridge.sources.tables import read_edges, read_relation_files, read_table, stream_table
@@ -491,9 +491,7 @@ def stream(
             tagger = _tagger(spark, _needed(index, "--index"), recognizer, linker)
             job = streams.LinkedPages(table("doc_pages"), folder, tagger)
         case "mention-files":
-            empty = empty_files(spark, f"{arrivals}/*").where(F.col("folder") == "ner_json")
-            write_table(empty.select("file_name"), f"{folder}/quarantine/empty")
-            job = streams.MentionTotals(stream_files(spark, f"{arrivals}/*"), folder, stored().std_name)
+            job = streams.MentionFolders(spark, arrivals, folder, stored().std_name)
         case "entities":
             job = streams.CuratedEntities(table("list_rows"), folder, stored().named_entities())
         case "unlinked":

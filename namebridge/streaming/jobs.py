@@ -9,7 +9,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,9 +22,11 @@ from namebridge.operators.relations import adjacency, as_edges, numbered_edges
 from namebridge.operators.skew import first_row, top_rows
 from namebridge.plans.ingest_jobs import MENTION_PARSERS
 from namebridge.plans.link_jobs import Tagger
-from namebridge.scratch import checkpointed
+from namebridge.scratch import checkpointed, measured
 from namebridge.session import keep_stream_state_on_disk
-from namebridge.sources.sinks import write_table
+from namebridge.sources import folders
+from namebridge.sources.raw_files import empty_files, stream_files
+from namebridge.sources.sinks import append, write_table
 from namebridge.sources.stores import MENTION_LIST
 from namebridge.steps import together
 from namebridge.streaming.table import StreamTable
@@ -136,6 +138,29 @@ class MentionTotals(TableStream):
         return labelled.select("qid", "label", "mentions", "files", "last_written")
 
 
+class MentionFolders(MentionTotals):
+    """The same totals for files that land in the subfolders of ``root``.
+
+    A JSON file of zero bytes starts a batch but gives it no row. Each batch therefore has tasks list such files, and
+    adds the names that it lacks to ``quarantine/empty``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, folder: str, std_name: DataFrame):
+        self._pattern = f"{root}/*"
+        super().__init__(stream_files(spark, self._pattern), folder, std_name)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        spark, quarantine = batch.sparkSession, f"{self._folder}/quarantine/empty"
+        is_json = F.col("folder").isin([name for name, kind in self._file_types.items() if kind == "json"])
+        empty = empty_files(spark, self._pattern).where(is_json).select("file_name")
+        if folders.exists(spark, quarantine):
+            empty = empty.join(spark.read.schema(empty.schema).parquet(quarantine), "file_name", "left_anti")
+        empty, totals = measured(empty)
+        if totals["rows"]:
+            append(empty, quarantine)
+        super().apply(batch, batch_id)
+
+
 class CuratedEntities(TableStream):
     """The stored entities with arriving ``list_rows`` applied. An id's row with the largest ``row_id`` wins."""
 

@@ -14,7 +14,7 @@ from namebridge.queries.inputs import Inputs
 from namebridge.sources.tables import stream_table
 from namebridge.streaming import jobs
 from namebridge.streaming.table import StreamTable
-from tests.support import assert_matches_sql, rows_of
+from tests.support import assert_matches_sql, rows_of, table
 
 STREAMS = {
     jobs.LinkedPages: ("doc_pages", streams_sql.STREAM_LINK_PAGES),
@@ -56,6 +56,24 @@ def test_shuffled_arrivals_and_a_replayed_batch_give_the_batch_result(spark, tab
         assert spark.read.option("recursiveFileLookup", True).parquet(f"{tmp_path}/out/quarantine").count()
 
 
+def test_files_of_zero_bytes_that_reach_a_running_stream_are_quarantined_once(spark, tmp_path):
+    landing = tmp_path / "in" / "ner_json"
+    landing.mkdir(parents=True)
+    (landing / "a_1.json").write_text('[{"wikipedia": "Q1"}]')
+    (landing / "early_1.json").touch()
+    names = table(spark, "kb_entities", "qid label", [("Q1", "Ana")])
+    totals = jobs.MentionFolders(spark, f"{tmp_path}/in", f"{tmp_path}/out", names)
+    running = totals.start(processingTime="100 milliseconds")
+    try:
+        running.processAllAvailable()
+        (landing / "late_1.json").touch()
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/quarantine/empty")) == [("early_1.json",), ("late_1.json",)]
+    assert rows_of(totals.result(), "label", "mentions", "files") == [("Ana", 1, 1)]
+
+
 def test_changes_are_folded_into_a_full_copy(spark, tmp_path):
     totals = StreamTable(
         str(tmp_path), "id bigint, n bigint", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), 2
