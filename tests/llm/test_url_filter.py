@@ -2,7 +2,9 @@
 
 import random
 import string
+from collections import Counter
 
+import numpy as np
 import pytest
 
 from namebridge.llm.url_filter import UrlRule, judge_urls, train_url_model
@@ -31,6 +33,30 @@ def test_unseen_urls_are_judged_by_host_and_path(spark, weights):
     assert sum(right) >= 0.98 * len(urls) and "Exchange" not in plan_of(judged)
 
 
+def plain_grams(url: str) -> Counter:
+    host, _, path = url.partition("://")[2].partition("/")
+    grams = Counter({"intercept": 1})
+    for text in (f".{host}.", f"/{path}/"):
+        for length in (3, 4, 5):
+            for start in range(len(text) - length + 1):
+                grams[text[0], text[start : start + length]] += (3 * len(text)) ** -0.5
+    return grams
+
+
+def test_probabilities_are_those_of_plain_gradient_descent_on_unhashed_grams(spark):
+    urls, blocked = zip(*map(example, range(150)))
+    grams = list(map(plain_grams, urls))
+    known = list(sum(grams[:90], Counter()))
+    features = np.array([[counts[gram] for gram in known] for counts in grams])
+    plain, penalties = np.zeros(len(known)), np.array([0.01 if gram == "intercept" else 0.05 for gram in known])
+    for _ in range(4000):
+        errors = 1 / (1 + np.exp(-np.einsum("ij,j->i", features[:90], plain))) - blocked[:90]
+        plain -= 0.04 * (np.einsum("ij,i->j", features[:90], errors) + penalties * plain)
+    trained = train_url_model(table(spark, list(zip(urls, blocked))[:90], LABELLED), hash_bits=22)
+    judged = rows_of(judge_urls(table(spark, list(enumerate(urls)), PAGES), trained), "page_id", "p_block")
+    assert [p_block for _, p_block in judged] == pytest.approx(1 / (1 + np.exp(-features @ plain)), abs=0.02)
+
+
 def test_the_longest_rule_decides_before_the_model(spark, weights):
     rules = [
         UrlRule("allow", "org", "/"),
