@@ -96,9 +96,9 @@ def mark_best(scores: DataFrame, keys: Sequence[str], index: AliasIndex) -> Data
     return marked(ordinary, True).unionByName(marked(of_crowded, False))
 
 
-def with_contexts(spans: DataFrame, pages: DataFrame, encoder: TextEncoder) -> DataFrame:
-    """The spans, each with its packed ``context``."""
-    packed = encoder.pack(context_texts(spans, pages), ["page_key", "context_no"], F.col("context"), "context")
+def with_contexts(spans: DataFrame, pages: DataFrame, encoder: TextEncoder, needed: str | None = None) -> DataFrame:
+    """The spans, each with its packed ``context``; see ``context_texts``."""
+    packed = encoder.pack(context_texts(spans, pages, needed), ["page_key", "context_no"], F.col("context"), "context")
     return packed.select("page_key", F.inline("spans"), "context")
 
 

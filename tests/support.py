@@ -55,10 +55,15 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 
 def shuffled_columns(rows: DataFrame) -> set[tuple[str, str]]:
     """Name and type of every column that some shuffle of the plan carries."""
+    return set().union(*shuffles(rows))
+
+
+def shuffles(rows: DataFrame) -> list[set[tuple[str, str]]]:
+    """The same for each shuffle. One that is read twice counts once."""
     with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
         nodes = _nodes(rows.select("*")._jdf.queryExecution().executedPlan())
-    fields = [field for node in nodes if node.nodeName() == "Exchange" for field in node.schema().fields()]
-    return {(field.name(), field.dataType().simpleString()) for field in fields}
+    schemas = [node.schema() for node in nodes if node.nodeName() == "Exchange"]
+    return [{(field.name(), field.dataType().simpleString()) for field in schema.fields()} for schema in schemas]
 
 
 def scanned(rows: DataFrame, column: str) -> tuple[int, int]:

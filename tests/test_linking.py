@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from namebridge import scratch
+from namebridge.models import linker
+from namebridge.models.recognizer import Recognizer
 from namebridge.operators import linking
 from namebridge.operators.aliases import AliasIndex
 from namebridge.operators.dictionary import MOST_FILTER_SLOTS, Dictionary
@@ -20,7 +22,7 @@ from namebridge.queries.inputs import Inputs
 from namebridge.queries.pages import doc_sample
 from namebridge.queries.pages_sql import LISTS_TO_LINKED_REPORT
 from namebridge.sources.stores import load_linked_pages
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, settings, shuffled_columns, table
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, settings, shuffled_columns, shuffles, table
 
 VECTORS = {
     word: np.random.default_rng(seed).normal(size=300).astype("f4") for seed, word in enumerate(["sea", "law", "no"])
@@ -194,6 +196,17 @@ def test_contexts_are_cut_where_the_pages_lie(spark, kb, word_vectors, monkeypat
         assert rows_of(links.where("page_key != '0'").groupBy("qid").count()) == [("Q2", 39)] and len(plans) == 1
 
 
+def test_the_trained_tagger_moves_each_text_once(spark, kb, word_vectors, monkeypatch):
+    plans = []
+    monkeypatch.setattr(linker, "checkpointed", lambda rows: plans.append(rows) or scratch.checkpointed(rows))
+    profiles = spark.createDataFrame([], "qid string, uses bigint, profile array<double>")
+    models = Recognizer.untrained(spark), linker.Linker(linker.UNTRAINED_WEIGHTS, profiles)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        links = linker.LearnedTagger(*models, AliasIndex.of(*kb), TextEncoder(word_vectors))(as_pages(spark, ["Ana"]))
+        moved = [{name for name, _ in columns} for plan in (*plans, links) for columns in shuffles(plan)]
+    assert moved.count({"page_key", "text"}) == 1
+
+
 @pytest.mark.parametrize("filter_slots", [MOST_FILTER_SLOTS, 1], ids=["roomy filter", "saturated filter"])
 def test_contexts_from_the_scan_equal_those_of_plain_sentences(spark, word_vectors, filter_slots):
     draw, names = random.Random(3), {"no": True, "sea. law": True, "law. no! sea": True, "law": False}
