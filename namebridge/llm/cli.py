@@ -198,9 +198,17 @@ def fetch_domains(spark: SparkSession, archive: str, domains: Sequence[str], out
 
 
 @_command
-def shuffle(spark: SparkSession, documents: str, shards: int, output: str, seed: int = 0) -> Report:
+def shuffle(
+    spark: SparkSession, documents: str, shards: int, output: str, seed: int = 0, order: sharding.RowOrder = "id"
+) -> Report:
     """Write the documents to a new folder in a reproducible random order, in shards with equal numbers of rows."""
-    return {"documents": sharding.write_shards(spark.read.parquet(documents), output, shards, seed).count()}
+    return {"documents": sharding.write_shards(spark.read.parquet(documents), output, shards, seed, order=order).count()}
+
+
+@_command
+def take_shuffled(spark: SparkSession, folder: str, output: str, start: int = 0, stop: int | None = None) -> Report:
+    """Copy a stretch of positions out of shuffled shards, such as the documents of some training steps."""
+    return {"documents": write_table(sharding.read_shards(spark, folder, start, stop)[0], output)}
 
 
 @_command

@@ -1,28 +1,35 @@
 """A reproducible shuffle of a corpus into shards, in which every row's place can be computed from its number.
 
-Rows are numbered by ``doc_id``. A keyed Feistel network with cycle walking (Black and Rogaway, 2002) permutes the
-numbers, and the permuted positions are dealt round the shards. No table of the permutation exists, and it runs
-backwards as well, so anyone with the row count and the seed can tell which row lies in a slot.
+Rows are numbered by ``doc_id``, or as they are stored. A keyed Feistel network with cycle walking (Black and Rogaway,
+2002) permutes the numbers, and the permuted positions are dealt round the shards. No table of the permutation exists,
+and it runs backwards as well, so anyone with the row count and the seed can tell which row lies in a slot.
 
-Everything here is a Spark expression. Numbering works on the ids alone; texts move when the shards are written.
+Everything here is a Spark expression. Numbering reads no text; texts move when the shards are written.
 """
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
+from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from namebridge.functions.bitmaps import bit_of, bits_below, has_bit, word_of
 from namebridge.operators.skew import join_hot, number_rows, with_total_before
 from namebridge.scratch import lookup_table
 from namebridge.sources import folders
+from namebridge.sources.manifest import has_places
+
+RowOrder = Literal["id", "stored"]
 
 _FEISTEL_ROUNDS = 6
+_DESCRIPTION = "_shuffle.json"
 
 
 @dataclass(frozen=True)
@@ -82,7 +89,9 @@ class Shuffle:
         return F.when(first < self.rows, first).otherwise(walked)
 
 
-def assign_shards(documents: DataFrame, shards: int, seed: int = 0) -> tuple[DataFrame, Shuffle]:
+def assign_shards(
+    documents: DataFrame, shards: int, seed: int = 0, order: RowOrder = "id"
+) -> tuple[DataFrame, Shuffle]:
     """The documents with their ``row_no``, ``shard`` and ``slot``, all from 0, and the shuffle that relates these.
 
     Shards differ by one row at most and their slots have no gaps. The result depends on the rows and the seed, but
@@ -90,33 +99,71 @@ def assign_shards(documents: DataFrame, shards: int, seed: int = 0) -> tuple[Dat
     rows among them, come after all others and each get a slot of their own. Texts play no other part, so they may
     be null, empty or of any length. An empty table gives no rows. All columns are kept, except that those with the
     three new names are replaced.
+
+    Ranking ids costs a further shuffle of the texts beyond about 90 million neighbouring ids, or 1.4 million scattered
+    ones. The ``order`` "stored" spares that for up to 1.4 million files: rows are numbered by file path and place in
+    the file, whatever their ids. It takes whole Parquet files, and gives the same result for the same files.
     """
-    shuffle = Shuffle(documents.count(), shards, seed)
-    numbered = _numbered(documents.drop("row_no", "shard", "slot"), shuffle.rows)
+    shuffle, documents = Shuffle(documents.count(), shards, seed), documents.drop("row_no", "shard", "slot")
+    numbered = _numbered_as_stored(documents) if order == "stored" else _numbered(documents, shuffle.rows)
     shard, slot = shuffle.shard_and_slot(F.col("position"))
     placed = numbered.withColumn("position", shuffle.position(F.col("row_no")))
     return placed.select("document.*", "row_no", shard.alias("shard"), slot.alias("slot")), shuffle
 
 
-def write_shards(documents: DataFrame, folder: str, shards: int, seed: int = 0, file_rows: int = 32_768) -> DataFrame:
+def write_shards(
+    documents: DataFrame, folder: str, shards: int, seed: int = 0, file_rows: int = 32_768, order: RowOrder = "id"
+) -> DataFrame:
     """Write the result of ``assign_shards`` to a new folder, whole or not at all, and return it as it lies there.
 
     Each ``shard=<number>`` holds Parquet files of ``file_rows`` consecutive slots, in slot order. A task writes one
-    file, so few shards do not mean few or large tasks.
+    file, so few shards do not mean few or large tasks. ``_shuffle.json`` has the row count, shard count and seed.
     """
     spark = documents.sparkSession
     if folders.exists(spark, folder):
         raise FileExistsError(f"{folder} exists; shards are written to a new folder")
-    placed, shuffle = assign_shards(documents, shards, seed)
+    placed, shuffle = assign_shards(documents, shards, seed, order)
     files_per_shard = max(math.ceil(shuffle.rows / (shards * file_rows)), 1)
     file_no = (F.col("shard") * files_per_shard + _quotient(F.col("slot"), file_rows)).cast("int")
     in_files = placed.repartitionById(shards * files_per_shard, file_no).sortWithinPartitions("shard", "slot")
     with folders.staging(spark, folders.parent(spark, folder)) as staged:
         in_files.write.partitionBy("shard").parquet(staged)
+        description = {"shuffle": asdict(shuffle), "schema": placed.schema.jsonValue()}
+        folders.write_text(spark, f"{staged}/{_DESCRIPTION}", json.dumps(description))
         folders.publish(spark, staged, folder)
     return spark.read.schema(placed.schema).parquet(folder)
 
 
+def read_shards(spark: SparkSession, folder: str, start: int = 0, stop: int | None = None) -> tuple[DataFrame, Shuffle]:
+    """The rows at the positions from ``start`` to before ``stop`` of a written shuffle, and that shuffle.
+
+    This is how a training run resumes at a step, or how the documents of some steps are looked at afterwards. The
+    positions are a range of slots, so of all other files only the footer is read. Positions that do not exist have no
+    rows.
+    """
+    description = json.loads(folders.read_text(spark, f"{folder}/{_DESCRIPTION}"))
+    shuffle = Shuffle(**description["shuffle"])
+    last = (shuffle.rows if stop is None else stop) - 1
+    rows = spark.read.schema(StructType.fromJson(description["schema"])).parquet(folder)
+    in_slots = rows.where(F.col("slot").between(start // shuffle.shards, last // shuffle.shards))
+    return in_slots.where((F.col("slot") * shuffle.shards + F.col("shard")).between(start, last)), shuffle
+
+
+def _numbered_as_stored(documents: DataFrame) -> DataFrame:
+    """Each row as a ``document`` with its ``row_no``: its place in its file, after the rows of all earlier files."""
+    if not has_places(documents):
+        raise ValueError("only rows that are read straight from Parquet files have a stored order")
+    metadata = documents.metadataColumn("_metadata")
+    path, place = metadata["file_path"], metadata["row_index"]
+    rows = documents.select(F.xxhash64(path), path, place, F.struct("*")).toDF("file", "path", "place", "document")
+    files = rows.groupBy("file").agg(F.min("path"), F.count("*"), F.max("place")).toDF("file", "path", "size", "last")
+    counted = with_total_before(files, ["path"], F.col("size"))
+    starts, totals = lookup_table(counted.selectExpr("file", "before", "last + 1 != size AS cut"), cut=F.bool_or("cut"))
+    if totals["cut"]:
+        raise ValueError("the stored order needs whole files; write the filtered rows first, or number them by id")
+    return join_hot(rows, starts, "file").select("document", (F.col("before") + F.col("place")).alias("row_no"))
+
+
 def _numbered(documents: DataFrame, count: int) -> DataFrame:
     """Each of the ``count`` rows as a ``document`` with its ``row_no``.
 

@@ -86,6 +86,8 @@ def test_a_chat_log_is_rendered(run, saved):
 def test_documents_are_shuffled_indexed_and_searched(run, saved):
     raw = "doc_id long, text string", [(number, prose(number, 40)) for number in range(9)]
     assert run("shuffle --documents @raw --shards 2 --seed 3 --output @shards", raw=raw) == {"documents": 9}
+    assert run("shuffle --documents @raw --shards 2 --order stored --output @by-file") == {"documents": 9}
+    assert run("take-shuffled --folder @by-file --start 3 --stop 8 --output @steps") == {"documents": 5}
     assert saved("shards", "doc_id", "text") == raw[1]
     run("index-texts --documents @shards --index @index")
     items = "item_id long, text string", [(1, prose(4, 10))]

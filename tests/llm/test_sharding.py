@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import xxhash
@@ -13,9 +14,9 @@ from pyspark.sql import functions as F
 
 from namebridge import scratch
 from namebridge.llm.queries import shuffled_shards
-from namebridge.llm.sharding import Shuffle, assign_shards, write_shards
+from namebridge.llm.sharding import Shuffle, assign_shards, read_shards, write_shards
 from tests.llm.samples import ODD_TEXTS, column_by_id, numbered, plan_of, table
-from tests.support import rows_of
+from tests.support import rows_of, scanned, settings, shuffled_columns
 
 
 def plain_position(number: int, rows: int, seed: int) -> tuple[int, int]:
@@ -94,6 +95,35 @@ def test_files_hold_consecutive_slots_in_order(spark, tmp_path):
     with pytest.raises(FileExistsError):
         write_shards(numbered(spark, []), f"{tmp_path}/shards", 3)
     assert rows_of(write_shards(numbered(spark, []), f"{tmp_path}/none", 3), "shard", "slot") == []
+    assert rows_of(read_shards(spark, f"{tmp_path}/none")[0]) == []
+
+
+def test_a_stretch_of_positions_reads_only_its_own_files(spark, tmp_path):
+    write_shards(numbered(spark, ["text"] * 200), f"{tmp_path}/shards", 3, seed=4, file_rows=10)
+    stretch, shuffle = read_shards(spark, f"{tmp_path}/shards", 64, 83)
+    assert shuffle == Shuffle(200, 3, 4) and scanned(stretch, "text")[1] == 30
+    assert rows_of(stretch, "row_no") == [(row,) for row in range(200) if 64 <= plain_position(row, 200, 4)[0] < 83]
+    ends = (0, None), (199, 500), (200, None), (7, 7)
+    assert [read_shards(spark, f"{tmp_path}/shards", *pair)[0].count() for pair in ends] == [200, 1, 0, 0]
+
+
+def test_the_stored_order_needs_no_ids_and_moves_no_text(spark, tmp_path):
+    rows = [(None if number % 5 == 0 else number % 3 << 40, f"text {number}") for number in range(300)]
+    for name, part in {"b": rows[100:], "a": rows[:100], "ab": []}.items():
+        columns = [pa.array([row[at] for row in part], kind) for at, kind in enumerate((pa.int64(), pa.string()))]
+        pq.write_table(pa.table(columns, ["doc_id", "text"]), tmp_path / f"{name}.parquet", row_group_size=20)
+    clashing = dict.fromkeys("file path place before row_no".split(), F.lit("extra"))
+    documents = spark.read.parquet(str(tmp_path)).withColumns(clashing)
+    expected = [(n, *divmod(plain_position(n, 300, 1)[0], 4), *row, "extra") for n, row in enumerate(rows)]
+    for split_bytes in ("128m", "1k"):
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+            placed, _ = assign_shards(documents, 4, seed=1, order="stored")
+            assert rows_of(placed, "row_no", "slot", "shard", "doc_id", "text", "file") == expected
+    assert not shuffled_columns(placed)
+    assert assign_shards(spark.read.parquet(f"{tmp_path}/ab.parquet"), 4, order="stored")[0].isEmpty()
+    for unfit in (documents.where("doc_id > 0"), documents.distinct()):
+        with pytest.raises(ValueError, match="stored order"):
+            assign_shards(unfit, 4, order="stored")
 
 
 def test_the_query_reads_every_document_back(spark, corpus):
