@@ -1,7 +1,9 @@
 """The successor search against trying every bin, and packed corpora against the constraints."""
 
+import math
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import pytest
 from tokenizers import Tokenizer
@@ -9,6 +11,7 @@ from tokenizers import Tokenizer
 from namebridge.llm.packing import best_fit, pack
 from namebridge.llm.queries import TABLES, near_copy_groups, packed_sequences, tokenizer_path
 from tests.llm.samples import column_by_id, prose, table
+from tests.llm.test_simhash import fingerprint_by_definition, groups_of
 from tests.support import rows_of
 
 LENGTHS = "doc_id bigint, n_tokens bigint, source string, cluster bigint"
@@ -110,6 +113,35 @@ def test_near_copies_never_share_a_sequence(spark, tmp_path, ids):
     assert len(set(rows_of(packed, "sequence_id"))) == len(copies)
 
 
+def test_the_query_equals_trying_every_sequence_for_every_piece(spark, tmp_path):
+    draw, library = random.Random(2), Tokenizer.from_file(tokenizer_path())
+    texts = [prose(number % 50, draw.choice([5, 40, 90, 1500])) for number in range(90)] + [None, ""]
+    sources = [draw.choice(["hot", "hot", None, f"s{number % 9}"]) for number in range(len(texts))]
+    prints = list(map(fingerprint_by_definition, texts))
+    near = [(a, b) for a, b in combinations(range(len(texts)), 2) if (prints[a] ^ prints[b]).bit_count() <= 3]
+    clusters = groups_of(range(len(texts)), near)
+    lengths = [len(library.encode(text or "", add_special_tokens=False)) + 1 for text in texts]
+    pieces = [(n, start, min(2048, size - start)) for n, size in enumerate(lengths) for start in range(0, size, 2048)]
+    sequences, expected = defaultdict(list), []
+    for doc_id, start, size in sorted(pieces, key=lambda piece: -piece[2]):
+        of_source = [length for other, _, length in pieces if sources[other] == sources[doc_id]]
+        is_crowded = len(of_source) > 2 * math.ceil(sum(lengths) / 2048)
+        limit = max(2, is_crowded * math.ceil(sum(of_source) / sum(lengths) * 2048 / size))
+        fitting = [
+            (-sum(length for _, length in held), number)
+            for number, held in sequences.items()
+            if sum(length for _, length in held) + size <= 2048
+            and all(clusters[other] != clusters[doc_id] for other, _ in held)
+            and (sources[doc_id] is None or sum(sources[other] == sources[doc_id] for other, _ in held) < limit)
+        ]
+        negative_fill, number = min(fitting, default=(0, len(sequences)))
+        sequences[number].append((doc_id, size))
+        expected.append((doc_id, start, size, number, -negative_fill))
+    rows = [(doc_id, text, None, sources[doc_id], None) for doc_id, text in enumerate(texts)]
+    table(spark, rows, TABLES["documents"]).write.parquet(f"{tmp_path}/documents.parquet")
+    assert rows_of(packed_sequences(spark, str(tmp_path))) == sorted(expected)
+
+
 def test_the_corpus_packs_tightly(spark, corpus):
     library, sources = Tokenizer.from_file(tokenizer_path()), column_by_id(corpus, "documents", "source")
     documents = {
