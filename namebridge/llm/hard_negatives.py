@@ -41,11 +41,11 @@ class Windows:
         self.ids = self.scores = np.empty(0, np.int64)
         self.members = np.empty((len(lows), 0), bool)
         # No row with a lower score can enter any window: the least of their last scores, or lower ends if not full.
-        self.bar = lows.min()
+        self.bar, self._top = lows.min(), highs.max()
 
     def offer(self, ids: np.ndarray, scores: np.ndarray) -> None:
         """Take in scored rows. Higher scores win, and then smaller ids."""
-        hopeful = scores >= self.bar
+        hopeful = (scores >= self.bar) & (scores <= self._top)
         if not hopeful.any():
             return
         ids, scores = np.append(self.ids, ids[hopeful]), np.append(self.scores, scores[hopeful])
@@ -61,11 +61,15 @@ class Windows:
 
 
 class SortedLists:
-    """A block of integer vectors with, for every dimension, its rows in ascending and in descending order."""
+    """A block of integer vectors with, for every dimension, its rows in ascending and in descending order.
+
+    Every anchor reads the block in another order, so it is held in the narrowest types, to stay in the CPU's cache.
+    """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray) -> None:
-        self._ids, self._vectors = ids, vectors
-        ascending = np.argsort(vectors.T, axis=1)
+        self._ids, self._extents = ids, np.abs(vectors).max(axis=0)
+        self._vectors = vectors.astype(_narrowest(self._extents.max()))
+        ascending = np.argsort(self._vectors.T, axis=1, kind="stable").astype(_narrowest(len(ids)), order="C")
         self._lists = np.stack((ascending, ascending[:, ::-1]))
 
     def search(self, anchor: np.ndarray, eligible: np.ndarray, windows: Windows) -> int:
@@ -77,13 +81,14 @@ class SortedLists:
         """
         dimensions = np.flatnonzero(anchor) if anchor.any() else np.zeros(1, np.intp)
         ends = (anchor[dimensions] > 0).astype(np.intp)
+        weights = anchor.astype(_narrowest(max(np.abs(anchor) @ self._extents, np.abs(anchor).max())))
         waiting, appeared, depth, scored = eligible.copy(), np.zeros_like(eligible), 0, 0
         while waiting.any():
-            entries = self._lists[ends, dimensions, depth : 2 * depth + _FIRST_DEPTH]
+            entries = self._lists[ends, dimensions, depth : 2 * depth + _FIRST_DEPTH].astype(np.intp)
             appeared[entries] = True
             new = np.flatnonzero(appeared & waiting)
             waiting[new] = False
-            windows.offer(self._ids[new], np.einsum("ij,j->i", self._vectors.take(new, axis=0), anchor))
+            windows.offer(self._ids[new], np.einsum("ij,j->i", self._vectors.take(new, axis=0), weights))
             depth, scored = depth + entries.shape[1], scored + len(new)
             if anchor[dimensions] @ self._vectors[entries[:, -1], dimensions] < windows.bar:
                 break
@@ -204,6 +209,11 @@ def _as_integers(vectors: pa.ListArray, width: int, scale: int) -> np.ndarray:
     return matrix
 
 
+def _narrowest(extent: int) -> np.dtype:
+    """The smallest signed type that holds the numbers from minus to plus ``extent``."""
+    return np.min_scalar_type(-int(extent) - 1)
+
+
 def _check_range(numbers: np.ndarray) -> None:
     if np.abs(numbers).max(initial=0) >= _HIGHEST_SCORE:
         raise OverflowError("scores could pass 64 bits; normalize the vectors or lower the scale")

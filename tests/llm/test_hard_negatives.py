@@ -2,6 +2,7 @@
 
 import math
 import random
+from itertools import product
 
 import numpy as np
 import pytest
@@ -77,6 +78,15 @@ def test_scores_beyond_64_bits_are_refused(spark):
         mined(spark, [(0, [1e8, 1e8], 1), (1, [1e8, 1e8], 1)])
 
 
+@pytest.mark.parametrize("bits", [7, 15, 31, 60])
+def test_scores_at_the_limits_of_each_integer_width_are_exact(bits):
+    for extent, anchor in product(((1 << bits) - 1, 1 << bits), ([1, 0], [-1, 0], [1, -1], [0, 1], [0, 0], [2, 300])):
+        vectors = [[extent, 1], [-extent, -1], [extent, -1], [0, 0]]
+        windows = Windows(np.array([-(1 << 62)]), np.array([1 << 62]), 4)
+        SortedLists(np.arange(4), np.array(vectors)).search(np.array(anchor), np.ones(4, bool), windows)
+        assert windows.scores.tolist() == sorted((math.sumprod(vector, anchor) for vector in vectors), reverse=True)
+
+
 def test_the_search_stops_early_but_not_while_a_tie_is_possible():
     vectors = np.random.default_rng(0).integers(-200, 200, (20_000, 3))
     ids, anchor = np.arange(len(vectors)), np.array([50, -90, 0])
