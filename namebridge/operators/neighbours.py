@@ -3,7 +3,8 @@
 There are as many cells as the square root of the number of entities. Each level of the tree splits the cells of the
 level above, so more entities give a deeper tree, while a task never holds more than one cell's centroids. An entity
 is compared with the members of the cells near it. How many that are follows from its own distances to the centroids:
-few in the midst of a tight cluster, and many where no cell stands out.
+few in the midst of a tight cluster, and many where no cell stands out. Small cells are bundled, and a vector is sent to
+a bundle once, however many of its cells it searches.
 """
 
 import math
@@ -12,7 +13,8 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 
 from namebridge.operators.skew import join_hot, top_rows
@@ -24,13 +26,15 @@ ship_with_tasks(__name__)
 
 # The most cells into which one level splits a cell.
 FAN_OUT = 256
-# One task compares about this many searchers with about this many members, however full a cell is.
+# A task compares about this many searchers with about this many members at once, however full a cell is.
 BLOCK = 2048
 
+_BLOCKS_PER_BUNDLE = 4
 _REFINEMENTS = 2
 # An entity's own region is its nearest cells, as many as hold this multiple of the neighbours wanted.
 _REGION_FACTOR = 4
 _CENTROIDS = "cell bigint, child bigint, direction binary, members bigint"
+_NEIGHBOURS = "qid string, neighbour string, cosine double"
 
 
 def nearest_entities(
@@ -61,9 +65,13 @@ def nearest_entities(
         centroids = _split_cells(members, math.ceil(cells ** (1 / levels)), block)
         homes = _in_tiles(members, centroids, block, _assign, "qid string, cell bigint")
         probes = _probes(searchers, centroids, block, _REGION_FACTOR * (count + 1), reach)
-        members, searchers = (directions.join(checkpointed(places), "qid") for places in (homes, probes))
-    nearest = partial(_nearest, count=count)
-    found = _in_tiles(searchers, members, block, nearest, "qid string, neighbour string, cosine double", cut_right=True)
+        homes, probes = checkpointed(homes), checkpointed(probes)
+        members, searchers = (directions.join(places, "qid") for places in (homes, probes))
+    bundle_size = _BLOCKS_PER_BUNDLE * block
+    bundled = {"leaf": F.col("cell"), "cell": F.expr(f"cell div {max(int(bundle_size / cells), 1)}")}
+    visits = probes.withColumns(bundled).groupBy("qid", "cell").agg(F.collect_list("leaf").alias("leaves"))
+    tiles = _tiles(directions.join(visits, "qid"), members.withColumns(bundled), bundle_size, cut_right=True)
+    found = tiles.applyInArrow(lambda rows, columns: _nearest_by_leaf(rows, columns, count, block), _NEIGHBOURS)
     return result.unionByName(top_rows(found, ["qid"], [F.desc("cosine"), "neighbour"], count))
 
 
@@ -99,14 +107,18 @@ def _probes(searchers: DataFrame, centroids: DataFrame, block: int, region: int,
 
 
 def _in_tiles(
-    left: DataFrame,
-    right: DataFrame,
-    block: int,
-    kernel: Callable[[pa.Table, pa.Table, np.ndarray], dict],
-    schema: str,
-    cut_right: bool = False,
+    left: DataFrame, right: DataFrame, block: int, kernel: Callable[[pa.Table, pa.Table, np.ndarray], dict], schema: str
 ) -> DataFrame:
-    """Cut each cell into a grid, ``left`` by row and ``right`` by column, and pass every tile with its cosines."""
+    """Pass each block of a cell's ``left`` rows to a kernel, with all its ``right`` rows and their cosines."""
+
+    def compare(rows: pa.Table, columns: pa.Table) -> pa.Table:
+        return pa.table(kernel(rows, columns, _units(rows) @ _units(columns).T))
+
+    return _tiles(left, right, block).applyInArrow(compare, schema)
+
+
+def _tiles(left: DataFrame, right: DataFrame, block: int, cut_right: bool = False) -> PandasCogroupedOps:
+    """Cut each cell into a grid, ``left`` by row and ``right`` by column."""
 
     def blocks(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("cell").agg(F.ceil(F.count("*") / block).alias(name))
@@ -119,14 +131,14 @@ def _in_tiles(
         )
         return tiles.toDF(*tiles.columns).groupBy("cell", "row", "column")
 
-    def compare(rows: pa.Table, columns: pa.Table) -> pa.Table:
-        row_units, column_units = (unit_rows(packed_matrix(side["direction"])) for side in (rows, columns))
-        return pa.table(kernel(rows, columns, row_units @ column_units.T))
-
     grid = blocks(left, "row")
     grid = grid.join(blocks(right, "column"), "cell") if cut_right else grid.withColumn("column", F.expr("1L"))
     grid, _ = lookup_table(grid)
-    return tiled(left, "row", "column").cogroup(tiled(right, "column", "row")).applyInArrow(compare, schema)
+    return tiled(left, "row", "column").cogroup(tiled(right, "column", "row"))
+
+
+def _units(rows: pa.Table) -> np.ndarray:
+    return unit_rows(packed_matrix(rows["direction"]))
 
 
 def _assign(members: pa.Table, centroids: pa.Table, cosines: np.ndarray) -> dict:
@@ -157,6 +169,18 @@ def _near_children(searchers: pa.Table, centroids: pa.Table, cosines: np.ndarray
     return near | {"distance": distances[rows, columns], "members": sizes[columns]}
 
 
+def _nearest_by_leaf(searchers: pa.Table, members: pa.Table, count: int, block: int) -> pa.Table:
+    """Within a bundle, compare the members of each ``leaf`` cell with those who have it among their ``leaves``."""
+    visitors, asked = (np.asarray(part(searchers["leaves"])) for part in (pc.list_parent_indices, pc.list_flatten))
+    searchers, homes = searchers.drop("leaves").combine_chunks(), members["leaf"].to_numpy()
+    found = [pa.schema({"qid": pa.string(), "neighbour": pa.string(), "cosine": pa.float64()}).empty_table()]
+    for leaf in np.intersect1d(asked, homes):
+        own, visiting = members.filter(homes == leaf), visitors[asked == leaf]
+        for rows in map(searchers.take, np.array_split(visiting, math.ceil(len(visiting) * len(own) / block**2))):
+            found.append(pa.table(_nearest(rows, own, _units(rows) @ _units(own).T, count)))
+    return pa.concat_tables(found).combine_chunks()
+
+
 def _nearest(searchers: pa.Table, members: pa.Table, cosines: np.ndarray, count: int) -> dict:
     """Each searcher's nearest members other than itself."""
     kept = min(count + 1, len(members))

@@ -2,12 +2,13 @@
 
 import random
 from collections import Counter, defaultdict
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from namebridge.operators import sketches
+from namebridge.operators import neighbours, sketches
 from namebridge.operators.aliases import AliasIndex
 from namebridge.operators.entity_pairs import LARGEST_LISTED_SET, closest_by_relations, cooccurrence
 from namebridge.operators.neighbours import nearest_entities
@@ -150,6 +151,16 @@ def test_nearest_entities_among_unclustered_equal_and_zero_vectors(spark, differ
     assert_nearest(nearest_entities(rows, block=16), vectors, least_recall=0.95)
 
 
+def test_a_vector_that_searches_many_small_cells_is_sent_to_them_once(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_tiles", Mock(wraps=neighbours._tiles))
+    points = np.random.default_rng(7).normal(size=(900, 300))
+    vectors = [(f"Q{number}", vector) for number, vector in enumerate(points.tolist())]
+    found = nearest_entities(spark.createDataFrame(vectors, "qid string, vector array<double>"))
+    assert_nearest(found, vectors, least_recall=0.95)
+    copies, visits = neighbours._tiles.call_args.args[0].agg(F.count("*"), F.sum(F.size("leaves"))).first()
+    assert copies == 900 and visits > 20 * copies
+
+
 def test_nearest_entities_through_several_levels_of_cells(spark):
     draw = np.random.default_rng(9)
     points = draw.normal(size=(40, 300)).repeat(30, axis=0) + draw.normal(scale=0.6, size=(1200, 300))
