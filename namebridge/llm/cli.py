@@ -202,7 +202,8 @@ def shuffle(
     spark: SparkSession, documents: str, shards: int, output: str, seed: int = 0, order: sharding.RowOrder = "id"
 ) -> Report:
     """Write the documents to a new folder in a reproducible random order, in shards with equal numbers of rows."""
-    return {"documents": sharding.write_shards(spark.read.parquet(documents), output, shards, seed, order=order).count()}
+    written = sharding.write_shards(spark.read.parquet(documents), output, shards, seed, order=order)
+    return {"documents": written.count()}
 
 
 @_command
