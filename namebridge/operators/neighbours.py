@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 
 from namebridge.operators.skew import join_hot, top_rows
-from namebridge.operators.vectors import as_packed, packed_matrix, packed_vector, unit_rows
+from namebridge.operators.vectors import TextEncoder, as_packed, packed_matrix, packed_vector, unit_rows
 from namebridge.scratch import checkpointed, lookup_table, measured
 from namebridge.session import ship_with_tasks
 
@@ -29,53 +29,76 @@ FAN_OUT = 256
 # A task compares about this many searchers with about this many members at once, however full a cell is.
 BLOCK = 2048
 
-_BLOCKS_PER_BUNDLE = 4
+_BLOCKS_PER_BUNDLE, _BLOCKS_PER_BUNDLE_OF_TEXTS = 4, 16
 _REFINEMENTS = 2
 # An entity's own region is its nearest cells, as many as hold this multiple of the neighbours wanted.
 _REGION_FACTOR = 4
 _CENTROIDS = "cell bigint, child bigint, direction binary, members bigint"
 _NEIGHBOURS = "qid string, neighbour string, cosine double"
+# Two computations of one distance differ by less than this.
+_ROUNDING = 1e-6
+
+# Turns a column of packed directions into a matrix of unit vectors.
+_Unpack = Callable[[pa.Array], np.ndarray]
 
 
 def nearest_entities(
-    vectors: DataFrame, count: int = 5, reach: float = 1.3, block: int = BLOCK, fan_out: int = FAN_OUT
+    vectors: DataFrame,
+    count: int = 5,
+    reach: float = 1.3,
+    block: int = BLOCK,
+    fan_out: int = FAN_OUT,
+    encoder: TextEncoder | None = None,
 ) -> DataFrame:
     """``count`` neighbours, with ``place`` and true ``cosine``, for each (qid, vector) that is not all zeros.
 
     An entity searches all cells up to ``reach`` times as far away as the farthest of its own region. Many entities
     may share one description. Only ``count + 1`` of them enter the search, which is enough to be each other's and
     anyone else's neighbours; the rest take those as theirs.
+
+    Given the ``encoder`` that made the vectors and packed their texts as ``meaning``, only those texts are saved and
+    shuffled, and tasks sum the vectors anew. Either way, no table with a row per entity is ever broadcast.
     """
     has_direction = ((F.array_min("vector") != 0) | (F.array_max("vector") != 0)).alias("has_direction")
     digest = F.struct(*[F.xxhash64(F.lit(seed), "vector") for seed in range(2)]).alias("digest")
-    points = checkpointed(vectors.select("qid", "vector", digest, has_direction)).where("has_direction")
+    direction = (F.col("meaning") if encoder else packed_vector("vector")).alias("direction")
+    unpack = encoder.unpacker() if encoder else _unpack_vectors
+    points = checkpointed(vectors.select("qid", direction, digest, has_direction)).where("has_direction")
     delegates, totals = measured(top_rows(points.select("qid", "digest"), ["digest"], ["qid"], count + 1))
+    # Spark sizes these tables by the descriptions' files, and would broadcast them at a hundred times that size.
+    delegates = delegates.hint("merge")
     twins = delegates.where(F.col("place") <= count).withColumnRenamed("qid", "neighbour")
     copies = join_hot(points.select("qid", "digest").join(delegates, "qid", "left_anti"), twins, "digest")
     result = copies.select("qid", "place", "neighbour", F.lit(1.0).alias("cosine"))
     if totals["rows"] < 2:
         return result
 
-    searched = points.join(delegates, "qid", "left_semi")
-    directions = checkpointed(searched.select("qid", packed_vector("vector").alias("direction")))
-    members = searchers = directions.withColumn("cell", F.lit(0).cast("bigint"))
-    cells = math.sqrt(totals["rows"])
+    directions = checkpointed(points.join(delegates, "qid", "left_semi").select("qid", "direction"))
+
+    def located(places: DataFrame) -> DataFrame:
+        return directions.hint("merge").join(places, "qid")
+
+    members = directions.withColumn("cell", F.lit(0).cast("bigint"))
+    probes, region, cells = members.select("qid", "cell"), _REGION_FACTOR * (count + 1), math.sqrt(totals["rows"])
     levels = math.ceil(math.log(cells, fan_out))
-    for _ in range(levels):
-        centroids = _split_cells(members, math.ceil(cells ** (1 / levels)), block)
-        homes = _in_tiles(members, centroids, block, _assign, "qid string, cell bigint")
-        probes = _probes(searchers, centroids, block, _REGION_FACTOR * (count + 1), reach)
-        homes, probes = checkpointed(homes), checkpointed(probes)
-        members, searchers = (directions.join(places, "qid") for places in (homes, probes))
-    bundle_size = _BLOCKS_PER_BUNDLE * block
+    for level in range(1, levels + 1):
+        centroids = _split_cells(members, math.ceil(cells ** (1 / levels)), block, unpack)
+        assign, schema = partial(_assign, region=region), "qid string, cell bigint, bound double"
+        homes = checkpointed(_in_tiles(members, centroids, block, unpack, assign, schema))
+        searchers = located(probes.join(homes.drop("cell").hint("merge"), "qid"))
+        members, probes = located(homes.drop("bound")), _probes(searchers, centroids, block, unpack, region, reach)
+        if level < levels:
+            # The next bound comes from an entity's own cell, so that must be among those it searches.
+            probes = checkpointed(probes.union(homes.drop("bound")).distinct())
+    bundle_size = (_BLOCKS_PER_BUNDLE_OF_TEXTS if encoder else _BLOCKS_PER_BUNDLE) * block
     bundled = {"leaf": F.col("cell"), "cell": F.expr(f"cell div {max(int(bundle_size / cells), 1)}")}
     visits = probes.withColumns(bundled).groupBy("qid", "cell").agg(F.collect_list("leaf").alias("leaves"))
-    tiles = _tiles(directions.join(visits, "qid"), members.withColumns(bundled), bundle_size, cut_right=True)
-    found = tiles.applyInArrow(lambda rows, columns: _nearest_by_leaf(rows, columns, count, block), _NEIGHBOURS)
+    tiles = _tiles(checkpointed(located(visits)), members.withColumns(bundled), bundle_size, cut_right=True)
+    found = tiles.applyInArrow(lambda rows, columns: _nearest_by_leaf(rows, columns, count, block, unpack), _NEIGHBOURS)
     return result.unionByName(top_rows(found, ["qid"], [F.desc("cosine"), "neighbour"], count))
 
 
-def _split_cells(members: DataFrame, children: int, block: int) -> DataFrame:
+def _split_cells(members: DataFrame, children: int, block: int, unpack: _Unpack) -> DataFrame:
     """The centroids of each cell's children, by k-means on all its members, and the number of members nearest each."""
 
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,19 +110,23 @@ def _split_cells(members: DataFrame, children: int, block: int) -> DataFrame:
 
     child = (F.col("cell") * children + F.pmod(F.xxhash64("qid", "cell"), children)).alias("child")
     centroids = members.groupBy("cell", child).agg(F.min_by("direction", F.xxhash64("qid")).alias("direction"))
+    add_up = partial(_partial_sums, unpack=unpack)
     for _ in range(_REFINEMENTS):
-        sums = _in_tiles(members, checkpointed(centroids), block, _partial_sums, _CENTROIDS)
+        sums = _in_tiles(members, checkpointed(centroids), block, unpack, add_up, _CENTROIDS)
         centroids = sums.groupBy("cell", "child").applyInArrow(total, _CENTROIDS)
     centroids = checkpointed(centroids)
-    final_sums = _in_tiles(members, centroids, block, _partial_sums, _CENTROIDS)
+    final_sums = _in_tiles(members, centroids, block, unpack, add_up, _CENTROIDS)
     sizes = final_sums.groupBy("child").agg(F.sum("members").alias("members"))
     return checkpointed(centroids.drop("members").join(sizes, "child"))
 
 
-def _probes(searchers: DataFrame, centroids: DataFrame, block: int, region: int, reach: float) -> DataFrame:
+def _probes(
+    searchers: DataFrame, centroids: DataFrame, block: int, unpack: _Unpack, region: int, reach: float
+) -> DataFrame:
     """The children that each entity searches, of all the cells that it has searched so far."""
     near = partial(_near_children, region=region, reach=reach)
-    offers = _in_tiles(searchers, centroids, block, near, "qid string, cell bigint, distance double, members bigint")
+    schema = "qid string, cell bigint, distance double, members bigint"
+    offers = _in_tiles(searchers, centroids, block, unpack, near, schema)
     nearer = F.sum("members").over(Window.partitionBy("qid").orderBy("distance", "cell")) - F.col("members")
     radius = F.max(F.when(F.col("nearer") < region, F.col("distance"))).over(Window.partitionBy("qid"))
     ranked = offers.withColumn("nearer", nearer).withColumn("radius", radius)
@@ -107,12 +134,18 @@ def _probes(searchers: DataFrame, centroids: DataFrame, block: int, region: int,
 
 
 def _in_tiles(
-    left: DataFrame, right: DataFrame, block: int, kernel: Callable[[pa.Table, pa.Table, np.ndarray], dict], schema: str
+    left: DataFrame,
+    right: DataFrame,
+    block: int,
+    unpack: _Unpack,
+    kernel: Callable[[pa.Table, pa.Table, np.ndarray], dict],
+    schema: str,
 ) -> DataFrame:
     """Pass each block of a cell's ``left`` rows to a kernel, with all its ``right`` rows and their cosines."""
 
     def compare(rows: pa.Table, columns: pa.Table) -> pa.Table:
-        return pa.table(kernel(rows, columns, _units(rows) @ _units(columns).T))
+        of_rows, of_columns = (unpack(side["direction"].combine_chunks()) for side in (rows, columns))
+        return pa.table(kernel(rows, columns, of_rows @ of_columns.T))
 
     return _tiles(left, right, block).applyInArrow(compare, schema)
 
@@ -137,17 +170,19 @@ def _tiles(left: DataFrame, right: DataFrame, block: int, cut_right: bool = Fals
     return tiled(left, "row", "column").cogroup(tiled(right, "column", "row"))
 
 
-def _units(rows: pa.Table) -> np.ndarray:
-    return unit_rows(packed_matrix(rows["direction"]))
+def _unpack_vectors(directions: pa.Array) -> np.ndarray:
+    return unit_rows(packed_matrix(directions))
 
 
-def _assign(members: pa.Table, centroids: pa.Table, cosines: np.ndarray) -> dict:
-    return {"qid": members["qid"], "cell": _nearest_child(centroids, cosines)}
+def _assign(members: pa.Table, centroids: pa.Table, cosines: np.ndarray, region: int) -> dict:
+    """Each member's child, and a ``bound`` on the radius of its region."""
+    bounds = _radii(_distances(cosines), centroids["members"].to_numpy(), region) + _ROUNDING
+    return {"qid": members["qid"], "cell": _nearest_child(centroids, cosines), "bound": bounds}
 
 
-def _partial_sums(members: pa.Table, centroids: pa.Table, cosines: np.ndarray) -> dict:
+def _partial_sums(members: pa.Table, centroids: pa.Table, cosines: np.ndarray, unpack: _Unpack) -> dict:
     children, of_member, sizes = np.unique(_nearest_child(centroids, cosines), return_inverse=True, return_counts=True)
-    sums = (of_member == np.arange(len(children))[:, None]) @ unit_rows(packed_matrix(members["direction"]))
+    sums = (of_member == np.arange(len(children))[:, None]) @ unpack(members["direction"].combine_chunks())
     return {"cell": members["cell"][: len(children)], "child": children, "direction": as_packed(sums), "members": sizes}
 
 
@@ -159,37 +194,47 @@ def _nearest_child(centroids: pa.Table, cosines: np.ndarray) -> np.ndarray:
 
 
 def _near_children(searchers: pa.Table, centroids: pa.Table, cosines: np.ndarray, region: int, reach: float) -> dict:
-    """The children within reach as judged from this cell alone; other cells can only narrow the choice."""
-    distances, sizes = np.sqrt(np.maximum(2 - 2 * cosines, 0)), centroids["members"].to_numpy()
-    order = distances.argsort(axis=1)
-    in_region = sizes[order].cumsum(axis=1) - sizes[order] < region
-    radii = (np.take_along_axis(distances, order, axis=1) * in_region).max(axis=1, keepdims=True)
-    rows, columns = np.nonzero(distances <= reach * radii)
+    """The children within reach as judged from this cell and the searcher's own; others can only narrow the choice."""
+    distances, sizes = _distances(cosines), centroids["members"].to_numpy()
+    radii = np.minimum(_radii(distances, sizes, region), searchers["bound"].to_numpy())
+    rows, columns = np.nonzero(distances <= reach * radii[:, None])
     near = {"qid": searchers["qid"].take(rows), "cell": centroids["child"].take(columns)}
     return near | {"distance": distances[rows, columns], "members": sizes[columns]}
 
 
-def _nearest_by_leaf(searchers: pa.Table, members: pa.Table, count: int, block: int) -> pa.Table:
-    """Within a bundle, compare the members of each ``leaf`` cell with those who have it among their ``leaves``."""
-    visitors, asked = (np.asarray(part(searchers["leaves"])) for part in (pc.list_parent_indices, pc.list_flatten))
-    searchers, homes = searchers.drop("leaves").combine_chunks(), members["leaf"].to_numpy()
-    found = [pa.schema({"qid": pa.string(), "neighbour": pa.string(), "cosine": pa.float64()}).empty_table()]
+def _distances(cosines: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.maximum(2 - 2 * cosines, 0))
+
+
+def _radii(distances: np.ndarray, sizes: np.ndarray, region: int) -> np.ndarray:
+    """How far each row must go for children that hold ``region`` members; without end if all hold fewer."""
+    if sizes.sum() < region:
+        return np.full(len(distances), np.inf)
+    order = distances.argsort(axis=1)
+    in_region = sizes[order].cumsum(axis=1) - sizes[order] < region
+    return (np.take_along_axis(distances, order, axis=1) * in_region).max(axis=1)
+
+
+def _nearest_by_leaf(searchers: pa.Table, members: pa.Table, count: int, block: int, unpack: _Unpack) -> pa.Table:
+    """Each searcher's nearest other members of a bundle, of those whose ``leaf`` cell is among its ``leaves``."""
+    leaves = searchers["leaves"].combine_chunks()
+    visitors, asked = (np.asarray(part(leaves)) for part in (pc.list_parent_indices, pc.list_flatten))
+    wanted, kept = unpack(searchers["direction"].combine_chunks()), count + 1
+    homes, directions = members["leaf"].to_numpy(), members["direction"].combine_chunks()
+    best, chosen = np.full((len(wanted), kept), -np.inf), np.zeros((len(wanted), kept), np.int64)
     for leaf in np.intersect1d(asked, homes):
-        own, visiting = members.filter(homes == leaf), visitors[asked == leaf]
-        for rows in map(searchers.take, np.array_split(visiting, math.ceil(len(visiting) * len(own) / block**2))):
-            found.append(pa.table(_nearest(rows, own, _units(rows) @ _units(own).T, count)))
-    return pa.concat_tables(found).combine_chunks()
-
-
-def _nearest(searchers: pa.Table, members: pa.Table, cosines: np.ndarray, count: int) -> dict:
-    """Each searcher's nearest members other than itself."""
-    kept = min(count + 1, len(members))
-    rows = np.repeat(np.arange(len(searchers)), kept)
-    columns = np.argpartition(-cosines, kept - 1)[:, :kept].ravel()
-    qids, neighbours = np.asarray(searchers["qid"])[rows], np.asarray(members["qid"])[columns]
-    other = qids != neighbours
-    return {
-        "qid": pa.array(qids[other], pa.string()),
-        "neighbour": pa.array(neighbours[other], pa.string()),
-        "cosine": pa.array(cosines[rows, columns][other]),
-    }
+        own, visiting = np.flatnonzero(homes == leaf), visitors[asked == leaf]
+        offered = unpack(directions.take(own))
+        for rows in np.array_split(visiting, math.ceil(len(visiting) * len(own) / block**2)):
+            cosines = wanted[rows] @ offered.T
+            improves = (cosines > best[rows].min(axis=1, keepdims=True)).any(axis=1)
+            rows = rows[improves]
+            pooled = np.hstack([best[rows], cosines[improves]])
+            top = np.argpartition(-pooled, count)[:, :kept]
+            earlier = np.take_along_axis(chosen[rows], np.minimum(top, count), axis=1)
+            chosen[rows] = np.where(top < kept, earlier, own.take(top - kept, mode="clip"))
+            best[rows] = np.take_along_axis(pooled, top, axis=1)
+    filled = np.nonzero(best > -np.inf)
+    qids, neighbours = searchers["qid"].take(filled[0]), members["qid"].take(chosen[filled])
+    found = pa.table({"qid": qids, "neighbour": neighbours, "cosine": best[filled]})
+    return found.filter(pc.not_equal(qids, neighbours)).combine_chunks()

@@ -6,6 +6,7 @@ encoding needs no shuffle. Only one that is too large for an executor's disk is
 """
 
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -96,6 +97,10 @@ class TextEncoder:
         """The unit vector of a packed text, or zeros."""
         return self._kernel(_directions, "array<double>")(packed)
 
+    def unpacker(self) -> Callable[[pa.Array], np.ndarray]:
+        """A function with which a task turns packed texts, or packed vectors, into a matrix of unit vectors."""
+        return partial(_unit_matrix, self._open_vocabulary)
+
     def _kernel(self, function: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
         open_vocabulary = self._open_vocabulary
 
@@ -228,6 +233,11 @@ def _pack_vectors(vectors: pa.Array) -> pa.Array:
     return _binaries(np.append(0, np.cumsum(vectors.value_lengths().fill_null(0).to_numpy())) * values.itemsize, values)
 
 
+def _unit_matrix(open_vocabulary: Callable[[], Vocabulary], packed: pa.Array) -> np.ndarray:
+    units, of_row = _Sums(open_vocabulary()).directions(packed)
+    return units[of_row]
+
+
 def _directions(sums: _Sums, packed: pa.Array) -> pa.Array:
     units, of_row = sums.directions(packed)
     return as_vectors(units[of_row])

@@ -137,7 +137,9 @@ def entity_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_entities_by_vector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entity's five nearest entities by description: those that context can least tell from it."""
-    return nearest_entities(entity_vectors(spark, data_dir))
+    inputs = Inputs(spark, data_dir)
+    described, encoder = inputs["kb_entities"].select("qid", "description"), TextEncoder(inputs["word_vectors"])
+    return nearest_entities(encode_entities(described, encoder, "meaning"), encoder=encoder)
 
 
 def _one_table(tables: Mapping[str, DataFrame]) -> DataFrame:

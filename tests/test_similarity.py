@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from namebridge import scratch
 from namebridge.operators import neighbours, sketches
 from namebridge.operators.aliases import AliasIndex
 from namebridge.operators.entity_pairs import LARGEST_LISTED_SET, closest_by_relations, cooccurrence
@@ -169,6 +170,22 @@ def test_nearest_entities_through_several_levels_of_cells(spark):
     assert_nearest(nearest_entities(rows, fan_out=6), vectors, least_recall=0.95)
 
 
+def test_the_search_moves_packed_descriptions_and_broadcasts_no_entities(spark, tmp_path, monkeypatch):
+    draw, words, plans = np.random.default_rng(5), [f"w{number}" for number in range(60)], []
+    vocabulary = list(zip(words, draw.normal(size=(60, 300)).tolist()))
+    described = [(f"Q{number}", " ".join(draw.choice(words, number % 5))) for number in range(400)]
+    table(spark, "word_vectors", "word vector", vocabulary).write.parquet(f"{tmp_path}/word_vectors.parquet")
+    table(spark, "kb_entities", "qid description", described).write.parquet(f"{tmp_path}/kb_entities.parquet")
+    monkeypatch.setattr(neighbours, "_tiles", Mock(wraps=neighbours._tiles))
+    monkeypatch.setattr(neighbours, "checkpointed", lambda rows: plans.append(rows) or scratch.checkpointed(rows))
+    found = knowledge_base.nearest_entities_by_vector(spark, str(tmp_path))
+    vectors = rows_of(knowledge_base.entity_vectors(spark, str(tmp_path)), "qid", "vector")
+    assert_nearest(found, vectors, least_recall=0.95)
+    assert neighbours._tiles.call_args.args[0].agg(F.max(F.length("direction"))).first()[0] == 16
+    for plan in (*plans, found):
+        assert "BroadcastHashJoin [qid" not in plan._jdf.queryExecution().executedPlan().toString()
+
+
 def test_reach_summaries_of_overlapping_runs_combine(spark, tmp_path):
     def run(start, stop):
         return spark.range(start, stop).selectExpr(
