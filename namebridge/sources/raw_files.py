@@ -21,12 +21,13 @@ from namebridge.functions.frames import stacked
 from namebridge.operators.skew import number_rows
 from namebridge.session import ship_with_tasks
 from namebridge.sources.listing import FileSystems, tasks_can_open, walk
+from namebridge.worker_memory import release_unused_memory
 
 ship_with_tasks(__name__)
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 # A task reads several small files at a time, as it mostly waits for each, and holds about so many bytes of them.
-_FILES_AT_ONCE, _BYTES_AT_ONCE = 8, 16 << 20
+_FILES_AT_ONCE, _BYTES_AT_ONCE = 8, 2 << 20
 
 
 class Parsed(NamedTuple):
@@ -125,6 +126,7 @@ def _with_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             for some in (listed[start:stop] for start, stop in pairwise([0, *cuts, len(listed)])):
                 contents = pool.map(content, some["file_path"].to_pylist())
                 yield some.append_column("content", pa.array(contents, pa.binary()))
+    release_unused_memory()
 
 
 def _through_spark(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
