@@ -13,6 +13,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from namebridge.functions.frames import stacked
 from namebridge.operators.skew import join_hot
 from namebridge.scratch import checkpointed, lookup_table, measured
 
@@ -140,7 +141,8 @@ def page_rank(pairs: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     """Each ``node`` of the distinct (``head``, ``tail``) pairs with its PageRank ``score``; scores sum to 1.
 
     A score is what flows in along edges plus a base that is the same for all nodes: whatever did not flow along
-    an edge, shared equally. So only inflows are stored, and the base is measured while they are written.
+    an edge, shared equally. So only inflows are stored, and the base is measured while they are written. They are
+    never broadcast, since the driver would then receive every node's inflow in every round.
     """
     edges = checkpointed(pairs)
     ends = edges.select(F.posexplode(F.array("head", "tail")).alias("end", "node")).groupBy("node")
@@ -153,12 +155,14 @@ def page_rank(pairs: DataFrame, iterations: int = 20, damping: float = 0.85) ->
         .groupBy(F.when(F.col("ways_in") > 0, F.col("node")).alias("node"), "tail")
         .agg(F.sum(damping / F.col("ways_out")).alias("share"))
     )
-    inflows, base = nodes.limit(0).select("node", F.lit(0.0).alias("inflow")), 1 / node_count
+    fed, unfed = routes.where("node IS NOT NULL"), routes.where("node IS NULL")
+    inflows, base = routes.limit(0).select("node", F.lit(0.0).alias("inflow")), 1 / node_count
     inflow = F.coalesce("inflow", F.lit(0.0))
-    for _ in range(iterations):
+    for step in range(1, iterations + 1):
         passed_on = F.sum((inflow + base) * F.col("share")).alias("inflow")
-        arrived = join_hot(routes, inflows, "node", "left").groupBy(F.col("tail").alias("node")).agg(passed_on)
-        inflows, totals = lookup_table(arrived, flow=F.sum("inflow"))
+        sent = stacked(join_hot(fed, inflows.hint("merge"), "node", "left"), unfed)
+        arrived = sent.groupBy(F.col("tail").alias("node")).agg(passed_on)
+        inflows, totals = measured(arrived, step, flow=F.sum("inflow"))
         base = (1 - (totals["flow"] or 0.0)) / node_count
     flows = nodes.select("node").unionByName(inflows, allowMissingColumns=True)
     return flows.groupBy("node").agg((F.sum(inflow) + base).alias("score"))

@@ -65,3 +65,16 @@ def test_components_of_a_long_path_a_star_a_pair_and_a_loop(spark):
 def test_a_graph_without_edges_has_no_nodes(spark):
     assert connected_components(pairs(spark, [])).isEmpty()
     assert page_rank(pairs(spark, []), iterations=2).isEmpty()
+
+
+def test_no_round_of_the_ranking_broadcasts_its_scores(spark, monkeypatch):
+    plans = []
+
+    def recording(save):
+        return lambda rows, *step, **totals: plans.append(rows) or save(rows, *step, **totals)
+
+    for name in ("measured", "lookup_table"):
+        monkeypatch.setattr(graph, name, recording(getattr(scratch, name)))
+    ranked = page_rank(pairs(spark, [(node, (node + 1) % 50) for node in range(50)]), iterations=3)
+    assert {round(score, 12) for _, score in ranked.collect()} == {0.02} and len(plans) == 4
+    assert not any("Broadcast" in plan._jdf.queryExecution().executedPlan().toString() for plan in plans)
