@@ -2,6 +2,7 @@
 
 import random
 import re
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from namebridge.functions.entity_types import BASE_LABELS, UNPUBLISHED_TYPES
 from namebridge.models.kind_classifier import fit_kinds, predict_kinds
 from namebridge.models.recognizer import Recognizer
 from namebridge.models.word_vectors import learn_word_vectors
+from namebridge.operators.aliases import AliasIndex
 from namebridge.operators.annotations import score_spans, valid_spans
 from namebridge.plans import kb_jobs, model_jobs
 from namebridge.queries import models
@@ -160,3 +162,16 @@ def test_learned_vectors_cover_words_that_the_stock_lacks(spark, inputs):
 def test_learned_vectors_link_nearly_as_well_as_the_stock_ones(spark, inputs):
     accuracy = dict(rows_of(models.word_vectors_link_eval(spark, inputs.folder), "vectors", "accuracy"))
     assert accuracy["learned"] >= max(0.75, accuracy["stock"] - 0.08, accuracy["none"] + 0.1)
+
+
+def test_comparing_vectors_hands_tasks_only_the_words_that_it_meets(spark, monkeypatch):
+    monkeypatch.setattr(model_jobs, "TextEncoder", encoder := Mock(wraps=model_jobs.TextEncoder))
+    known = ["sea", "law", "description", "unused"]
+    vectors = table(spark, "word_vectors", "word vector", list(zip(known, np.eye(4, 300).tolist())))
+    entities = table(spark, "kb_entities", "qid description", [("Q1", None), ("Q2", "Sea"), ("Q3", "law")])
+    aliases = table(spark, "kb_aliases", "qid label", [(qid, "Ana") for qid in ("Q1", "Q2", "Q3")])
+    rows = [(*row, [("Ana", 0, 3, None)]) for row in [("Ana at sea", "Q2"), ("Ana in LAW", "Q3")] * 3]
+    examples = table(spark, "annotations", "content wiki entities", rows)
+    compared = model_jobs.compare_word_vectors(examples, AliasIndex.of(entities, aliases), {"own": vectors})
+    assert rows_of(compared) == [("own", 6, 1.0)]
+    assert rows_of(encoder.call_args.args[0], "word") == [("description",), ("law",), ("sea",)]
