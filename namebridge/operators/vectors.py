@@ -34,6 +34,8 @@ ENTITY_FREQUENCY = 342
 
 _VECTOR_BYTES = 8 * VECTOR_WIDTH
 _ROWS_IN_CACHE = 48
+# A vector takes up to a hundred times the room of its packed text, so a batch is unpacked in parts.
+_ROWS_UNPACKED = 2048
 _WORDS_PER_SUM = 2048
 
 
@@ -157,8 +159,7 @@ def packed_matrix(packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Each row scaled to length 1; a row of zeros stays as it is."""
-    lengths = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
-    return matrix / np.where(lengths > 0, lengths, 1)[:, None]
+    return matrix / _lengths(matrix)
 
 
 class _Sums:
@@ -201,7 +202,14 @@ class _Sums:
         rows = _contents(coded.dictionary.filter(~summed), np.int32)
         totals = self.totals(rows, np.where(summed, 0, sizes // rows.itemsize))
         totals[summed] = packed_matrix(coded.dictionary.filter(summed))
-        return unit_rows(totals), coded.indices.to_numpy()
+        totals /= _lengths(totals)
+        return totals, coded.indices.to_numpy()
+
+
+def _lengths(matrix: np.ndarray) -> np.ndarray:
+    """A column of the rows' lengths, with 1 for a row of zeros."""
+    lengths = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
+    return np.where(lengths > 0, lengths, 1)[:, None]
 
 
 def _binaries(offsets: np.ndarray, content: np.ndarray) -> pa.Array:
@@ -219,7 +227,8 @@ def _contents(binaries: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
 def _mean_vectors(sums: _Sums, texts: pa.Array) -> pa.Array:
     rows, known = sums.rows(texts)
     counts = texts.value_lengths().fill_null(0)
-    means = sums.totals(rows, known) / np.maximum(counts.to_numpy(), 1)[:, None]
+    means = sums.totals(rows, known)
+    means /= np.maximum(counts.to_numpy(), 1)[:, None]
     columns = [counts, pa.array(known, pa.int32()), as_vectors(means), sums.packed(rows, known)]
     return pa.StructArray.from_arrays(columns, ["words", "known_words", "vector", "packed"])
 
@@ -244,9 +253,17 @@ def _directions(sums: _Sums, packed: pa.Array) -> pa.Array:
 
 
 def _cosines(sums: _Sums, left: pa.Array, right: pa.Array) -> pa.Array:
+    cosines = np.empty(len(left))
+    for start in range(0, len(left), _ROWS_UNPACKED):
+        rows = slice(start, start + _ROWS_UNPACKED)
+        cosines[rows] = _cosines_of_part(sums, left[rows], right[rows])
+    return pa.array(cosines)
+
+
+def _cosines_of_part(sums: _Sums, left: pa.Array, right: pa.Array) -> np.ndarray:
     (left_units, left_of_row), (right_units, right_of_row) = sums.directions(left), sums.directions(right)
     cosines = np.empty(len(left))
     for start in range(0, len(left), _ROWS_IN_CACHE):
         rows = slice(start, start + _ROWS_IN_CACHE)
         cosines[rows] = np.einsum("ij,ij->i", left_units[left_of_row[rows]], right_units[right_of_row[rows]])
-    return pa.array(cosines)
+    return cosines
