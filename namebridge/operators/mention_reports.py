@@ -6,16 +6,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namebridge.functions.entity_types import PERSON, is_published
+from namebridge.functions.frames import stacked
 from namebridge.functions.ids import is_unlinked, link_or_nil
 from namebridge.functions.text import BLOCK_LENGTH, block_of, blocks
 from namebridge.operators.linking import SPAN, mention_lists
-from namebridge.operators.skew import join_hot, top_rows
+from namebridge.operators.skew import join_hot, spread_by, top_rows
 from namebridge.operators.snapshot import Snapshot
 from namebridge.scratch import checkpointed
 
 OFFICE_HELD = "P39"
 NAME_AND_TYPE = ("entity_name", "entity_type")
 
+_MENTIONS_PER_TASK = 500_000
+
 
 def with_standard_names(file_mentions: DataFrame, std_name: DataFrame) -> DataFrame:
     """Mentions read from files, in the layout of the gathered table, with the standard name of what they link to."""
@@ -87,20 +90,31 @@ def entity_profiles(mentions: DataFrame, entities: DataFrame) -> DataFrame:
 
 
 def link_rates(mentions: DataFrame, entities: DataFrame) -> DataFrame:
-    """How much is linked per collection and type, per collection (null type) and in all (both null)."""
-    held = entities.select("qid", F.lit(True).alias("held"))
-    linked = ~is_unlinked("qid")
-    per_page = (
-        join_hot(mentions.where(is_published()), held, "qid", "left")
-        .groupBy("collection", "entity_type", "page_key")
-        .agg(
-            F.count("*").alias("mentions"),
-            F.count_if(linked).alias("linked"),
-            F.count_if(linked & F.col("held")).alias("in_kb"),
-        )
+    """How much is linked per collection and type, per collection (null type) and in all (both null).
+
+    Links are counted per id before they meet the entities. Pages are counted apart, in tasks whose number follows the
+    mentions'. Each page lies in one of them, so the subtotals add up counts and hold no page keys.
+    """
+    group, published = ["collection", "entity_type"], mentions.where(is_published())
+    tasks, linked = mentions.count() // _MENTIONS_PER_TASK, ~is_unlinked("qid")
+    held = entities.select("qid", F.lit(True).alias("held")).hint("shuffle_hash")
+    per_id = spread_by(published.groupBy(*group, "qid").count(), "qid", least=tasks).join(held, "qid", "left")
+    counted = {"mentions": F.lit(True), "linked": linked, "in_kb": linked & F.col("held")}
+    sums = [F.sum(F.when(counts, F.col("count")).otherwise(0)).alias(name) for name, counts in counted.items()]
+    links = per_id.rollup(*group).agg(F.bit_count(F.grouping_id()).alias("level"), *sums)
+
+    level = F.col("level")
+    pages = (
+        spread_by(published.select(*group, "page_key").distinct(), "page_key", least=tasks)
+        .withColumn("level", F.explode(F.lit([0, 1, 2])))
+        .withColumn("collection", F.when(level < 2, F.col("collection")))
+        .withColumn("entity_type", F.when(level < 1, F.col("entity_type")))
+        .distinct()
+        .groupBy(*group, "level")
+        .agg(F.count("*").alias("pages"))
     )
-    sums = [F.sum(name).alias(name) for name in ("mentions", "linked", "in_kb")]
-    totals = per_page.rollup("collection", "entity_type").agg(*sums, F.count_distinct("page_key").alias("pages"))
+    figures = [F.sum(name).alias(name) for name in (*counted, "pages")]
+    totals = stacked(links, pages).groupBy(*group, "level").agg(*figures).drop("level")
     return totals.withColumn("link_rate", F.col("linked") / F.col("mentions"))
 
 
