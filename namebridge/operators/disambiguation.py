@@ -11,7 +11,7 @@ page and relation. The work therefore grows with the relations on a page, not wi
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
+from functools import cached_property, partial
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -51,14 +51,10 @@ class PageGraphs:
         related, _ = lookup_table(join_hot(candidates, self._keys.sizes, "node"))
 
         is_ambiguous = F.col("candidates") > 1
-        self._targets = join_hot(names.select(TARGET), index.names.where(is_ambiguous), "entity_name", "left_semi")
+        ambiguous, _ = lookup_table(index.names.where(is_ambiguous).select("entity_name"))
+        self._targets = checkpointed(join_hot(names.select(TARGET), ambiguous, "entity_name", "left_semi"))
         self._rivals_by_name = related.where(is_ambiguous).drop("candidates")
-        self._rivals = join_hot(names.select(TARGET), self._rivals_by_name, "entity_name")
-        self._references = (
-            join_hot(names, related.where(~is_ambiguous), "entity_name")
-            .groupBy(_SIZED_NODE)
-            .agg(F.min("first_start").alias("first_start"))
-        )
+        self._names, self._references_by_name = names, related.where(~is_ambiguous)
 
     def target_scores(self, skipped_pages: DataFrame | None = None) -> DataFrame:
         """Score each target's candidates against the candidates of the page's other targets, their partners.
@@ -73,10 +69,10 @@ class PageGraphs:
             own_sums = F.struct("direct", "shared", "indirect").alias("own")
             return lookup_table(alone.select("entity_name", "qid", own_sums))[0]
 
-        rivals = self._rivals
+        names = self._targets
         if skipped_pages is not None:
-            rivals = join_hot(rivals, skipped_pages, "page_key", "left_anti")
-        within_pages = partial(self._score, rivals, _against_rivals)
+            names = checkpointed(join_hot(names, skipped_pages, "page_key", "left_anti"))
+        within_pages = partial(self._score, self._rivals(names), _against_rivals)
         on_page, own = together(self._spark, on_page=within_pages, own=within_names).values()
         direct = F.col("direct") - F.col("own.direct")
         # The whole numbers say when nothing is left, so that rounding never turns a zero into something else.
@@ -116,6 +112,14 @@ class PageGraphs:
         parts = self._by_weight(self._with_references())
         return self._answers(stacked(*[_settle(members, score) for members, score in parts]))
 
+    @cached_property
+    def _references(self) -> DataFrame:
+        named = join_hot(self._names, self._references_by_name, "entity_name")
+        return checkpointed(named.groupBy(_SIZED_NODE).agg(F.min("first_start").alias("first_start")))
+
+    def _rivals(self, names: DataFrame) -> DataFrame:
+        return join_hot(names.select(TARGET), self._rivals_by_name, "entity_name")
+
     def _answers(self, chosen: DataFrame) -> DataFrame:
         return self._targets.join(chosen, TARGET, "left").fillna({"qid": NIL})
 
@@ -123,7 +127,7 @@ class PageGraphs:
         """The rivals and the references of pages that have any; references are the rows with a ``weight``."""
         first = F.min(F.struct("first_start", "node"))["node"].alias("first")
         pages = self._references.groupBy("page_key").agg(F.count("*").alias("refs"), first)
-        members = join_hot(stacked(self._rivals, self._references), pages, "page_key")
+        members = join_hot(stacked(self._rivals(self._targets), self._references), pages, "page_key")
         weight = F.when(F.col("entity_name").isNull(), F.when(F.col("node") == F.col("first"), 1).otherwise(2))
         return checkpointed(members.withColumn("weight", weight).drop("first", "first_start"))
 

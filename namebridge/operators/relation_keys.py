@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 
 from namebridge.functions.frames import stacked
 from namebridge.operators.relations import numbered_edges
-from namebridge.operators.skew import WINDOW_ROWS, join_hot
-from namebridge.scratch import checkpointed, lookup_table
+from namebridge.operators.skew import WINDOW_ROWS, join_hot, spread_by
+from namebridge.scratch import checkpointed, lookup_table, split_lookup
 
 # An entity with more distinct tails than this is a hub. Its tails are never put in one list, and its pages are heavy.
 HUB_DEGREE = 1000
 
 _MEMBER = ["page_key", "node"]
+_LIST = ["key", "ways", "mutual"]
 
 
 def is_own_key() -> Column:
@@ -52,8 +53,8 @@ class RelationKeys:
         listable = join_hot(self._tails, self.sizes.where(F.col("degree") > hub_degree), "node", "left_anti")
         lists = listable.groupBy("node").agg(F.collect_list(F.struct("key", "ways", "mutual")).alias("list"))
         # Three flat arrays are a third the size of one array of structs.
-        self._lists, figures = lookup_table(lists.select("node", "list.key", "list.ways", "list.mutual"))
-        self._lists_are_broadcast = figures["broadcast"]
+        lists, figures = lookup_table(lists.select("node", "list.key", "list.ways", "list.mutual"))
+        self._lists, self._short_lists = (lists, None) if figures["broadcast"] else split_lookup(lists, F.size("key"))
 
     def split(self, members: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """The members of light pages, and those of heavy pages if there are any."""
@@ -68,9 +69,7 @@ class RelationKeys:
 
     def expand_light(self, members: DataFrame) -> DataFrame:
         """A row for each member's own key and for each key that it shares on its page, partitioned by page."""
-        # Members are smaller than their lists, so they go to their pages first if the join will leave them there.
-        placed = members.repartition("page_key") if self._lists_are_broadcast else members
-        listed = join_hot(placed, self._lists, "node")
+        listed = self._with_lists(members)
         # The null that ends each member's shared keys becomes the row of its own key.
         shared = F.array_append(F.array_intersect("repeated", "key"), F.lit(None).cast("bigint"))
         place = F.array_position("key", F.col("shared")).cast("int") - 1
@@ -111,3 +110,16 @@ class RelationKeys:
         )
         probed = checkpointed(stacked(found, rest.where(F.col("tails") > 0)))
         return stacked(expanded, join_hot(members, probed, _MEMBER))
+
+    def _with_lists(self, members: DataFrame) -> DataFrame:
+        """The members with their lists of keys, partitioned by page.
+
+        Members are smaller than their lists, so they go to their pages first. If not all lists can be broadcast, the
+        longest still are, and only short ones are copied into the shuffle for each page that names their entity.
+        """
+        if self._short_lists is None:
+            return join_hot(members.repartition("page_key"), self._lists, "node")
+        short = self._short_lists.select("node", F.struct(_LIST).alias("short"))
+        placed = spread_by(join_hot(members, short, "node", "left"), "page_key")
+        either = [F.coalesce(name, f"short.{name}").alias(name) for name in _LIST]
+        return join_hot(placed, self._lists, "node", "left").select(*members.columns, *either)
