@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from namebridge.functions.text import words
-from namebridge.operators.skew import join_hot
+from namebridge.operators.skew import join_hot, spread_by
 from namebridge.operators.vectors import as_vectors, unit_rows
-from namebridge.scratch import checkpointed, lookup_table
+from namebridge.scratch import checkpointed, lookup_table, measured
 from namebridge.session import ship_with_tasks
 from namebridge.sources.schemas import VECTOR_WIDTH
 
@@ -25,6 +25,9 @@ _SMOOTHING = 0.75
 # A word with this share of all uses gets half length, so that sums are not ruled by common words (Arora et al., 2017).
 _HALF_WEIGHT_SHARE = 1e-3
 _DIMENSIONS_PER_NEIGHBOUR = 2
+# A word is common if it has one in so many of all uses. No more words than that can be, so they can be broadcast.
+MOST_COMMON_WORDS = 1_000_000
+_USES_PER_TASK = 1_000_000
 
 
 def learn_word_vectors(texts: DataFrame, window: int = 5, least_uses: int = 1) -> DataFrame:
@@ -34,45 +37,78 @@ def learn_word_vectors(texts: DataFrame, window: int = 5, least_uses: int = 1) -
     """
     sequences = checkpointed(texts.select(words("text").alias("words")))
     uses = sequences.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("uses"))
-    vocabulary, totals = lookup_table(
+    vocabulary, totals = measured(
         uses.where(F.col("uses") >= least_uses).withColumn("code", F.xxhash64("word")),
         uses=F.sum("uses"),
         smoothed=F.sum(F.pow("uses", _SMOOTHING)),
     )
-    neighbours = vocabulary.select(
-        F.col("code").alias("neighbour"), (F.pow("uses", _SMOOTHING) / F.lit(totals["smoothed"])).alias("chance")
-    )
-    pairs = join_hot(join_hot(_pair_counts(sequences, window), neighbours, "neighbour"), vocabulary, "code")
-    information = F.log(F.col("count") / (2 * window * F.col("uses") * F.col("chance")))
-    draws = F.array(*[F.xxhash64(F.lit(seed), "neighbour") for seed in range(_DIMENSIONS_PER_NEIGHBOUR)])
-    projected = (
-        pairs.where(information > 0)
-        .select("code", information.alias("information"), F.explode(draws).alias("draw"))
-        .groupBy("code", F.pmod("draw", VECTOR_WIDTH).alias("dimension"))
-        .agg(F.sum(F.signum("draw") * F.col("information")).alias("value"))
-        .groupBy("code")
-        .agg(F.collect_list(F.struct("dimension", "value")).alias("entries"))
-    )
+    all_uses = totals["uses"] or 0
+    tasks = all_uses // _USES_PER_TASK
+    pairs = _by_rarer_word(_pair_counts(sequences, window), vocabulary.select("code", "uses"), all_uses, tasks)
+
+    def projected(word: str, neighbour: str, rows: DataFrame) -> DataFrame:
+        chance = F.pow(f"{neighbour}_uses", _SMOOTHING) / F.lit(totals["smoothed"])
+        information = F.log(F.col("count") / (2 * window * F.col(f"{word}_uses") * chance))
+        draws = F.array(*[F.xxhash64(F.lit(seed), neighbour) for seed in range(_DIMENSIONS_PER_NEIGHBOUR)])
+        return (
+            rows.where(information > 0)
+            .select(word, information.alias("information"), F.explode(draws).alias("draw"))
+            .select(word, F.pmod("draw", VECTOR_WIDTH), F.signum("draw") * F.col("information"))
+            .toDF("code", "dimension", "value")
+        )
+
+    def listed(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("code").agg(F.collect_list(F.struct("dimension", "value")).alias(name)).hint("merge")
+
+    # A word has few commoner neighbours, and they lie together. Its rarer ones are summed wherever they lie.
+    of_commoner = listed(projected("rarer", "commoner", pairs), "of_commoner")
+    scattered = projected("commoner", "rarer", pairs.withColumn("count", F.expr("if(rarer = commoner, 0, count)")))
+    summed = scattered.groupBy("code", "dimension").agg(F.sum("value").alias("value"))
+    of_rarer = listed(spread_by(summed, "code", least=tasks), "of_rarer")
+    entries = F.coalesce(F.concat("of_commoner", "of_rarer"), "of_commoner", "of_rarer")
     length = _HALF_WEIGHT_SHARE / (_HALF_WEIGHT_SHARE + F.col("uses") / F.lit(totals["uses"]))
     itself = F.array(F.struct(F.pmod("code", VECTOR_WIDTH).alias("dimension"), F.lit(1.0).alias("value")))
-    vector = F.arrow_udf(_dense_vectors, "array<float>")(F.coalesce("entries", itself), length)
-    return vocabulary.join(projected, "code", "left").select("word", vector.alias("vector"))
+    vector = F.arrow_udf(_dense_vectors, "array<float>")(F.coalesce(entries, itself), length)
+    described = vocabulary.join(of_commoner, "code", "left").join(of_rarer, "code", "left")
+    return described.select("word", vector.alias("vector"))
+
+
+def _by_rarer_word(pairs: DataFrame, uses: DataFrame, all_uses: int, tasks: int) -> DataFrame:
+    """Each pair once, as its ``rarer`` and its ``commoner`` word with the uses of both, partitioned by the rarer.
+
+    Only pairs without a common word, whose order is then arbitrary, are shuffled twice. However often a word is used,
+    it is the rarer one of few pairs, so the partitions are even.
+    """
+    is_common = F.col("uses") >= all_uses / MOST_COMMON_WORDS
+    common, _ = lookup_table(uses.where(is_common))
+    for end in ("low", "high"):
+        pairs = pairs.join(common.toDF(end, f"{end}_uses"), end, "left")
+    low_is_rarer = F.zeroifnull("low_uses") <= F.zeroifnull("high_uses")
+    ordered = pairs.select(
+        F.when(low_is_rarer, F.col("low")).otherwise(F.col("high")).alias("rarer"),
+        F.when(low_is_rarer, F.col("high")).otherwise(F.col("low")).alias("commoner"),
+        "count",
+        F.greatest("low_uses", "high_uses", F.lit(0)).alias("commoner_uses"),
+    )
+    both_rare = ordered.where("commoner_uses = 0").drop("commoner_uses")
+    both_rare = join_hot(both_rare, uses.where(~is_common).toDF("commoner", "commoner_uses"), "commoner")
+    placed = spread_by(ordered.where("commoner_uses > 0").unionByName(both_rare), "rarer", least=tasks)
+    return placed.join(uses.toDF("rarer", "rarer_uses").hint("shuffle_hash"), "rarer")
 
 
 def _pair_counts(sequences: DataFrame, window: int) -> DataFrame:
-    """How often each word (``code``) has each ``neighbour`` within the window, both as hashes."""
+    """How often two words, as their ``low`` and their ``high`` hash, lie within the window of each other."""
     coded = sequences.select(F.transform("words", lambda word: F.xxhash64(word)).alias("codes"))
     shifts = coded.withColumn("distance", F.explode(F.sequence(F.lit(1), F.lit(window))))
     later = F.slice("codes", F.col("distance") + 1, F.size("codes"))
     pairs = shifts.select(F.inline(F.arrays_zip("codes", later)).alias("one", "other")).dropna()
-    counted = pairs.groupBy(F.least("one", "other").alias("low"), F.greatest("one", "other").alias("high")).count()
-    both_ways = counted.withColumn("code", F.explode(F.array_distinct(F.array("low", "high"))))
-    neighbour = F.when(F.col("code") == F.col("low"), F.col("high")).otherwise(F.col("low"))
-    return both_ways.select("code", neighbour.alias("neighbour"), "count")
+    # Keys that cannot be null get no filters from later joins, so all of those share this one shuffle.
+    low, high = (F.zeroifnull(end("one", "other")) for end in (F.least, F.greatest))
+    return pairs.groupBy(low.alias("low"), high.alias("high")).count()
 
 
 def _dense_vectors(entries: pa.Array, lengths: pa.Array) -> pa.Array:
     matrix = np.zeros((len(entries), VECTOR_WIDTH))
     dimensions, values = (field.to_numpy() for field in entries.flatten().flatten())
-    matrix[entries.value_parent_indices().to_numpy(), dimensions] = values
+    np.add.at(matrix.ravel(), entries.value_parent_indices().to_numpy() * VECTOR_WIDTH + dimensions, values)
     return as_vectors((unit_rows(matrix) * lengths.to_numpy()[:, None]).astype(np.float32))
