@@ -18,12 +18,18 @@ OFFICE_HELD = "P39"
 NAME_AND_TYPE = ("entity_name", "entity_type")
 
 _MENTIONS_PER_TASK = 500_000
+_LANES_OF_UNLINKED = 4096
 
 
 def with_standard_names(file_mentions: DataFrame, std_name: DataFrame) -> DataFrame:
     """Mentions read from files, in the layout of the gathered table, with the standard name of what they link to."""
     names = std_name.select(F.col("qid").alias("wikipedia"), F.col("label").alias("item_label"))
-    return join_hot(file_mentions, names, "wikipedia", "left").select(
+    # Mentions without a link are many and share one id. Each takes a lane, so that they do not meet in one task.
+    shares_id, lane = is_unlinked("wikipedia"), F.pmod(F.hash("file_name", "span_start"), _LANES_OF_UNLINKED)
+    last_lane = F.when(shares_id, _LANES_OF_UNLINKED - 1).otherwise(0)
+    names = names.withColumn("lane", F.explode(F.sequence(F.lit(0), last_lane)))
+    in_lanes = file_mentions.withColumn("lane", F.when(shares_id, lane).otherwise(0))
+    return join_hot(in_lanes, names, ["wikipedia", "lane"], "left").select(
         F.col("entity_name").alias("entity"),
         F.col("span_start").alias("estart"),
         F.col("span_end").alias("eend"),

@@ -1,6 +1,8 @@
 """Reports over mentions, and what they ask of a single task."""
 
-from namebridge.operators.mention_reports import link_rates
+from pyspark.sql import functions as F
+
+from namebridge.operators.mention_reports import link_rates, with_standard_names
 from tests.support import rows_of, settings, shuffles, table
 
 
@@ -18,3 +20,19 @@ def test_link_rates_reduce_mentions_before_they_meet_the_entities(spark):
             ("b", "ORG", 5, 4, 4, 2, 0.8),
         ]
         assert not any({"page_key", "qid"} <= dict(columns).keys() for columns in shuffles(rates))
+
+
+def test_mentions_without_a_link_are_named_by_many_tasks(spark):
+    mentions = spark.range(4000).selectExpr(
+        "'Ana' AS entity_name",
+        "int(id % 9) AS span_start",
+        "9 AS span_end",
+        "'ORG' AS entity_type",
+        "if(id = 0, 'Q1', if(id < 200, NULL, 'NIL')) AS wikipedia",
+        "string(id div 9) AS file_name",
+    )
+    names = table(spark, "kb_entities", "qid label", [("Q1", "Ana"), ("NIL", "nobody")])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        named = with_standard_names(mentions, names).withColumn("task", F.spark_partition_id())
+        assert rows_of(named.groupBy("item_label").count()) == [(None, 199), ("Ana", 1), ("nobody", 3800)]
+        assert max(rows for _, rows in rows_of(named.groupBy("task").count())) < 1000
